@@ -1,30 +1,34 @@
 """Strict reading of typed values from text.
 
-Spark's casts are lenient ('2024' and '12:30' both become timestamps), so a value must first have
-the written form of its type. The cast then rules out impossible days, offsets and overflows.
+Spark's casts are lenient ('2024' and '12:30' both become timestamps), so a value must first have the
+written form of its type. The forms admit only real days and offsets, which saves casting twice.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, as_column
-from tallyhouse.functions.text import WHITE_SPACE_CLASS, trimmed
+from tallyhouse.functions.text import matches_trimmed, trimmed
 
-_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_ZONE = r"(?:Z|[+-]\d\d:[0-5]\d)"
+# Days 1 to 28 of any month, 29 and 30 of all but February, and 31 of the long months.
+_MONTH_AND_DAY = r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
+_LEAP_YEAR = r"\d\d(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00"
+_DATE = rf"(?!0000)(?:\d{{4}}-(?:{_MONTH_AND_DAY})|(?:{_LEAP_YEAR})-02-29)"
+_TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
+_ZONE = r"Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)"
 
 FORMS = {
     "date": _DATE,
-    "timestamp": rf"{_DATE}T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{{1,6}})?{_ZONE}?",
+    "timestamp": f"{_DATE}T{_TIME}(?:{_ZONE})?",
     "bigint": r"[+-]?\d+",
-    "boolean": r"(?:true|false)",
+    "boolean": "true|false",
 }
 
 
 def has_form(text: ColumnOrName, type_name: str) -> Column:
-    """Whether the text, once trimmed, is a well-formed value of the type."""
-    padded = rf"\A{WHITE_SPACE_CLASS}*+{FORMS[type_name]}{WHITE_SPACE_CLASS}*+\z"
-    return F.rlike(text, F.lit(padded)) & F.isnotnull(converted(text, type_name))
+    """Whether the text, once trimmed, is a well-formed value of the type. Null for null."""
+    well_formed = matches_trimmed(text, FORMS[type_name])
+    return well_formed & F.isnotnull(converted(text, type_name)) if type_name == "bigint" else well_formed
 
 
 def converted(text: ColumnOrName, type_name: str) -> Column:

@@ -23,12 +23,17 @@ def cleaned(text: ColumnOrName) -> Column:
     return or_empty(F.trim(F.regexp_replace(text, f"{WHITE_SPACE_CLASS}+", " ")))
 
 
+def matches_trimmed(text: ColumnOrName, pattern: str) -> Column:
+    """Whether the whole trimmed text matches a regular expression. Null for null."""
+    return F.rlike(text, F.lit(rf"\A{WHITE_SPACE_CLASS}*+(?:{pattern}){WHITE_SPACE_CLASS}*+\z"))
+
+
 def is_blank(value: ColumnOrName) -> Column:
     """Null, empty or only white space. Never null itself; 0 and false are not blank."""
     text = as_column(value).cast("string")
     # Nearly every value starts with a visible ASCII character, which two byte comparisons can tell.
     starts_visibly = text.between("!", "~")
-    return F.isnull(text) | (~starts_visibly & F.rlike(text, F.lit(rf"\A{WHITE_SPACE_CLASS}*+\z")))
+    return F.isnull(text) | (~starts_visibly & matches_trimmed(text, ""))
 
 
 def fingerprint(text: ColumnOrName) -> Column:

@@ -1,10 +1,13 @@
 """Keeping joins even when one key holds much of the data."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
 BROADCAST_BYTES = 64 * 2**20
+HOT_ROWS = 50_000
 
 
 def salted(facts: DataFrame, dimension: DataFrame, spread_by: str, ways: int = 16) -> tuple[DataFrame, DataFrame]:
@@ -27,3 +30,20 @@ def measured_bytes(rows: DataFrame) -> int:
 def broadcast_if_small(rows: DataFrame, size_in_bytes: int) -> DataFrame:
     """Mark a join side for broadcast if its measured size allows; otherwise the join shuffles."""
     return F.broadcast(rows) if size_in_bytes <= BROADCAST_BYTES else rows
+
+
+def lookup_join(per_key: DataFrame, key: str, size: str, hot_rows: int = HOT_ROWS) -> Callable[[DataFrame], DataFrame]:
+    """An inner join of any rows with ``per_key``: a stored frame with one row per key, and its ``size`` in rows.
+
+    Hot keys are few, so their rows are matched by broadcast and stay where they are. Only the others shuffle.
+    """
+    hot = per_key.where(F.col(size) > hot_rows)
+    hot_bytes = measured_bytes(hot)
+    hot = broadcast_if_small(hot, hot_bytes)
+
+    def join(rows: DataFrame) -> DataFrame:
+        if not hot_bytes:
+            return rows.join(per_key, key)
+        return rows.join(hot, key, "left_anti").join(per_key, key).unionByName(rows.join(hot, key))
+
+    return join

@@ -1,8 +1,10 @@
 """Check raw rows against their feed's rules, and read the valid ones as typed values.
 
-Everything here is a filter or a projection, so it fuses with the scan and works on streams too.
+Everything here is a filter or a projection, so it fuses with the scan and works on streams too. It runs on
+every raw row, so the expressions are kept small: the JVM never compiles a generated method above 8 KB.
 """
 
+import re
 from dataclasses import dataclass
 from functools import cache
 
@@ -11,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.feeds import Feed, Field
 from tallyhouse.functions.casts import converted, has_form
-from tallyhouse.functions.columns import any_of
-from tallyhouse.functions.text import is_blank, trimmed
+from tallyhouse.functions.columns import all_of
+from tallyhouse.functions.text import is_blank, matches_trimmed, trimmed
 
 ERRORS = "_validation_errors"
 MISSING_REQUIRED = "missing_required"
@@ -41,26 +43,28 @@ class Rule:
 @cache
 def rules(feed: Feed) -> tuple[Rule, ...]:
     """A feed's rules in the order they are reported: required columns, then lists, then types."""
-    blank = {name: is_blank(name) for name in feed.columns}
-    listed = [feed.field(name) for name in dict.fromkeys([*feed.list_order, *feed.columns])]
+    lists_first = [feed.field(name) for name in dict.fromkeys([*feed.list_order, *feed.columns])]
+    listed = [field for field in lists_first if field.allowed]
+    typed = [field for field in feed.fields if field.type != "string" and not field.allowed]
     return (
-        *(Rule(MISSING_REQUIRED, field.name, blank[field.name]) for field in feed.fields if field.required),
-        *(
-            Rule(INVALID_ENUM, field.name, ~blank[field.name] & ~_list_value(field).isin(*field.allowed))
-            for field in listed
-            if field.allowed
-        ),
-        *(
-            Rule(INVALID_TYPE, field.name, ~blank[field.name] & ~has_form(field.name, field.type))
-            for field in feed.fields
-            if field.type != "string" and not field.allowed
-        ),
+        *(Rule(MISSING_REQUIRED, field.name, _is_blank(field)) for field in feed.fields if field.required),
+        *(Rule(INVALID_ENUM, field.name, ~_is_blank(field) & ~_fits(field)) for field in listed),
+        *(Rule(INVALID_TYPE, field.name, ~_is_blank(field) & ~_fits(field)) for field in typed),
     )
 
 
 @cache
 def is_valid(feed: Feed) -> Column:
-    return ~any_of(rule.broken for rule in rules(feed))
+    """Whether a row breaks none of the :func:`rules`, from one test per column. Never null."""
+    tests = []
+    for field in feed.fields:
+        if not field.allowed and field.type == "string":
+            tests += [~_is_blank(field)] if field.required else []
+        elif field.required:
+            tests.append(F.isnotnull(field.name) & _fits(field))
+        else:
+            tests.append(_is_blank(field) | _fits(field))
+    return all_of(tests)
 
 
 def valid_rows(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -81,23 +85,38 @@ def _with_all_columns(raw: DataFrame, feed: Feed) -> DataFrame:
 
 @cache
 def _errors(feed: Feed) -> Column:
-    return F.concat_ws(";", *(F.when(rule.broken, rule.message) for rule in rules(feed)))
+    # array_compact has no generated code, which keeps this long, rarely needed expression out of the scan's loop.
+    return F.array_join(F.array_compact(F.array(*(F.when(rule.broken, rule.message) for rule in rules(feed)))), ";")
+
+
+@cache
+def _is_blank(field: Field) -> Column:
+    return is_blank(field.name)
 
 
 @cache
-def _list_value(field: Field) -> Column:
-    """The trimmed value. Most are in the list as written, and skip the trimming."""
-    value = F.col(field.name)
-    return F.when(value.isin(*field.allowed), value).otherwise(trimmed(value))
+def _fits(field: Field) -> Column:
+    """Whether the trimmed value is in the field's list or has its type's form."""
+    if not field.allowed:
+        return has_form(field.name, field.type)
+    return _listed_as_written(field) | matches_trimmed(field.name, "|".join(map(re.escape, field.allowed)))
+
+
+@cache
+def _listed_as_written(field: Field) -> Column:
+    """True for nearly all values, which then need no trimming."""
+    return F.array_contains(F.lit(list(field.allowed)), F.col(field.name))
 
 
 @cache
 def _typed_columns(feed: Feed) -> dict[str, Column]:
     typed = {}
     for field in feed.fields:
+        value = F.col(field.name)
         if field.type != "string":
-            typed[field.name] = converted(field.name, field.type)
-        else:
-            value = _list_value(field) if field.allowed else F.col(field.name)
-            typed[field.name] = value if field.required else F.when(~is_blank(field.name), value)
+            typed[field.name] = converted(value, field.type)
+        elif field.allowed:
+            typed[field.name] = F.when(_listed_as_written(field), value).when(trimmed(value) != "", trimmed(value))
+        elif not field.required:
+            typed[field.name] = F.when(~_is_blank(field), value)
     return typed
