@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import ASSIGNMENTS, BATCH_ID
+from tallyhouse.functions.columns import looked_up
 
 CONTROL = "control"
 Z_95 = 1.96
@@ -84,7 +85,7 @@ def assignment_health(versions: DataFrame) -> DataFrame:
     )
     expected = F.col("assigned_users") / F.col("variants")
     chi_square = sum(F.when(F.col(v) > 0, (F.col(v) - expected) ** 2 / expected).otherwise(0.0) for v in variants)
-    limit = F.coalesce(*(F.when(F.col("variants") == count, value) for count, value in UNEVEN_SPLIT_ABOVE.items()))
+    limit = looked_up("variants", UNEVEN_SPLIT_ABOVE)
     return per_experiment.select(
         "experiment_id",
         "assigned_users",

@@ -1,7 +1,7 @@
 """Small helpers for composing columns."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -24,3 +24,8 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 def or_empty(text: ColumnOrName) -> Column:
     return F.coalesce(text, F.lit(""))
+
+
+def looked_up(key: ColumnOrName, values: Mapping[object, object]) -> Column:
+    """The key's value in a small, fixed mapping; null if it has none."""
+    return F.try_element_at(F.create_map(*(F.lit(part) for entry in values.items() for part in entry)), key)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,7 +61,7 @@ def snapshots(events: DataFrame, tickets: DataFrame, plans: DataFrame, cutoffs:
         usage.where(F.col("days_idle") <= HORIZON_DAYS)
         .join(support, keys, "left")
         .join(subscriptions, keys, "left")
-        .select(*keys, "churned", array_to_vector(features).alias("features"))
+        .select(*keys, "churned", features.alias("features"))
     )
 
 
@@ -73,7 +73,9 @@ def predict_churn(events: DataFrame, tickets: DataFrame, plans: DataFrame, cutof
     """
     earlier = [cutoff - timedelta(days=HORIZON_DAYS + 14 * step) for step in range(history)]
     rows = materialize(snapshots(events, tickets, plans, [cutoff, *earlier]))
-    examples = rows.where(F.col("cutoff") < cutoff).withColumn("label", F.col("churned").cast("double"))
+    examples = rows.where(F.col("cutoff") < cutoff).withColumns(
+        {"label": F.col("churned").cast("double"), "features": array_to_vector(F.col("features"))}
+    )
     due = rows.where(F.col("cutoff") == cutoff)
 
     seen, churned = examples.agg(F.count("*"), F.count_if("churned")).first()
@@ -81,6 +83,7 @@ def predict_churn(events: DataFrame, tickets: DataFrame, plans: DataFrame, cutof
         probability = F.lit((churned + 1) / (seen + 2))
     else:
         # The penalty weighs as much as a few examples, so it fades as the data grows.
-        due = LogisticRegression(regParam=5 / seen, tol=1e-4).fit(examples).transform(due)
-        probability = vector_to_array(F.col("probability"))[1]
+        model = LogisticRegression(regParam=5 / seen, tol=1e-4).fit(examples)
+        terms = (F.get("features", place) * float(weight) for place, weight in enumerate(model.coefficients))
+        probability = 1 / (1 + F.exp(-sum(terms, model.intercept)))
     return due.select("workspace_id", "churned", probability.alias("churn_probability"))

@@ -54,12 +54,12 @@ def discover_themes(
 
 
 def _phrases(text: str, length: int = 3) -> Column:
-    """The distinct runs of ``length`` words within sentences, and shorter sentences whole. Numbers read '#'."""
+    """The distinct runs of ``length`` words within clauses, and shorter clauses whole. Numbers read '#'."""
 
     def runs(words: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(words) - length + 1, F.lit(1)))
         return F.transform(starts, lambda start: F.array_join(F.slice(words, start, length), " "))
 
-    sentences = F.split(F.regexp_replace(F.lower(text), r"\d+", "#"), "[.!?:;。]")
-    worded = F.transform(sentences, lambda sentence: F.regexp_extract_all(sentence, F.lit(r"([\p{L}#']+)")))
+    clauses = F.split(F.regexp_replace(F.lower(text), r"\d+", "#"), "[.,:;!?。]")
+    worded = F.transform(clauses, lambda clause: F.regexp_extract_all(clause, F.lit(r"([\p{L}#']+)")))
     return F.array_remove(F.array_distinct(F.flatten(F.transform(worded, runs))), "")

@@ -1,82 +1,100 @@
 """A ticket classifier learned from staff verdicts, which can stand in for the keyword rules."""
 
-import zlib
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF, NGram
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import looked_up
 from tallyhouse.functions.text import shortened
-from tallyhouse.session import concurrently, materialize
+from tallyhouse.session import concurrently, materialize, scratch_folder
 from tallyhouse.support.classifier import TEXT, VERDICT
 from tallyhouse.support.keywords import NO_MATCH, RULES, SUMMARY_LENGTH, capped_severity
 
-# Terms are hashed, so a model's size is fixed however large the vocabulary grows.
-FEATURES = 2**16
+# The commonest terms become features, so a model's size is fixed however many tickets there are.
+VOCABULARY_SIZE = 2**16
 
 
 @dataclass(frozen=True)
 class _Predictor:
-    """Naive Bayes for one column of the verdicts. It has no model if that column was always null."""
+    """Logistic regression for one column of the verdicts. With fewer than two labels there is nothing to learn."""
 
     column: str
-    labels: tuple[str, ...]
-    model: NaiveBayesModel | None
+    labels: list[str]
+    model: LogisticRegressionModel | None
 
     @classmethod
     def fit(cls, examples: DataFrame, column: str) -> Self:
         known = examples.where(F.isnotnull(column))
         labels = sorted(row[0] for row in known.select(column).distinct().collect())
-        if not labels:
-            return cls(column, (), None)
+        if len(labels) < 2:
+            return cls(column, labels, None)
         numbered = known.withColumn("label", F.array_position(F.lit(labels), F.col(column)) - 1)
-        learner = NaiveBayes(smoothing=0.1, featuresCol="_features", rawPredictionCol="", predictionCol="")
-        return cls(column, tuple(labels), learner.fit(numbered))
-
-    def predict(self, rows: DataFrame, probability: str) -> DataFrame:
-        """Add the likeliest label and its ``probability``."""
+        learner = LogisticRegression(
+            featuresCol="_features", rawPredictionCol="", predictionCol="_choice", regParam=0.05, tol=1e-3
+        )
+        model = learner.fit(numbered)
+        if len(labels) == 2:
+            # A two-class model's training summary holds the session, which can't be sent to tasks. Saving sheds it.
+            path = scratch_folder(examples.sparkSession, "model")
+            model.save(path)
+            model = LogisticRegressionModel.load(path)
+        return cls(column, labels, model)
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add the likeliest label, and its probability as ``confidence``."""
         if self.model is None:
-            return rows.withColumns({self.column: F.lit(None).cast("string"), probability: F.lit(None).cast("double")})
-        scored = self.model.transform(rows).withColumn("probability", vector_to_array(F.col("probability")))
+            scored = rows.withColumn("probability", F.array_repeat(F.lit(1.0), len(self.labels)))
+        else:
+            scored = self.model.transform(rows).withColumn("probability", vector_to_array(F.col("probability")))
         best = F.array_max("probability")
-        label = F.get(F.lit(list(self.labels)), F.array_position("probability", best).cast("int") - 1)
-        return scored.withColumns({self.column: label, probability: best}).drop("probability")
+        label = F.get(F.lit(self.labels).cast("array<string>"), F.array_position("probability", best).cast("int") - 1)
+        return scored.withColumns({self.column: label, "confidence": best}).drop("probability", "_choice")
 
 
 @dataclass(frozen=True)
 class TopicModel:
     """Predicts topic and sentiment from the words and word pairs of the whole text. Confidence is the topic's."""
 
+    vocabulary: CountVectorizerModel
     topic: _Predictor
     sentiment: _Predictor
 
     @classmethod
     def fit(cls, labelled: DataFrame) -> Self:
-        """Learn from tickets with a ``topic`` and a ``sentiment``; a null in either is skipped."""
-        examples = materialize(_with_features(labelled).select("_features", "topic", "sentiment"))
+        """Learn from tickets with a ``topic`` and a ``sentiment``; a null in either is skipped.
+
+        A term counts once however often it occurs, so a pasted log can't drown out the message.
+        """
+        worded = _with_terms(labelled)
+        counter = CountVectorizer(
+            inputCol="_terms", outputCol="_features", vocabSize=VOCABULARY_SIZE, minDF=2, binary=True
+        )
+        vocabulary = counter.fit(worded)
+        examples = materialize(vocabulary.transform(worded).select("_features", "topic", "sentiment"))
         fits = [partial(_Predictor.fit, examples, column) for column in ("topic", "sentiment")]
-        return cls(*concurrently(labelled.sparkSession, fits))
+        return cls(vocabulary, *concurrently(labelled.sparkSession, fits))
 
     @property
     def name(self) -> str:
         """Differs from fit to fit, so that a retrained model reclassifies stored tickets."""
-        return f"topic_model-{zlib.crc32(repr(self).encode()):08x}"
+        return f"topic_model-{self.vocabulary.uid[-12:]}"
 
     def classify(self, tickets: DataFrame) -> DataFrame:
-        predicted = self.sentiment.predict(self.topic.predict(_with_features(tickets), "confidence"), "_unused")
-        usual = F.coalesce(*(F.when(F.col("topic") == rule.topic, rule.severity) for rule in RULES), F.lit(NO_MATCH.severity))
-        completed = predicted.withColumns({"severity_hint": capped_severity(usual), "summary": shortened(TEXT, SUMMARY_LENGTH)})
+        """Severity is that of the predicted topic's keyword rule."""
+        predicted = self.topic.predict(self.sentiment.predict(self.vocabulary.transform(_with_terms(tickets))))
+        severity = capped_severity(looked_up("topic", {rule.topic: rule.severity for rule in (*RULES, NO_MATCH)}))
+        completed = predicted.withColumns({"severity_hint": severity, "summary": shortened(TEXT, SUMMARY_LENGTH)})
         return completed.select(*tickets.columns, *VERDICT)
 
 
-def _with_features(tickets: DataFrame) -> DataFrame:
-    """A term counts once however often it occurs, so a pasted log can't drown out the message."""
-    words = tickets.withColumn("_words", F.regexp_extract_all(F.lower(TEXT), F.lit(r"(\p{L}+|\p{So})")))
-    pairs = NGram(n=2, inputCol="_words", outputCol="_pairs").transform(words)
-    hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="_terms", outputCol="_features")
-    return hashing.transform(pairs.withColumn("_terms", F.concat("_words", "_pairs")))
+def _with_terms(tickets: DataFrame) -> DataFrame:
+    """Every text starts with the mark '^', so that even one without words has a term."""
+    words = F.array_prepend(F.regexp_extract_all(F.lower(TEXT), F.lit(r"(\p{L}+|\p{So})")), "^")
+    paired = NGram(n=2, inputCol="_words", outputCol="_pairs").transform(tickets.withColumn("_words", words))
+    return paired.withColumn("_terms", F.concat("_words", "_pairs"))

@@ -3,52 +3,71 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.frames import observed
 from tallyhouse.operators.skew import lookup_join
-from tallyhouse.session import scratch_table
+from tallyhouse.session import scratch_table, small_frame
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, last_edges: int = 1_000) -> DataFrame:
     """Label each ``node`` of the undirected edges (``a``, ``b``) with one node of its ``component``.
 
     Each pass merges nodes with a neighbour and drops the edges that fall inside a merged node. The graph
     shrinks by a constant factor on average, so even a long chain takes logarithmically many passes, each
     cheaper than the last. Every pass ends in stored tables, which keeps plans short and outlives executors.
-    A node whose only edge leads to itself gets no row.
+    Once no more than ``last_edges`` are left, they are resolved in memory rather than by further passes.
+
+    Nodes are strings. One whose only edge leads to itself gets no row.
     """
     merges = []
-    edges = _simplified(edges)
-    while not edges.isEmpty():
+    edges, remaining = _simplified(edges)
+    while remaining > last_edges or not merges:
         merged = scratch_table(_merge_neighbours(edges, seed=len(merges)))
         with_component = lookup_join(merged, "node", "degree")
         half_done = with_component(edges.toDF("node", "other")).selectExpr("component AS a", "other AS node")
-        edges = _simplified(with_component(half_done).selectExpr("a", "component AS b"))
+        edges, remaining = _simplified(with_component(half_done).selectExpr("a", "component AS b"))
         merges.append(merged.select("node", "component"))
 
-    labels = merges.pop() if merges else edges.toDF("node", "component")
+    labels = _resolved(edges)
     for merged in reversed(merges):
         followed = merged.join(labels.toDF("component", "final"), "component", "left")
         labels = followed.selectExpr("node", "coalesce(final, component) AS component")
     return labels
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    return scratch_table(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+def _simplified(edges: DataFrame) -> tuple[DataFrame, int]:
+    """The stored edges without loops and repeats, and their number."""
+    unique, count = observed(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    return scratch_table(unique), count()
 
 
 def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """Each node picks its first neighbour in a pseudo-random order, and joins that one or the one it picked.
 
-    Taking the earlier of those two lets mutual picks agree, and collapses a whole star at once.
+    Taking the earlier of those two lets mutual picks agree, and collapses a whole star at once. Both sides
+    of the join are plain scans, so adaptive execution splits the rows of a hub that many have picked.
     """
 
     def ranked(node: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("id"))
 
-    picks = (
+    picks = scratch_table(
         edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
         .groupBy("node")
         .agg(F.min(ranked("neighbour"))["id"].alias("pick"), F.count("*").alias("degree"))
     )
-    picks = scratch_table(picks)
     followed = picks.join(picks.selectExpr("node AS pick", "pick AS next_pick"), "pick")
     return followed.select("node", F.least(ranked("pick"), ranked("next_pick"))["id"].alias("component"), "degree")
+
+
+def _resolved(few_edges: DataFrame) -> DataFrame:
+    parents: dict[str, str] = {}
+
+    def root(node: str) -> str:
+        while parents.setdefault(node, node) != node:
+            node = parents[node]
+        return node
+
+    for a, b in few_edges.collect():
+        parents[root(a)] = root(b)
+    labels = [{"node": node, "component": root(node)} for node in parents]
+    return small_frame(few_edges.sparkSession, labels, "node string, component string")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.feeds import ASSIGNMENTS, SUBSCRIPTIONS, USERS
+from tallyhouse.feeds import ASSIGNMENTS, SUBSCRIPTIONS, TICKETS, USERS
 from tallyhouse.operators.cleaning import sanitized, tidy_subscriptions
 from tallyhouse.operators.validation import is_valid
 from tallyhouse.operators.versions import last_loaded
@@ -24,6 +24,12 @@ def normalize_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejudged.selectExpr(*_PLACE, "subscription_id", "plan_tier", "status", "was_valid", "now_valid")
 
 
+def normalize_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole raw ticket history with cleaned texts and fingerprints, to trace a text through all drops."""
+    tickets = sanitized(Dataset(spark, data_dir).raw(TICKETS), TICKETS)
+    return tickets.selectExpr(*_PLACE, "ticket_id", "feedback_text", "user_comment", "feedback_hash")
+
+
 def latest_by_load_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw assignment per experiment and user that was loaded last, whatever its drop is called."""
     data = Dataset(spark, data_dir)

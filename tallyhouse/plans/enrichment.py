@@ -17,7 +17,7 @@ NEW, RECLASSIFIED, REUSED, WITHDRAWN = "new", "reclassified", "reused", "withdra
 
 def classified(lake: Lake, tickets: DataFrame, classifier: Classifier) -> DataFrame:
     """Silver tickets as rows of the enriched table."""
-    return classifier.classify(tickets).withColumns({"_classifier": F.lit(classifier.name), "_enriched_at": lake.now()})
+    return classifier.classify(tickets.withColumns({"_classifier": F.lit(classifier.name), "_enriched_at": lake.now()}))
 
 
 def enrich(lake: Lake, tickets: DataFrame, classifier: Classifier) -> DataFrame:

@@ -26,9 +26,10 @@ from tallyhouse.session import concurrently, materialize
 from tallyhouse.sources.dataset import Dataset, batch_ids
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.landing import Landing
-from tallyhouse.support.classifier import VERDICT, Classifier
+from tallyhouse.support.classifier import VERDICT, Classifier, WithFallback
 from tallyhouse.support.keywords import KeywordClassifier
 from tallyhouse.support.providers import classifier_named, with_requests
+from tallyhouse.support.replies import LoggedReplies
 
 _EVENT_COLUMNS_FOR_GOLD = ("event_ts", "user_id", "workspace_id", "event_name")
 
@@ -233,6 +234,18 @@ def classify_with_provider(
     return with_requests(enriched).select("ticket_id", "request", *VERDICT)
 
 
+def language_model_enrichment(spark: SparkSession, data_dir: str, address: str = "") -> DataFrame:
+    """Upsert an external language model's verdict on every ticket into the enriched table.
+
+    With an ``address`` the model is called; without one, its answers are taken from its reply log. The
+    keyword rules stand in where it gave no topic, and ``classifier`` tells who answered.
+    """
+    data = Dataset(spark, data_dir)
+    model = classifier_named("external", address) if address else LoggedReplies(data.table("provider_replies"))
+    enriched = _enriched_table(data, WithFallback(model, KeywordClassifier()))
+    return enriched.selectExpr("ticket_id", "_classifier AS classifier", *VERDICT)
+
+
 def incremental_enrichment(spark: SparkSession, data_dir: str, new_from: str = "2026-03-01") -> DataFrame:
     """Enrich the older drops' tickets, then take in the rest; per ticket, whether it was classified again."""
     lake, raw, classifier = Lake.scratch(spark), Dataset(spark, data_dir).raw(TICKETS), KeywordClassifier()

@@ -1,6 +1,5 @@
-WITH paying AS (SELECT * FROM silver_subscriptions WHERE status = 'active' AND monthly_recurring_revenue > 0)
 SELECT
     *,
-    (SELECT count(DISTINCT workspace_id) FROM paying) AS paid_workspaces,
-    (SELECT coalesce(sum(monthly_recurring_revenue), 0)::BIGINT FROM paying) AS monthly_recurring_revenue
+    (SELECT paid_workspaces FROM revenue_snapshot) AS paid_workspaces,
+    (SELECT monthly_recurring_revenue FROM revenue_snapshot) AS monthly_recurring_revenue
 FROM daily_activity

@@ -1,10 +1,5 @@
-WITH cleaned AS (
-    SELECT * REPLACE (
-        trim(regexp_replace(feedback_text, '[\p{Z}\x09-\x0D\x1C-\x1F\x85]+', ' ', 'g')) AS feedback_text,
-        trim(regexp_replace(coalesce(user_comment, ''), '[\p{Z}\x09-\x0D\x1C-\x1F\x85]+', ' ', 'g')) AS user_comment
-    )
-    FROM valid_tickets
-)
-SELECT * EXCLUDE (batch_id, line_no), left(sha256(feedback_text), 16) AS feedback_hash, batch_id AS _batch_id
-FROM cleaned
-QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY batch_id DESC, line_no) = 1
+SELECT
+    t.ticket_id, created_at, user_id, workspace_id, product_area, priority, resolution_status,
+    cleaned.feedback_text, cleaned.user_comment, feedback_hash, batch_id AS _batch_id
+FROM valid_tickets t JOIN normalize_feedback cleaned USING (batch_id, line_no)
+QUALIFY row_number() OVER (PARTITION BY t.ticket_id ORDER BY batch_id DESC, line_no) = 1

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import BATCH_ID, Feed
+from tallyhouse.functions.columns import any_of
+from tallyhouse.functions.numbers import total
 from tallyhouse.functions.text import is_blank
 from tallyhouse.operators.frames import stack
-from tallyhouse.operators.validation import invalid_rows, rules
+from tallyhouse.operators.validation import invalid_rows, is_valid, rules
 
 
 def duplicate_keys(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -61,6 +63,34 @@ def rule_violations(raw: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def reject_outcomes(raw: DataFrame, feed: Feed) -> DataFrame:
+    """Per drop with rejects: what became of the records that they were meant to deliver.
+
+    A reject is ``repaired`` by a valid row of its key in the same or a later drop. If the key only has
+    older valid rows, silver is ``stale``; if it has none, the record is ``missing``. A ``keyless`` reject
+    can't be traced. Copies are counted up first, so the window sees one row per key and drop.
+    """
+    last_valid = F.max(F.when(F.col("valid") > 0, F.col(BATCH_ID))).over(Window.partitionBy(*feed.key))
+    outcome = (
+        F.when(any_of(map(is_blank, feed.key)), "keyless")
+        .when(F.isnull(last_valid), "missing")
+        .when(last_valid < F.col(BATCH_ID), "stale")
+        .otherwise("repaired")
+    )
+    counts = (
+        total(F.when(F.col("outcome") == kind, F.col("rejected"))).alias(f"{kind}_rows")
+        for kind in ("repaired", "stale", "missing", "keyless")
+    )
+    return (
+        raw.groupBy(*feed.key, BATCH_ID)
+        .agg(F.count_if(is_valid(feed)).alias("valid"), F.count("*").alias("copies"))
+        .withColumns({"outcome": outcome, "rejected": F.expr("copies - valid")})
+        .where("rejected > 0")
+        .groupBy(F.lit(feed.name).alias("entity"), F.col(BATCH_ID).alias("batch_id"))
+        .agg(F.sum("rejected").alias("rejected_rows"), *counts)
+    )
+
+
 def corrections(versions: DataFrame, feed: Feed) -> DataFrame:
     """Each version that differs from the one before it, with the names of the changed columns."""
     values = [name for name in feed.columns if name not in feed.key]

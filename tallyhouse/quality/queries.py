@@ -30,6 +30,12 @@ def rule_violations_by_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(profiles.rule_violations(data.raw(feed), feed) for feed in FEEDS)
 
 
+def quarantine_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and drop: rejects that were since repaired, and those that leave silver stale or incomplete."""
+    data = Dataset(spark, data_dir)
+    return stack(profiles.reject_outcomes(data.raw(feed), feed) for feed in FEEDS)
+
+
 def record_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every correction that a later drop made to a record, with the columns it changed."""
     data = Dataset(spark, data_dir)

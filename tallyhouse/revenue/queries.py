@@ -7,6 +7,11 @@ from tallyhouse.revenue import history, snapshot
 from tallyhouse.sources.dataset import Dataset
 
 
+def revenue_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Today's paying workspaces and monthly recurring revenue, on one row."""
+    return snapshot.revenue_snapshot(Dataset(spark, data_dir).current(SUBSCRIPTIONS))
+
+
 def revenue_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current revenue per plan tier and overall, with the part that is past due."""
     return snapshot.revenue_by_plan(Dataset(spark, data_dir).current(SUBSCRIPTIONS))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import FEEDS, LINEAGE, Feed
-from tallyhouse.functions.columns import ColumnOrName
+from tallyhouse.functions.columns import ColumnOrName, looked_up
 
 # All quantifiers are possessive, so matching neither backtracks nor recurses on long fields.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -41,13 +41,9 @@ def parse_files(files: DataFrame, feed: Feed) -> DataFrame:
 
 def schema_drift(files: DataFrame, feeds: tuple[Feed, ...] = FEEDS) -> DataFrame:
     """Per file (``file_id``, ``batch_id``, ``entity``, ``content``): how it departs from its feed's columns."""
-
-    def per_feed(names: dict[str, list[str]]) -> Column:
-        return F.coalesce(*(F.when(F.col("entity") == feed, F.lit(columns)) for feed, columns in names.items()))
-
     declared = {
-        "_declared": per_feed({feed.name: feed.columns for feed in feeds}),
-        "_required": per_feed({feed.name: [f.name for f in feed.fields if f.required] for feed in feeds}),
+        "_declared": looked_up("entity", {feed.name: feed.columns for feed in feeds}),
+        "_required": looked_up("entity", {feed.name: [f.name for f in feed.fields if f.required] for feed in feeds}),
     }
     known_files = files.where(F.col("entity").isin([feed.name for feed in feeds]))
     missing = F.array_except("_declared", "_header")

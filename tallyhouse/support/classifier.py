@@ -1,8 +1,10 @@
 """What every ticket classifier reads and returns."""
 
+from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 TEXT = "feedback_text"
 CONTEXT = ("priority", "product_area", "resolution_status")
@@ -18,3 +20,27 @@ class Classifier(Protocol):
 
     def classify(self, tickets: DataFrame) -> DataFrame:
         """Add the ``VERDICT`` columns to silver tickets, from their ``TEXT`` and ``CONTEXT`` alone."""
+
+
+@dataclass(frozen=True)
+class WithFallback:
+    """Lets a cheap classifier answer wherever the ``primary`` one names no topic.
+
+    Such verdicts carry the fallback's name in ``_classifier``, so the next run asks the primary again.
+    """
+
+    primary: Classifier
+    fallback: Classifier
+
+    @property
+    def name(self) -> str:
+        return self.primary.name
+
+    def classify(self, tickets: DataFrame) -> DataFrame:
+        def signed(classifier: Classifier) -> Column:
+            return F.struct(*VERDICT, F.lit(classifier.name).alias("_classifier"))
+
+        asked = self.primary.classify(tickets).withColumn("_first", signed(self.primary)).drop(*VERDICT, "_classifier")
+        chosen = F.when(F.isnotnull("_first.topic"), F.col("_first")).otherwise(signed(self.fallback))
+        answered = self.fallback.classify(asked).withColumn("_first", chosen).drop(*VERDICT)
+        return answered.select("*", "_first.*").drop("_first")

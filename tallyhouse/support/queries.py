@@ -18,8 +18,7 @@ def provider_reply_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def provider_topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily topic trends by the external classifier; tickets that it never answered are 'unknown'."""
     data = Dataset(spark, data_dir)
-    verdicts = replies.latest_verdicts(data.table("provider_replies"))
-    return trends.topic_trends(data.current(TICKETS).join(verdicts, "ticket_id", "left"))
+    return trends.topic_trends(replies.LoggedReplies(data.table("provider_replies")).classify(data.current(TICKETS)))
 
 
 def support_topic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Decode an external classifier's JSON replies, trusting nothing about their shape."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +43,17 @@ def latest_verdicts(replies: DataFrame) -> DataFrame:
     return latest.select("ticket_id", *VERDICT)
 
 
+@dataclass(frozen=True)
+class LoggedReplies:
+    """A classifier that answers from an external one's reply log, so that nothing is paid for twice."""
+
+    replies: DataFrame
+    name: str = "external"
+
+    def classify(self, tickets: DataFrame) -> DataFrame:
+        return tickets.join(latest_verdicts(self.replies), "ticket_id", "left")
+
+
 def _member(name: str) -> Column:
     wanted, kinds = ("double", "BIGINT|DECIMAL|DOUBLE") if name == "confidence" else ("string", "STRING")
     path = f"$[0].{name}"

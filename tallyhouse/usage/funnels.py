@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import looked_up
 from tallyhouse.functions.numbers import total
 from tallyhouse.functions.periods import HOUR, month_label, seconds_between, time_slot, utc_day, utc_month, utc_week
 from tallyhouse.operators.asof import aggregate_as_of
@@ -26,14 +27,14 @@ def daily_funnel(events: DataFrame, stages: Mapping[str, str] = STAGES) -> DataF
 
     A bit mask per workspace and day replaces one distinct count per stage, each of which would copy the input.
     """
-    bit_of = F.create_map(*(F.lit(item) for place, event in enumerate(stages) for item in (event, 1 << place)))
+    stage_bit = looked_up("event_name", {event: 1 << place for place, event in enumerate(stages)})
     counts = (
         total(F.bit_get("stages", F.lit(place))).alias(f"{stage}_workspaces")
         for place, stage in enumerate(stages.values())
     )
     return (
         events.groupBy(utc_day("event_ts").alias("metric_date"), "workspace_id")
-        .agg(F.bit_or(F.try_element_at(bit_of, "event_name")).alias("stages"))
+        .agg(F.bit_or(stage_bit).alias("stages"))
         .groupBy("metric_date")
         .agg(*counts)
     )

@@ -12,6 +12,11 @@ from tallyhouse.support.keywords import KeywordClassifier
 from tallyhouse.usage import activity, adoption, attribution, funnels, health, retention, sessions, sketches
 
 
+def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's active users, active workspaces and publishes, without writing a table."""
+    return activity.daily_activity(Dataset(spark, data_dir).current(EVENTS))
+
+
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact daily, 7-day and 28-day active users, and how sticky the product is."""
     return activity.rolling_active_users(Dataset(spark, data_dir).current(EVENTS))
@@ -38,6 +43,11 @@ def workspace_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.workspace_cohorts(Dataset(spark, data_dir).current(EVENTS))
 
 
+def workspace_retention_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention cells for dashboards that expect ``cohort_size`` to count only each month's active workspaces."""
+    return retention.workspace_retention(Dataset(spark, data_dir).current(EVENTS), whole_cohort=False)
+
+
 def user_retention_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each channel's users stay active month after month."""
     data = Dataset(spark, data_dir)

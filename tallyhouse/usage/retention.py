@@ -7,8 +7,11 @@ from tallyhouse.functions.numbers import rounded_ratio
 from tallyhouse.functions.periods import month_label, month_number, utc_month
 
 
-def workspace_retention(events: DataFrame) -> DataFrame:
-    """Per cohort (first active month) and month: the workspaces active then, out of the whole cohort."""
+def workspace_retention(events: DataFrame, whole_cohort: bool = True) -> DataFrame:
+    """Per cohort (first active month) and month: the workspaces active then, out of the whole cohort.
+
+    Without ``whole_cohort`` the size counts only that month's active workspaces, so every rate is 1.0.
+    """
     cells = (
         events.select("workspace_id", utc_month("event_ts").alias("month"))
         .distinct()
@@ -17,8 +20,8 @@ def workspace_retention(events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("retained_workspaces"))
     )
     # Everyone is active in their first month, so a cohort's largest cell is its size.
-    sized = cells.withColumn("cohort_size", F.max("retained_workspaces").over(Window.partitionBy("cohort")))
-    return sized.select(
+    largest = F.max("retained_workspaces").over(Window.partitionBy("cohort"))
+    return cells.withColumn("cohort_size", largest if whole_cohort else F.col("retained_workspaces")).select(
         month_label("cohort").alias("cohort_month"),
         month_label("month").alias("activity_month"),
         "retained_workspaces",
