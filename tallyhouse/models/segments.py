@@ -25,8 +25,10 @@ def usage_segments(events: DataFrame, segments: int = 4, restarts: int = 8) -> D
     """
     spark = events.sparkSession
     profiles = materialize(usage_profiles(events).withColumn("features", array_to_vector(F.col("profile"))))
-    if profiles.isEmpty():
-        assigned = profiles.withColumn("prediction", F.lit(0))
+    some_profiles = [row.profile for row in profiles.select("profile").distinct().take(segments + 1)]
+    if len(some_profiles) <= segments:
+        all_profiles = F.lit(some_profiles).cast("array<array<double>>")
+        assigned = profiles.withColumn("prediction", F.array_position(all_profiles, F.col("profile")))
     else:
         learners = (KMeans(k=segments, seed=seed, initSteps=segments - 1, maxIter=100) for seed in range(restarts))
         fits = concurrently(spark, [partial(learner.fit, profiles) for learner in learners])
