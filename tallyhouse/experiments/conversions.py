@@ -38,18 +38,20 @@ def with_conversions(
 
 def readout(assignments: DataFrame, events: DataFrame, match_on: Sequence[str] = IN_OWN_WORKSPACE) -> DataFrame:
     """Per experiment, name and variant: assigned users, and those who went on to generate and to publish."""
+    converted = (F.count_if(goal).alias(f"{goal}_users") for goal in GOALS.values())
     return (
         with_conversions(assignments, events, match_on)
         .groupBy("experiment_id", "experiment_name", "variant")
-        .agg(F.count("*").alias("assigned_users"), *(F.count_if(goal).alias(f"{goal}_users") for goal in GOALS.values()))
+        .agg(F.count("*").alias("assigned_users"), *converted)
         .withColumn("publish_conversion_rate", rounded_ratio("published_users", "assigned_users"))
     )
 
 
 def user_flags(assignments: DataFrame, events: DataFrame) -> DataFrame:
     """Per assignment: a 0 or 1 for each goal, and the time of the first publish since."""
+    goal_times = (_time_if(event).alias(goal) for event, goal in GOALS.items())
     goal_events = events.where(F.col("event_name").isin(*GOALS)).select(
-        *IN_OWN_WORKSPACE, F.col("event_ts").alias("at"), *(_time_if(event).alias(goal) for event, goal in GOALS.items())
+        *IN_OWN_WORKSPACE, F.col("event_ts").alias("at"), *goal_times
     )
     probes = assignments.selectExpr(*IN_OWN_WORKSPACE, "assigned_at AS at", "experiment_id", "variant")
     timeline, is_probe = stack([goal_events, probes]), F.isnotnull("variant")

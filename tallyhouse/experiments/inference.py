@@ -45,7 +45,8 @@ def adjusted_lift(outcomes: DataFrame) -> DataFrame:
     """
     x, y = F.col("before").cast("decimal(18, 0)"), F.col("after").cast("decimal(18, 0)")
     moments = {"n": F.lit(1), "x": x, "y": y, "xx": x * x, "xy": x * y}
-    arms = outcomes.groupBy("experiment_id", "variant").agg(*(F.sum(term).alias(name) for name, term in moments.items()))
+    sums = (F.sum(term).alias(name) for name, term in moments.items())
+    arms = outcomes.groupBy("experiment_id", "variant").agg(*sums)
 
     n, sum_x, sum_y, sum_xx, sum_xy = (F.sum(name).over(Window.partitionBy("experiment_id")) for name in moments)
     covariance, variance = (n * sum_xy - sum_x * sum_y).cast("double"), (n * sum_xx - sum_x * sum_x).cast("double")

@@ -7,7 +7,7 @@ from tallyhouse.functions.columns import ColumnOrName, as_column
 
 
 def floor_divide(dividend: Column, divisor: int) -> Column:
-    """Integer division that rounds down, for negative dividends too."""
+    """Integer division towards minus infinity, unlike Spark's own ``div``."""
     return F.call_function("div", dividend - F.pmod(dividend, divisor), F.lit(divisor))
 
 

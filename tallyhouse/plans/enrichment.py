@@ -35,7 +35,8 @@ def enrich(lake: Lake, tickets: DataFrame, classifier: Classifier) -> DataFrame:
         return any_of(~F.equal_null(f"new.{name}", f"old.{name}") for name in columns)
 
     # Texts compare by fingerprint, so the stored ones aren't read.
-    outdated = differs("feedback_hash", *CONTEXT) | (F.col("old._classifier") != classifier.name) | F.isnull("old.topic")
+    unanswered = F.isnull("old.topic") | (F.col("old._classifier") != classifier.name)
+    outdated = differs("feedback_hash", *CONTEXT) | unanswered
     edited = differs(*(name for name in tickets.columns if name not in (TEXT, "_silver_updated_at")))
     withdrawn = F.isnull("new.created_at")
     action = F.when(withdrawn, WITHDRAWN).when(F.isnull("old.created_at"), NEW).when(outdated, RECLASSIFIED)

@@ -53,7 +53,8 @@ class Mart:
     def last_changes(self, lake: Lake) -> Table:
         """What the latest refresh did to each key, with the values ``before`` and ``after``."""
         values = f"struct<{self.value_schema}>"
-        return lake.table("ops", f"{self.name}_changes", f"{self.key_schema}, change string, before {values}, after {values}")
+        schema = f"{self.key_schema}, change string, before {values}, after {values}"
+        return lake.table("ops", f"{self.name}_changes", schema)
 
 
 DAILY_PRODUCT_METRICS = Mart(

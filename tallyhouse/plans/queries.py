@@ -71,7 +71,8 @@ def ingest_lineage(
     bronze.load(lake, EVENTS, Landing.scratch(spark).deliver(files).read(EVENTS))
     by_name = F.sort_array(F.map_entries("_extra_columns"))
     extras = F.array_join(F.transform(by_name, lambda entry: F.concat_ws("=", entry["key"], entry["value"])), ";")
-    return lake.raw(EVENTS).select(*EVENTS.columns, extras.alias("extra_columns"), BATCH_ID, "_source_file", "_loaded_at")
+    loaded = lake.raw(EVENTS).withColumn("extra_columns", extras)
+    return loaded.select(*EVENTS.columns, "extra_columns", BATCH_ID, "_source_file", "_loaded_at")
 
 
 def idempotent_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +88,9 @@ def idempotent_replay(spark: SparkSession, data_dir: str) -> DataFrame:
         [
             lake.raw(EVENTS).selectExpr(BATCH_ID, "true AS bronze_rows"),
             lake.quarantine(EVENTS).read().selectExpr(BATCH_ID, "true AS quarantined_rows"),
-            lake.current(EVENTS).selectExpr(BATCH_ID, "true AS silver_rows", "event_name = 'publish' AS publish_events"),
+            lake.current(EVENTS).selectExpr(
+                BATCH_ID, "true AS silver_rows", "event_name = 'publish' AS publish_events"
+            ),
         ]
     )
     counts = (F.count_if(name).alias(name) for name in stored.columns[1:])
@@ -97,7 +100,8 @@ def idempotent_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyed_upsert(spark: SparkSession, data_dir: str, updates_from: str = "2026-01-01") -> DataFrame:
     """Store the raw subscriptions of the older drops, merge in the newer ones, and return the stored table."""
     raw = Dataset(spark, data_dir).raw(SUBSCRIPTIONS)
-    table = Lake.scratch(spark).table("bronze", "latest_subscriptions", f"{SUBSCRIPTIONS.raw_schema}, batch_id string, action string")
+    schema = f"{SUBSCRIPTIONS.raw_schema}, batch_id string, action string"
+    table = Lake.scratch(spark).table("bronze", "latest_subscriptions", schema)
 
     def latest(rows: DataFrame) -> DataFrame:
         keyed = F.isnotnull("subscription_id")
@@ -311,8 +315,8 @@ def _lake_with_waiting_drops(data: Dataset) -> tuple[Lake, Landing, list[str]]:
     """A lake whose bronze holds the history, a landing area with the waiting files, and their drops."""
     lake, landing, files = Lake.scratch(data.spark), Landing.scratch(data.spark), data.table("drop_files")
     take_over = partial(Run.start(lake).stage, bronze.import_steps(lake, data))
-    *_, waiting = concurrently(data.spark, [take_over, partial(landing.deliver, files), partial(batch_ids, files, "batch_id")])
-    return lake, landing, waiting
+    concurrently(data.spark, [take_over, partial(landing.deliver, files)])
+    return lake, landing, batch_ids(files, "batch_id")
 
 
 def _silver_table(data: Dataset, feed: Feed) -> DataFrame:

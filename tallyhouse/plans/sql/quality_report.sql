@@ -24,7 +24,8 @@ WITH totals AS (
     FROM totals
     UNION ALL
     SELECT
-        'null_summary_fields', 'silver_support_feedback_enriched', if(summaries + topics + sentiments = 0, 'PASS', 'FAIL'),
+        'null_summary_fields', 'silver_support_feedback_enriched',
+        if(summaries + topics + sentiments = 0, 'PASS', 'FAIL'),
         printf('{''summary'': %d, ''topic'': %d, ''sentiment'': %d}', summaries, topics, sentiments)
     FROM blanks
 )

@@ -20,7 +20,8 @@ def days_late(valid_events: DataFrame) -> DataFrame:
         first_versions(dated, EVENTS.key)
         .groupBy(BATCH_ID, utc_day("event_ts").alias("day"))
         .agg(F.count("*").alias("event_count"), F.count_distinct("workspace_id").alias("workspaces"))
-        .select(F.col(BATCH_ID).alias("batch_id"), lateness, "event_count", "workspaces", share.alias("cumulative_share"))
+        .withColumn("cumulative_share", share)
+        .select(F.col(BATCH_ID).alias("batch_id"), lateness, "event_count", "workspaces", "cumulative_share")
     )
 
 

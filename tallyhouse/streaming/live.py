@@ -65,7 +65,9 @@ def hourly_counts_job(raw_events: DataFrame, lake: Lake) -> DataStreamWriter:
 
 def milestones_job(raw_events: DataFrame, lake: Lake) -> DataStreamWriter:
     """Track when each workspace first reached each stage. The state is five timestamps per workspace."""
-    firsts = {f"{stage}_at": F.min(F.when(F.col("event_name") == event, F.col("event_ts"))) for event, stage in STAGES.items()}
+    firsts = {
+        f"{stage}_at": F.min(F.when(F.col("event_name") == event, F.col("event_ts"))) for event, stage in STAGES.items()
+    }
     milestones = (
         valid_rows(raw_events, EVENTS)
         .groupBy("workspace_id")
@@ -76,7 +78,8 @@ def milestones_job(raw_events: DataFrame, lake: Lake) -> DataStreamWriter:
 
 
 def conversions_table(lake: Lake) -> Table:
-    schema = "experiment_id string, variant string, user_id string, assigned_at timestamp, event_id string, event_ts timestamp"
+    schema = """experiment_id string, variant string, user_id string, assigned_at timestamp,
+                event_id string, event_ts timestamp"""
     return lake.table("gold", "experiment_conversions", schema)
 
 

@@ -18,6 +18,8 @@ from tallyhouse.sources.table import DatedTable
 from tallyhouse.streaming.runner import checkpointed
 from tallyhouse.usage.sessions import IDLE_SECONDS, with_sessions
 
+_SEEN_SCHEMA = "user_id string, event_ts timestamp, event_id string, month date"
+
 
 def sessions_table(lake: Lake) -> DatedTable:
     schema = "user_id string, session_start timestamp, session_end timestamp, event_count bigint"
@@ -28,7 +30,7 @@ def sessions_table(lake: Lake) -> DatedTable:
 def sessions_job(raw_events: DataFrame, lake: Lake, idle_seconds: int = IDLE_SECONDS) -> DataStreamWriter:
     """Keep every user's sessions up to date, with their distinct events counted."""
     sessions = sessions_table(lake)
-    seen = lake.table("silver", "event_times", "user_id string, event_ts timestamp, event_id string, month date", "month")
+    seen = lake.table("silver", "event_times", _SEEN_SCHEMA, partition_by="month")
 
     def take_in(arrived: DataFrame, _: int) -> None:
         # A repeated micro-batch appends its rows twice. That is harmless, like any other resend.
@@ -47,11 +49,9 @@ def sessions_job(raw_events: DataFrame, lake: Lake, idle_seconds: int = IDLE_SEC
         )
         first_month = spans.agg(utc_month(F.min("since"))).scalar()
         events, spans = salted(seen.read().where(F.col("month") >= first_month), spans, spread_by="event_ts")
+        affected = events.join(spans, ["user_id", SALT]).where("event_ts BETWEEN since AND until")
         recut = (
-            with_sessions(
-                events.join(spans, ["user_id", SALT]).where("event_ts BETWEEN since AND until").select(*arrived.columns),
-                idle_seconds,
-            )
+            with_sessions(affected.select(*arrived.columns), idle_seconds)
             .groupBy("user_id", "session_start")
             .agg(F.max("event_ts").alias("session_end"), F.count_distinct("event_id").alias("event_count"))
         )

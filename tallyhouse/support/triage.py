@@ -45,7 +45,8 @@ def activity_context(tickets: DataFrame, events: DataFrame) -> DataFrame:
         .withColumn("day_before", shifted("created_at", -DAY))
         .selectExpr(*keys, "ticket_id", "stack(2, created_at, 1, day_before, -1) AS (at, sign)")
     )
-    answers = aggregate_as_of(stack([facts, probes]), keys, "at", F.isnotnull("sign"), sums=["so_far"], maxima=["latest"])
+    timeline, is_probe = stack([facts, probes]), F.isnotnull("sign")
+    answers = aggregate_as_of(timeline, keys, "at", is_probe, sums=["so_far"], maxima=["latest"])
 
     def in_last_day(timeline: Column) -> Column:
         return F.sum(F.when(timeline, F.col("sign") * F.col("so_far")))

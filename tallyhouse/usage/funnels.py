@@ -85,8 +85,9 @@ def time_to_first_publish(events: DataFrame, users: DataFrame) -> DataFrame:
     timeline = events.where(F.col("event_name").isin("signup", "publish")).select(
         "user_id", "event_ts", F.when(F.col("event_name") == "publish", F.col("event_ts")).alias("published_at")
     )
+    is_signup = F.isnull("published_at")
     signups = (
-        aggregate_as_of(timeline, ["user_id"], "event_ts", F.isnull("published_at"), minima=["published_at"], ahead=True)
+        aggregate_as_of(timeline, ["user_id"], "event_ts", is_signup, minima=["published_at"], ahead=True)
         .groupBy("user_id")
         .agg(F.min("event_ts").alias("signed_up_at"), F.min("published_at").alias("published_at"))
     )

@@ -49,7 +49,8 @@ def feature_overlap(events: DataFrame, features: Sequence[str] = EVENT_NAMES) ->
         .groupBy("month")
         .agg(F.map_from_entries(F.collect_list(F.struct("event_name", "users"))).alias("users"))
         .withColumn("pair", F.explode(pairs))
-        .selectExpr("month", "pair[0] AS feature_a", "pair[1] AS feature_b", "users[pair[0]] AS a", "users[pair[1]] AS b")
+        .selectExpr("month", "users", "pair[0] AS feature_a", "pair[1] AS feature_b")
+        .selectExpr("*", "users[feature_a] AS a", "users[feature_b] AS b")
         .dropna()
     )
     a, b, either = (F.hll_sketch_estimate(sketch) for sketch in ("a", "b", F.hll_union("a", "b")))

@@ -35,7 +35,7 @@ def at(seconds: float) -> datetime:
 
 
 def event(event_id: str, when: str, name: str = "login", user: str = "U1", workspace: str = "W1", **more) -> dict:
-    return {"event_id": event_id, "event_ts": when, "user_id": user, "workspace_id": workspace, "event_name": name} | more
+    return dict(event_id=event_id, event_ts=when, user_id=user, workspace_id=workspace, event_name=name) | more
 
 
 def ticket(ticket_id: str, text: str, **changes) -> dict:

@@ -69,7 +69,8 @@ def test_logged_replies_are_used_and_rules_fill_the_gaps(spark, awkward):
         else (row["ticket_id"], KeywordClassifier().name, by_rules[row["ticket_id"]])
         for row in expected("provider_verdicts", awkward).to_pylist()
     ]
-    assert tuples(queries.language_model_enrichment(spark, awkward), "ticket_id", "classifier", "topic") == sorted(wanted)
+    enriched = queries.language_model_enrichment(spark, awkward)
+    assert tuples(enriched, "ticket_id", "classifier", "topic") == sorted(wanted)
 
 
 def test_only_new_and_changed_tickets_are_classified_again(lake, tickets):
@@ -82,7 +83,7 @@ def test_only_new_and_changed_tickets_are_classified_again(lake, tickets):
         ticket("6", "a b"),
     )
     actions = enrichment.enrich(lake, later, answering("second"))
-    assert dict(tuples(actions)) == {"2": "reused", "3": "reclassified", "4": "reclassified", "5": "withdrawn", "6": "new"}
+    assert tuples(actions) == list(zip("23456", ["reused", "reclassified", "reclassified", "withdrawn", "new"]))
     assert tuples(lake.enriched_tickets.read(), "ticket_id", "topic", "user_comment") == [
         ("1", "first", ""),
         ("2", "first", "Any news?"),

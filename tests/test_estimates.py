@@ -60,7 +60,8 @@ def test_feature_overlap(spark, folder):
 
 
 def test_lateness_quantiles_are_near_in_rank(spark, folder):
-    firsts = expected("valid_events", folder).to_pandas().sort_values(["batch_id", "line_no"]).drop_duplicates("event_id")
+    events = expected("valid_events", folder).to_pandas()
+    firsts = events.sort_values(["batch_id", "line_no"]).drop_duplicates("event_id")
     loads = pd.read_parquet(f"{folder}/drop_loads.parquet").dropna().groupby("batch_id").loaded_at.min()
     timed = firsts.join(loads, on="batch_id", how="inner")
     delays = (timed.loaded_at.dt.tz_localize(None) - timed.event_ts) // pd.Timedelta(seconds=1)

@@ -110,7 +110,8 @@ def test_periods_are_in_utc_also_before_the_epoch(evaluate):
     instants = [datetime(1969, 12, 31, 23, 59, 59, 500_000, UTC), datetime(2026, 3, 1, tzinfo=UTC)]
     assert evaluate(periods.utc_day, instants, "timestamp") == [date(1969, 12, 31), date(2026, 3, 1)]
     assert evaluate(periods.utc_week, instants, "timestamp") == [date(1969, 12, 29), date(2026, 2, 23)]
-    assert evaluate(lambda v: periods.month_label(periods.utc_month(v)), instants, "timestamp") == ["1969-12", "2026-03"]
+    months = evaluate(lambda value: periods.month_label(periods.utc_month(value)), instants, "timestamp")
+    assert months == ["1969-12", "2026-03"]
     epoch = F.timestamp_seconds(F.lit(0))
     assert evaluate(lambda value: periods.seconds_between(epoch, value), instants[:1], "timestamp") == [-1]
 

@@ -16,8 +16,8 @@ def after_each_drop(folder):
     for batch_id in sorted({file["batch_id"] for file in files}):
         counts = {}
         for feed in FEEDS:
-            contents = [file["content"] for file in files if (file["batch_id"], file["entity"]) == (batch_id, feed.name)]
-            records = [record for content in contents for record in awkward_data.csv_records(content)]
+            due = [file for file in files if (file["batch_id"], file["entity"]) == (batch_id, feed.name)]
+            records = [record for file in due for record in awkward_data.csv_records(file["content"])]
             counts[feed.name] = len(records)
             if records:
                 tables[feed.name] = [row for row in tables[feed.name] if row["batch_id"] != batch_id]

@@ -30,7 +30,8 @@ def test_ordered_funnel_equals_walking_each_workspace(spark, slot_seconds):
             reached[stage] += 1
     rows = [(str(n), "U", name, at(time)) for n, journey in enumerate(journeys) for name, time in journey]
     assert len(set(reached)) == len(names)
-    assert tuples(funnels.ordered_funnel(frame(spark, EVENTS, *rows), slot_seconds=slot_seconds)) == [("2026-03-02", *reached)]
+    funnel = funnels.ordered_funnel(frame(spark, EVENTS, *rows), slot_seconds=slot_seconds)
+    assert tuples(funnel) == [("2026-03-02", *reached)]
 
 
 def test_a_pause_of_exactly_the_limit_keeps_a_session_open(spark):

@@ -28,7 +28,8 @@ LABELLED = "feedback_text string, topic string, sentiment string"
 def test_topic_model_on_held_out_verdicts(spark, sample):
     predictions = queries.ticket_topic_model(spark, sample).toPandas()
     tickets = expected("silver_support_feedback", sample).to_pandas().merge(predictions, validate="1:1")
-    rows = tickets.merge(pd.read_parquet(f"{sample}/ticket_labels.parquet"), "left", "ticket_id", suffixes=("", "_true"))
+    labels = pd.read_parquet(f"{sample}/ticket_labels.parquet")
+    rows = tickets.merge(labels, "left", "ticket_id", suffixes=("", "_true"))
     by_age = np.where(rows.created_at < "2026-03-01", "train", "held_out")
     assert len(rows) == len(predictions)
     assert (rows.split == np.where(rows.topic_true.isna(), "unlabelled", by_age)).all()

@@ -56,7 +56,8 @@ def test_a_merge_rewrites_only_the_periods_it_touches(spark, tmp_path):
     changes = table.changes(updates, F.expr("new.version > old.version"), retract=F.expr("old.version = 9"))
     table.apply(changes)
 
-    assert tuples(table.read(), "id", "due") == [(1, "2026-01-05"), (2, "2026-04-01"), (3, "2026-03-05"), (5, "2026-04-02")]
+    stored = dict(tuples(table.read(), "id", "due"))
+    assert stored == {1: "2026-01-05", 2: "2026-04-01", 3: "2026-03-05", 5: "2026-04-02"}
     assert tuples(touched_days(changes)) == [("2026-02-05",), ("2026-03-06",), ("2026-04-01",), ("2026-04-02",)]
     assert tuples(table.read_days(touched_days(changes)), "id") == [(2,), (5,)]
     assert files(table, "2026-01") == january
