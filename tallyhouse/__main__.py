@@ -51,6 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     data.add_argument("--data", required=True, help="folder of exported Parquet tables")
     job = argparse.ArgumentParser(add_help=False, parents=[lake])
     job.add_argument("--landing", required=True, help="folder with one folder of CSV files per drop")
+    job.add_argument("--catalog-prefix", help="also register the tables as <prefix>_<layer>.<table>")
     job.add_argument("--classifier", choices=CLASSIFIER_NAMES, default="rules")
     job.add_argument("--address", default="", help="base URL of the external classifier")
     job.add_argument("--api-key-variable", default=API_KEY_VARIABLE, help="environment variable that holds its key")
@@ -102,7 +103,8 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _job(spark: SparkSession, arguments: argparse.Namespace) -> BatchJob:
     classifier = classifier_named(arguments.classifier, arguments.address, arguments.api_key_variable)
-    return BatchJob(Lake(spark, arguments.lake), Landing(spark, arguments.landing), classifier)
+    lake, landing = Lake(spark, arguments.lake), Landing(spark, arguments.landing)
+    return BatchJob(lake, landing, classifier, arguments.catalog_prefix)
 
 
 def _show_audit(run: Run) -> None:

@@ -1,9 +1,9 @@
 """PageRank on the graph of users and their projects."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import stack
+from tallyhouse.operators.frames import observed, stack
 from tallyhouse.operators.skew import HOT_ROWS, lookup_join
 from tallyhouse.session import materialize
 
@@ -32,8 +32,8 @@ def influence_scores(
     )
     sharing = users.where("shared > 0")
     edges = materialize(lookup_join(sharing, "user_id", "shared", shard_size)(shared))
-    to_projects = _Edges(edges, ("user_id", "shared"), ("project_id", "members"), shard_size)
-    to_users = _Edges(edges, ("project_id", "members"), ("user_id", "shared"), shard_size)
+    to_projects = _Edges(edges, "user_id", "shared", "project_id", shard_size)
+    to_users = _Edges(edges, "project_id", "members", "user_id", shard_size)
 
     middle, radius = 1 - damping / 2, damping / 2
     step, rho = F.col("step"), F.col("rho")
@@ -46,16 +46,21 @@ def influence_scores(
         "step": F.coalesce(next_rho * (rho * step + 2 * residual / radius), residual / middle),
         "rho": next_rho,
     }
-    carried = [F.max(name).alias(name) for name in ("projects", *advanced)] + [F.sum("amount").alias("amount")]
+    amount = F.sum("amount").alias("amount")
+    carried = [F.max(name).alias(name) for name in ("projects", "shared", *advanced)]
 
     # The first step leads from 0 to the starting guess of 1, and so yields the first residual.
     state = sharing.selectExpr("*", "0D AS score", f"{1 - damping}D AS residual", "1D AS step", "double(NULL) AS rho")
+    error_bound = 1.0
     try:
-        while not state.where(F.abs("residual") > tolerance * (1 - damping)).isEmpty():
+        while error_bound > tolerance:
             given = to_projects.send(state, "step / projects")
-            pooled = given.groupBy("project_id", "members").agg(F.sum("amount").alias("pool"))
-            gathered = stack([state, to_users.send(pooled, "pool / members")]).groupBy("user_id", "shared")
-            state = materialize(gathered.agg(*carried).withColumns(advanced).drop("amount"))
+            pooled = given.groupBy("project_id").agg(amount, F.expr("count(*) AS members"))
+            shares = to_users.send(pooled, "amount / members")
+            gathered = stack([state, shares]).groupBy("user_id").agg(amount, *carried)
+            state, largest = observed(gathered.withColumns(advanced).drop("amount"), "coalesce(max(abs(residual)), 0)")
+            state = materialize(state)
+            error_bound = largest() / (1 - damping)
     finally:
         to_projects.release()
         to_users.release()
@@ -66,21 +71,24 @@ def influence_scores(
 class _Edges:
     """The edges in one direction, cached by their source so that a pass shuffles only the nodes' amounts.
 
-    ``source`` and ``target`` each name an id and its degree. A source's edges are split into shards of about
-    ``shard_size``, so a project that a third of all users share is spread over the cluster.
+    A source whose ``degree`` exceeds ``shard_size`` has its edges split into shards of about that size, so a
+    project that a third of all users share is spread over the cluster.
     """
 
-    def __init__(self, edges: DataFrame, source: tuple[str, str], target: tuple[str, str], shard_size: int) -> None:
-        self._keys = [source[0], "shard"]
-        self._shards: Column = F.ceil(F.col(source[1]) / shard_size)
-        sharded = edges.withColumn("shard", F.pmod(F.xxhash64(target[0]), self._shards))
-        self._edges = sharded.select(*self._keys, *target).repartition(*self._keys).persist()
+    def __init__(self, edges: DataFrame, source: str, degree: str, target: str, shard_size: int) -> None:
+        self._shards = F.ceil(F.col(degree) / shard_size)
+        self._is_sharded = not edges.where(self._shards > 1).isEmpty()
+        self._keys = [source, "shard"] if self._is_sharded else [source]
+        sharded = edges.withColumn("shard", F.pmod(F.xxhash64(target), self._shards))
+        by_source = sharded.select(*self._keys, target).repartition(*self._keys)
+        self._edges = by_source.sortWithinPartitions(*self._keys).persist()
 
     def send(self, sources: DataFrame, amount: str) -> DataFrame:
         """One row per edge: its target, and the ``amount`` of its source."""
-        every_shard = F.explode(F.sequence(F.lit(0), self._shards - 1))
-        amounts = sources.withColumn("shard", every_shard).selectExpr(*self._keys, f"{amount} AS amount")
-        return self._edges.join(amounts.hint("shuffle_hash"), self._keys).drop(*self._keys)
+        if self._is_sharded:
+            sources = sources.withColumn("shard", F.explode(F.sequence(F.lit(0), self._shards - 1)))
+        amounts = sources.selectExpr(*self._keys, f"{amount} AS amount")
+        return self._edges.join(amounts.hint("merge"), self._keys).drop(*self._keys)
 
     def release(self) -> None:
         self._edges.unpersist()

@@ -1,10 +1,12 @@
 """Keeping joins even when one key holds much of the data."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import total
+
 SALT = "_salt"
 BROADCAST_BYTES = 64 * 2**20
 HOT_ROWS = 50_000
@@ -21,10 +23,14 @@ def salted(facts: DataFrame, dimension: DataFrame, spread_by: str, ways: int = 1
     )
 
 
+def total_bytes(columns: Sequence[str]) -> Column:
+    """An aggregate: roughly the memory that these columns take in a hash table; 0 without rows."""
+    return total(F.octet_length(F.concat_ws("", *columns)) + 16 * (len(columns) + 2))
+
+
 def measured_bytes(rows: DataFrame) -> int:
-    """Roughly the memory that the rows take in a hash table; 0 if there are none. Runs a job."""
-    row_bytes = F.octet_length(F.concat_ws("", *rows.columns)) + 16 * (len(rows.columns) + 2)
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+    """The :func:`total_bytes` of whole rows. Runs a job."""
+    return rows.agg(total_bytes(rows.columns)).first()[0]
 
 
 def broadcast_if_small(rows: DataFrame, size_in_bytes: int) -> DataFrame:

@@ -1,9 +1,10 @@
 """The whole batch job: from a drop's CSV files to gold tables, checks and logs."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from tallyhouse.feeds import EVENTS, TICKETS
-from tallyhouse.plans import bronze, enrichment, gold, reporting, silver
+from tallyhouse.plans import bronze, catalog, enrichment, gold, reporting, silver
 from tallyhouse.plans.audit import Outcome, Run
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.lake import LAYERS, Lake
@@ -17,12 +18,13 @@ class BatchJob:
     """Keeps a lake up to date from a ``source``.
 
     From a landing area it loads one drop per run into the lake's bronze. Exported tables are bronze already,
-    and are read where they lie.
+    and are read where they lie. With a ``catalog_prefix``, each run ends by registering the tables for SQL.
     """
 
     lake: Lake
     source: Landing | Dataset
     classifier: Classifier = KeywordClassifier()
+    catalog_prefix: str | None = None
 
     def run(self, batch_id: str, rebuild: bool = False) -> Run:
         """Take in a drop, new or not and in any order, and bring every table up to date with all of bronze.
@@ -46,9 +48,11 @@ class BatchJob:
             incremental = complete and not rebuild and lake.silver(EVENTS).exists()
         else:
             raw, incremental = self.source, False
-        run.stage(silver.steps(run, raw, drops=[run.batch_id] if incremental else None))
+        run.stage(silver.steps(run, raw, [run.batch_id], from_scratch=not incremental))
         run.stage(gold.steps(run, incremental) | enrichment.steps(lake, lake.current(TICKETS), self.classifier))
         run.stage(reporting.steps(run))
+        if self.catalog_prefix:
+            run.stage({"register_tables": partial(catalog.register, lake, self.catalog_prefix)})
         return run
 
     def _set_up(self) -> Outcome:

@@ -83,7 +83,7 @@ def idempotent_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     drops = batch_ids(events)
     for load_no, batch_id in enumerate(drops[-1:] + drops[:1], start=1):
         bronze.load(lake, EVENTS, events.where(F.col(BATCH_ID) == batch_id))
-        silver.merge_drops(lake, EVENTS, lake.raw(EVENTS), [batch_id], load_no)
+        silver.upsert_drops(lake, EVENTS, lake.raw(EVENTS), [batch_id], load_no)
     stored = stack(
         [
             lake.raw(EVENTS).selectExpr(BATCH_ID, "true AS bronze_rows"),

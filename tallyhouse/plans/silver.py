@@ -14,6 +14,7 @@ from tallyhouse.operators.skew import broadcast_if_small, measured_bytes
 from tallyhouse.operators.validation import valid_rows
 from tallyhouse.plans.audit import SKIPPED, Outcome, Run, Step
 from tallyhouse.session import concurrently
+from tallyhouse.sources.dataset import batch_ids
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.table import touched_days
 
@@ -27,11 +28,16 @@ class RawFeeds(Protocol):
 
 
 def steps(
-    run: Run, bronze: RawFeeds, drops: Collection[str] | None = None, feeds: Iterable[Feed] = FEEDS
+    run: Run,
+    bronze: RawFeeds,
+    drops: Collection[str] | None = None,
+    feeds: Iterable[Feed] = FEEDS,
+    from_scratch: bool = False,
 ) -> dict[str, Step]:
-    """Per feed, rebuild silver and quarantine from all of bronze, or only merge in the given ``drops``.
+    """Per feed, upsert some ``drops`` (by default all) into silver and quarantine.
 
-    Either way the tables end the same. The outcome counts the rows of bronze, silver and quarantine.
+    Tables that are absent, or wanted ``from_scratch``, are built from all of bronze; either way they end the
+    same. The outcome counts the rows of bronze, silver and quarantine.
     """
     lake = run.lake
 
@@ -39,12 +45,12 @@ def steps(
         if not bronze.has(feed):
             return Outcome(message="No bronze table", status=SKIPPED)
         raw = bronze.raw(feed)
-        if drops is None or not lake.silver(feed).exists():
-            rebuild(lake, feed, raw)
-            message = "Rebuilt from all drops"
+        if lake.silver(feed).exists() and not from_scratch:
+            upsert_drops(lake, feed, raw, batch_ids(raw) if drops is None else drops, run.number)
+            message = "Upserted by key"
         else:
-            merge_drops(lake, feed, raw, drops, run.number)
-            message = f"Merged {len(drops)} drop(s)"
+            rebuild(lake, feed, raw)
+            message = "Built from all drops"
         read, current, rejected = count_all(raw, lake.current(feed), lake.quarantine(feed).read())
         return Outcome(read, current, message, rejected_count=rejected)
 
@@ -72,7 +78,7 @@ def rebuild(lake: Lake, feed: Feed, raw: DataFrame) -> None:
     )
 
 
-def merge_drops(lake: Lake, feed: Feed, raw: DataFrame, drops: Collection[str], load_no: int) -> None:
+def upsert_drops(lake: Lake, feed: Feed, raw: DataFrame, drops: Collection[str], load_no: int) -> None:
     """Upsert some drops of ``raw``, new or delivered again, into tables that hold all the others.
 
     A second delivery may lack records of the first. Their keys fall back to their newest row in another
@@ -82,19 +88,22 @@ def merge_drops(lake: Lake, feed: Feed, raw: DataFrame, drops: Collection[str],
     arrived = raw.where(in_drops)
     if arrived.isEmpty():
         return
-    table = lake.silver(feed)
-    lake.quarantine(feed).replace_partitions(quarantined_rows(arrived, feed), including=drops)
-
-    keys = list(feed.key)
-    withdrawn = table.read().where(in_drops).select(keys).join(valid_rows(arrived, feed), keys, "left_anti")
-    if size := measured_bytes(withdrawn):
-        arrived = arrived.unionByName(raw.where(~in_drops).join(broadcast_if_small(withdrawn, size), keys, "left_semi"))
-
-    earlier_delivery = F.col(f"old.{BATCH_ID}").isin(*drops)
-    changes = table.changes(stamped_rows(lake, feed, arrived), supersedes(), retract=earlier_delivery)
-    if feed == EVENTS:
-        log_touched_days(lake, feed, changes, load_no)
-    table.apply(changes)
+
+    def upsert_valid_rows() -> None:
+        table, keys, candidates = lake.silver(feed), list(feed.key), arrived
+        delivered = valid_rows(arrived, feed).select(keys).distinct()
+        withdrawn = table.read().where(in_drops).select(keys).join(delivered, keys, "left_anti")
+        if size := measured_bytes(withdrawn):
+            fallbacks = raw.where(~in_drops).join(broadcast_if_small(withdrawn, size), keys, "left_semi")
+            candidates = arrived.unionByName(fallbacks)
+        earlier_delivery = F.col(f"old.{BATCH_ID}").isin(*drops)
+        changes = table.changes(stamped_rows(lake, feed, candidates), supersedes(), retract=earlier_delivery)
+        if feed == EVENTS:
+            log_touched_days(lake, feed, changes, load_no)
+        table.apply(changes)
+
+    replace_rejects = partial(lake.quarantine(feed).replace_partitions, quarantined_rows(arrived, feed), drops)
+    concurrently(lake.spark, [upsert_valid_rows, replace_rejects])
 
 
 def log_touched_days(lake: Lake, feed: Feed, changes: DataFrame, load_no: int) -> None:

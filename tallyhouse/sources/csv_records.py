@@ -5,7 +5,7 @@ can't tell a short record from one with empty fields. Feeds need all three, so r
 cut with two regular expressions instead. It is still one pass in the JVM, without a shuffle.
 
 Lines end in LF or CRLF and empty ones are skipped. A quoted field may hold commas, line breaks and
-doubled quotes; a backslash is ordinary. Nothing is trimmed, and empty fields are null.
+doubled quotes; a backslash is ordinary. Nothing is trimmed but a byte order mark, and empty fields are null.
 """
 
 from functools import cache
@@ -18,7 +18,7 @@ from tallyhouse.functions.columns import ColumnOrName, looked_up
 
 # All quantifiers are possessive, so matching neither backtracks nor recurses on long fields.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf'([^"\r\n]*+|{_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)'
+_RECORD = rf'(?:\A\uFEFF)?+([^"\r\n]*+|{_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)'
 
 
 def parse_files(files: DataFrame, feed: Feed) -> DataFrame:
@@ -27,18 +27,18 @@ def parse_files(files: DataFrame, feed: Feed) -> DataFrame:
     Declared columns that a header or a short record lacks are null. Values under unknown header names
     are kept in the map ``_extra_columns``; fields beyond the header are dropped.
     """
-    declared = F.lit(feed.columns)
-    located = _with_header(files).withColumns(
-        {
-            "_places": F.transform(declared, lambda name: F.array_position("_header", name).cast("int") - 1),
-            "_unknown": F.array_except("_header", declared),
-        }
-    )
+    located = _with_header(files).withColumns(_layout(feed))
     records = located.selectExpr("*", "posexplode(slice(_records, 2, size(_records))) AS (_index, _record)")
     cut = records.withColumns({"_fields": _fields("_record"), "_line_no": F.expr("_index + 1L")})
     return cut.select(*_values(feed), *LINEAGE)
 
 
+def parse_records(records: DataFrame, feed: Feed) -> DataFrame:
+    """The same for rows that each hold one ``_record``, its ``_header_record`` and its lineage."""
+    cut = records.withColumns({"_header": _names("_header_record"), "_fields": _fields("_record")})
+    return cut.withColumns(_layout(feed)).select(*_values(feed), *LINEAGE)
+
+
 def schema_drift(files: DataFrame, feeds: tuple[Feed, ...] = FEEDS) -> DataFrame:
     """Per file (``file_id``, ``batch_id``, ``entity``, ``content``): how it departs from its feed's columns."""
     declared = {
@@ -64,8 +64,22 @@ def schema_drift(files: DataFrame, feeds: tuple[Feed, ...] = FEEDS) -> DataFrame
 def _with_header(files: DataFrame) -> DataFrame:
     """Add the text of all ``_records``, header included, and the names in the ``_header``."""
     records = F.array_remove(F.regexp_extract_all("content", F.lit(_RECORD)), "")
-    header = F.coalesce(F.transform(_fields(F.get("_records", 0)), _unquoted), F.array())
-    return files.withColumn("_records", records).withColumn("_header", header)
+    return files.withColumn("_records", records).withColumn("_header", _names(F.get("_records", 0)))
+
+
+def _names(header: ColumnOrName) -> Column:
+    return F.coalesce(F.transform(_fields(header), _unquoted), F.array())
+
+
+def _place_of(name: Column) -> Column:
+    """The index of a header name's field; -1, where there is none, if the header lacks it."""
+    return F.array_position("_header", name).cast("int") - 1
+
+
+@cache
+def _layout(feed: Feed) -> dict[str, Column]:
+    declared = F.lit(feed.columns)
+    return {"_places": F.transform(declared, _place_of), "_unknown": F.array_except("_header", declared)}
 
 
 def _fields(record: ColumnOrName) -> Column:
@@ -86,7 +100,7 @@ def _value_at(place: Column) -> Column:
 
 @cache
 def _values(feed: Feed) -> tuple[Column, ...]:
-    unknown_values = F.transform("_unknown", lambda name: _value_at(F.array_position("_header", name).cast("int") - 1))
+    unknown_values = F.transform("_unknown", lambda name: _value_at(_place_of(name)))
     extras = F.map_filter(F.map_from_arrays("_unknown", unknown_values), lambda _, value: F.isnotnull(value))
     return (
         *(_value_at(F.get("_places", place)).alias(name) for place, name in enumerate(feed.columns)),

@@ -2,9 +2,10 @@
 
 A feed is one file, ``<root>/<batch_id>/<feed>.csv``, or any number, ``<root>/<batch_id>/<feed>/*``.
 Files count in the order of their names, unless these start with an arrival number: ``17~part.csv``.
-Characters that a path can't hold are percent-encoded.
+Unusual characters in names are percent-encoded.
 """
 
+import re
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.feeds import BATCH_ID, Feed
 from tallyhouse.session import scratch_folder, small_frame
-from tallyhouse.sources import filesystem
-from tallyhouse.sources.csv_records import parse_files
+from tallyhouse.sources import filesystem, large_csv
+from tallyhouse.sources.csv_records import parse_files, parse_records
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_NAME = r"/(?:(-?\d+)~)?([^/]*)\z"
@@ -27,8 +28,11 @@ _FILE_NAME = r"/(?:(-?\d+)~)?([^/]*)\z"
 
 @dataclass(frozen=True)
 class Landing:
+    """Files of up to ``whole_file_bytes`` are parsed by one task each; larger ones are split, at a shuffle's cost."""
+
     spark: SparkSession
     root: str
+    whole_file_bytes: int = 64 * 2**20
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
@@ -47,10 +51,17 @@ class Landing:
         """A feed's records in one drop, or in all, with their lineage. No file means no rows."""
         paths = filesystem.matching(self.spark, self._pattern(feed, "*" if batch_id is None else _encoded(batch_id)))
         files = self.spark.read.format("binaryFile").load(paths) if paths else small_frame(self.spark, [], _FILE_SCHEMA)
-        return _records(files, feed)
+        is_large = F.col("length") > self.whole_file_bytes
+        records = _records(files.where(~is_large), feed)
+        if sum(filesystem.size(self.spark, path) for path in paths) <= self.whole_file_bytes:
+            return records
+        large = [filesystem.literal(row.path) for row in files.where(is_large).select("path").collect()]
+        if not large:
+            return records
+        return records.unionByName(parse_records(_with_lineage(large_csv.read_records(self.spark, large), feed), feed))
 
     def read_stream(self, feed: Feed) -> DataFrame:
-        """The same records, as their files arrive."""
+        """The same records, as their files arrive. Every file is parsed whole."""
         files = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).load(self._pattern(feed, "*"))
         return _records(files, feed)
 
@@ -59,19 +70,23 @@ class Landing:
 
 
 def _records(files: DataFrame, feed: Feed) -> DataFrame:
+    return parse_files(_with_lineage(files.selectExpr("path", "CAST(content AS string) AS content"), feed), feed)
+
+
+def _with_lineage(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Add what a file's ``path`` tells: its drop, arrival number and name."""
     drop = F.regexp_extract("path", rf"/([^/]+)/{feed.name}(?:\.csv|/[^/]+)\z", 1)
-    described = files.select(
-        F.expr("CAST(content AS string) AS content"),
+    return rows.select(
+        "*",
         _decoded(drop).alias(BATCH_ID),
         F.zeroifnull(F.regexp_extract("path", _FILE_NAME, 1).try_cast("bigint")).alias("_file_id"),
         _decoded(F.regexp_extract("path", _FILE_NAME, 2)).alias("_source_file"),
     )
-    return parse_files(described, feed)
 
 
 def _encoded(name: str) -> str:
     """A name as one path segment. Spark hides names that start with '_' or '.', so these are encoded too."""
-    segment = quote(name, safe="")
+    segment = quote(name, safe=" +@()")
     return f"%{ord(name[0]):02X}{segment[1:]}" if name.startswith(("_", ".")) else segment
 
 
@@ -90,4 +105,6 @@ def _write_files(root: str, files: Iterable[Row]) -> None:
         system.create_dir(folder)
         with system.open_output_stream(unfinished) as stream:
             stream.write(file.content.encode())
-        system.move(unfinished, f"{folder}/{file.file_id}~{_encoded(file.file_name.rsplit('/', 1)[-1])}")
+        # The content is plain text, so no other suffix may make a reader decompress it.
+        name = re.sub(r"\.(?!csv$)", "%2E", _encoded(file.file_name.rsplit("/", 1)[-1]))
+        system.move(unfinished, f"{folder}/{file.file_id}~{name}")

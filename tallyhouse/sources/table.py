@@ -17,6 +17,7 @@ from tallyhouse.functions.columns import ColumnOrName
 from tallyhouse.functions.periods import utc_day
 from tallyhouse.operators import merge
 from tallyhouse.operators.frames import observed, stack
+from tallyhouse.operators.skew import broadcast_if_small, total_bytes
 from tallyhouse.session import materialize, small_frame
 from tallyhouse.sources import filesystem
 
@@ -61,12 +62,12 @@ class Table:
 
         The partitions named in ``including`` are replaced even if no row falls into them.
         """
-        written = list
         if including:
             rows, written = observed(rows, f"collect_set({self.partition_by})")
         self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
-        for value in set(including).difference(written()):
-            self._empty_partition(value)
+        for value in including:
+            if value not in written():
+                self._empty_partition(value)
 
     def upsert(self, updates: DataFrame, keys: Sequence[str]) -> None:
         """Replace matching rows whole and insert the rest, by rewriting the table.
@@ -76,6 +77,18 @@ class Table:
         merged = merge.upsert(self.read().drop("action"), updates, keys)
         self.overwrite(materialize(merged) if self.exists() else merged)
 
+    def register(self, name: str) -> None:
+        """Enter the table in the catalog as an external one, with the partitions it has now."""
+        partitioning = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
+        columns, location = self._scan().schema.toDDL(), filesystem.qualified(self.spark, self.path)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({columns}) USING parquet {partitioning} LOCATION ?",
+            [name, location],
+        )
+        if self.partition_by:
+            self.spark.sql("MSCK REPAIR TABLE IDENTIFIER(?) SYNC PARTITIONS", [name])
+        self.spark.catalog.refreshTable(name)
+
     def _empty_partition(self, value: str) -> None:
         stored = self._scan()
         if stored.where(F.col(self.partition_by) == value).isEmpty():
@@ -138,12 +151,20 @@ class DatedTable(Table):
         self.apply(materialize(stack([removed.withColumn("_old_day", day), added.withColumn("_new_day", day)])))
 
     def apply(self, changes: DataFrame) -> None:
-        """Write the result of :meth:`changes`."""
-        moves = changes.select(self._period("_new_day"), self._period("_old_day")).distinct().collect()
-        gaining = {new for new, _ in moves if new}
-        losing = {old for _, old in moves if old}
-        leaving = changes.where("_old_day IS NOT NULL").select(*self.keys)
+        """Write the result of :meth:`changes`.
+
+        Mere inserts are appended. If few rows leave, those that stay are rewritten without a shuffle.
+        """
+        periods = (self._period(day) for day in ("_new_day", "_old_day"))
+        moves = changes.groupBy(*periods).agg(total_bytes(self.keys)).collect()
+        gaining = {new for new, _, _ in moves if new}
+        losing = {old for _, old, _ in moves if old}
         arriving = changes.where("_new_day IS NOT NULL").selectExpr(*self.struct.names)
+        if not losing:
+            self.append(arriving)
+            return
+        leaving_bytes = sum(size for _, old, size in moves if old)
+        leaving = broadcast_if_small(changes.where("_old_day IS NOT NULL").select(*self.keys), leaving_bytes)
 
         def staying(periods: Collection[str]) -> DataFrame:
             return self._read_periods(periods).join(leaving, list(self.keys), "left_anti")

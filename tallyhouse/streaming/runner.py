@@ -27,14 +27,16 @@ def checkpointed(rows: DataFrame, lake: Lake, job: str) -> DataStreamWriter:
 def start(spark: SparkSession, writer: DataStreamWriter, every: str | None = None) -> StreamingQuery:
     """Start a job: to run ``every`` so often ('5 minutes'), or else to take in what has arrived and stop.
 
-    ``STATE_SETTINGS`` apply to this job alone, and only where the session has no value of its own.
+    ``STATE_SETTINGS`` apply to this job alone, and only where the session has no value of its own. So does
+    one state partition per core; their number is fixed at a job's first start.
     """
+    settings = STATE_SETTINGS | {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _settings_lock:
-        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         try:
             for key in unset:
-                spark.conf.set(key, STATE_SETTINGS[key])
+                spark.conf.set(key, settings[key])
             return triggered.start()
         finally:
             for key in unset:

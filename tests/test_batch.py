@@ -167,7 +167,7 @@ def test_replaying_an_old_drop_changes_no_table(job):
 
 
 def test_a_second_delivery_withdraws_what_it_lacks(spark, lake, tmp_path):
-    job = BatchJob(lake, Landing(spark, str(tmp_path)))
+    job = BatchJob(lake, Landing(spark, str(tmp_path)), catalog_prefix="product")
     deliveries = [
         ("1", [event("E1", "2026-01-10T10:00:00Z")], [ticket("T1", "slow")]),
         (
@@ -181,8 +181,10 @@ def test_a_second_delivery_withdraws_what_it_lacks(spark, lake, tmp_path):
         write_drop(tmp_path, batch_id, {EVENTS: events, TICKETS: tickets})
         job.run(batch_id)
 
-    assert tuples(lake.current(EVENTS), "event_id", "_batch_id") == [("E1", "1"), ("E3", "2")]
-    assert tuples(gold.FEATURE_ADOPTION.table(lake).read(), "metric_date") == [("2026-01-10",), ("2026-01-11",)]
+    for events in (lake.current(EVENTS), spark.table("product_silver.app_events")):
+        assert tuples(events, "event_id", "_batch_id") == [("E1", "1"), ("E3", "2")]
+    for adoption in (gold.FEATURE_ADOPTION.table(lake).read(), spark.table("product_gold.gold_feature_adoption")):
+        assert tuples(adoption, "metric_date") == [("2026-01-10",), ("2026-01-11",)]
     assert tuples(lake.enriched_tickets.read(), "ticket_id", "summary") == [("T1", "slow"), ("T3", "hello")]
     merged = contents(lake)
     job.run("2", rebuild=True)
@@ -217,7 +219,7 @@ def test_the_run_after_an_abandoned_one_catches_up(spark, lake, tmp_path, monkey
         write_drop(tmp_path, day, {EVENTS: [event(day, f"2026-03-0{day}T10:00:00Z")]})
     job.run("1")
     with monkeypatch.context() as patch, pytest.raises(StepFailed):
-        patch.setattr(silver, "merge_drops", None)
+        patch.setattr(silver, "upsert_drops", None)
         job.run("2")
     job.run("3")
     assert gold.ACTIVATION_FUNNEL.table(lake).read().count() == 3

@@ -4,13 +4,14 @@ from collections import Counter
 
 import pytest
 
-from tallyhouse.feeds import EVENTS, FEEDS, TICKETS
+from tallyhouse.feeds import EVENTS, FEEDS, POSITION, TICKETS
 from tallyhouse.plans.queries import ingest_lineage
+from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.landing import Landing
 from tallyhouse.sources.queries import csv_drop_scan, drop_schema_drift
 from tallyhouse.streaming.queries import stream_bronze_ingest
 from tests.awkward_data import csv_lines, csv_records, read
-from tests.rows import tuples
+from tests.rows import ticket, tuples, write_drop
 
 FEED_NAMED = {feed.name: feed for feed in FEEDS}
 
@@ -97,3 +98,30 @@ def test_a_feed_is_one_file_or_a_folder_and_may_be_absent(spark, tmp_path):
     assert tuples(landing.read(EVENTS, "d2"), *lineage) == in_second
     assert landing.read(EVENTS, "d*").isEmpty()
     assert landing.read(TICKETS).isEmpty()
+
+
+def test_a_byte_order_mark_is_not_part_of_the_first_name(spark, tmp_path):
+    (tmp_path / "d1").mkdir()
+    (tmp_path / "d1" / "app_events.csv").write_text('"event_id"\nE1\n', encoding="utf-8-sig")
+    for whole_file_bytes in (1, 1_000):
+        assert tuples(Landing(spark, str(tmp_path), whole_file_bytes).read(EVENTS), "event_id") == [("E1",)]
+
+
+@pytest.mark.parametrize("feed", [EVENTS, TICKETS])
+def test_large_files_give_the_same_records_when_split(spark, awkward, tmp_path, feed):
+    def in_order(landing):
+        return landing.read(feed).orderBy(*POSITION).drop("_line_no").collect()
+
+    whole = Landing(spark, str(tmp_path / "a b")).deliver(Dataset(spark, awkward).table("drop_files"))
+    tiny_splits = spark.newSession()
+    tiny_splits.conf.set("spark.sql.files.maxPartitionBytes", 150)
+    assert in_order(Landing(tiny_splits, whole.root, whole_file_bytes=700)) == in_order(whole)
+
+
+def test_a_record_may_span_many_splits(spark, tmp_path):
+    records = [ticket("T1", "short"), ticket("T2", 'a ""\n\n"b",\r\n' * 40), ticket("T3", "x\ny", user_comment="\n")]
+    write_drop(tmp_path, "d1", {TICKETS: records})
+    tiny_splits = spark.newSession()
+    tiny_splits.conf.set("spark.sql.files.maxPartitionBytes", 50)
+    read_back = Landing(tiny_splits, str(tmp_path), whole_file_bytes=1).read(TICKETS).orderBy("_line_no").collect()
+    assert [row[: len(TICKETS.columns)] for row in read_back] == [tuple(map(r.get, TICKETS.columns)) for r in records]
