@@ -48,7 +48,7 @@ def _parser() -> argparse.ArgumentParser:
     lake = argparse.ArgumentParser(add_help=False)
     lake.add_argument("--lake", required=True, help="root folder of the lake")
     data = argparse.ArgumentParser(add_help=False)
-    data.add_argument("--data", required=True, help="folder of exported Parquet tables")
+    data.add_argument("--data", required=True, help="folder of exported Parquet tables, or the root of a lake")
     job = argparse.ArgumentParser(add_help=False, parents=[lake])
     job.add_argument("--landing", required=True, help="folder with one folder of CSV files per drop")
     job.add_argument("--catalog-prefix", help="also register the tables as <prefix>_<layer>.<table>")
@@ -93,7 +93,7 @@ def _tables(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Run one entry point over exported tables, and show or store its result."""
+    """Run one entry point, and show or store its result."""
     result = entry_points()[arguments.name](spark, arguments.data)
     if arguments.output:
         result.write.parquet(arguments.output)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import broadcast_if_small, measured_bytes
+from tallyhouse.operators.skew import broadcast_if_small
 from tallyhouse.operators.versions import first_per_key
 from tallyhouse.session import materialize
 from tallyhouse.support.classifier import TEXT
@@ -33,7 +33,7 @@ def discover_themes(
     mentions = tickets.withColumn("theme", F.explode("phrases")).drop("phrases")
     stands_out = F.col("here") * float(matched) >= F.col("elsewhere") * min_lift * unmatched
     telling = materialize(mentions.groupBy("theme").agg(*tally).where((F.col("here") >= enough) & stands_out))
-    candidates = mentions.where("unmatched").join(broadcast_if_small(telling, measured_bytes(telling)), "theme")
+    candidates = mentions.where("unmatched").join(broadcast_if_small(telling), "theme")
 
     example = F.min(F.struct(F.length("summary"), "ticket_id", "summary"))
     return (

@@ -1,13 +1,17 @@
 """Stacking frames, and measuring them with few or no extra jobs."""
 
 from collections.abc import Callable, Iterable, Mapping
-from functools import reduce
+from contextlib import suppress
+from functools import cache, reduce
+from threading import Thread
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+OBSERVATION_WAIT_SECONDS = 60
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name. Columns that a frame lacks are null."""
@@ -26,14 +30,22 @@ def count_all(*frames: DataFrame) -> list[int]:
 
 
 def observed(rows: DataFrame, aggregate: str = "count(*)") -> tuple[DataFrame, Callable[[], Any]]:
-    """The same rows, and a function that tells the aggregate once an action has consumed them."""
-    observation = Observation()
+    """The same rows, and a function that tells the aggregate once an action has consumed them.
+
+    An observation can get lost: adaptive execution drops branches that can't add to the result, and a busy
+    application drops events. The aggregate is then computed by a job of its own.
+    """
+    observation, reported = Observation(), {}
+
+    def wait_for_report() -> None:
+        with suppress(Py4JJavaError):
+            reported.update(observation.get)
 
+    @cache
     def value() -> Any:
-        try:
-            return observation.get["value"]
-        except (KeyError, Py4JJavaError):
-            # Adaptive execution drops a branch that can't add to the result, and its observation with it.
-            return rows.selectExpr(aggregate).first()[0]
+        waiting = Thread(target=wait_for_report, daemon=True)
+        waiting.start()
+        waiting.join(OBSERVATION_WAIT_SECONDS)
+        return reported["value"] if reported else rows.selectExpr(aggregate).first()[0]
 
     return rows.observe(observation, F.expr(f"{aggregate} AS value")), value

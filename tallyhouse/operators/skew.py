@@ -6,23 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import total
+from tallyhouse.session import materialize
 
 SALT = "_salt"
 BROADCAST_BYTES = 64 * 2**20
 HOT_ROWS = 50_000
 
 
-def salted(facts: DataFrame, dimension: DataFrame, spread_by: str, ways: int = 16) -> tuple[DataFrame, DataFrame]:
-    """Both sides of a join with an extra key ``_salt`` that splits each key's facts several ways.
-
-    The dimension is repeated once per way. Adaptive execution splits further what is still too large.
-    """
-    return (
-        facts.withColumn(SALT, F.pmod(F.hash(spread_by), ways)),
-        dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(ways - 1)))),
-    )
-
-
 def total_bytes(columns: Sequence[str]) -> Column:
     """An aggregate: roughly the memory that these columns take in a hash table; 0 without rows."""
     return total(F.octet_length(F.concat_ws("", *columns)) + 16 * (len(columns) + 2))
@@ -33,11 +23,27 @@ def measured_bytes(rows: DataFrame) -> int:
     return rows.agg(total_bytes(rows.columns)).first()[0]
 
 
-def broadcast_if_small(rows: DataFrame, size_in_bytes: int) -> DataFrame:
-    """Mark a join side for broadcast if its measured size allows; otherwise the join shuffles."""
+def broadcast_if_small(rows: DataFrame, size_in_bytes: int | None = None) -> DataFrame:
+    """Mark a join side for broadcast if its size, measured here unless given, allows. Otherwise the join shuffles."""
+    size_in_bytes = measured_bytes(rows) if size_in_bytes is None else size_in_bytes
     return F.broadcast(rows) if size_in_bytes <= BROADCAST_BYTES else rows
 
 
+def salted(facts: DataFrame, dimension: DataFrame, spread_by: str, ways: int = 32) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join with an extra key ``_salt``, which keeps one key's facts from meeting in one task.
+
+    A small dimension is broadcast, and the facts stay where they are. A larger one is repeated for each of
+    the ``ways`` that a key's facts are split; adaptive execution splits further what is still too large.
+    """
+    dimension = materialize(dimension)
+    if measured_bytes(dimension) <= BROADCAST_BYTES:
+        return facts.withColumn(SALT, F.lit(0)), F.broadcast(dimension.withColumn(SALT, F.lit(0)))
+    return (
+        facts.withColumn(SALT, F.pmod(F.hash(spread_by), ways)),
+        dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(ways - 1)))),
+    )
+
+
 def lookup_join(per_key: DataFrame, key: str, size: str, hot_rows: int = HOT_ROWS) -> Callable[[DataFrame], DataFrame]:
     """An inner join of any rows with ``per_key``: a stored frame with one row per key, and its ``size`` in rows.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.feeds import BATCH_ID, POSITION
 from tallyhouse.functions.columns import ColumnOrName
+from tallyhouse.operators.skew import broadcast_if_small
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -42,5 +43,5 @@ def last_loaded(rows: DataFrame, loads: DataFrame, keys: Sequence[str]) -> DataF
     """
     load_times = loads.groupBy(F.col("batch_id").alias(BATCH_ID)).agg(F.max("loaded_at").alias("_loaded_at"))
     recency = F.coalesce("_loaded_at", F.timestamp_seconds(F.lit(0)))
-    timed = rows.drop("_loaded_at").join(load_times, BATCH_ID, "left")
+    timed = rows.drop("_loaded_at").join(broadcast_if_small(load_times), BATCH_ID, "left")
     return first_per_key(timed, keys, [F.desc(recency), BATCH_ID, *POSITION])

@@ -5,11 +5,12 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.experiments.conversions import readout
 from tallyhouse.feeds import ASSIGNMENTS, EVENTS, SUBSCRIPTIONS, Feed
 from tallyhouse.operators.frames import observed, stack
-from tallyhouse.operators.merge import compare
+from tallyhouse.operators.merge import UNCHANGED, compare
 from tallyhouse.plans.audit import Outcome, Run, Step
 from tallyhouse.plans.silver import days_touched_by
 from tallyhouse.revenue.snapshot import with_revenue_snapshot
@@ -48,7 +49,10 @@ class Mart:
         return self.finish(self.aggregate(facts, current), current)
 
     def table(self, lake: Lake) -> Table:
-        return lake.table("gold", self.name, f"{self.key_schema}, {self.value_schema}")
+        path, schema = lake.path("gold", self.name), f"{self.key_schema}, {self.value_schema}"
+        if self.day:
+            return DatedTable(lake.spark, path, schema, keys=tuple(self.keys), dated_by=self.day)
+        return Table(lake.spark, path, schema)
 
     def last_changes(self, lake: Lake) -> Table:
         """What the latest refresh did to each key, with the values ``before`` and ``after``."""
@@ -109,15 +113,25 @@ def publish(lake: Lake, mart: Mart, rows: DataFrame) -> int:
     """Bring the table to exactly these rows, and return their number.
 
     An existing table is first compared with them by key, and the changes are written down. So it stays
-    intact while the rows are computed, and a group that corrections emptied doesn't linger.
+    intact while the rows are computed, and a group that corrections emptied doesn't linger. Of a daily table
+    only the rows that changed are replaced, and the files of other months are left alone.
     """
-    table = mart.table(lake)
-    if table.exists():
-        changes = mart.last_changes(lake)
-        changes.overwrite(compare(table.read(), rows, mart.keys))
-        rows = changes.read().where("after IS NOT NULL").select(*mart.keys, "after.*")
-    rows, row_count = observed(rows)
-    table.overwrite(rows)
+    table, log = mart.table(lake), mart.last_changes(lake)
+    if not table.exists():
+        rows, row_count = observed(rows)
+        table.overwrite(rows)
+        return row_count()
+
+    def new_rows(changes: DataFrame) -> DataFrame:
+        return changes.where("after IS NOT NULL").select(*mart.keys, "after.*")
+
+    compared, row_count = observed(compare(table.read(), rows, mart.keys), "count(after)")
+    log.overwrite(compared)
+    if isinstance(table, DatedTable):
+        changed = log.read().where(F.col("change") != UNCHANGED)
+        table.apply(table.swapping(changed.where("before IS NOT NULL").select(*mart.keys), new_rows(changed)))
+    else:
+        table.overwrite(new_rows(log.read()))
     return row_count()
 
 

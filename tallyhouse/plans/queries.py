@@ -15,12 +15,12 @@ from tallyhouse.feeds import ASSIGNMENTS, BATCH_ID, EVENTS, FEEDS, POSITION, SUB
 from tallyhouse.operators.cleaning import quarantined_rows
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.merge import INSERTED, KEPT, REMOVED, UNCHANGED, UPDATED
-from tallyhouse.operators.validation import ERRORS, invalid_rows
+from tallyhouse.operators.validation import ERRORS
 from tallyhouse.operators.versions import last_versions
 from tallyhouse.plans import bronze, enrichment, gold, reporting, silver
 from tallyhouse.plans.audit import Run, StepFailed
 from tallyhouse.plans.batch import BatchJob
-from tallyhouse.quality.checks import checks_by_drop, standing_checks
+from tallyhouse.quality.checks import checks_by_drop
 from tallyhouse.quality.profiles import identity
 from tallyhouse.session import concurrently, materialize
 from tallyhouse.sources.dataset import Dataset, batch_ids
@@ -31,8 +31,6 @@ from tallyhouse.support.keywords import KeywordClassifier
 from tallyhouse.support.providers import classifier_named, with_requests
 from tallyhouse.support.replies import LoggedReplies
 
-_EVENT_COLUMNS_FOR_GOLD = ("event_ts", "user_id", "workspace_id", "event_name")
-
 
 def full_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job once per waiting drop, on top of the history so far, and return the summary log."""
@@ -260,20 +258,16 @@ def incremental_enrichment(spark: SparkSession, data_dir: str, new_from: str = "
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the five standing checks on what the feeds give today, and log PASS, WARN or FAIL for each."""
-    data = Dataset(spark, data_dir)
-    events = materialize(data.current(EVENTS).select(*_EVENT_COLUMNS_FOR_GOLD))
-    results = standing_checks(
-        users=data.current(USERS),
-        subscriptions=data.current(SUBSCRIPTIONS),
-        events=events,
-        rejected_events=invalid_rows(data.raw(EVENTS), EVENTS),
-        daily_metrics=gold.DAILY_PRODUCT_METRICS.build(events, data.current),
-        enriched_tickets=KeywordClassifier().classify(data.current(TICKETS)),
+    """Build the tables that the five standing checks look at, check them, and log PASS, WARN or FAIL for each."""
+    data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
+    run = Run.start(lake, _newest_drop(data))
+    run.stage(silver.steps(run, data, feeds=(EVENTS, USERS, SUBSCRIPTIONS, TICKETS)))
+    run.stage(
+        gold.steps(run, marts=[gold.DAILY_PRODUCT_METRICS])
+        | enrichment.steps(lake, lake.current(TICKETS), KeywordClassifier(), publish_trends=False)
     )
-    run = Run.start(Lake.scratch(spark), _newest_drop(data))
-    run.stage({reporting.QUALITY_STEP: partial(reporting.log_checks, run, results)})
-    return run.entries(run.lake.quality_log).select("check_name", "target_name", "status", "observed_value", "batch_id")
+    run.stage({reporting.QUALITY_STEP: partial(reporting.check_lake, run)})
+    return run.entries(lake.quality_log).select("check_name", "target_name", "status", "observed_value", "batch_id")
 
 
 def quality_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,7 +281,7 @@ def quality_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all six gold tables, and log how many rows each has."""
     data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
-    events = materialize(data.current(EVENTS).select(*_EVENT_COLUMNS_FOR_GOLD))
+    events = materialize(data.current(EVENTS).select("event_ts", "user_id", "workspace_id", "event_name"))
     tickets = KeywordClassifier().classify(data.current(TICKETS))
     run = Run.start(lake, _newest_drop(data))
     run.stage(

@@ -1,5 +1,7 @@
 """The end of a run: log the quality checks and the size of every gold table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,15 +10,15 @@ from tallyhouse.operators.frames import observed, row_counts
 from tallyhouse.plans import gold
 from tallyhouse.plans.audit import Outcome, Run, Step
 from tallyhouse.quality.checks import standing_checks
-from tallyhouse.sources.lake import Lake
 
 QUALITY_STEP = "quality_validation"
 SUMMARY_STEP = "export_summary"
 
 
-def check_lake(lake: Lake) -> DataFrame:
-    """The standing checks on the stored tables. An absent table counts as empty."""
-    return standing_checks(
+def check_lake(run: Run) -> Outcome:
+    """Run the standing checks on the stored tables, and log the results. An absent table counts as empty."""
+    lake = run.lake
+    results = standing_checks(
         users=lake.current(USERS),
         subscriptions=lake.current(SUBSCRIPTIONS),
         events=lake.current(EVENTS),
@@ -24,6 +26,7 @@ def check_lake(lake: Lake) -> DataFrame:
         daily_metrics=gold.DAILY_PRODUCT_METRICS.table(lake).read(),
         enriched_tickets=lake.enriched_tickets.read(),
     )
+    return log_checks(run, results)
 
 
 def log_checks(run: Run, results: DataFrame) -> Outcome:
@@ -54,4 +57,4 @@ def log_summary(run: Run) -> Outcome:
 
 
 def steps(run: Run) -> dict[str, Step]:
-    return {QUALITY_STEP: lambda: log_checks(run, check_lake(run.lake)), SUMMARY_STEP: lambda: log_summary(run)}
+    return {QUALITY_STEP: partial(check_lake, run), SUMMARY_STEP: partial(log_summary, run)}

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.feeds import BATCH_ID, EVENTS
 from tallyhouse.functions.periods import drop_date, month_label, seconds_between, utc_day, utc_month
+from tallyhouse.operators.skew import broadcast_if_small
 from tallyhouse.operators.versions import first_versions
 
 QUANTILES = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99}
@@ -38,7 +39,7 @@ def delay_quantiles(valid_events: DataFrame, loads: DataFrame, accuracy: int = 5
     estimates = F.percentile_approx(seconds_between("event_ts", "loaded_at"), list(QUANTILES.values()), accuracy)
     return (
         first_versions(valid_events, EVENTS.key)
-        .join(first_loads, BATCH_ID)
+        .join(broadcast_if_small(first_loads), BATCH_ID)
         .withColumn("month", utc_month("event_ts"))
         .rollup("month")
         .agg(F.count("*").alias("event_count"), estimates.alias("estimates"))

@@ -10,6 +10,7 @@ from tallyhouse.operators.cleaning import silver_rows
 from tallyhouse.operators.validation import valid_rows
 from tallyhouse.operators.versions import versions
 from tallyhouse.sources import filesystem
+from tallyhouse.sources.lake import Lake
 
 SCHEMAS = {
     "drop_files": "file_id bigint, batch_id string, entity string, file_name string, content string",
@@ -37,7 +38,10 @@ def batch_ids(rows: DataFrame, column: str = BATCH_ID) -> list[str]:
 
 @dataclass(frozen=True)
 class Dataset:
-    """Reads ``<folder>/<name>.parquet``, each a file or a folder of files, with declared schemas."""
+    """Reads ``<folder>/<name>.parquet``, each a file or a folder of files, with declared schemas.
+
+    If the folder is the root of a lake, the feeds come from its bronze and silver tables instead.
+    """
 
     spark: SparkSession
     folder: str
@@ -46,14 +50,14 @@ class Dataset:
         return self._read(name, SCHEMAS[name])
 
     def has(self, feed: Feed) -> bool:
-        return filesystem.exists(self.spark, self._path(feed.name))
+        return self._lake.has(feed) or filesystem.exists(self.spark, self._path(feed.name))
 
     def exported(self, feed: Feed) -> DataFrame:
         return self._read(feed.name, export_schema(feed))
 
     def raw(self, feed: Feed) -> DataFrame:
         """All records ever loaded, unchecked."""
-        return with_lineage(self.exported(feed), feed)
+        return self._lake.raw(feed) if self._lake.has(feed) else with_lineage(self.exported(feed), feed)
 
     def valid(self, feed: Feed) -> DataFrame:
         """Every copy of every valid record, typed and not yet masked."""
@@ -64,8 +68,13 @@ class Dataset:
         return versions(self.valid(feed), feed.key)
 
     def current(self, feed: Feed) -> DataFrame:
-        """The feed's silver rows, derived on the fly."""
-        return silver_rows(self.raw(feed), feed)
+        """The feed's silver rows: as stored, or else derived on the fly."""
+        stored = self._lake.silver(feed)
+        return stored.read() if stored.exists() else silver_rows(self.raw(feed), feed)
+
+    @property
+    def _lake(self) -> Lake:
+        return Lake(self.spark, self.folder)
 
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path(name))

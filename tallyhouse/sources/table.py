@@ -110,7 +110,7 @@ class Table:
 
 @dataclass(frozen=True, kw_only=True)
 class DatedTable(Table):
-    """A large table with unique ``keys``, partitioned by the ``grain`` of its ``dated_by`` column.
+    """A table with unique ``keys``, partitioned by the ``grain`` of its ``dated_by`` column.
 
     Neither may be null. A merge reads only the keys of the whole table, and rewrites only the periods
     that gain or lose a row.
@@ -145,13 +145,13 @@ class DatedTable(Table):
         days = [self._day(f"{side}.{self.dated_by}").alias(f"_{side}_day") for side in ("new", "old")]
         return materialize(pairs.select(*self.keys, *values, *days, *keep))
 
-    def swap(self, removed: DataFrame, added: DataFrame) -> None:
-        """Take some stored rows out and put others in, in one write."""
+    def swapping(self, removed: DataFrame, added: DataFrame) -> DataFrame:
+        """The changes, for :meth:`apply`, that take some stored rows out and put others in."""
         day = self._day(self.dated_by)
-        self.apply(materialize(stack([removed.withColumn("_old_day", day), added.withColumn("_new_day", day)])))
+        return stack([removed.withColumn("_old_day", day), added.withColumn("_new_day", day)])
 
     def apply(self, changes: DataFrame) -> None:
-        """Write the result of :meth:`changes`.
+        """Write changes, which must be stored or checkpointed: they are read several times.
 
         Mere inserts are appended. If few rows leave, those that stay are rewritten without a shuffle.
         """
@@ -160,7 +160,7 @@ class DatedTable(Table):
         gaining = {new for new, _, _ in moves if new}
         losing = {old for _, old, _ in moves if old}
         arriving = changes.where("_new_day IS NOT NULL").selectExpr(*self.struct.names)
-        if not losing:
+        if gaining and not losing:
             self.append(arriving)
             return
         leaving_bytes = sum(size for _, old, size in moves if old)

@@ -55,7 +55,7 @@ def sessions_job(raw_events: DataFrame, lake: Lake, idle_seconds: int = IDLE_SEC
             .groupBy("user_id", "session_start")
             .agg(F.max("event_ts").alias("session_end"), F.count_distinct("event_id").alias("event_count"))
         )
-        sessions.swap(reopened.select(*sessions.keys), recut)
+        sessions.apply(materialize(sessions.swapping(reopened.select(*sessions.keys), recut)))
 
     arrivals = valid_rows(raw_events, EVENTS).select("user_id", "event_ts", "event_id")
     return checkpointed(arrivals, lake, "user_sessions").foreachBatch(take_in)

@@ -2,6 +2,7 @@
 
 import zlib
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,11 +57,10 @@ class KeywordClassifier:
         return f"keyword_rules-{zlib.crc32(repr(self).encode()):08x}"
 
     def classify(self, tickets: DataFrame) -> DataFrame:
-        matches = (F.when(contains_any("_lowered", rule.keywords), _verdict(rule)) for rule in self.rules)
         severity = F.col("_verdict.severity")
         return (
             tickets.withColumn("_lowered", F.lower(TEXT))
-            .withColumn("_verdict", F.coalesce(*matches, _verdict(self.no_match)))
+            .withColumn("_verdict", _first_match(self.rules, self.no_match))
             .withColumns(
                 {
                     "topic": F.col("_verdict.topic"),
@@ -74,6 +74,12 @@ class KeywordClassifier:
         )
 
 
+@cache
+def _first_match(rules: tuple[KeywordRule, ...], no_match: KeywordRule) -> Column:
+    matches = (F.when(contains_any("_lowered", rule.keywords), _verdict(rule)) for rule in rules)
+    return F.coalesce(*matches, _verdict(no_match))
+
+
 def _verdict(rule: KeywordRule) -> Column:
     members = {
         "topic": rule.topic,

@@ -12,6 +12,7 @@ from tallyhouse.feeds import ASSIGNMENTS, EVENTS, FEEDS, SUBSCRIPTIONS, TICKETS,
 from tallyhouse.plans import gold, silver
 from tallyhouse.plans.audit import Outcome, Run, StepFailed
 from tallyhouse.plans.batch import BatchJob
+from tallyhouse.revenue.queries import revenue_snapshot
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.landing import Landing
 from tallyhouse.support.providers import ProviderClassifier
@@ -154,6 +155,12 @@ def test_the_late_drop_restated_one_day_and_corrected_a_ticket(job):
     assert ("case-2", "resolved") in tuples(job.lake.enriched_tickets.read(), "ticket_id", "resolution_status")
 
 
+def test_analyses_read_a_lakes_silver_tables(spark, job):
+    snapshot = revenue_snapshot(spark, job.lake.root)
+    assert tuples(snapshot) == [(4, 5_897)]
+    assert all("/silver/" in path for path in snapshot.inputFiles())
+
+
 def test_personal_data_is_in_bronze_files_only(job):
     root = Path(job.lake.root)
     revealing = [path for path in root.rglob("*.parquet") if "secret" in str(pq.ParquetFile(path).read()).lower()]

@@ -7,10 +7,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import merge, skew
+from tallyhouse.operators import frames, merge, skew
 from tallyhouse.operators.asof import aggregate_as_of
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.frames import observed
 from tallyhouse.operators.quantiles import exact_percentiles
 from tests.rows import at, frame, tuples
 
@@ -79,14 +78,24 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark, last_edges):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, skew.BROADCAST_BYTES])
-def test_lookup_join_is_an_inner_join_whichever_keys_are_hot(spark, monkeypatch, broadcast_bytes):
+def test_skew_joins_equal_a_plain_join_on_either_side_of_the_size_check(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
     rows = frame(spark, "key string, n int", *zip("aaaabbc", range(7)))
     sizes = frame(spark, "key string, size int", ("a", 4), ("b", 2))
-    assert tuples(skew.lookup_join(sizes, "key", "size", hot_rows=3)(rows)) == tuples(rows.join(sizes, "key"))
+    plain = tuples(rows.join(sizes, "key"))
+    assert tuples(skew.lookup_join(sizes, "key", "size", hot_rows=3)(rows)) == plain
+    facts, dimension = skew.salted(rows, sizes, spread_by="n")
+    assert tuples(facts.join(dimension, ["key", skew.SALT]).drop(skew.SALT)) == plain
 
 
 def test_an_observation_survives_being_optimized_away(spark):
-    rows, count = observed(spark.range(5).where("id > 9"))
+    rows, count = frames.observed(spark.range(5).where("id > 9"))
     rows.groupBy("id").count().join(spark.range(3), "id").write.format("noop").mode("append").save()
     assert count() == 0
+
+
+def test_an_observation_that_is_never_reported_is_computed(spark, monkeypatch):
+    monkeypatch.setattr(frames, "OBSERVATION_WAIT_SECONDS", 0.1)
+    rows, largest = frames.observed(spark.range(5), "max(id)")
+    assert largest() == 4
+    rows.collect()
