@@ -1,10 +1,14 @@
-"""Whether variants differ, and whether an experiment can be trusted. Windows here span one row per variant."""
+"""Whether variants differ, and whether an experiment can be trusted. Windows only see totals."""
+
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import ASSIGNMENTS, BATCH_ID
 from tallyhouse.functions.columns import looked_up
+from tallyhouse.functions.numbers import floor_divide
+from tallyhouse.functions.periods import DAY, seconds_between
 
 CONTROL = "control"
 Z_95 = 1.96
@@ -62,6 +66,27 @@ def adjusted_lift(outcomes: DataFrame) -> DataFrame:
     ).withColumn("adjusted_lift", F.col("adjusted_mean") - _of_control("adjusted_mean"))
 
 
+def conversion_curve(flags: DataFrame, observed_until: datetime) -> DataFrame:
+    """Per variant and day since assignment with a first publish: the share converted by then (Kaplan-Meier).
+
+    Users assigned lately only count for the days they could be watched, so they don't drag the curve down.
+    """
+    until = F.lit(observed_until)
+    days = floor_divide(seconds_between("assigned_at", F.least("first_publish_ts", until)), DAY)
+    arm = Window.partitionBy("experiment_id", "variant")
+    waiting = F.sum("leaving").over(arm.orderBy(F.desc("days_since_assignment")))
+    unconverted = F.product(F.expr("1 - converted_users / waiting_users")).over(arm.orderBy("days_since_assignment"))
+    return (
+        flags.where(F.col("assigned_at") < until)
+        .groupBy("experiment_id", "variant", days.alias("days_since_assignment"))
+        .agg(F.count("*").alias("leaving"), F.count_if(F.col("first_publish_ts") < until).alias("converted_users"))
+        .withColumn("waiting_users", waiting)
+        .withColumn("converted_share", 1 - unconverted)
+        .where("converted_users > 0")
+        .drop("leaving")
+    )
+
+
 def assignment_health(versions: DataFrame) -> DataFrame:
     """Per experiment: whether its split is uneven, users who switched variant, workspaces that mix variants."""
     variants = ASSIGNMENTS.field("variant").allowed

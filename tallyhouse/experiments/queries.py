@@ -1,5 +1,7 @@
 """Entry points for experiment analysis over a folder of raw feed tables."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.experiments import bootstrap, conversions, inference
@@ -35,6 +37,13 @@ def experiment_adjusted_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.adjusted_lift(conversions.publishes_around(data.current(ASSIGNMENTS), data.current(EVENTS)))
 
 
+def experiment_conversion_curve(
+    spark: SparkSession, data_dir: str, observed_until: datetime = datetime(2026, 4, 1, tzinfo=UTC)
+) -> DataFrame:
+    """How fast each variant's users get to their first publish, which shows whether a lift is only a head start."""
+    return inference.conversion_curve(experiment_user_flags(spark, data_dir), observed_until)
+
+
 def experiment_assignment_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uneven splits, switched users and mixed workspaces per experiment."""
     return inference.assignment_health(Dataset(spark, data_dir).versions(ASSIGNMENTS))

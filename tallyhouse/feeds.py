@@ -10,6 +10,7 @@ BATCH_ID = "_batch_id"
 POSITION = ("_file_id", "_source_file", "_line_no")
 LINEAGE = (*POSITION, BATCH_ID)
 LINEAGE_SCHEMA = "_file_id bigint, _source_file string, _line_no bigint, _batch_id string"
+LATE_DROP_SUFFIX = "_late_arrivals"
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import ASSIGNMENTS, BATCH_ID, EVENTS, FEEDS, POSITION, SUBSCRIPTIONS, TICKETS, USERS, Feed
+from tallyhouse.feeds import (
+    ASSIGNMENTS,
+    BATCH_ID,
+    EVENTS,
+    FEEDS,
+    LATE_DROP_SUFFIX,
+    POSITION,
+    SUBSCRIPTIONS,
+    TICKETS,
+    USERS,
+    Feed,
+)
 from tallyhouse.operators.cleaning import quarantined_rows
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.merge import INSERTED, KEPT, REMOVED, UNCHANGED, UPDATED
@@ -211,7 +222,7 @@ def gold_refresh(spark: SparkSession, data_dir: str, new_from: str = "2026-04-01
 def late_arrival_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the newest late drop to published feature adoption, and list each figure that it restates."""
     data, mart = Dataset(spark, data_dir), gold.FEATURE_ADOPTION
-    late_drops = batch_ids(data.raw(EVENTS).where(F.col(BATCH_ID).endswith("_late_arrivals")))
+    late_drops = batch_ids(data.raw(EVENTS).where(F.col(BATCH_ID).endswith(LATE_DROP_SUFFIX)))
     lake = _refreshed_with(data, late_drops[-1:], [EVENTS], [mart])
     restated = mart.last_changes(lake).read().where(F.col("change") != UNCHANGED)
     counts = ("unique_users", "unique_workspaces", "event_count")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.feeds import EVENTS, FEEDS, USERS
 from tallyhouse.operators.frames import stack
-from tallyhouse.quality import lateness, profiles, reconciliation
+from tallyhouse.quality import lateness, profiles, reconciliation, volumes
 from tallyhouse.sources.dataset import Dataset
 
 
@@ -30,6 +30,12 @@ def rule_violations_by_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(profiles.rule_violations(data.raw(feed), feed) for feed in FEEDS)
 
 
+def drop_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's rows per regular drop, flagged where they are far below or above the drops before."""
+    data = Dataset(spark, data_dir)
+    return volumes.volume_alerts({feed.name: data.raw(feed) for feed in FEEDS})
+
+
 def quarantine_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and drop: rejects that were since repaired, and those that leave silver stale or incomplete."""
     data = Dataset(spark, data_dir)

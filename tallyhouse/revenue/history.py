@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import BATCH_ID
-from tallyhouse.functions.numbers import total
+from tallyhouse.functions.numbers import rounded_ratio, total
 from tallyhouse.functions.periods import drop_date, month_label
 from tallyhouse.operators.calendar import carried_forward
 from tallyhouse.revenue.snapshot import REVENUE, if_paying
@@ -73,7 +73,7 @@ def daily_revenue(versions: DataFrame) -> DataFrame:
     changes = (
         _revenue_steps(dated_versions(versions))
         .groupBy(F.col("day").alias("metric_date"))
-        .agg(F.expr("count_if(after > 0) - count_if(before > 0) AS payers"), F.sum("change").alias("change"))
+        .agg(*_net_changes())
     )
     return (
         carried_forward(changes, "metric_date", "day")
@@ -91,9 +91,8 @@ def revenue_movements(versions: DataFrame) -> DataFrame:
         "contraction": "after > 0 AND change < 0",
         "churned": "after = 0",
     }
-    by_month = dated_versions(versions).withColumns({end: F.trunc(end, "month") for end in ("valid_from", "valid_to")})
     monthly = (
-        _revenue_steps(by_month)
+        _revenue_steps(_by_month(versions))
         .withColumn("has_paid", F.max("before").over(Window.partitionBy("workspace_id").orderBy("day")) > 0)
         .groupBy("day")
         .agg(
@@ -113,6 +112,32 @@ def revenue_movements(versions: DataFrame) -> DataFrame:
     )
 
 
+def net_revenue_retention(versions: DataFrame) -> DataFrame:
+    """Per cohort (the first month at whose end a workspace paid) and month: its revenue against its first month's."""
+    first_paid = F.min(F.when(F.col("after") > 0, F.col("day"))).over(Window.partitionBy("workspace_id"))
+    steps = _revenue_steps(_by_month(versions)).withColumn("cohort", first_paid)
+    changes = steps.groupBy("cohort", "day").agg(*_net_changes(), F.expr("sum(if(day = cohort, after, 0)) AS opening"))
+    return (
+        carried_forward(changes, "day", "month")
+        .where("day >= cohort")
+        .groupBy(month_label("cohort").alias("cohort_month"), month_label("day").alias("revenue_month"))
+        .agg(
+            F.sum("payers").alias("paid_workspaces"),
+            F.sum("change").alias(REVENUE),
+            rounded_ratio(F.sum("change"), F.sum("opening")).alias("net_retention"),
+        )
+    )
+
+
+def _by_month(versions: DataFrame) -> DataFrame:
+    return dated_versions(versions).withColumns({end: F.trunc(end, "month") for end in ("valid_from", "valid_to")})
+
+
+def _net_changes() -> list[Column]:
+    """Aggregates of revenue steps: the change in paying workspaces, and in revenue."""
+    return [F.expr("count_if(after > 0) - count_if(before > 0) AS payers"), F.sum("change").alias("change")]
+
+
 def _workspace_changes(dated: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
     """Per workspace and ``day``, by how much each amount changes as versions start and end."""
     ends = dated.withColumns(dict(amounts)).selectExpr("*", "stack(2, valid_from, 1, valid_to, -1) AS (day, sign)")

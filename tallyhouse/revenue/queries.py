@@ -30,3 +30,8 @@ def daily_revenue_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's change in revenue by new, returning, growing, shrinking and lost workspaces."""
     return history.revenue_movements(Dataset(spark, data_dir).versions(SUBSCRIPTIONS))
+
+
+def net_revenue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of its first month's revenue each cohort of paying workspaces brings in each later month."""
+    return history.net_revenue_retention(Dataset(spark, data_dir).versions(SUBSCRIPTIONS))

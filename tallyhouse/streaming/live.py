@@ -78,7 +78,7 @@ def milestones_job(raw_events: DataFrame, lake: Lake) -> DataStreamWriter:
 
 
 def conversions_table(lake: Lake) -> Table:
-    schema = """experiment_id string, variant string, user_id string, assigned_at timestamp,
+    schema = """experiment_id string, variant string, user_id string, workspace_id string, assigned_at timestamp,
                 event_id string, event_ts timestamp"""
     return lake.table("gold", "experiment_conversions", schema)
 
@@ -87,7 +87,8 @@ def conversions_job(raw_assignments: DataFrame, raw_events: DataFrame, lake: Lak
     """Credit each assignment with its user's publishes of the first ``days``, whichever side arrives first.
 
     Time is cut into slots of that length and the slot is part of the join key. An assignment can only match
-    its own slot and the next, so a busy account's state is spread out and no probe scans all of it.
+    its own slot and the next, so a busy account's state is spread out and no probe scans all of it. Resends are
+    dropped on both sides first.
     """
     span = days * DAY
     assigned_slot = time_slot("assigned_at", span)
@@ -109,6 +110,5 @@ def conversions_job(raw_assignments: DataFrame, raw_events: DataFrame, lake: Lak
         assignments.join(publishes, [*IN_OWN_WORKSPACE, "slot"])
         .where((F.col("event_ts") >= F.col("assigned_at")) & (F.col("event_ts") < shifted("assigned_at", span)))
         .select(*table.struct.names)
-        .dropDuplicates()
     )
     return checkpointed(matches, lake, "experiment_conversions").format("parquet").option("path", table.path)

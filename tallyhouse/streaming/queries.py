@@ -77,7 +77,7 @@ def stream_experiment_conversions(spark: SparkSession, data_dir: str) -> DataFra
     """Each publish in the first week of an assignment, matched across two streams."""
     lake, replay = Lake.scratch(spark), Replay(Dataset(spark, data_dir))
     replay.run(live.conversions_job(replay.stream(ASSIGNMENTS), replay.stream(EVENTS), lake))
-    return live.conversions_table(lake).read()
+    return live.conversions_table(lake).read().drop("workspace_id").distinct()
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# The number of state partitions, which is fixed at a job's first start, and of tasks that list new files.
+ONE_PER_CORE = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
 
 _settings_lock = threading.Lock()
 
@@ -27,10 +29,9 @@ def checkpointed(rows: DataFrame, lake: Lake, job: str) -> DataStreamWriter:
 def start(spark: SparkSession, writer: DataStreamWriter, every: str | None = None) -> StreamingQuery:
     """Start a job: to run ``every`` so often ('5 minutes'), or else to take in what has arrived and stop.
 
-    ``STATE_SETTINGS`` apply to this job alone, and only where the session has no value of its own. So does
-    one state partition per core; their number is fixed at a job's first start.
+    The settings above apply to this job alone, and only where the session has no value of its own.
     """
-    settings = STATE_SETTINGS | {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    settings = STATE_SETTINGS | dict.fromkeys(ONE_PER_CORE, spark.sparkContext.defaultParallelism)
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _settings_lock:
         unset = [key for key in settings if spark.conf.get(key, None) is None]
