@@ -1,9 +1,10 @@
 """Small helpers for composing columns."""
 
 import operator
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Callable, Hashable, Iterable, Mapping
+from functools import cache, reduce, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,3 +30,14 @@ def or_empty(text: ColumnOrName) -> Column:
 def looked_up(key: ColumnOrName, values: Mapping[object, object]) -> Column:
     """The key's value in a small, fixed mapping; null if it has none."""
     return F.try_element_at(F.create_map(*(F.lit(part) for entry in values.items() for part in entry)), key)
+
+
+def built_once[T](build: Callable[..., T]) -> Callable[..., T]:
+    """Keep the columns that a function builds, as each part of one costs a call to the JVM that they live in."""
+    cached = cache(lambda _context, *arguments: build(*arguments))
+
+    @wraps(build)
+    def lookup(*arguments: Hashable) -> T:
+        return cached(SparkContext.getOrCreate(), *arguments)
+
+    return lookup

@@ -6,14 +6,13 @@ every raw row, so the expressions are kept small: the JVM never compiles a gener
 
 import re
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import Feed, Field
 from tallyhouse.functions.casts import converted, has_form
-from tallyhouse.functions.columns import all_of
+from tallyhouse.functions.columns import all_of, built_once
 from tallyhouse.functions.text import is_blank, matches_trimmed, trimmed
 
 ERRORS = "_validation_errors"
@@ -40,7 +39,7 @@ class Rule:
         return F.concat(F.lit(f"{self.name}:{self.column}{separator}"), self.offending_value)
 
 
-@cache
+@built_once
 def rules(feed: Feed) -> tuple[Rule, ...]:
     """A feed's rules in the order they are reported: required columns, then lists, then types."""
     lists_first = [feed.field(name) for name in dict.fromkeys([*feed.list_order, *feed.columns])]
@@ -53,7 +52,7 @@ def rules(feed: Feed) -> tuple[Rule, ...]:
     )
 
 
-@cache
+@built_once
 def is_valid(feed: Feed) -> Column:
     """Whether a row breaks none of the :func:`rules`, from one test per column. Never null."""
     tests = []
@@ -83,18 +82,18 @@ def _with_all_columns(raw: DataFrame, feed: Feed) -> DataFrame:
     return raw.withColumns(absent) if absent else raw
 
 
-@cache
+@built_once
 def _errors(feed: Feed) -> Column:
     # array_compact has no generated code, which keeps this long, rarely needed expression out of the scan's loop.
     return F.array_join(F.array_compact(F.array(*(F.when(rule.broken, rule.message) for rule in rules(feed)))), ";")
 
 
-@cache
+@built_once
 def _is_blank(field: Field) -> Column:
     return is_blank(field.name)
 
 
-@cache
+@built_once
 def _fits(field: Field) -> Column:
     """Whether the trimmed value is in the field's list or has its type's form."""
     if not field.allowed:
@@ -102,13 +101,13 @@ def _fits(field: Field) -> Column:
     return _listed_as_written(field) | matches_trimmed(field.name, "|".join(map(re.escape, field.allowed)))
 
 
-@cache
+@built_once
 def _listed_as_written(field: Field) -> Column:
     """True for nearly all values, which then need no trimming."""
     return F.array_contains(F.lit(list(field.allowed)), F.col(field.name))
 
 
-@cache
+@built_once
 def _typed_columns(feed: Feed) -> dict[str, Column]:
     typed = {}
     for field in feed.fields:

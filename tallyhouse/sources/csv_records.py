@@ -8,13 +8,11 @@ Lines end in LF or CRLF and empty ones are skipped. A quoted field may hold comm
 doubled quotes; a backslash is ordinary. Nothing is trimmed but a byte order mark, and empty fields are null.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import FEEDS, LINEAGE, Feed
-from tallyhouse.functions.columns import ColumnOrName, looked_up
+from tallyhouse.functions.columns import ColumnOrName, built_once, looked_up
 
 # All quantifiers are possessive, so matching neither backtracks nor recurses on long fields.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -76,7 +74,7 @@ def _place_of(name: Column) -> Column:
     return F.array_position("_header", name).cast("int") - 1
 
 
-@cache
+@built_once
 def _layout(feed: Feed) -> dict[str, Column]:
     declared = F.lit(feed.columns)
     return {"_places": F.transform(declared, _place_of), "_unknown": F.array_except("_header", declared)}
@@ -98,7 +96,7 @@ def _value_at(place: Column) -> Column:
     return F.nullif(_unquoted(F.get("_fields", place)), F.lit(""))
 
 
-@cache
+@built_once
 def _values(feed: Feed) -> tuple[Column, ...]:
     unknown_values = F.transform("_unknown", lambda name: _value_at(_place_of(name)))
     extras = F.map_filter(F.map_from_arrays("_unknown", unknown_values), lambda _, value: F.isnotnull(value))

@@ -100,7 +100,7 @@ def _write_files(root: str, files: Iterable[Row]) -> None:
     else:
         system, base = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
     for file in files:
-        folder = f"{base}/{_encoded(file.batch_id)}/{_encoded(file.entity)}"
+        folder = f"{base}/{_encoded(file.batch_id)}/{_encoded(file.entity).replace('.', '%2E')}"
         unfinished = f"{folder}/.{uuid.uuid4().hex}"
         system.create_dir(folder)
         with system.open_output_stream(unfinished) as stream:

@@ -1,6 +1,7 @@
-"""Live counts and matches on Spark's own state store. Every valid row counts; corrections take nothing back."""
+"""Live counts and matches on Spark's own state store. Every valid row counts; corrections take nothing back.
 
-from dataclasses import dataclass
+Aggregates go to logs with one partition per micro-batch, which a repeat of that micro-batch replaces.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,51 +17,38 @@ from tallyhouse.sources.table import Table
 from tallyhouse.streaming.runner import checkpointed
 from tallyhouse.usage.funnels import STAGES
 
+_HOUR = ("window_start", "window_end", "event_name")
 
-@dataclass(frozen=True)
-class UpdateLog:
-    """A gold table that gets only the rows each micro-batch touched, in a partition that a repeat replaces."""
 
-    name: str
-    keys: tuple[str, ...]
-    schema: str
+def hourly_counts_job(raw_events: DataFrame, lake: Lake) -> DataStreamWriter:
+    """Log how many new events each micro-batch brings to each hour and feature; :func:`hourly_counts` adds them up.
 
-    def table(self, lake: Lake) -> Table:
-        return lake.table("gold", self.name, f"{self.schema}, _epoch bigint", partition_by="_epoch")
+    An event is new if no other micro-batch has seen it. An aggregate tells that, rather than ``dropDuplicates``,
+    because it combines copies before the shuffle: a flood of resends never meets in one task.
+    """
+    new_events = (
+        valid_rows(raw_events, EVENTS)
+        .select(F.window("event_ts", "1 hour"), "event_name", "event_id", F.current_timestamp().alias("batch_time"))
+        .selectExpr("*", "window.start AS window_start", "window.end AS window_end")
+        .groupBy(*_HOUR, "event_id")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+    )
 
-    def writer(self, aggregate: DataFrame, lake: Lake) -> DataStreamWriter:
-        def emit(touched: DataFrame, epoch: int) -> None:
-            self.table(lake).replace_partitions(touched.withColumn("_epoch", F.lit(epoch)))
+    def emit(batch: DataFrame, epoch: int) -> None:
+        counts = batch.groupBy(*_HOUR).agg(F.count("*").alias("new_events"), F.lit(epoch).alias("_epoch"))
+        _hourly_log(lake).replace_partitions(counts)
 
-        return checkpointed(aggregate, lake, self.name).outputMode("update").foreachBatch(emit)
+    return checkpointed(new_events, lake, "hourly_feature_counts").outputMode("update").foreachBatch(emit)
 
-    def latest(self, lake: Lake) -> DataFrame:
-        return first_per_key(self.table(lake).read(), self.keys, [F.desc("_epoch")]).drop("_epoch")
 
+def hourly_counts(lake: Lake) -> DataFrame:
+    return _hourly_log(lake).read().groupBy(*_HOUR).agg(F.sum("new_events").alias("event_count"))
 
-HOURLY_COUNTS = UpdateLog(
-    "hourly_feature_counts",
-    ("window_start", "event_name"),
-    "window_start timestamp, window_end timestamp, event_name string, event_count bigint",
-)
-MILESTONES = UpdateLog(
-    "activation_milestones",
-    ("workspace_id",),
-    ", ".join(["workspace_id string", *(f"{stage}_at timestamp" for stage in STAGES.values()), "stages_reached int"]),
-)
 
-
-def hourly_counts_job(raw_events: DataFrame, lake: Lake) -> DataStreamWriter:
-    """Count distinct events per hour and feature. Resends are dropped first, by state spread over event ids."""
-    counts = (
-        valid_rows(raw_events, EVENTS)
-        .select(F.window("event_ts", "1 hour"), "event_name", "event_id")
-        .selectExpr("window.start AS window_start", "window.end AS window_end", "event_name", "event_id")
-        .dropDuplicates()
-        .groupBy("window_start", "window_end", "event_name")
-        .agg(F.count("*").alias("event_count"))
-    )
-    return HOURLY_COUNTS.writer(counts, lake)
+def _hourly_log(lake: Lake) -> Table:
+    schema = "window_start timestamp, window_end timestamp, event_name string, new_events bigint, _epoch bigint"
+    return lake.table("gold", "hourly_feature_counts", schema, partition_by="_epoch")
 
 
 def milestones_job(raw_events: DataFrame, lake: Lake) -> DataStreamWriter:
@@ -68,13 +56,28 @@ def milestones_job(raw_events: DataFrame, lake: Lake) -> DataStreamWriter:
     firsts = {
         f"{stage}_at": F.min(F.when(F.col("event_name") == event, F.col("event_ts"))) for event, stage in STAGES.items()
     }
-    milestones = (
+    reached = (
         valid_rows(raw_events, EVENTS)
         .groupBy("workspace_id")
         .agg(*(first.alias(name) for name, first in firsts.items()))
         .withColumn("stages_reached", sum(F.isnotnull(name).cast("int") for name in firsts))
     )
-    return MILESTONES.writer(milestones, lake)
+
+    def emit(touched: DataFrame, epoch: int) -> None:
+        milestones_log(lake).replace_partitions(touched.withColumn("_epoch", F.lit(epoch)))
+
+    return checkpointed(reached, lake, "activation_milestones").outputMode("update").foreachBatch(emit)
+
+
+def milestones(lake: Lake) -> DataFrame:
+    return first_per_key(milestones_log(lake).read(), ["workspace_id"], [F.desc("_epoch")]).drop("_epoch")
+
+
+def milestones_log(lake: Lake) -> Table:
+    """Per micro-batch, the milestones of the workspaces that it touched."""
+    times = ", ".join(f"{stage}_at timestamp" for stage in STAGES.values())
+    schema = f"workspace_id string, {times}, stages_reached int, _epoch bigint"
+    return lake.table("gold", "activation_milestones", schema, partition_by="_epoch")
 
 
 def conversions_table(lake: Lake) -> Table:

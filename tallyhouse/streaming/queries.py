@@ -63,14 +63,14 @@ def stream_hourly_feature_counts(spark: SparkSession, data_dir: str) -> DataFram
     """Distinct events per hour and feature, with resends ignored however far apart they are."""
     lake, replay = Lake.scratch(spark), Replay(Dataset(spark, data_dir))
     replay.run(live.hourly_counts_job(replay.stream(EVENTS), lake))
-    return live.HOURLY_COUNTS.latest(lake)
+    return live.hourly_counts(lake)
 
 
 def stream_activation_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each workspace first reached each activation stage."""
     lake, replay = Lake.scratch(spark), Replay(Dataset(spark, data_dir))
     replay.run(live.milestones_job(replay.stream(EVENTS), lake))
-    return live.MILESTONES.latest(lake)
+    return live.milestones(lake)
 
 
 def stream_experiment_conversions(spark: SparkSession, data_dir: str) -> DataFrame:

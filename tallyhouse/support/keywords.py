@@ -2,11 +2,11 @@
 
 import zlib
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import built_once
 from tallyhouse.functions.text import contains_any, shortened
 from tallyhouse.support.classifier import TEXT
 
@@ -74,7 +74,7 @@ class KeywordClassifier:
         )
 
 
-@cache
+@built_once
 def _first_match(rules: tuple[KeywordRule, ...], no_match: KeywordRule) -> Column:
     matches = (F.when(contains_any("_lowered", rule.keywords), _verdict(rule)) for rule in rules)
     return F.coalesce(*matches, _verdict(no_match))

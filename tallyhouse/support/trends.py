@@ -17,7 +17,7 @@ def topic_trends(classified: DataFrame) -> DataFrame:
 
     Confidences are added as decimals, so the mean doesn't depend on the order of rows.
     """
-    confidence = total(F.col("confidence").try_cast("decimal(28, 20)"))
+    confidence = total(F.col("confidence").try_cast("decimal(33, 20)"))
     return classified.groupBy(
         utc_day("created_at").alias("feedback_date"), F.coalesce("topic", F.lit(UNKNOWN_TOPIC)).alias("topic")
     ).agg(

@@ -1,11 +1,15 @@
 """Entry points that take in drops step by step, against building each state from scratch."""
 
+import shutil
+
 import pytest
 
-from tallyhouse.feeds import FEEDS
-from tallyhouse.plans import gold, queries
+from tallyhouse.feeds import ASSIGNMENTS, FEEDS
+from tallyhouse.plans import gold, queries, silver
+from tallyhouse.plans.audit import Run
+from tallyhouse.sources.dataset import Dataset
 from tests import awkward_data
-from tests.comparison import expected
+from tests.comparison import assert_same_rows, expected
 from tests.rows import tuples
 
 
@@ -62,3 +66,16 @@ def test_gold_refresh(request, spark, tables, tmp_path):
         inserted, removed = len(after) - len(same), len(before) - len(same)
         wanted.append((mart.name, inserted, same.count(False), removed, same.count(True), len(after)))
     assert tuples(queries.gold_refresh(spark, folder)) == sorted(wanted)
+
+
+def test_conforming_again_upserts_the_same_rows_and_skips_absent_feeds(spark, lake, awkward, tmp_path):
+    shutil.copy(f"{awkward}/experiments.parquet", tmp_path)
+    for _ in range(2):
+        run = Run.start(lake)
+        run.stage(silver.steps(run, Dataset(spark, str(tmp_path))))
+        stored = lake.current(ASSIGNMENTS).select(*ASSIGNMENTS.columns, "_batch_id")
+        assert_same_rows(stored, expected("silver_experiments", awkward))
+    logged = lake.audit_log.read()
+    first, second = tuples(logged.where("status = 'SUCCESS'"), "message", "output_count", "rejected_count")
+    assert second == ("Upserted by key", *first[1:])
+    assert logged.where("status = 'SKIPPED'").count() == 8

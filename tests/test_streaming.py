@@ -83,11 +83,19 @@ def test_milestones_move_earlier_and_only_changed_workspaces_are_emitted(lake, i
     job = live.milestones_job(inbox.stream, lake)
     inbox.deliver(job, *(event(name, "2026-03-02T12:00:00Z", "signup", workspace=name) for name in ("W1", "W2")))
     crash_and_restart(job, Table, "replace_partitions", event("E", "2020-01-01T00:00:00Z", "signup"))
-    assert tuples(live.MILESTONES.table(lake).read(), "_epoch", "workspace_id") == [(0, "W1"), (0, "W2"), (1, "W1")]
-    first = tuples(live.MILESTONES.latest(lake), "workspace_id", "signup_at", "stages_reached")[0]
+    assert tuples(live.milestones_log(lake).read(), "_epoch", "workspace_id") == [(0, "W1"), (0, "W2"), (1, "W1")]
+    first = tuples(live.milestones(lake), "workspace_id", "signup_at", "stages_reached")[0]
     assert first == ("W1", datetime.fromisoformat("2020-01-01T00:00:00Z"), 1)
 
 
+def test_a_resend_counts_once_per_hour_across_a_crash(lake, inbox, crash_and_restart):
+    job, first = live.hourly_counts_job(inbox.stream, lake), event("E1", "2026-03-02T12:59:59Z")
+    inbox.deliver(job, first, first)
+    moved = event("E1", "2026-03-02T13:00:00Z")
+    crash_and_restart(job, Table, "replace_partitions", first, moved, event("E2", "2026-03-02T12:00:00Z"))
+    assert [(start.hour, count) for start, _, _, count in tuples(live.hourly_counts(lake))] == [(12, 2), (13, 1)]
+
+
 def test_an_assignment_may_arrive_after_its_conversions(spark, lake, inbox, tmp_path):
     assignments = Inbox(spark, tmp_path / "assignments", ASSIGNMENTS)
     job = live.conversions_job(assignments.stream, inbox.stream, lake)
