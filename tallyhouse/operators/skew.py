@@ -15,7 +15,8 @@ HOT_ROWS = 50_000
 
 def total_bytes(columns: Sequence[str]) -> Column:
     """An aggregate: roughly the memory that these columns take in a hash table; 0 without rows."""
-    return total(F.octet_length(F.concat_ws("", *columns)) + 16 * (len(columns) + 2))
+    as_text = F.concat_ws("", *(F.col(name).cast("string") for name in columns))
+    return total(F.octet_length(as_text) + 16 * (len(columns) + 2))
 
 
 def measured_bytes(rows: DataFrame) -> int:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.feeds import FEEDS, LINEAGE, Feed
 from tallyhouse.functions.columns import ColumnOrName, built_once, looked_up
+from tallyhouse.operators.skew import broadcast_if_small
 
 # All quantifiers are possessive, so matching neither backtracks nor recurses on long fields.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -31,10 +32,11 @@ def parse_files(files: DataFrame, feed: Feed) -> DataFrame:
     return cut.select(*_values(feed), *LINEAGE)
 
 
-def parse_records(records: DataFrame, feed: Feed) -> DataFrame:
-    """The same for rows that each hold one ``_record``, its ``_header_record`` and its lineage."""
-    cut = records.withColumns({"_header": _names("_header_record"), "_fields": _fields("_record")})
-    return cut.withColumns(_layout(feed)).select(*_values(feed), *LINEAGE)
+def parse_records(headers: DataFrame, records: DataFrame, feed: Feed) -> DataFrame:
+    """The same for files that were cut up already. ``headers`` have their files' lineage."""
+    located = headers.withColumn("_header", _names("_header_record")).withColumns(_layout(feed)).drop("_header_record")
+    cut = records.join(broadcast_if_small(located), "path").withColumn("_fields", _fields("_record"))
+    return cut.select(*_values(feed), *LINEAGE)
 
 
 def schema_drift(files: DataFrame, feeds: tuple[Feed, ...] = FEEDS) -> DataFrame:
@@ -66,7 +68,7 @@ def _with_header(files: DataFrame) -> DataFrame:
 
 
 def _names(header: ColumnOrName) -> Column:
-    return F.coalesce(F.transform(_fields(header), _unquoted), F.array())
+    return F.coalesce(_fields(header), F.array())
 
 
 def _place_of(name: Column) -> Column:
@@ -76,14 +78,19 @@ def _place_of(name: Column) -> Column:
 
 @built_once
 def _layout(feed: Feed) -> dict[str, Column]:
+    """Where a file's records have each declared column, and each unknown one."""
     declared = F.lit(feed.columns)
-    return {"_places": F.transform(declared, _place_of), "_unknown": F.array_except("_header", declared)}
+    unknown = F.array_except("_header", declared)
+    return {
+        "_places": F.transform(declared, _place_of),
+        "_unknown_places": F.map_from_arrays(unknown, F.transform(unknown, _place_of)),
+    }
 
 
 def _fields(record: ColumnOrName) -> Column:
-    """A record's fields, still in their quotes."""
+    """A record's fields. Most records have no quotes, and are simply split."""
     quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
-    return F.when(F.contains(record, F.lit('"')), quoted).otherwise(F.split(record, ","))
+    return F.when(F.contains(record, F.lit('"')), F.transform(quoted, _unquoted)).otherwise(F.split(record, ","))
 
 
 def _unquoted(field: Column) -> Column:
@@ -93,13 +100,13 @@ def _unquoted(field: Column) -> Column:
 
 
 def _value_at(place: Column) -> Column:
-    return F.nullif(_unquoted(F.get("_fields", place)), F.lit(""))
+    return F.nullif(F.get("_fields", place), F.lit(""))
 
 
 @built_once
 def _values(feed: Feed) -> tuple[Column, ...]:
-    unknown_values = F.transform("_unknown", lambda name: _value_at(_place_of(name)))
-    extras = F.map_filter(F.map_from_arrays("_unknown", unknown_values), lambda _, value: F.isnotnull(value))
+    unknown_values = F.transform_values("_unknown_places", lambda _, place: _value_at(place))
+    extras = F.map_filter(unknown_values, lambda _, value: F.isnotnull(value))
     return (
         *(_value_at(F.get("_places", place)).alias(name) for place, name in enumerate(feed.columns)),
         extras.alias("_extra_columns"),

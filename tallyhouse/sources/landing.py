@@ -17,7 +17,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import BATCH_ID, Feed
+from tallyhouse.feeds import BATCH_ID, LINEAGE_SCHEMA, Feed
 from tallyhouse.session import scratch_folder, small_frame
 from tallyhouse.sources import filesystem, large_csv
 from tallyhouse.sources.csv_records import parse_files, parse_records
@@ -32,7 +32,7 @@ class Landing:
 
     spark: SparkSession
     root: str
-    whole_file_bytes: int = 64 * 2**20
+    whole_file_bytes: int = 32 * 2**20
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
@@ -50,7 +50,9 @@ class Landing:
     def read(self, feed: Feed, batch_id: str | None = None) -> DataFrame:
         """A feed's records in one drop, or in all, with their lineage. No file means no rows."""
         paths = filesystem.matching(self.spark, self._pattern(feed, "*" if batch_id is None else _encoded(batch_id)))
-        files = self.spark.read.format("binaryFile").load(paths) if paths else small_frame(self.spark, [], _FILE_SCHEMA)
+        if not paths:
+            return parse_files(small_frame(self.spark, [], f"content string, {LINEAGE_SCHEMA}"), feed)
+        files = self.spark.read.format("binaryFile").load(paths)
         is_large = F.col("length") > self.whole_file_bytes
         records = _records(files.where(~is_large), feed)
         if sum(filesystem.size(self.spark, path) for path in paths) <= self.whole_file_bytes:
@@ -58,7 +60,8 @@ class Landing:
         large = [filesystem.literal(row.path) for row in files.where(is_large).select("path").collect()]
         if not large:
             return records
-        return records.unionByName(parse_records(_with_lineage(large_csv.read_records(self.spark, large), feed), feed))
+        headers, large_records = large_csv.headers_and_records(self.spark, large)
+        return records.unionByName(parse_records(_with_lineage(headers, feed), large_records, feed))
 
     def read_stream(self, feed: Feed) -> DataFrame:
         """The same records, as their files arrive. Every file is parsed whole."""
@@ -70,17 +73,19 @@ class Landing:
 
 
 def _records(files: DataFrame, feed: Feed) -> DataFrame:
-    return parse_files(_with_lineage(files.selectExpr("path", "CAST(content AS string) AS content"), feed), feed)
+    texts = files.selectExpr("_metadata.file_path AS path", "CAST(content AS string) AS content")
+    return parse_files(_with_lineage(texts, feed), feed)
 
 
 def _with_lineage(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Add what a file's ``path`` tells: its drop, arrival number and name."""
-    drop = F.regexp_extract("path", rf"/([^/]+)/{feed.name}(?:\.csv|/[^/]+)\z", 1)
+    """Add what a file's ``path``, a URI, tells: its drop, arrival number and name."""
+    path = _decoded(F.col("path"))
+    drop = F.regexp_extract(path, rf"/([^/]+)/{feed.name}(?:\.csv|/[^/]+)\z", 1)
     return rows.select(
         "*",
         _decoded(drop).alias(BATCH_ID),
-        F.zeroifnull(F.regexp_extract("path", _FILE_NAME, 1).try_cast("bigint")).alias("_file_id"),
-        _decoded(F.regexp_extract("path", _FILE_NAME, 2)).alias("_source_file"),
+        F.zeroifnull(F.regexp_extract(path, _FILE_NAME, 1).try_cast("bigint")).alias("_file_id"),
+        _decoded(F.regexp_extract(path, _FILE_NAME, 2)).alias("_source_file"),
     )
 
 

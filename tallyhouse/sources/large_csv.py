@@ -1,63 +1,83 @@
 """Cut CSV files that are too large for one task into records, across the cluster.
 
 A reader that starts in the middle of a file can't tell whether a line break is inside quotes. But it is
-exactly when an odd number of quotes came before it. So each split counts its quotes, a window over the
-splits tells each one the state it starts in, and the lines of a record are put together again. This needs
-quotes to come in pairs, as they do in any well-formed file.
+exactly when an odd number of quotes came before it. So each split counts its quotes, and a window over the
+splits tells each one the state it starts in. This needs quotes to come in pairs, as in any well-formed file.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import ColumnOrName, as_column
+from tallyhouse.operators.skew import broadcast_if_small
 from tallyhouse.session import materialize
 
 
-def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """One row per record after the header: ``path``, ``_header_record``, ``_record`` and an ascending ``_line_no``."""
+def headers_and_records(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Per ``path`` its ``_header_record``, and each later ``_record`` with an ascending ``_line_no``.
+
+    Only splits in which a record spans several lines are shuffled.
+    """
     lines = materialize(
         spark.read.text(list(paths), lineSep="\n").selectExpr(
-            "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path",
+            "_metadata.file_path AS path",
             "_metadata.file_block_start AS split",
             "monotonically_increasing_id() AS id",
             "value AS line",
             """(octet_length(value) - octet_length(replace(value, '"', ''))) % 2 = 1 AS toggles""",
         )
     )
+    splits = materialize(_describe_splits(lines))
+    numbered = lines.join(broadcast_if_small(splits), ["path", "split"]).withColumn("_line_no", F.expr("base + id"))
+    headers, body = numbered.where("_line_no = header_line_no"), numbered.where("_line_no > header_line_no")
+    one_line_each = F.expr("toggled = 0 AND toggled_before % 2 = 0")
+    records = body.where(one_line_each).select("path", "_line_no", "line").union(_rejoined(body.where(~one_line_each)))
+    return (
+        materialize(headers.select("path", _without_return("line").alias("_header_record"))),
+        records.select("path", "_line_no", _without_return("line").alias("_record")).where("_record != ''"),
+    )
+
+
+def _describe_splits(lines: DataFrame) -> DataFrame:
+    """Per split: its quotes and those before it, where its header is, and the ``base`` of its line numbers.
 
-    # Twice a split's offset, plus a line's index in the split, orders all lines of a file.
-    file = Window.partitionBy("path").orderBy("split")
-    earlier_splits = file.rowsBetween(Window.unboundedPreceding, -1)
-    splits = (
+    A line's number is twice its split's byte offset plus its index in the split, which orders a whole file.
+    """
+    so_far = Window.partitionBy("path").orderBy("split")
+    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    return (
         lines.groupBy("path", "split")
         .agg(
             F.expr("2 * split - min(id) AS base"),
             F.expr("count_if(toggles) AS toggled"),
             F.expr("max(id) FILTER (WHERE toggles) AS last_toggle"),
-            F.expr(r"min(struct(id, line)) FILTER (WHERE line NOT IN ('', '\r')) AS opening"),
+            F.expr(r"min(id) FILTER (WHERE line NOT IN ('', '\r')) AS opening"),
         )
         .select(
             "path",
             "split",
             "base",
-            F.zeroifnull(F.sum("toggled").over(earlier_splits)).alias("toggled_before"),
-            F.max(F.expr("base + last_toggle")).over(earlier_splits).alias("last_toggle_before"),
-            F.min(F.expr("base + opening.id")).over(file).alias("header_place"),
-            F.first("opening.line", ignorenulls=True).over(file).alias("header"),
+            "toggled",
+            F.zeroifnull(F.sum("toggled").over(earlier)).alias("toggled_before"),
+            F.max(F.expr("base + last_toggle")).over(earlier).alias("last_toggle_before"),
+            F.min(F.expr("base + opening")).over(so_far).alias("header_line_no"),
         )
     )
 
-    earlier_lines = Window.partitionBy("path", "split").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    in_quotes = (F.col("toggled_before") + F.count_if("toggles").over(earlier_lines)) % 2 == 1
-    opened_at = F.coalesce(F.max(F.when(F.col("toggles"), F.col("place"))).over(earlier_lines), "last_toggle_before")
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("place", "line")))["line"], "\n")
+
+def _rejoined(lines: DataFrame) -> DataFrame:
+    """Append each line that starts inside quotes to the line that opened them."""
+    earlier = Window.partitionBy("path", "split").orderBy("_line_no").rowsBetween(Window.unboundedPreceding, -1)
+    in_quotes = (F.col("toggled_before") + F.count_if("toggles").over(earlier)) % 2 == 1
+    opened_at = F.coalesce(F.max(F.when(F.col("toggles"), F.col("_line_no"))).over(earlier), "last_toggle_before")
     return (
-        lines.join(splits, ["path", "split"])
-        .withColumn("place", F.expr("base + id"))
-        .withColumn("_line_no", F.when(in_quotes, opened_at).otherwise(F.col("place")))
-        .where("_line_no > header_place")
-        .groupBy("path", "_line_no", F.regexp_replace("header", r"\r\z", "").alias("_header_record"))
-        .agg(F.regexp_replace(joined, r"\r\z", "").alias("_record"))
-        .where("_record != ''")
+        lines.withColumn("start", F.when(in_quotes, opened_at).otherwise(F.col("_line_no")))
+        .groupBy("path", "start")
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("_line_no", "line")))["line"], "\n"))
     )
+
+
+def _without_return(line: ColumnOrName) -> Column:
+    return F.when(F.endswith(line, F.lit("\r")), F.left(line, F.length(line) - 1)).otherwise(as_column(line))
