@@ -24,10 +24,14 @@ def measured_bytes(rows: DataFrame) -> int:
     return rows.agg(total_bytes(rows.columns)).first()[0]
 
 
+def is_small(rows: DataFrame, size_in_bytes: int | None = None) -> bool:
+    """Whether the rows may be broadcast. Their size is measured here, unless it is given."""
+    return (measured_bytes(rows) if size_in_bytes is None else size_in_bytes) <= BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame, size_in_bytes: int | None = None) -> DataFrame:
-    """Mark a join side for broadcast if its size, measured here unless given, allows. Otherwise the join shuffles."""
-    size_in_bytes = measured_bytes(rows) if size_in_bytes is None else size_in_bytes
-    return F.broadcast(rows) if size_in_bytes <= BROADCAST_BYTES else rows
+    """Mark a join side for broadcast if it :func:`is_small`; otherwise the join shuffles."""
+    return F.broadcast(rows) if is_small(rows, size_in_bytes) else rows
 
 
 def salted(facts: DataFrame, dimension: DataFrame, spread_by: str, ways: int = 32) -> tuple[DataFrame, DataFrame]:
@@ -37,7 +41,7 @@ def salted(facts: DataFrame, dimension: DataFrame, spread_by: str, ways: int = 3
     the ``ways`` that a key's facts are split; adaptive execution splits further what is still too large.
     """
     dimension = materialize(dimension)
-    if measured_bytes(dimension) <= BROADCAST_BYTES:
+    if is_small(dimension):
         return facts.withColumn(SALT, F.lit(0)), F.broadcast(dimension.withColumn(SALT, F.lit(0)))
     return (
         facts.withColumn(SALT, F.pmod(F.hash(spread_by), ways)),

@@ -79,33 +79,43 @@ def rebuild(lake: Lake, feed: Feed, raw: DataFrame) -> None:
 
 
 def upsert_drops(lake: Lake, feed: Feed, raw: DataFrame, drops: Collection[str], load_no: int) -> None:
-    """Upsert some drops of ``raw``, new or delivered again, into tables that hold all the others.
-
-    A second delivery may lack records of the first. Their keys fall back to their newest row in another
-    drop, or go; only then is the rest of bronze read.
-    """
-    in_drops = F.col(BATCH_ID).isin(*drops)
-    arrived = raw.where(in_drops)
+    """Upsert some drops of ``raw``, new or delivered again, into tables that hold all the others."""
+    arrived = raw.where(F.col(BATCH_ID).isin(*drops))
     if arrived.isEmpty():
         return
 
     def upsert_valid_rows() -> None:
-        table, keys, candidates = lake.silver(feed), list(feed.key), arrived
-        delivered = valid_rows(arrived, feed).select(keys).distinct()
-        withdrawn = table.read().where(in_drops).select(keys).join(delivered, keys, "left_anti")
-        if size := measured_bytes(withdrawn):
-            fallbacks = raw.where(~in_drops).join(broadcast_if_small(withdrawn, size), keys, "left_semi")
-            candidates = arrived.unionByName(fallbacks)
-        earlier_delivery = F.col(f"old.{BATCH_ID}").isin(*drops)
-        changes = table.changes(stamped_rows(lake, feed, candidates), supersedes(), retract=earlier_delivery)
+        changes = _changes_by_drops(lake, feed, raw, drops)
         if feed == EVENTS:
             log_touched_days(lake, feed, changes, load_no)
-        table.apply(changes)
+        lake.silver(feed).apply(changes)
 
     replace_rejects = partial(lake.quarantine(feed).replace_partitions, quarantined_rows(arrived, feed), drops)
     concurrently(lake.spark, [upsert_valid_rows, replace_rejects])
 
 
+def _changes_by_drops(lake: Lake, feed: Feed, raw: DataFrame, drops: Collection[str]) -> DataFrame:
+    """What the drops do to silver.
+
+    A second delivery may lack records of the first. Their keys fall back to their newest row in another
+    drop, or go; only then is the rest of bronze read.
+    """
+    table, keys, in_drops = lake.silver(feed), list(feed.key), F.col(BATCH_ID).isin(*drops)
+    arrived = candidates = raw.where(in_drops)
+    delivered_before = table.read().where(in_drops).select(keys)
+    if not delivered_before.isEmpty():
+        withdrawn = delivered_before.join(valid_rows(arrived, feed).select(keys).distinct(), keys, "left_anti")
+        if size := measured_bytes(withdrawn):
+            fallbacks = raw.where(~in_drops).join(broadcast_if_small(withdrawn, size), keys, "left_semi")
+            candidates = arrived.unionByName(fallbacks)
+    return table.changes(
+        stamped_rows(lake, feed, candidates),
+        supersedes(),
+        retract=F.col(f"old.{BATCH_ID}").isin(*drops),
+        keys_at_stake=arrived.select(keys).union(delivered_before),
+    )
+
+
 def log_touched_days(lake: Lake, feed: Feed, changes: DataFrame, load_no: int) -> None:
     """Record which days the changes touch. Do it before applying them, so that a crash can't lose a day."""
     lake.touched_days_log(feed).append(touched_days(changes).withColumn("load_no", F.lit(load_no)))

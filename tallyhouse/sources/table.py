@@ -17,7 +17,7 @@ from tallyhouse.functions.columns import ColumnOrName
 from tallyhouse.functions.periods import utc_day
 from tallyhouse.operators import merge
 from tallyhouse.operators.frames import observed, stack
-from tallyhouse.operators.skew import broadcast_if_small, total_bytes
+from tallyhouse.operators.skew import broadcast_if_small, is_small, total_bytes
 from tallyhouse.session import materialize, small_frame
 from tallyhouse.sources import filesystem
 
@@ -127,20 +127,32 @@ class DatedTable(Table):
         return self._read_periods(periods).join(days, self._day(self.dated_by) == F.col("day"), "left_semi")
 
     def changes(
-        self, updates: DataFrame, replaces: Column, retract: Column | None = None, keep: Sequence[ColumnOrName] = ()
+        self,
+        updates: DataFrame,
+        replaces: Column,
+        *,
+        retract: Column | None = None,
+        keep: Sequence[ColumnOrName] = (),
+        keys_at_stake: DataFrame | None = None,
     ) -> DataFrame:
         """Work out what merging ``updates`` does, for :meth:`apply` and :func:`touched_days`.
 
         An update only takes the place of a stored row that it ``replaces``. Stored rows to ``retract`` go
         whether or not an update takes their place. These conditions, and further columns to ``keep`` in
         the result, call the two sides ``new`` and ``old``.
+
+        ``keys_at_stake`` are cheap rows that include every key that can change. If they are few, they thin
+        out the stored rows where these lie, and the table's keys aren't shuffled.
         """
+        rivals = self.read()
+        if keys_at_stake is not None and self.exists() and is_small(keys := keys_at_stake.select(*self.keys)):
+            rivals = rivals.join(F.broadcast(keys), list(self.keys), "left_semi")
         sent, stored = (F.isnotnull(f"{side}.{self.dated_by}") for side in ("new", "old"))
         takes_effect = sent & (~stored | replaces)
         if retract is not None:
             takes_effect |= retract
         how = "left" if retract is None else "full"
-        pairs = updates.alias("new").join(self.read().alias("old"), list(self.keys), how).where(takes_effect)
+        pairs = updates.alias("new").join(rivals.alias("old"), list(self.keys), how).where(takes_effect)
         values = [f"new.{name}" for name in updates.columns if name not in self.keys]
         days = [self._day(f"{side}.{self.dated_by}").alias(f"_{side}_day") for side in ("new", "old")]
         return materialize(pairs.select(*self.keys, *values, *days, *keep))

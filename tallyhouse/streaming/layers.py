@@ -44,7 +44,7 @@ def silver_job(raw: DataFrame, lake: Lake, feed: Feed = EVENTS) -> DataStreamWri
     def take_in(batch: DataFrame, epoch: int) -> None:
         _quarantine(lake, feed, batch, epoch)
         table = lake.silver(feed)
-        table.apply(table.changes(silver.stamped_rows(lake, feed, batch), silver.supersedes()))
+        table.apply(table.changes(silver.stamped_rows(lake, feed, batch), silver.supersedes(), keys_at_stake=batch))
 
     return checkpointed(raw, lake, f"silver_{feed.name}").foreachBatch(take_in)
 
@@ -53,8 +53,9 @@ def daily_activity_job(raw_events: DataFrame, lake: Lake) -> DataStreamWriter:
     """Keep the silver events up to date, and restate the daily activity of each day that they touch."""
 
     def take_in(batch: DataFrame, epoch: int) -> None:
-        events = silver.stamped_rows(lake, EVENTS, batch)
-        _merge_and_restate(lake, EVENTS, lake.silver(EVENTS), events, DAILY_ACTIVITY, epoch)
+        table, events = lake.silver(EVENTS), silver.stamped_rows(lake, EVENTS, batch)
+        changes = table.changes(events, silver.supersedes(), keys_at_stake=batch)
+        _apply_and_restate(lake, EVENTS, table, changes, DAILY_ACTIVITY, epoch)
 
     return checkpointed(raw_events, lake, "daily_activity").foreachBatch(take_in)
 
@@ -64,7 +65,8 @@ def topic_trends_job(raw_tickets: DataFrame, lake: Lake, classifier: Classifier)
 
     def take_in(batch: DataFrame, epoch: int) -> None:
         tickets = enrichment.classified(lake, silver.stamped_rows(lake, TICKETS, batch), classifier)
-        _merge_and_restate(lake, TICKETS, lake.enriched_tickets, tickets, gold.SUPPORT_TOPIC_TRENDS, epoch)
+        changes = lake.enriched_tickets.changes(tickets, silver.supersedes(), keys_at_stake=batch)
+        _apply_and_restate(lake, TICKETS, lake.enriched_tickets, changes, gold.SUPPORT_TOPIC_TRENDS, epoch)
 
     return checkpointed(raw_tickets, lake, "topic_trends").foreachBatch(take_in)
 
@@ -76,8 +78,9 @@ def _quarantine(lake: Lake, feed: Feed, batch: DataFrame, epoch: int) -> None:
     by_epoch.replace_partitions(quarantined_rows(batch, feed).withColumn("_epoch", F.lit(epoch)))
 
 
-def _merge_and_restate(lake: Lake, feed: Feed, facts: DatedTable, rows: DataFrame, mart: gold.Mart, epoch: int) -> None:
-    changes = facts.changes(rows, silver.supersedes())
+def _apply_and_restate(
+    lake: Lake, feed: Feed, facts: DatedTable, changes: DataFrame, mart: gold.Mart, epoch: int
+) -> None:
     silver.log_touched_days(lake, feed, changes, epoch)
     facts.apply(changes)
     gold.restate(lake, mart, facts, silver.days_touched_by(lake, feed, epoch))

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import skew
 from tallyhouse.session import scratch_folder, shared_folder
 from tallyhouse.sources.table import DatedTable, Table, touched_days
 from tests.rows import frame, tuples
@@ -44,7 +45,10 @@ def test_upsert_creates_the_table_and_is_idempotent(spark, tmp_path):
     assert tuples(table.read()) == [(1, "a"), (2, None), (3, "c")]
 
 
-def test_a_merge_rewrites_only_the_periods_it_touches(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [0, skew.BROADCAST_BYTES])
+def test_a_merge_rewrites_only_the_periods_it_touches(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
+
     def dated(*rows):
         return frame(spark, "id int, due string, version int", *rows).withColumn("due", F.to_date("due"))
 
@@ -53,7 +57,8 @@ def test_a_merge_rewrites_only_the_periods_it_touches(spark, tmp_path):
     january = files(table, "2026-01")
 
     updates = dated((1, "2026-01-06", 4), (2, "2026-04-01", 2), (5, "2026-04-02", 1))
-    changes = table.changes(updates, F.expr("new.version > old.version"), retract=F.expr("old.version = 9"))
+    is_newer, at_stake = F.expr("new.version > old.version"), frame(spark, "id int", *zip([1, 2, 4, 4, 5, None]))
+    changes = table.changes(updates, is_newer, retract=F.expr("old.version = 9"), keys_at_stake=at_stake)
     table.apply(changes)
 
     stored = dict(tuples(table.read(), "id", "due"))
