@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -149,13 +149,14 @@ def steps(run: Run, touched_days_only: bool = False, marts: Iterable[Mart] = EVE
     rebuilt, since one late event can move a cohort or convert an old assignment.
     """
     lake = run.lake
+    event_count = cache(lambda: lake.current(EVENTS).count())
 
     def refresh(mart: Mart) -> Outcome:
-        events = lake.current(EVENTS)
         if touched_days_only and mart.day and mart.table(lake).exists():
             published = restate(lake, mart, lake.silver(EVENTS), days_touched_by(lake, EVENTS, run.number))
-            return Outcome(events.count(), published, "Restated the touched days")
-        return Outcome(events.count(), publish(lake, mart, mart.build(events, lake.current)), "Built from all events")
+            return Outcome(event_count(), published, "Restated the touched days")
+        published = publish(lake, mart, mart.build(lake.current(EVENTS), lake.current))
+        return Outcome(event_count(), published, "Built from all events")
 
     return {mart.name: partial(refresh, mart) for mart in marts}
 

@@ -74,8 +74,6 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 def small_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
     """A handful of rows, such as log entries, as a local relation that needs no Python worker."""
     struct = StructType.fromDDL(schema)
-    if not rows:
-        return spark.createDataFrame([], struct).limit(0)
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
 
 

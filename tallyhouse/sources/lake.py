@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import BATCH_ID, LINEAGE_SCHEMA, TICKETS, Feed
-from tallyhouse.session import scratch_folder
+from tallyhouse.session import concurrently, scratch_folder
 from tallyhouse.sources import filesystem
 from tallyhouse.sources.table import DatedTable, Table
 
@@ -102,8 +102,7 @@ class Lake:
         """Create the layers and the three logs where they are absent."""
         for layer in LAYERS:
             filesystem.make_folder(self.spark, f"{self.root}/{layer}")
-        for log in (self.audit_log, self.quality_log, self.summary_log):
-            log.create_if_absent()
+        concurrently(self.spark, [log.create_if_absent for log in (self.audit_log, self.quality_log, self.summary_log)])
 
     def table_names(self, layer: str) -> list[str]:
         return sorted(path.rsplit("/", 1)[1] for path in filesystem.matching(self.spark, self.path(layer, "*")))
