@@ -23,6 +23,7 @@ from tallyhouse.sources import filesystem, large_csv
 from tallyhouse.sources.csv_records import parse_files, parse_records
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_TASK_BYTES = 128 * 2**20
 _FILE_NAME = r"/(?:(-?\d+)~)?([^/]*)\z"
 
 
@@ -53,9 +54,12 @@ class Landing:
         if not paths:
             return parse_files(small_frame(self.spark, [], f"content string, {LINEAGE_SCHEMA}"), feed)
         files = self.spark.read.format("binaryFile").load(paths)
+        size = sum(filesystem.size(self.spark, path) for path in paths)
+        # Spark would start a task, and so write a file, for every few dozen files however small they are.
+        tasks = max(self.spark.sparkContext.defaultParallelism, size // _TASK_BYTES)
         is_large = F.col("length") > self.whole_file_bytes
-        records = _records(files.where(~is_large), feed)
-        if sum(filesystem.size(self.spark, path) for path in paths) <= self.whole_file_bytes:
+        records = _records(files.where(~is_large), feed).coalesce(tasks)
+        if size <= self.whole_file_bytes:
             return records
         large = [filesystem.literal(row.path) for row in files.where(is_large).select("path").collect()]
         if not large:
@@ -66,7 +70,7 @@ class Landing:
     def read_stream(self, feed: Feed) -> DataFrame:
         """The same records, as their files arrive. Every file is parsed whole."""
         files = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).load(self._pattern(feed, "*"))
-        return _records(files, feed)
+        return _records(files, feed).coalesce(self.spark.sparkContext.defaultParallelism)
 
     def _pattern(self, feed: Feed, drop: str) -> str:
         return f"{self.root}/{drop}/{{{feed.name},{feed.name}.csv}}"

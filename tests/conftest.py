@@ -1,11 +1,13 @@
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.session import build_session
+from tallyhouse.__main__ import entry_points
+from tallyhouse.session import build_session, materialize
 from tallyhouse.sources.lake import Lake
 from tests import awkward_data
 
@@ -50,3 +52,30 @@ def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"), clock=lambda: datetime(2026, 5, 1, tzinfo=UTC))
+
+
+@pytest.fixture
+def folder(request: pytest.FixtureRequest, tables: str) -> str:
+    """The folder that a test's ``tables`` parameter names."""
+    return request.getfixturevalue(tables)
+
+
+@pytest.fixture
+def result(results: dict[tuple[str, str], Future], name: str, tables: str) -> DataFrame:
+    """What the entry point that a test's ``name`` parameter names returns for its ``tables``."""
+    return results[name, tables].result()
+
+
+@pytest.fixture(scope="module")
+def results(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[tuple[str, str], Future]]:
+    """Runs a module's selected cases a few at a time, since on small data one query leaves most cores idle."""
+    tests = [item for item in request.session.items if item.module is request.module and "result" in item.fixturenames]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in tests]
+    queries, folders = entry_points(), {tables: request.getfixturevalue(tables) for _, tables in cases}
+
+    def run(name: str, tables: str) -> DataFrame:
+        return materialize(queries[name](spark, folders[tables]))
+
+    pool = ThreadPoolExecutor(5)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)

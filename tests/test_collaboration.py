@@ -4,7 +4,6 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tallyhouse.collaboration import queries
 from tallyhouse.collaboration.influence import influence_scores
 from tests.comparison import expected
 from tests.rows import frame, tuples
@@ -25,21 +24,21 @@ def assert_solves_the_system(scores, memberships: pd.DataFrame) -> None:
 
 
 @pytest.mark.parametrize("tables", ["awkward", "sample", "empty"])
-def test_groups(request, spark, tables):
-    folder = request.getfixturevalue(tables)
+@pytest.mark.parametrize("name", ["collaboration_groups"])
+def test_groups(result, folder):
     groups = []
     for users in memberships_of(folder).groupby("project_id").user_id.agg(set):
         touching = [group for group in groups if group[0] & users]
         merged = (users.union(*(members for members, _ in touching)), 1 + sum(projects for _, projects in touching))
         groups = [group for group in groups if group not in touching] + [merged]
     wanted = [(user, min(members), len(members), projects) for members, projects in groups for user in members]
-    assert tuples(queries.collaboration_groups(spark, folder)) == sorted(wanted)
+    assert tuples(result) == sorted(wanted)
 
 
 @pytest.mark.parametrize("tables", ["sample", "empty"])
-def test_influence(request, spark, tables):
-    folder = request.getfixturevalue(tables)
-    assert_solves_the_system(queries.collaborator_influence(spark, folder), memberships_of(folder))
+@pytest.mark.parametrize("name", ["collaborator_influence"])
+def test_influence(result, folder):
+    assert_solves_the_system(result, memberships_of(folder))
 
 
 def test_influence_with_hubs_split_into_shards(spark):

@@ -17,8 +17,8 @@ FEED_NAMED = {feed.name: feed for feed in FEEDS}
 
 
 @pytest.fixture(params=["awkward", "sample", "empty"])
-def folder(request):
-    return request.getfixturevalue(request.param)
+def tables(request):
+    return request.param
 
 
 def records_of(folder, feed):

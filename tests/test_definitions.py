@@ -1,32 +1,13 @@
 """Every entry point that has a SQL definition returns exactly its rows."""
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
 
 from tallyhouse.__main__ import entry_points
 from tallyhouse.definitions import defined_names
 from tests.comparison import assert_same_rows, expected
 
-QUERIES = entry_points()
-
-
-@pytest.fixture(scope="module")
-def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
-    """Runs the selected cases a few at a time, since on small data one query leaves most cores idle."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    folders = {case["tables"]: request.getfixturevalue(case["tables"]) for case in cases}
-
-    def run(name: str, tables: str):
-        return QUERIES[name](spark, folders[tables]).toArrow()
-
-    pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
-
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() & defined_names()))
+@pytest.mark.parametrize("name", sorted(entry_points().keys() & defined_names()))
 @pytest.mark.parametrize("tables", ["awkward", "sample", "empty"])
-def test_result_equals_its_definition(request, results, name, tables):
-    assert_same_rows(results[name, tables].result(), expected(name, request.getfixturevalue(tables)))
+def test_result_equals_its_definition(result, name, folder):
+    assert_same_rows(result, expected(name, folder))

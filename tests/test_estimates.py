@@ -17,8 +17,8 @@ from tests.rows import frame, tuples
 
 
 @pytest.fixture(params=["awkward", "sample", "empty"])
-def folder(request):
-    return request.getfixturevalue(request.param)
+def tables(request):
+    return request.param
 
 
 def assert_close(estimate: int, exact: int, scale: int | None = None) -> None:

@@ -5,7 +5,7 @@ import shutil
 import pytest
 
 from tallyhouse.feeds import ASSIGNMENTS, FEEDS
-from tallyhouse.plans import gold, queries, silver
+from tallyhouse.plans import gold, silver
 from tallyhouse.plans.audit import Run
 from tallyhouse.sources.dataset import Dataset
 from tests import awkward_data
@@ -30,30 +30,30 @@ def after_each_drop(folder):
 
 
 @pytest.mark.parametrize("tables", ["awkward", "empty"])
-def test_bronze_ingest(request, spark, tables):
-    folder = request.getfixturevalue(tables)
+@pytest.mark.parametrize("name", ["bronze_ingest"])
+def test_bronze_ingest(result, folder):
     wanted = [
         (batch_id, f"bronze_{name}", "SUCCESS" if count else "SKIPPED", count, len(state[name]))
         for batch_id, counts, state in after_each_drop(folder)
         for name, count in counts.items()
     ]
-    assert tuples(queries.bronze_ingest(spark, folder)) == sorted(wanted)
+    assert tuples(result) == sorted(wanted)
 
 
 @pytest.mark.parametrize("tables", ["awkward", "sample", "empty"])
-def test_full_batch_run(request, spark, tables, tmp_path):
-    folder = request.getfixturevalue(tables)
+@pytest.mark.parametrize("name", ["full_batch_run"])
+def test_full_batch_run(result, folder, tmp_path):
     wanted = [
         (batch_id, row["asset_name"], row["row_count"])
         for batch_id, _, state in after_each_drop(folder)
         for row in expected("run_summary", awkward_data.write(state, tmp_path)).to_pylist()
     ]
-    assert tuples(queries.full_batch_run(spark, folder)) == sorted(wanted)
+    assert tuples(result) == sorted(wanted)
 
 
 @pytest.mark.parametrize("tables", ["awkward", "sample", "empty"])
-def test_gold_refresh(request, spark, tables, tmp_path):
-    folder = request.getfixturevalue(tables)
+@pytest.mark.parametrize("name", ["gold_refresh"])
+def test_gold_refresh(result, folder, tmp_path):
     history = awkward_data.read(folder)
     older = {feed.name: [row for row in history[feed.name] if row["batch_id"] < "2026-04-01"] for feed in FEEDS}
     states = (awkward_data.write(older, tmp_path), folder)
@@ -65,7 +65,7 @@ def test_gold_refresh(request, spark, tables, tmp_path):
         same = [before[key] == after[key] for key in before.keys() & after.keys()]
         inserted, removed = len(after) - len(same), len(before) - len(same)
         wanted.append((mart.name, inserted, same.count(False), removed, same.count(True), len(after)))
-    assert tuples(queries.gold_refresh(spark, folder)) == sorted(wanted)
+    assert tuples(result) == sorted(wanted)
 
 
 def test_conforming_again_upserts_the_same_rows_and_skips_absent_feeds(spark, lake, awkward, tmp_path):
