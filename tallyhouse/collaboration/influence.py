@@ -18,7 +18,7 @@ def influence_scores(
     residual over ``1 - damping``.
 
     The system's eigenvalues are real and lie between ``1 - damping`` and 1, so Chebyshev iteration (Saad,
-    Iterative Methods for Sparse Linear Systems, 12.3) needs a quarter of the passes of plain repetition.
+    Iterative Methods for Sparse Linear Systems, 12.3) needs far fewer passes than plain repetition.
     Only shared projects take part: a private one returns what it gets, and a user with no other scores 1.
     """
     shared_projects = materialize(

@@ -19,6 +19,7 @@ from tallyhouse.streaming.runner import checkpointed
 from tallyhouse.usage.sessions import IDLE_SECONDS, with_sessions
 
 _SEEN_SCHEMA = "user_id string, event_ts timestamp, event_id string, month date"
+_SPAN_SCHEMA = "user_id string, since timestamp, until timestamp, _epoch bigint"
 
 
 def sessions_table(lake: Lake) -> DatedTable:
@@ -31,23 +32,18 @@ def sessions_job(raw_events: DataFrame, lake: Lake, idle_seconds: int = IDLE_SEC
     """Keep every user's sessions up to date, with their distinct events counted."""
     sessions = sessions_table(lake)
     seen = lake.table("silver", "event_times", _SEEN_SCHEMA, partition_by="month")
+    span_log = lake.table("ops", "reopened_spans", _SPAN_SCHEMA, partition_by="_epoch")
 
-    def take_in(arrived: DataFrame, _: int) -> None:
+    def take_in(arrived: DataFrame, epoch: int) -> None:
         # A repeated micro-batch appends its rows twice. That is harmless, like any other resend.
         seen.append(arrived.withColumn("month", utc_month("event_ts")))
-        near = materialize(
-            arrived.groupBy("user_id").agg(
-                shifted(F.min("event_ts"), -idle_seconds).alias("since"),
-                shifted(F.max("event_ts"), idle_seconds).alias("until"),
-            )
-        )
-        reopened = sessions.read().join(near, "user_id").where("session_end >= since AND session_start <= until")
-        spans = materialize(
-            near.union(reopened.select("user_id", "session_start", "session_end"))
-            .groupBy("user_id")
-            .agg(F.min("since").alias("since"), F.max("until").alias("until"))
-        )
-        first_month = spans.agg(utc_month(F.min("since"))).scalar()
+        # Spans are logged before any session goes, so that a repeat also cuts those that are gone already.
+        span_log.append(_spans_to_reopen(arrived, sessions.read(), idle_seconds).withColumn("_epoch", F.lit(epoch)))
+        logged = span_log.read().where(F.col("_epoch") == epoch)
+        spans = logged.groupBy("user_id").agg(F.min("since").alias("since"), F.max("until").alias("until"))
+
+        reopened = sessions.read().join(spans, "user_id").where("session_start BETWEEN since AND until")
+        first_month = logged.agg(utc_month(F.min("since"))).scalar()
         events, spans = salted(seen.read().where(F.col("month") >= first_month), spans, spread_by="event_ts")
         affected = events.join(spans, ["user_id", SALT]).where("event_ts BETWEEN since AND until")
         recut = (
@@ -59,3 +55,21 @@ def sessions_job(raw_events: DataFrame, lake: Lake, idle_seconds: int = IDLE_SEC
 
     arrivals = valid_rows(raw_events, EVENTS).select("user_id", "event_ts", "event_id")
     return checkpointed(arrivals, lake, "user_sessions").foreachBatch(take_in)
+
+
+def _spans_to_reopen(arrived: DataFrame, sessions: DataFrame, idle_seconds: int) -> DataFrame:
+    """Per user: the time from their first new event to their last, widened to take in each session it nears."""
+    new = arrived.groupBy("user_id").agg(F.min("event_ts").alias("first"), F.max("event_ts").alias("last"))
+    nears = (
+        (F.col("user_id") == F.col("owner"))
+        & (F.col("session_end") >= shifted("first", -idle_seconds))
+        & (F.col("session_start") <= shifted("last", idle_seconds))
+    )
+    return (
+        new.join(sessions.withColumnRenamed("user_id", "owner"), nears, "left")
+        .groupBy("user_id")
+        .agg(
+            F.min(F.least("first", "session_start")).alias("since"),
+            F.max(F.greatest("last", "session_end")).alias("until"),
+        )
+    )

@@ -79,6 +79,13 @@ def test_a_late_event_joins_two_sessions(lake, inbox, crash_and_restart):
     assert stored() == [("01-31 23:00", "02-01 00:30", 3), ("02-09 10:00", "02-09 10:00", 1)]
 
 
+def test_a_session_survives_a_crash_between_its_removal_and_its_rewrite(lake, inbox, crash_and_restart):
+    job = sessions.sessions_job(inbox.stream, lake)
+    inbox.deliver(job, *(event(time, f"2026-02-01T{time}:00") for time in ("00:10", "00:40", "01:10")))
+    crash_and_restart(job, Table, "_empty_partition", event("late", "2026-01-31T23:50:00"))
+    assert tuples(sessions.sessions_table(lake).read(), "event_count") == [(4,)]
+
+
 def test_milestones_move_earlier_and_only_changed_workspaces_are_emitted(lake, inbox, crash_and_restart):
     job = live.milestones_job(inbox.stream, lake)
     inbox.deliver(job, *(event(name, "2026-03-02T12:00:00Z", "signup", workspace=name) for name in ("W1", "W2")))
