@@ -1,4 +1,4 @@
-"""Reading drops, against Python's own CSV reader."""
+"""Reading drops, against Python's own CSV reader. The odd files written here are made up for the tests."""
 
 from collections import Counter
 
