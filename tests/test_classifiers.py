@@ -142,3 +142,13 @@ def test_http_provider_gives_up_on_lasting_faults(statuses):
 def test_one_refused_request_gives_no_reply():
     provider, _ = scripted_service(413)
     assert provider("{}") is None
+
+
+def test_concurrent_http_calls_answer_the_right_tickets(tickets):
+    def echo(post, timeout):
+        return io.BytesIO(json.dumps({"summary": json.loads(post.data)["text"]}).encode())
+
+    external = classifier_named("external", "https://classifier.example")
+    offline = replace(external, provider=replace(external.provider, send=echo))
+    classified = offline.classify(tickets(*(ticket(str(n), f"text {n % 20}") for n in range(50))))
+    assert tuples(classified, "summary = feedback_text") == [(True,)] * 50

@@ -6,10 +6,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.feeds import ASSIGNMENTS, EVENTS
+from tallyhouse.sources.landing import Landing
 from tallyhouse.sources.table import DatedTable, Table
 from tallyhouse.streaming import layers, live, runner, sessions
 from tallyhouse.streaming.replay import catch_up, watch
-from tests.rows import event, exported, tuples
+from tests.rows import event, exported, tuples, write_drop
 
 
 class Inbox:
@@ -112,3 +113,19 @@ def test_an_assignment_may_arrive_after_its_conversions(spark, lake, inbox, tmp_
     assignments.deliver(job, *[dict(zip(ASSIGNMENTS.columns, values))] * 2)
     assert tuples(live.conversions_table(lake).read(), "event_id") == [("first",), ("last",)]
     assert not any(spark.conf.get(key, None) for key in runner.STATE_SETTINGS)
+
+
+def test_a_running_job_picks_up_csv_drops(spark, lake, tmp_path):
+    write_drop(tmp_path / "landing", "1", {EVENTS: [event("E1", "2026-03-02T12:00:00Z")]})
+    write_drop(tmp_path, "2", {EVENTS: [event("E1", "2026-03-03T12:00:00Z", "publish")]})
+    events = Landing(spark, str(tmp_path / "landing")).read_stream(EVENTS)
+    query = runner.start(spark, layers.daily_activity_job(events, lake), every="1 second")
+    try:
+        query.processAllAvailable()
+        (tmp_path / "2").rename(tmp_path / "landing" / "2")
+        # The first call may end with a look at the folder that began before the drop was there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(layers.DAILY_ACTIVITY.table(lake).read()) == [("2026-03-03", 1, 1, 1)]
