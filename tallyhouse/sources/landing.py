@@ -10,10 +10,10 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
+from pathlib import Path
 from typing import Self
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +45,11 @@ class Landing:
 
         Executors write them. Each appears whole or not at all, and a retried task writes the same again.
         """
-        files.foreachPartition(partial(_write_files, filesystem.qualified(self.spark, self.root)))
+        root = filesystem.qualified(self.spark, self.root)
+        if root.startswith("file:"):
+            files.foreachPartition(partial(_write_to_mount, Path(root.removeprefix("file:"))))
+        else:
+            _write_through_spark(root, files)
         return self
 
     def read(self, feed: Feed, batch_id: str | None = None) -> DataFrame:
@@ -103,17 +107,27 @@ def _decoded(segment: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(segment, F.lit("+"), F.lit("%2B"))), segment)
 
 
-def _write_files(root: str, files: Iterable[Row]) -> None:
-    if root.startswith("file:"):
-        system, base = fs.LocalFileSystem(), root.removeprefix("file:")
-    else:
-        system, base = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
+def _place(file: Row) -> str:
+    """A file's path under the root. Its content is plain text, so no suffix may make a reader decompress it."""
+    name = re.sub(r"\.(?!csv$)", "%2E", _encoded(file.file_name.rsplit("/", 1)[-1]))
+    return f"{_encoded(file.batch_id)}/{_encoded(file.entity).replace('.', '%2E')}/{file.file_id}~{name}"
+
+
+def _write_to_mount(root: Path, files: Iterable[Row]) -> None:
     for file in files:
-        folder = f"{base}/{_encoded(file.batch_id)}/{_encoded(file.entity).replace('.', '%2E')}"
-        unfinished = f"{folder}/.{uuid.uuid4().hex}"
-        system.create_dir(folder)
-        with system.open_output_stream(unfinished) as stream:
-            stream.write(file.content.encode())
-        # The content is plain text, so no other suffix may make a reader decompress it.
-        name = re.sub(r"\.(?!csv$)", "%2E", _encoded(file.file_name.rsplit("/", 1)[-1]))
-        system.move(unfinished, f"{folder}/{file.file_id}~{name}")
+        target = root.joinpath(*_place(file).split("/"))
+        target.parent.mkdir(parents=True, exist_ok=True)
+        unfinished = target.with_name(f".{uuid.uuid4().hex}")
+        unfinished.write_bytes(file.content.encode())
+        unfinished.replace(target)
+
+
+def _write_through_spark(root: str, files: DataFrame) -> None:
+    """For stores that only Spark can reach. It chooses its files' names, so they are renamed afterwards."""
+    spark, staging = files.sparkSession, f"{root}/.{uuid.uuid4().hex}"
+    place = F.udf(_place, useArrow=False)(F.struct("file_id", "batch_id", "entity", "file_name"))
+    files.select(place.alias("place"), "content").write.partitionBy("place").text(staging, lineSep="\r\n")
+    for written in filesystem.matching(spark, f"{staging}/place=*/part-*"):
+        target = f"{root}/{unquote(written.split('/')[-2].removeprefix('place='))}"
+        filesystem.make_folder(spark, target.rsplit("/", 1)[0])
+        filesystem.move(spark, written, target)

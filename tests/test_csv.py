@@ -125,3 +125,13 @@ def test_a_record_may_span_many_splits(spark, tmp_path):
     tiny_splits.conf.set("spark.sql.files.maxPartitionBytes", 50)
     read_back = Landing(tiny_splits, str(tmp_path), whole_file_bytes=1).read(TICKETS).orderBy("_line_no").collect()
     assert [row[: len(TICKETS.columns)] for row in read_back] == [tuple(map(r.get, TICKETS.columns)) for r in records]
+
+
+def test_files_are_delivered_alike_to_a_store_that_python_cannot_reach(spark, awkward, tmp_path):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.store.link./drops", tmp_path.as_uri())
+    files = Dataset(spark, awkward).table("drop_files")
+    mounted, remote = (
+        Landing(spark, root).deliver(files).read(TICKETS).orderBy(*POSITION).collect()
+        for root in (str(tmp_path / "mounted"), "viewfs://store/drops/remote")
+    )
+    assert remote == mounted != []
