@@ -4,7 +4,6 @@ import argparse
 import importlib
 import inspect
 from collections.abc import Callable, Sequence
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +17,20 @@ from tallyhouse.sources.lake import LAYERS, Lake
 from tallyhouse.sources.landing import Landing
 from tallyhouse.support.providers import API_KEY_VARIABLE, CLASSIFIER_NAMES, classifier_named
 
+QUERY_PACKAGES = (
+    "collaboration",
+    "experiments",
+    "models",
+    "operators",
+    "plans",
+    "quality",
+    "revenue",
+    "sources",
+    "streaming",
+    "support",
+    "usage",
+)
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
@@ -27,8 +40,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 def entry_points() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public function of the packages' ``queries`` modules, by name."""
     found = {}
-    for path in sorted(Path(tallyhouse.__file__).parent.glob("*/queries.py")):
-        module = importlib.import_module(f"tallyhouse.{path.parent.name}.queries")
+    for package in QUERY_PACKAGES:
+        module = importlib.import_module(f"tallyhouse.{package}.queries")
         for name, function in inspect.getmembers(module, inspect.isfunction):
             if function.__module__ == module.__name__ and not name.startswith("_"):
                 found[name] = function
