@@ -1,10 +1,3 @@
 """Product analytics on Spark: from raw CSV drops to checked tables, metrics and models."""
 
-import sys
-
-from pyspark import cloudpickle
-
-__version__ = "0.1.0"
-
-# The few helpers that run in Python workers travel with their task, so executors need no install.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+__version__ = "0.2.0"

@@ -1,18 +1,24 @@
 """Session set-up, shared scratch space and running independent jobs side by side."""
 
+import io
 import tempfile
 import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import Any
+from weakref import WeakSet
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.sources import filesystem
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -27,6 +33,8 @@ SETTINGS = {
 }
 
 _shared_folder_lock = threading.Lock()
+_shipping_lock = threading.Lock()
+_shipped: WeakSet[SparkContext] = WeakSet()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -57,6 +65,26 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tallyhouse/{purpose}-{uuid.uuid4().hex}"
 
 
+def shared_file(spark: SparkSession, purpose: str, suffix: str, content: bytes) -> str:
+    """Write a new file into the shared folder, and return its full path."""
+    path = filesystem.qualified(spark, scratch_folder(spark, purpose) + suffix)
+    filesystem.write_bytes(spark, path, content)
+    return path
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this library importable in the Python workers of present and future executors, without an install."""
+    with _shipping_lock:
+        if spark.sparkContext in _shipped:
+            return
+        package, content = Path(__file__).parent, io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        spark.sparkContext.addPyFile(shared_file(spark, "code", ".zip", content.getvalue()))
+        _shipped.add(spark.sparkContext)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a checkpoint that outlives any executor."""
     shared_folder(rows.sparkSession)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import BATCH_ID, LINEAGE_SCHEMA, Feed
-from tallyhouse.session import scratch_folder, small_frame
+from tallyhouse.session import scratch_folder, ship_library, small_frame
 from tallyhouse.sources import filesystem, large_csv
 from tallyhouse.sources.csv_records import parse_files, parse_records
 
@@ -45,6 +45,7 @@ class Landing:
 
         Executors write them. Each appears whole or not at all, and a retried task writes the same again.
         """
+        ship_library(self.spark)
         root = filesystem.qualified(self.spark, self.root)
         if root.startswith("file:"):
             files.foreachPartition(partial(_write_to_mount, Path(root.removeprefix("file:"))))

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.session import ship_library
 from tallyhouse.support.classifier import CONTEXT, TEXT, Classifier
 from tallyhouse.support.keywords import NO_MATCH, RULES, SUMMARY_LENGTH, KeywordClassifier
 from tallyhouse.support.replies import decode_replies
@@ -42,6 +43,7 @@ class ProviderClassifier:
     concurrency: int = 1
 
     def classify(self, tickets: DataFrame) -> DataFrame:
+        ship_library(tickets.sparkSession)
         provider, concurrency = self.provider, self.concurrency
 
         @F.arrow_udf("string")
