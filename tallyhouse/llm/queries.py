@@ -1,10 +1,61 @@
 """Entry points over a folder of corpus tables. Each reports what an operator makes of a whole table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import line_dedup, simhash, suffix_dedup
-from tallyhouse.llm.corpus import read_table
+from tallyhouse.llm.bpe import Tokenizer
+from tallyhouse.llm.corpus import CLEAN, graded, read_table
+from tallyhouse.llm.extraction import Extractor, weakly_labelled
+from tallyhouse.llm.neighbours import nearest_neighbours
+from tallyhouse.llm.packing import pack
+from tallyhouse.llm.personal_data import KINDS
+from tallyhouse.llm.quality import QualityModel
+from tallyhouse.llm.sanitization import sanitize
+
+
+def main_text_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article, without menus, adverts, comments and other boilerplate."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = Extractor.fit(weakly_labelled(pages)).extract(pages)
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has personal data or terms that reveal it, and how much of each kind."""
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return sanitize(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(count(kind.name) for kind in KINDS),
+        F.sha2(listed(F.filter("spans", lambda span: span.kind != "term")), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+        count("term"),
+    )
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade from junk (0) over toxic (1) to clean (2), and whether it is likely clean."""
+    docs = read_table(spark, data_dir, "documents")
+    model = QualityModel.fit(docs, graded(read_table(spark, data_dir, "labels")))
+    return model.grade(docs, CLEAN).select("doc_id", "expected_grade", "tail_probability", "keep")
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Each document's number of tokens, and digests of its token ids and of the text that they decode to."""
+    docs = read_table(spark, data_dir, "documents")
+    tokenizer = Tokenizer.for_corpus(docs, tokenizer_file)
+    return docs.select("doc_id", tokenizer.encode("text").alias("ids")).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+    )
 
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,3 +79,16 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str, query_every: int = 50) -> DataFrame:
+    """The five nearest neighbours, among all embeddings, of each one whose id is a multiple of ``query_every``."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % query_every == 0), k=5)
+
+
+def sequence_packing_plan(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Where each document's tokens, and one more that ends it, go among training sequences of several lengths."""
+    docs = read_table(spark, data_dir, "documents")
+    n_tokens = F.size(Tokenizer.for_corpus(docs, tokenizer_file).encode("text")) + 1
+    return pack(docs.select("doc_id", n_tokens.alias("n_tokens")), "n_tokens")

@@ -1,63 +1,38 @@
-"""Getting code, files and bounded batches to the Python workers."""
+"""Handing bounded batches and groups to the Python workers."""
 
-import io
-import threading
-import zipfile
-from collections.abc import Callable, Iterator
-from pathlib import Path
-from weakref import WeakSet
+from collections.abc import Callable
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.llm.arrays import bounded_slices, list_lengths
-from tallyhouse.session import scratch_folder
-from tallyhouse.sources import filesystem
+from tallyhouse.llm.arrays import SLICE_BYTES, bounded_slices, list_lengths
+from tallyhouse.session import ship_library
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 * 2**20
 
-_equipped: WeakSet[SparkContext] = WeakSet()
-_equipping = threading.Lock()
-
 
 def equip_workers(spark: SparkSession) -> None:
-    """Make this library importable on present and future executors, and keep batches of long texts small.
-
-    The limit on Arrow batches is only set if the session has none of its own.
-    """
+    """Ship the library, and keep Arrow batches of long texts small unless the session has a limit of its own."""
+    ship_library(spark)
     if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
-    with _equipping:
-        if spark.sparkContext not in _equipped:
-            spark.sparkContext.addPyFile(shared_file(spark, "code", ".zip", _zipped_library()))
-            _equipped.add(spark.sparkContext)
-
-
-def shared_file(spark: SparkSession, purpose: str, suffix: str, content: bytes) -> str:
-    """Write a new file into the shared folder, and return its full path."""
-    path = filesystem.qualified(spark, scratch_folder(spark, purpose) + suffix)
-    filesystem.write_bytes(spark, path, content)
-    return path
 
 
 def batch_function(
-    spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str, slice_size: int = 2**20
+    spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str, slice_size: int = SLICE_BYTES
 ) -> Callable[[Column | str], Column]:
     """A column function that hands ``compute`` whole texts or lists, about ``slice_size`` bytes or items at a time."""
     equip_workers(spark)
 
     @F.arrow_udf(result_type)
-    def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values in batches:
-            is_list = pa.types.is_list(values.type)
-            sizes = list_lengths(values) if is_list else pc.fill_null(pc.binary_length(values), 0).to_numpy()
-            for part in bounded_slices(sizes, slice_size):
-                yield compute(values[part])
+    def in_slices(values: pa.Array) -> pa.Array:
+        is_list = pa.types.is_list(values.type)
+        sizes = list_lengths(values) if is_list else pc.fill_null(pc.binary_length(values), 0).to_numpy()
+        return pa.concat_arrays([compute(values[part]) for part in bounded_slices(sizes, slice_size)])
 
     return in_slices
 
