@@ -1,7 +1,5 @@
 """Whether variants differ, and whether an experiment can be trusted. Windows only see totals."""
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from tallyhouse.feeds import ASSIGNMENTS, BATCH_ID
 from tallyhouse.functions.columns import looked_up
 from tallyhouse.functions.numbers import floor_divide
 from tallyhouse.functions.periods import DAY, seconds_between
+from tallyhouse.session import materialize
 
 CONTROL = "control"
 Z_95 = 1.96
@@ -66,23 +65,32 @@ def adjusted_lift(outcomes: DataFrame) -> DataFrame:
     ).withColumn("adjusted_lift", F.col("adjusted_mean") - _of_control("adjusted_mean"))
 
 
-def conversion_curve(flags: DataFrame, observed_until: datetime) -> DataFrame:
-    """Per variant and day since assignment with a first publish: the share converted by then (Kaplan-Meier).
+def conversion_curve(flags: DataFrame, observed_until: Column) -> DataFrame:
+    """Per variant and day since assignment: the share of users who have published by then (Kaplan-Meier).
 
-    Users assigned lately only count for the days they could be watched, so they don't drag the curve down.
+    Users assigned lately only count for the days they could be watched, up to and including the instant
+    ``observed_until``, so they don't drag the curve down. Every variant has a row for each day that anyone in its
+    experiment was still waiting, with a share of 0 before its first conversion.
     """
-    until = F.lit(observed_until)
-    days = floor_divide(seconds_between("assigned_at", F.least("first_publish_ts", until)), DAY)
+    day = "days_since_assignment"
+    waited = floor_divide(seconds_between("assigned_at", F.least("first_publish_ts", "until")), DAY)
+    converted = F.count_if(F.col("first_publish_ts") <= F.col("until"))
+    steps = materialize(
+        flags.withColumn("until", observed_until)
+        .where("assigned_at <= until")
+        .groupBy("experiment_id", "variant", waited.alias(day))
+        .agg(F.count("*").alias("leaving"), converted.alias("converted_users"))
+    )
+    last_day = F.max(day).over(Window.partitionBy("experiment_id"))
+    arms = steps.select("experiment_id", "variant", last_day.alias("last_day")).distinct()
     arm = Window.partitionBy("experiment_id", "variant")
-    waiting = F.sum("leaving").over(arm.orderBy(F.desc("days_since_assignment")))
-    unconverted = F.product(F.expr("1 - converted_users / waiting_users")).over(arm.orderBy("days_since_assignment"))
+    hazard = F.zeroifnull(F.try_divide("converted_users", "waiting_users"))
     return (
-        flags.where(F.col("assigned_at") < until)
-        .groupBy("experiment_id", "variant", days.alias("days_since_assignment"))
-        .agg(F.count("*").alias("leaving"), F.count_if(F.col("first_publish_ts") < until).alias("converted_users"))
-        .withColumn("waiting_users", waiting)
-        .withColumn("converted_share", 1 - unconverted)
-        .where("converted_users > 0")
+        arms.selectExpr("experiment_id", "variant", f"explode(sequence(0, last_day)) AS {day}")
+        .join(steps, ["experiment_id", "variant", day], "left")
+        .fillna(0)
+        .withColumn("waiting_users", F.sum("leaving").over(arm.orderBy(F.desc(day))))
+        .withColumn("converted_share", 1 - F.product(1 - hazard).over(arm.orderBy(day)))
         .drop("leaving")
     )
 

@@ -1,8 +1,9 @@
 """Entry points for experiment analysis over a folder of raw feed tables."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.experiments import bootstrap, conversions, inference
 from tallyhouse.feeds import ASSIGNMENTS, EVENTS
@@ -38,10 +39,17 @@ def experiment_adjusted_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def experiment_conversion_curve(
-    spark: SparkSession, data_dir: str, observed_until: datetime = datetime(2026, 4, 1, tzinfo=UTC)
+    spark: SparkSession, data_dir: str, observed_until: datetime | None = None
 ) -> DataFrame:
-    """How fast each variant's users get to their first publish, which shows whether a lift is only a head start."""
-    return inference.conversion_curve(experiment_user_flags(spark, data_dir), observed_until)
+    """How fast each variant's users get to their first publish, which shows whether a lift is only a head start.
+
+    By default, users are watched until the last event or assignment in the data.
+    """
+    data = Dataset(spark, data_dir)
+    assignments, events = data.current(ASSIGNMENTS), data.current(EVENTS)
+    latest = events.select("event_ts").union(assignments.select("assigned_at")).agg(F.max("event_ts")).scalar()
+    until = F.lit(observed_until) if observed_until else latest
+    return inference.conversion_curve(conversions.user_flags(assignments, events), until)
 
 
 def experiment_assignment_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ from tallyhouse.session import materialize
 from tallyhouse.support.classifier import TEXT
 from tallyhouse.support.keywords import NO_MATCH
 
+OTHER = "(other)"
+
 
 def discover_themes(
     classified: DataFrame, min_tickets: int = 3, min_share: float = 0.002, min_lift: float = 3.0
@@ -17,7 +19,8 @@ def discover_themes(
 
     A phrase is telling if it occurs in enough unmatched tickets, and ``min_lift`` times as often there as in
     matched ones; greetings and stock phrases occur in both. Each unmatched ticket joins the theme of its
-    commonest telling phrase, so phrases that go together give one theme. Tickets are never compared.
+    commonest telling phrase, so phrases that go together give one theme. Tickets are never compared. Those
+    without a theme of enough tickets are counted under ``OTHER``, so the rows add up to all unmatched tickets.
     """
     tickets = materialize(
         classified.select(
@@ -35,10 +38,16 @@ def discover_themes(
     telling = materialize(mentions.groupBy("theme").agg(*tally).where((F.col("here") >= enough) & stands_out))
     candidates = mentions.where("unmatched").join(broadcast_if_small(telling), "theme")
 
+    chosen = first_per_key(candidates, ["ticket_id"], [F.desc("here"), F.desc(F.length("theme")), "theme"])
+    chosen = materialize(chosen.select("ticket_id", "theme"))
+    large = materialize(chosen.groupBy("theme").count().where(F.col("count") >= enough))
+    themed = chosen.join(broadcast_if_small(large), "theme", "left_semi")
+
     example = F.min(F.struct(F.length("summary"), "ticket_id", "summary"))
     return (
-        first_per_key(candidates, ["ticket_id"], [F.desc("here"), F.desc(F.length("theme")), "theme"])
-        .groupBy("theme")
+        tickets.where("unmatched")
+        .join(themed, "ticket_id", "left")
+        .groupBy(F.coalesce("theme", F.lit(OTHER)).alias("theme"))
         .agg(
             F.count("*").alias("ticket_count"),
             F.try_divide(F.count("*"), F.lit(unmatched)).alias("share_of_unmatched"),
@@ -49,7 +58,6 @@ def discover_themes(
             example["ticket_id"].alias("example_ticket_id"),
             example["summary"].alias("example"),
         )
-        .where(F.col("ticket_count") >= enough)
     )
 
 

@@ -5,7 +5,7 @@ from functools import partial
 from typing import Self
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, NGram
+from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +16,8 @@ from tallyhouse.session import concurrently, materialize, scratch_folder
 from tallyhouse.support.classifier import TEXT, VERDICT
 from tallyhouse.support.keywords import NO_MATCH, RULES, SUMMARY_LENGTH, capped_severity
 
-# The commonest terms become features, so a model's size is fixed however many tickets there are.
-VOCABULARY_SIZE = 2**16
+# Terms are hashed into so many features, so a model's size is fixed and yet no term is left out.
+FEATURES = 2**15
 
 
 @dataclass(frozen=True)
@@ -61,7 +61,7 @@ class _Predictor:
 class TopicModel:
     """Predicts topic and sentiment from the words and word pairs of the whole text. Confidence is the topic's."""
 
-    vocabulary: CountVectorizerModel
+    vocabulary: HashingTF
     topic: _Predictor
     sentiment: _Predictor
 
@@ -72,10 +72,7 @@ class TopicModel:
         A term counts once however often it occurs, so a pasted log can't drown out the message.
         """
         worded = _with_terms(labelled)
-        counter = CountVectorizer(
-            inputCol="_terms", outputCol="_features", vocabSize=VOCABULARY_SIZE, minDF=2, binary=True
-        )
-        vocabulary = counter.fit(worded)
+        vocabulary = HashingTF(inputCol="_terms", outputCol="_features", numFeatures=FEATURES, binary=True)
         examples = materialize(vocabulary.transform(worded).select("_features", "topic", "sentiment"))
         fits = [partial(_Predictor.fit, examples, column) for column in ("topic", "sentiment")]
         return cls(vocabulary, *concurrently(labelled.sparkSession, fits))

@@ -6,24 +6,38 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import BATCH_ID, LATE_DROP_SUFFIX
+from tallyhouse.functions.periods import drop_date
 from tallyhouse.operators.frames import stack
 
 
-def volume_alerts(raw_feeds: Mapping[str, DataFrame], history: int = 4, factor: float = 2.0) -> DataFrame:
+def volume_alerts(
+    raw_feeds: Mapping[str, DataFrame], history: int = 4, factor: float = 2.0, cadence_days: int = 7
+) -> DataFrame:
     """Per feed and regular drop: its rows against the median of the ``history`` drops before.
 
     ``alert`` is 'low' or 'high' beyond ``factor`` either way, and null within it or without a history. A feed
-    that a drop lacks counts as 0 rows. Late drops are irregular by nature, and left out.
+    that a drop lacks counts as 0 rows. Where two dated drops are nearer to two or more times ``cadence_days`` apart
+    than to one, those between them are listed as 'missing'. Late drops are irregular by nature, and left out.
     """
-    names = list(raw_feeds)
+    names, day = list(raw_feeds), drop_date("batch_id")
+    in_order = Window.partitionBy("entity").orderBy("batch_id")
+    slots = F.round(F.date_diff(F.lead(day).over(in_order), day) / cadence_days).cast("int")
     counts = (
         stack(rows.select(F.col(BATCH_ID).alias("batch_id"), F.lit(1).alias(name)) for name, rows in raw_feeds.items())
         .where(~F.col("batch_id").endswith(LATE_DROP_SUFFIX))
         .groupBy("batch_id")
         .agg(*(F.count(name).alias(name) for name in names))
         .unpivot("batch_id", names, "entity", "row_count")
+        .withColumn("slots", F.greatest(slots, F.lit(1)))
+        .withColumn("slot", F.expr("explode(sequence(0, slots - 1))"))
     )
-    before = Window.partitionBy("entity").orderBy("batch_id").rowsBetween(-history, -1)
-    rows, usual = F.col("row_count"), F.percentile("row_count", 0.5).over(before)
-    alert = F.when(rows * factor < usual, "low").when(rows > usual * factor, "high")
+    missing = F.col("slot") > 0
+    expected = {
+        "batch_id": F.when(missing, F.date_add(day, F.col("slot") * cadence_days).cast("string")),
+        "row_count": F.when(missing, 0),
+    }
+    counts = counts.withColumns({name: F.coalesce(value, name) for name, value in expected.items()})
+    rows = F.col("row_count")
+    usual = F.percentile(F.when(~missing, rows), 0.5).over(in_order.rowsBetween(-history, -1))
+    alert = F.when(missing, "missing").when(rows * factor < usual, "low").when(rows > usual * factor, "high")
     return counts.select("entity", "batch_id", rows, usual.alias("usual_rows"), alert.alias("alert"))

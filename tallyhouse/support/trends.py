@@ -15,15 +15,19 @@ UNKNOWN_TOPIC = "unknown"
 def topic_trends(classified: DataFrame) -> DataFrame:
     """Per UTC day and topic: tickets, negative tickets and mean confidence, with a missing one as 0.
 
-    Confidences are added as decimals, so the mean doesn't depend on the order of rows.
+    Confidences are added as decimals, so the mean doesn't depend on the order of rows. Those that are too large for
+    that go into a second sum; a double that large has no fourth decimal place to get wrong.
     """
-    confidence = total(F.col("confidence").try_cast("decimal(33, 20)"))
+    as_decimal, count = F.col("confidence").try_cast("decimal(33, 20)"), F.count("*")
+    usual, huge = total(as_decimal), F.sum(F.when(F.isnull(as_decimal), F.col("confidence") / 2.0**64))
+    roughly = usual.cast("double") / count + F.zeroifnull(huge) / count * 2.0**64
+    mean = F.when((F.zeroifnull(huge) == 0) & (F.abs(usual) < 1e14), rounded_ratio(usual, count)).otherwise(roughly)
     return classified.groupBy(
         utc_day("created_at").alias("feedback_date"), F.coalesce("topic", F.lit(UNKNOWN_TOPIC)).alias("topic")
     ).agg(
         F.count("*").alias("ticket_count"),
         F.count_if(F.col("sentiment") == "negative").alias("negative_ticket_count"),
-        rounded_ratio(confidence, F.count("*")).alias("avg_confidence"),
+        mean.alias("avg_confidence"),
     )
 
 

@@ -1,6 +1,8 @@
 """Models by their accuracy on what they weren't shown, and by what they must not see."""
 
 from datetime import date
+from itertools import islice, product
+from string import ascii_lowercase
 
 import numpy as np
 import pandas as pd
@@ -65,7 +67,7 @@ def test_themes_are_found_behind_stock_phrases(spark):
     texts += ["Dear team, it is slow. Best wishes from us."] * 5 + ["Dear team, a one-off remark."]
     tickets = silver_rows(raw(spark, TICKETS, *(ticket(f"T{n}", text) for n, text in enumerate(texts))), TICKETS)
     themes = discover_themes(KeywordClassifier().classify(tickets))
-    assert tuples(themes, "theme", "ticket_count") == [("add dark mode", 4), ("refund # dollars", 6)]
+    assert tuples(themes, "theme", "ticket_count") == [("(other)", 1), ("add dark mode", 4), ("refund # dollars", 6)]
 
 
 def test_churn_scores_rank_the_workspaces_that_went_silent(spark, sample):
@@ -129,3 +131,12 @@ def test_fewer_profiles_give_fewer_segments(spark, names, segments):
 )
 def test_no_input_gives_no_rows(spark, empty, name):
     assert getattr(queries, name)(spark, empty).collect() == []
+
+
+def test_a_rare_term_counts_behind_seventy_thousand_common_ones(spark):
+    filler = " ".join(map("".join, islice(product(ascii_lowercase, repeat=4), 35_000)))
+    examples = [("refund", "billing", None), ("sluggish", "performance", None)] * 2
+    examples += [(filler, topic, None) for _, topic, _ in examples]
+    tickets = frame(spark, "feedback_text string, priority string", *((text, "low") for text, _, _ in examples[:2]))
+    predicted = TopicModel.fit(frame(spark, LABELLED, *examples)).classify(tickets)
+    assert tuples(predicted, "topic") == [("billing",), ("performance",)]
