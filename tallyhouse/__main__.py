@@ -4,6 +4,8 @@ import argparse
 import importlib
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,11 +75,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("batch_ids", nargs="+", metavar="BATCH_ID")
     run.add_argument("--rebuild", action="store_true", help="rebuild silver and gold from all of bronze")
     command("resume", _resume, job)
+    command("step", _step, job).add_argument("step_name", metavar="STEP", help="its name in the audit log")
     command("import", _import, lake, data)
     command("tables", _tables, lake)
     query = command("query", _query, data)
     query.add_argument("name", choices=sorted(entry_points()), metavar="NAME")
     query.add_argument("--output", help="new folder for the whole result, as Parquet")
+    query.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE", help="may be repeated")
     return parser
 
 
@@ -92,10 +96,15 @@ def _resume(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _show_audit(_job(spark, arguments).resume())
 
 
+def _step(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Do one step of the last run again, alone."""
+    _show_audit(_job(spark, arguments).run_step(arguments.step_name))
+
+
 def _import(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Take exported feed history over into bronze."""
-    run = Run.start(Lake(spark, arguments.lake))
-    run.stage(bronze.import_steps(run.lake, Dataset(spark, arguments.data)))
+    """Take exported feed history, and the tables that go with it, over into bronze."""
+    run, history = Run.start(Lake(spark, arguments.lake)), Dataset(spark, arguments.data)
+    run.stage(bronze.import_steps(run.lake, history) | bronze.side_table_steps(run.lake, history))
     _show_audit(run)
 
 
@@ -107,13 +116,27 @@ def _tables(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run one entry point, and show or store its result."""
-    result = entry_points()[arguments.name](spark, arguments.data)
+    query = entry_points()[arguments.name]
+    result = query(spark, arguments.data, **dict(_parameter(query, setting) for setting in arguments.set))
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
         result.show(truncate=60)
 
 
+def _parameter(query: Callable, setting: str) -> tuple[str, object]:
+    """Read ``name=value`` as the type that the entry point declares. Times without an offset are in UTC."""
+    name, _, text = setting.partition("=")
+    declared = {own.name: own.annotation for own in list(inspect.signature(query).parameters.values())[2:]}
+    kind = name in declared and (get_args(declared[name]) or [declared[name]])[0]
+    if kind in (str, int, float):
+        return name, kind(text)
+    if kind not in (date, datetime):
+        raise SystemExit(f"{name!r} can't be set; this entry point has: {', '.join(declared) or 'no parameters'}.")
+    value = kind.fromisoformat(text)
+    return name, value.replace(tzinfo=value.tzinfo or UTC) if kind is datetime else value
+
+
 def _job(spark: SparkSession, arguments: argparse.Namespace) -> BatchJob:
     classifier = classifier_named(arguments.classifier, arguments.address, arguments.api_key_variable)
     lake, landing = Lake(spark, arguments.lake), Landing(spark, arguments.landing)

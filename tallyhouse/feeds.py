@@ -3,13 +3,16 @@
 Everything that loads, validates, types or masks a feed is driven by these declarations.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 # Where a raw row came from. A greater batch id is a newer drop; the rest is its place in that drop.
 BATCH_ID = "_batch_id"
 POSITION = ("_file_id", "_source_file", "_line_no")
 LINEAGE = (*POSITION, BATCH_ID)
 LINEAGE_SCHEMA = "_file_id bigint, _source_file string, _line_no bigint, _batch_id string"
+LOADED_AT = "_loaded_at"
+UNKNOWN = "_extra_columns"
 LATE_DROP_SUFFIX = "_late_arrivals"
 
 
@@ -32,8 +35,9 @@ class Field:
 class Feed:
     """A source entity with its primary key and columns.
 
-    Its silver table is partitioned by the ``grain`` (week, month or year) of ``dated_by``.
+    Its silver table is partitioned by the ``grain`` (day, week, month or year) of ``dated_by``.
     ``list_order`` is the order in which list errors are reported, if not that of the columns.
+    Columns that it doesn't declare may hold personal data, so they only leave bronze with ``keeps_unknown_columns``.
     """
 
     name: str
@@ -42,6 +46,7 @@ class Feed:
     dated_by: str
     grain: str = "month"
     list_order: tuple[str, ...] = ()
+    keeps_unknown_columns: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -55,9 +60,19 @@ class Feed:
     def typed_schema(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
+    @property
+    def provenance(self) -> dict[str, str]:
+        """The columns that a load adds and that silver and quarantine keep, with their types."""
+        return {LOADED_AT: "timestamp"} | ({UNKNOWN: "map<string, string>"} if self.keeps_unknown_columns else {})
+
     def field(self, name: str) -> Field:
         return self.fields[self.columns.index(name)]
 
+    def with_field(self, name: str, **changes: object) -> Self:
+        """The same feed with other rules for one column."""
+        changed = replace(self.field(name), **changes)
+        return replace(self, fields=tuple(changed if field.name == name else field for field in self.fields))
+
 
 EVENT_NAMES = (
     "signup",
@@ -74,6 +89,7 @@ EVENTS = Feed(
     name="app_events",
     key=("event_id",),
     dated_by="event_ts",
+    grain="day",
     fields=(
         Field("event_id"),
         Field("event_ts", "timestamp"),

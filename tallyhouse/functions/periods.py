@@ -1,5 +1,8 @@
 """UTC calendar buckets. They are computed from epoch seconds, so the session's zone is irrelevant."""
 
+from collections.abc import Collection
+from datetime import date, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +34,16 @@ def utc_month(instant: ColumnOrName) -> Column:
     return F.trunc(utc_day(instant), "month")
 
 
+def period_start(day: date, grain: str) -> date:
+    """The first day of the day's week, month or year, or the day itself."""
+    days_in = {"day": 0, "week": day.weekday(), "month": day.day - 1, "year": day.timetuple().tm_yday - 1}
+    return day - timedelta(days_in[grain])
+
+
+def is_among(day: ColumnOrName, days: Collection[date]) -> Column:
+    return F.unix_date(day).isin([(one - date(1970, 1, 1)).days for one in days])
+
+
 def month_label(day: ColumnOrName) -> Column:
     return F.date_format(day, "yyyy-MM")
 

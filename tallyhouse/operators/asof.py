@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.periods import HOUR, time_slot
+from tallyhouse.functions.periods import HOUR, MICROS, time_slot
+from tallyhouse.operators import skew
 from tallyhouse.session import materialize
 
 
@@ -41,7 +42,8 @@ def aggregate_as_of(
     within_slot = Window.partitionBy(*slot).orderBy(direction(time))
     running = {name: aggregate(name).over(within_slot) for name, (aggregate, _) in measures.items()}
     local = materialize(
-        timeline.withColumns({"_slot": time_slot(time, slot_seconds), "_probe": is_probe})
+        with_bounded_slots(timeline, keys, time, slot_seconds)
+        .withColumn("_probe", is_probe)
         .withColumns({**running, "_closes_slot": F.isnull(F.lead(time).over(within_slot))})
         .where("_probe OR _closes_slot")
     )
@@ -52,3 +54,17 @@ def aggregate_as_of(
     )
     combined = {name: combine(name, f"_past_{name}") for name, (_, combine) in measures.items()}
     return local.where("_probe").join(carried, slot).withColumns(combined).select(*timeline.columns)
+
+
+def with_bounded_slots(rows: DataFrame, keys: Sequence[str], time: str, slot_seconds: int) -> DataFrame:
+    """Add a ``_slot`` that ascends with time. A key's burst within one slot is cut into slots of about ``HOT_ROWS``."""
+    micros = F.unix_micros(time)
+    slotted = rows.withColumn("_slot", time_slot(time, slot_seconds) * (slot_seconds * MICROS))
+    width = F.floor((F.max(micros) - F.min(micros)) / F.count("*") * skew.HOT_ROWS) + 1
+    bursts = slotted.groupBy(*keys, "_slot").agg(F.when(F.count("*") > skew.HOT_ROWS, width).alias("_width"))
+    bursts = materialize(bursts.where("_width IS NOT NULL"))
+    if not (size := skew.measured_bytes(bursts)):
+        return slotted
+    finer = micros - (micros - F.col("_slot")) % F.col("_width")
+    marked = slotted.join(skew.broadcast_if_small(bursts, size), [*keys, "_slot"], "left")
+    return marked.withColumn("_slot", F.coalesce(finer, "_slot")).drop("_width")

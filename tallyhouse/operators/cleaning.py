@@ -54,10 +54,15 @@ def silver_rows(raw: DataFrame, feed: Feed) -> DataFrame:
 
     Validation comes first, so an invalid update leaves the older valid row in place.
     """
-    valid = valid_rows(raw, feed).selectExpr(*feed.columns, *LINEAGE)
+    valid = valid_rows(raw, feed).selectExpr(*feed.columns, *_origin(raw, feed))
     return sanitized(last_versions(valid, feed.key), feed)
 
 
 def quarantined_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     """Every copy of every invalid row with its reasons, as written but for personal data."""
-    return mask_personal_data(invalid_rows(raw, feed), feed).selectExpr(*feed.columns, ERRORS, *LINEAGE)
+    return mask_personal_data(invalid_rows(raw, feed), feed).selectExpr(*feed.columns, ERRORS, *_origin(raw, feed))
+
+
+def _origin(raw: DataFrame, feed: Feed) -> list[str]:
+    """The lineage, and as much of the feed's provenance as the rows have: exported ones were never loaded."""
+    return [*LINEAGE, *(name for name in feed.provenance if name in raw.columns)]

@@ -24,9 +24,16 @@ def row_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def count_all(*frames: DataFrame) -> list[int]:
-    """The row counts of several frames, from a single action."""
-    counts = dict(row_counts({str(place): rows for place, rows in enumerate(frames)}).collect())
-    return [counts[str(place)] for place in range(len(frames))]
+    """The row counts of several frames, from a single job."""
+    places = stack(rows.selectExpr(f"{place} AS place") for place, rows in enumerate(frames))
+    return measure(places, f"array({', '.join(f'count_if(place = {place})' for place in range(len(frames)))})")
+
+
+def measure(rows: DataFrame, aggregate: str) -> Any:
+    """An aggregate over all rows, without the shuffle and second job of ``agg``."""
+    watched, value = observed(rows, aggregate)
+    watched.write.format("noop").save(mode="append")
+    return value()
 
 
 def observed(rows: DataFrame, aggregate: str = "count(*)") -> tuple[DataFrame, Callable[[], Any]]:

@@ -34,18 +34,20 @@ def broadcast_if_small(rows: DataFrame, size_in_bytes: int | None = None) -> Dat
     return F.broadcast(rows) if is_small(rows, size_in_bytes) else rows
 
 
-def salted(facts: DataFrame, dimension: DataFrame, spread_by: str, ways: int = 32) -> tuple[DataFrame, DataFrame]:
-    """Both sides of a join with an extra key ``_salt``, which keeps one key's facts from meeting in one task.
+def salted(facts: DataFrame, dimension: DataFrame, key: str, spread_by: str) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join with an extra key ``_salt``, which keeps one ``key``'s facts from meeting in one task.
 
-    A small dimension is broadcast, and the facts stay where they are. A larger one is repeated for each of
-    the ``ways`` that a key's facts are split; adaptive execution splits further what is still too large.
+    A small dimension is broadcast, and the facts stay where they are. Otherwise the facts of each hot key are split
+    into parts of about ``HOT_ROWS``, and only those keys' rows of the dimension are repeated.
     """
     dimension = materialize(dimension)
     if is_small(dimension):
         return facts.withColumn(SALT, F.lit(0)), F.broadcast(dimension.withColumn(SALT, F.lit(0)))
+    hot = facts.groupBy(key).agg(F.ceil(F.count("*") / HOT_ROWS).alias("_ways")).where("_ways > 1")
+    hot, ways = broadcast_if_small(materialize(hot)), F.coalesce("_ways", F.lit(1))
     return (
-        facts.withColumn(SALT, F.pmod(F.hash(spread_by), ways)),
-        dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(ways - 1)))),
+        facts.join(hot, key, "left").withColumn(SALT, F.pmod(F.xxhash64(spread_by), ways)).drop("_ways"),
+        dimension.join(hot, key, "left").withColumn(SALT, F.explode(F.sequence(F.lit(0), ways - 1))).drop("_ways"),
     )
 
 

@@ -1,7 +1,7 @@
 """Running steps under the audit log, which also tells where a failed run has to go on."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Self
 
@@ -39,30 +39,30 @@ class StepFailed(RuntimeError):
 class Run:
     """One attempt at a run.
 
-    ``finished`` names the steps that earlier attempts got through; ``previous_steps`` those that the run
-    before this one got through.
+    ``finished`` has the audit row of each step that earlier attempts got through, and ``previous_steps`` those of
+    the run before this one.
     """
 
     lake: Lake
     batch_id: str
     number: int
     attempt: int = 1
-    finished: frozenset[str] = frozenset()
-    previous_steps: frozenset[str] = frozenset()
+    finished: Mapping[str, Row] = field(default_factory=dict)
+    previous_steps: Mapping[str, Row] = field(default_factory=dict)
 
     @classmethod
     def start(cls, lake: Lake, batch_id: str = BACKFILL) -> Self:
-        entries = _last_run(lake)
+        _, entries = _last_two_runs(lake)
         return cls(lake, batch_id, entries[0].run_no + 1 if entries else 1, previous_steps=_got_through(entries))
 
     @classmethod
     def resume(cls, lake: Lake) -> Self:
         """The next attempt at the lake's last run."""
-        entries = _last_run(lake)
+        before, entries = _last_two_runs(lake)
         if not entries:
             raise ValueError(f"No run has been logged in {lake.root}.")
-        attempt = max(entry.attempt for entry in entries) + 1
-        return cls(lake, entries[0].batch_id, entries[0].run_no, attempt, finished=_got_through(entries))
+        last = entries[-1]
+        return cls(lake, last.batch_id, last.run_no, last.attempt + 1, _got_through(entries), _got_through(before))
 
     def stage(self, steps: Mapping[str, Step]) -> None:
         """Run independent steps side by side, unless already finished, and log them in one append.
@@ -103,13 +103,18 @@ class Run:
         return entry, failure
 
 
-def _last_run(lake: Lake) -> list[Row]:
-    """The audit rows of the latest run: one per step and attempt."""
+def _last_two_runs(lake: Lake) -> tuple[list[Row], list[Row]]:
+    """The audit rows of the run before the latest, and of the latest: one per step and attempt, by attempt."""
+    lake.require_no_streams()
     if not lake.audit_log.exists():
-        return []
-    log = lake.audit_log.read().select("run_no", "attempt", "batch_id", "step_name", "status")
-    return log.where(F.col("run_no") == log.agg(F.max("run_no")).scalar()).collect()
+        return [], []
+    log = lake.audit_log.read().select("run_no", "attempt", "batch_id", "step_name", "status", "message")
+    entries = log.where(F.col("run_no") >= log.agg(F.max("run_no") - 1).scalar()).collect()
+    entries.sort(key=lambda entry: (entry.run_no, entry.attempt))
+    latest = [entry for entry in entries if entry.run_no == entries[-1].run_no]
+    return entries[: len(entries) - len(latest)], latest
 
 
-def _got_through(entries: list[Row]) -> frozenset[str]:
-    return frozenset(entry.step_name for entry in entries if entry.status != FAILED)
+def _got_through(entries: list[Row]) -> dict[str, Row]:
+    last_tries = {entry.step_name: entry for entry in entries}
+    return {name: entry for name, entry in last_tries.items() if entry.status != FAILED}

@@ -1,21 +1,28 @@
 """The whole batch job: from a drop's CSV files to gold tables, checks and logs."""
 
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 
-from tallyhouse.feeds import EVENTS, TICKETS
+from pyspark.sql import Row
+
+from tallyhouse.feeds import EVENTS, FEEDS, TICKETS, Feed
 from tallyhouse.plans import bronze, catalog, enrichment, gold, reporting, silver
-from tallyhouse.plans.audit import Outcome, Run
+from tallyhouse.plans.audit import Outcome, Run, Step
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.lake import LAYERS, Lake
 from tallyhouse.sources.landing import Landing
 from tallyhouse.support.classifier import Classifier
 from tallyhouse.support.keywords import KeywordClassifier
 
+SETUP_STEP = "setup_workspace"
+SET_UP, SET_UP_TO_REBUILD = "Layers and logs are in place", "Layers and logs are in place for a rebuild"
+
 
 @dataclass(frozen=True)
 class BatchJob:
-    """Keeps a lake up to date from a ``source``.
+    """Keeps a lake's ``feeds`` up to date from a ``source``, and the metrics that rest on them.
 
     From a landing area it loads one drop per run into the lake's bronze. Exported tables are bronze already,
     and are read where they lie. With a ``catalog_prefix``, each run ends by registering the tables for SQL.
@@ -25,36 +32,82 @@ class BatchJob:
     source: Landing | Dataset
     classifier: Classifier = KeywordClassifier()
     catalog_prefix: str | None = None
+    feeds: tuple[Feed, ...] = FEEDS
 
     def run(self, batch_id: str, rebuild: bool = False) -> Run:
         """Take in a drop, new or not and in any order, and bring every table up to date with all of bronze.
 
-        If the run before left silver and gold complete, only this drop is merged and only the days it
+        If the run before left all tables complete, only this drop is merged and only the days and tickets it
         touches are restated. Otherwise, or with ``rebuild``, they are built from all of bronze.
         """
         return self._execute(Run.start(self.lake, batch_id), rebuild)
 
     def resume(self) -> Run:
-        """Go on with the last run. Finished steps aren't redone; one that was cut off rebuilds its tables."""
-        return self._execute(Run.resume(self.lake), rebuild=True)
+        """Go on with the last run. Finished steps aren't redone, and only those that may have been cut off rebuild."""
+        run = Run.resume(self.lake)
+        return self._execute(run, rebuild=SETUP_STEP in run.finished and run.finished[SETUP_STEP].message != SET_UP)
+
+    def run_step(self, name: str) -> Run:
+        """Do one step of the last run again, alone and in full, such as enrichment after a change of classifier.
+
+        If later steps rest on it and aren't repeated too, the next run rebuilds their tables.
+        """
+        run = replace(Run.resume(self.lake), finished={})
+        steps = self._loading(run) | self._conforming(run) | self._publishing(run) | self._reporting(run)
+        if name not in steps:
+            raise ValueError(f"Unknown step {name!r}; choose one of {', '.join(steps)}.")
+        run.stage({name: steps[name]})
+        return run
 
     def _execute(self, run: Run, rebuild: bool) -> Run:
-        lake = self.lake
-        run.stage({"setup_workspace": self._set_up})
-        if isinstance(self.source, Landing):
-            run.stage(bronze.drop_steps(lake, self.source, run.batch_id))
-            raw = lake
-            complete = run.previous_steps.issuperset(silver.steps(run, raw) | gold.steps(run))
-            incremental = complete and not rebuild and lake.silver(EVENTS).exists()
-        else:
-            raw, incremental = self.source, False
-        run.stage(silver.steps(run, raw, [run.batch_id], from_scratch=not incremental))
-        run.stage(gold.steps(run, incremental) | enrichment.steps(lake, lake.current(TICKETS), self.classifier))
-        run.stage(reporting.steps(run))
+        incremental = isinstance(self.source, Landing) and not rebuild and self._in_step(run, run.previous_steps)
+        # A stage begins once the one before it is logged. From then on, an earlier attempt may have left it half done.
+        merge = incremental and not run.finished.keys() >= self._loading(run).keys()
+        restate = incremental and not run.finished.keys() >= self._conforming(run).keys()
+
+        def is_merged(feed: Feed) -> bool:
+            entry = run.finished.get(f"silver_{feed.name}")
+            return entry.message == silver.UPSERTED if entry else merge and self.lake.silver(feed).exists()
+
+        merged = [feed.name for feed in self.feeds if restate and is_merged(feed)]
+        run.stage({SETUP_STEP: partial(self._set_up, rebuild)})
+        run.stage(self._loading(run))
+        run.stage(self._conforming(run, merge))
+        run.stage(self._publishing(run, merged))
+        run.stage(self._reporting(run))
         if self.catalog_prefix:
-            run.stage({"register_tables": partial(catalog.register, lake, self.catalog_prefix)})
+            run.stage({"register_tables": partial(catalog.register, self.lake, self.catalog_prefix, self.feeds)})
         return run
 
-    def _set_up(self) -> Outcome:
+    def _in_step(self, run: Run, finished: Mapping[str, Row]) -> bool:
+        """Whether every step that builds a table got through, and none before a step that it rests on."""
+        stages = [self._loading(run).keys() & finished.keys(), self._conforming(run), self._publishing(run)]
+        if any(name not in finished for stage in stages for name in stage):
+            return False
+        attempts = [[finished[name].attempt for name in stage] for stage in stages if stage]
+        return all(max(earlier) <= min(later) for earlier, later in pairwise(attempts))
+
+    def _set_up(self, rebuild: bool) -> Outcome:
         self.lake.create()
-        return Outcome(output_count=len(LAYERS), message="Layers and logs are in place")
+        return Outcome(output_count=len(LAYERS), message=SET_UP_TO_REBUILD if rebuild else SET_UP)
+
+    def _loading(self, run: Run) -> dict[str, Step]:
+        if isinstance(self.source, Dataset):
+            return {}
+        return bronze.drop_steps(self.lake, self.source, run.batch_id, self.feeds)
+
+    def _conforming(self, run: Run, merge: bool = False) -> dict[str, Step]:
+        raw = self.source if isinstance(self.source, Dataset) else self.lake
+        return silver.steps(run, raw, [run.batch_id], self.feeds, from_scratch=not merge)
+
+    def _publishing(self, run: Run, merged: Collection[str] = ()) -> dict[str, Step]:
+        """``merged`` names the feeds for which this run logged what it touched."""
+        names, steps = [feed.name for feed in self.feeds], {}
+        if EVENTS.name in names:
+            steps |= gold.steps(run, touched_days_only=EVENTS.name in merged)
+        if TICKETS.name in names:
+            steps |= enrichment.steps(self.lake, self.classifier, touched_only=TICKETS.name in merged)
+        return steps
+
+    def _reporting(self, run: Run) -> dict[str, Step]:
+        return reporting.steps(run) if self._publishing(run) else {}

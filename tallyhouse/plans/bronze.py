@@ -5,13 +5,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.feeds import FEEDS, Feed
-from tallyhouse.operators.frames import observed
+from tallyhouse.feeds import FEEDS, LOADED_AT, Feed
+from tallyhouse.operators.frames import count_all, observed
 from tallyhouse.plans.audit import SKIPPED, Outcome, Step
-from tallyhouse.sources.dataset import Dataset
+from tallyhouse.sources.dataset import Dataset, side_table
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.landing import Landing
 
+SIDE_TABLES = ("drop_loads", "provider_replies", "ticket_labels")
+
 
 def load(lake: Lake, feed: Feed, records: DataFrame) -> Outcome:
     """Stamp the records and let them replace the drops they belong to. Without records, nothing changes.
@@ -19,19 +21,16 @@ def load(lake: Lake, feed: Feed, records: DataFrame) -> Outcome:
     There is no shuffle, and no other drop is read. The outcome counts the records and the whole table.
     """
     table = lake.bronze(feed)
-    stamped, record_count = observed(records.withColumn("_loaded_at", lake.now()))
+    stamped, record_count = observed(records.withColumn(LOADED_AT, lake.now()))
     table.replace_partitions(stamped)
-    stored = table.read().count()
-    if not record_count():
-        return Outcome(0, stored, "No records to load", SKIPPED)
-    return Outcome(record_count(), stored, "Loaded records")
+    return _outcome(lake, feed, record_count())
 
 
 def drop_steps(lake: Lake, landing: Landing, batch_id: str, feeds: Iterable[Feed] = FEEDS) -> dict[str, Step]:
     """Per feed, load its CSV files of one drop."""
 
     def load_files(feed: Feed) -> Outcome:
-        return load(lake, feed, landing.read(feed, batch_id))
+        return load(lake, feed, landing.read(feed, batch_id)) if landing.has(feed, batch_id) else _outcome(lake, feed)
 
     return {f"bronze_{feed.name}": partial(load_files, feed) for feed in feeds}
 
@@ -43,3 +42,21 @@ def import_steps(lake: Lake, history: Dataset, feeds: Iterable[Feed] = FEEDS) ->
         return load(lake, feed, history.raw(feed))
 
     return {f"import_{feed.name}": partial(load_history, feed) for feed in feeds if history.has(feed)}
+
+
+def side_table_steps(lake: Lake, history: Dataset) -> dict[str, Step]:
+    """Take over those of the ``SIDE_TABLES`` that were exported, which some analyses read beside the feeds."""
+
+    def copy(name: str) -> Outcome:
+        rows, count = observed(history.table(name))
+        side_table(lake, name).overwrite(rows)
+        return Outcome(count(), count(), "Copied the table")
+
+    return {f"import_{name}": partial(copy, name) for name in SIDE_TABLES if history.has_table(name)}
+
+
+def _outcome(lake: Lake, feed: Feed, record_count: int = 0) -> Outcome:
+    (stored,) = count_all(lake.raw(feed))
+    if not record_count:
+        return Outcome(0, stored, "No records to load", SKIPPED)
+    return Outcome(record_count, stored, "Loaded records")

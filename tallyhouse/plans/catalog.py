@@ -1,17 +1,19 @@
 """Make the lake's tables known to Spark's catalog, for SQL users and BI tools."""
 
-from tallyhouse.feeds import FEEDS
+from collections.abc import Collection
+
+from tallyhouse.feeds import FEEDS, Feed
 from tallyhouse.plans.audit import Outcome
 from tallyhouse.plans.gold import MARTS
 from tallyhouse.sources.lake import Lake
 
 
-def register(lake: Lake, prefix: str) -> Outcome:
+def register(lake: Lake, prefix: str, feeds: Collection[Feed] = FEEDS) -> Outcome:
     """Register every written table as ``<prefix>_<layer>.<table>``, or bring its entry up to date."""
     layers = {
-        "bronze": [lake.bronze(feed) for feed in FEEDS],
-        "silver": [*(lake.silver(feed) for feed in FEEDS), lake.enriched_tickets],
-        "quarantine": [lake.quarantine(feed) for feed in FEEDS],
+        "bronze": [lake.bronze(feed) for feed in feeds],
+        "silver": [*(lake.silver(feed) for feed in feeds), lake.enriched_tickets],
+        "quarantine": [lake.quarantine(feed) for feed in feeds],
         "gold": [mart.table(lake) for mart in MARTS],
         "ops": [lake.audit_log, lake.quality_log, lake.summary_log],
     }

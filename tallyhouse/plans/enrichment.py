@@ -3,12 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.feeds import TICKETS
 from tallyhouse.functions.columns import any_of
-from tallyhouse.operators.frames import stack
+from tallyhouse.operators.frames import measure, stack
+from tallyhouse.operators.skew import broadcast_if_small
 from tallyhouse.plans import gold
 from tallyhouse.plans.audit import Outcome, Step
+from tallyhouse.plans.silver import STAMPS
 from tallyhouse.session import materialize
 from tallyhouse.sources.lake import Lake
+from tallyhouse.sources.table import touched_days
 from tallyhouse.support.classifier import CONTEXT, TEXT, VERDICT, Classifier
 
 STEP_NAME = "llm_enrichment"
@@ -20,16 +24,24 @@ def classified(lake: Lake, tickets: DataFrame, classifier: Classifier) -> DataFr
     return classifier.classify(tickets.withColumns({"_classifier": F.lit(classifier.name), "_enriched_at": lake.now()}))
 
 
-def enrich(lake: Lake, tickets: DataFrame, classifier: Classifier) -> DataFrame:
+def enrich(lake: Lake, tickets: DataFrame, classifier: Classifier, changed: DataFrame | None = None) -> DataFrame:
     """Upsert all current ``tickets`` into the enriched table, and return the ``action`` on each changed row.
 
     Classifying may cost time and money, so a stored verdict is reused unless the ticket's text or context
     changed, the classifier changed, or it has no topic. If the classifier fails, the table stays as it was.
+    Given the ids of all tickets that ``changed``, only those and the unanswered ones are joined.
     """
     table = lake.enriched_tickets
     if not table.exists():
         table.overwrite(classified(lake, tickets, classifier))
-        return table.read().select("ticket_id", F.lit(NEW).alias("action"))
+        added = table.swapping(table.empty(), table.read())
+        return added.select("ticket_id", F.lit(NEW).alias("action"), "_new_day", "_old_day")
+
+    stored = table.read()
+    if changed is not None:
+        pending = stored.where(F.isnull("topic") | (F.col("_classifier") != classifier.name))
+        at_stake = broadcast_if_small(materialize(changed.union(pending.select("ticket_id"))))
+        tickets, stored = (rows.join(at_stake, "ticket_id", "left_semi") for rows in (tickets, stored))
 
     def differs(*columns: str) -> Column:
         return any_of(~F.equal_null(f"new.{name}", f"old.{name}") for name in columns)
@@ -37,29 +49,42 @@ def enrich(lake: Lake, tickets: DataFrame, classifier: Classifier) -> DataFrame:
     # Texts compare by fingerprint, so the stored ones aren't read.
     unanswered = F.isnull("old.topic") | (F.col("old._classifier") != classifier.name)
     outdated = differs("feedback_hash", *CONTEXT) | unanswered
-    edited = differs(*(name for name in tickets.columns if name not in (TEXT, "_silver_updated_at")))
+    edited = differs(*(name for name in tickets.columns if name not in (TEXT, *STAMPS)))
     withdrawn = F.isnull("new.created_at")
     action = F.when(withdrawn, WITHDRAWN).when(F.isnull("old.created_at"), NEW).when(outdated, RECLASSIFIED)
     stored_verdict = (*VERDICT, "_classifier", "_enriched_at")
-    changes = table.changes(
-        tickets, outdated | edited, retract=withdrawn, keep=[action.otherwise(REUSED).alias("action"), *stored_verdict]
-    )
+    keep = [action.otherwise(REUSED).alias("action"), *stored_verdict]
+    changes = table.changes(tickets, outdated | edited, retract=withdrawn, keep=keep, rivals=stored)
 
     due = F.col("action").isin(NEW, RECLASSIFIED)
     fresh = classified(lake, changes.where(due).drop(*stored_verdict), classifier)
     table.apply(materialize(stack([fresh, changes.where(~due)])))
-    return changes.select("ticket_id", "action")
+    return changes.select("ticket_id", "action", "_new_day", "_old_day")
+
 
+def steps(
+    lake: Lake,
+    classifier: Classifier,
+    tickets: DataFrame | None = None,
+    publish_trends: bool = True,
+    touched_only: bool = False,
+) -> dict[str, Step]:
+    """Enrich the ``tickets``, by default the lake's own, and publish their topic trends.
 
-def steps(lake: Lake, tickets: DataFrame, classifier: Classifier, publish_trends: bool = True) -> dict[str, Step]:
-    """Enrich the tickets, and publish their topic trends."""
+    Both can be limited to what the latest merge into silver touched. Tickets without a topic count as rejected.
+    """
+    table, mart = lake.enriched_tickets, gold.SUPPORT_TOPIC_TRENDS
 
     def perform() -> Outcome:
-        enrich(lake, tickets, classifier)
-        enriched = lake.enriched_tickets.read()
-        if publish_trends:
-            gold.publish(lake, gold.SUPPORT_TOPIC_TRENDS, gold.SUPPORT_TOPIC_TRENDS.build(enriched, lake.current))
-        ticket_count = enriched.count()
-        return Outcome(ticket_count, ticket_count, f"Classified with {classifier.name}")
+        changed = lake.touched_keys_log(TICKETS).read() if touched_only else None
+        changes = enrich(lake, lake.current(TICKETS) if tickets is None else tickets, classifier, changed)
+        enriched = table.read()
+        if publish_trends and touched_only and mart.table(lake).exists():
+            days = [entry.day for entry in touched_days(changes).collect()]
+            gold.restate(lake, mart, table.read_days(days), days)
+        elif publish_trends:
+            gold.publish(lake, mart, mart.build(enriched, lake.current))
+        count, answered = measure(enriched.select("topic"), "array(count(*), count(topic))")
+        return Outcome(count, count, f"Classified with {classifier.name}", rejected_count=count - answered)
 
     return {STEP_NAME: perform}

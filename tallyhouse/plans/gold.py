@@ -1,15 +1,18 @@
 """Gold: the published metric tables."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
+from datetime import date
 from functools import cache, partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.experiments.conversions import readout
 from tallyhouse.feeds import ASSIGNMENTS, EVENTS, SUBSCRIPTIONS, Feed
-from tallyhouse.operators.frames import observed, stack
+from tallyhouse.functions.periods import is_among
+from tallyhouse.operators.frames import count_all, observed, stack
 from tallyhouse.operators.merge import UNCHANGED, compare
 from tallyhouse.plans.audit import Outcome, Run, Step
 from tallyhouse.plans.silver import days_touched_by
@@ -135,10 +138,10 @@ def publish(lake: Lake, mart: Mart, rows: DataFrame) -> int:
     return row_count()
 
 
-def restate(lake: Lake, mart: Mart, facts: DatedTable, days: DataFrame) -> int:
+def restate(lake: Lake, mart: Mart, facts_of_days: DataFrame, days: Collection[date]) -> int:
     """Replace only the given days of a daily table, from only those days' facts."""
-    other_days = mart.table(lake).read().join(days.toDF(mart.day), mart.day, "left_anti")
-    restated = mart.aggregate(facts.read_days(days), lake.current)
+    other_days = mart.table(lake).read().where(~is_among(mart.day, days))
+    restated = mart.aggregate(facts_of_days, lake.current)
     return publish(lake, mart, mart.finish(stack([other_days, restated]), lake.current))
 
 
@@ -149,13 +152,16 @@ def steps(run: Run, touched_days_only: bool = False, marts: Iterable[Mart] = EVE
     rebuilt, since one late event can move a cohort or convert an old assignment.
     """
     lake = run.lake
-    event_count = cache(lambda: lake.current(EVENTS).count())
+    events = _once(partial(lake.current, EVENTS))
+    event_count = _once(lambda: count_all(events())[0])
+    days = _once(partial(days_touched_by, lake, EVENTS, run.number))
+    events_of_days = _once(lambda: lake.silver(EVENTS).read_days(days()))
 
     def refresh(mart: Mart) -> Outcome:
         if touched_days_only and mart.day and mart.table(lake).exists():
-            published = restate(lake, mart, lake.silver(EVENTS), days_touched_by(lake, EVENTS, run.number))
+            published = restate(lake, mart, events_of_days(), days())
             return Outcome(event_count(), published, "Restated the touched days")
-        published = publish(lake, mart, mart.build(lake.current(EVENTS), lake.current))
+        published = publish(lake, mart, mart.build(events(), lake.current))
         return Outcome(event_count(), published, "Built from all events")
 
     return {mart.name: partial(refresh, mart) for mart in marts}
@@ -170,3 +176,14 @@ def backfill_steps(lake: Lake, facts: DataFrame, current: Current, marts: Iterab
         return Outcome(fact_count(), published, "Built from raw history")
 
     return {mart.name: partial(backfill, mart) for mart in marts}
+
+
+def _once[T](compute: Callable[[], T]) -> Callable[[], T]:
+    """Compute a value when it is first needed, however many steps ask for it at the same time."""
+    lock, cached = Lock(), cache(compute)
+
+    def value() -> T:
+        with lock:
+            return cached()
+
+    return value

@@ -3,45 +3,57 @@
 Each writes to a new lake in the cluster's shared folder, and returns rows read back from it.
 """
 
+import operator
 from collections.abc import Sequence
 from contextlib import suppress
-from datetime import UTC, datetime
+from dataclasses import replace
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import (
     ASSIGNMENTS,
     BATCH_ID,
+    EVENT_NAMES,
     EVENTS,
     FEEDS,
     LATE_DROP_SUFFIX,
+    LINEAGE,
+    LOADED_AT,
     POSITION,
     SUBSCRIPTIONS,
     TICKETS,
+    UNKNOWN,
     USERS,
     Feed,
 )
+from tallyhouse.functions.text import trimmed
 from tallyhouse.operators.cleaning import quarantined_rows
-from tallyhouse.operators.frames import stack
-from tallyhouse.operators.merge import INSERTED, KEPT, REMOVED, UNCHANGED, UPDATED
+from tallyhouse.operators.frames import count_all, stack
+from tallyhouse.operators.merge import INSERTED, KEPT, REMOVED, UNCHANGED, UPDATED, compare
 from tallyhouse.operators.validation import ERRORS
 from tallyhouse.operators.versions import last_versions
-from tallyhouse.plans import bronze, enrichment, gold, reporting, silver
+from tallyhouse.plans import bronze, enrichment, erasure, gold, reporting, silver
 from tallyhouse.plans.audit import Run, StepFailed
 from tallyhouse.plans.batch import BatchJob
 from tallyhouse.quality.checks import checks_by_drop
 from tallyhouse.quality.profiles import identity
-from tallyhouse.session import concurrently, materialize
+from tallyhouse.session import concurrently, materialize, small_frame
 from tallyhouse.sources.dataset import Dataset, batch_ids
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.landing import Landing
+from tallyhouse.sources.table import KeyedTable
 from tallyhouse.support.classifier import VERDICT, Classifier, WithFallback
 from tallyhouse.support.keywords import KeywordClassifier
 from tallyhouse.support.providers import classifier_named, with_requests
 from tallyhouse.support.replies import LoggedReplies
 
+REVISED_EVENTS = EVENTS.with_field("event_value", required=True).with_field(
+    "event_name", allowed=(*EVENT_NAMES, "archive_board", "rename_layer")
+)
+
 
 def full_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job once per waiting drop, on top of the history so far, and return the summary log."""
@@ -78,10 +90,67 @@ def ingest_lineage(
     lake = Lake.scratch(spark, clock=lambda: loaded_at)
     files = Dataset(spark, data_dir).table("drop_files").where(F.col("entity") == EVENTS.name)
     bronze.load(lake, EVENTS, Landing.scratch(spark).deliver(files).read(EVENTS))
-    by_name = F.sort_array(F.map_entries("_extra_columns"))
-    extras = F.array_join(F.transform(by_name, lambda entry: F.concat_ws("=", entry["key"], entry["value"])), ";")
-    loaded = lake.raw(EVENTS).withColumn("extra_columns", extras)
-    return loaded.select(*EVENTS.columns, "extra_columns", BATCH_ID, "_source_file", "_loaded_at")
+    return lake.raw(EVENTS).select(*EVENTS.columns, _unknown_columns_as_text(), BATCH_ID, "_source_file", LOADED_AT)
+
+
+def record_provenance(
+    spark: SparkSession, data_dir: str, first_load: datetime = datetime(2026, 4, 11, tzinfo=UTC)
+) -> DataFrame:
+    """Load the waiting drops an hour apart, and trace each silver and quarantined record to its file and load."""
+    files, root = Dataset(spark, data_dir).table("drop_files"), Lake.scratch(spark)
+    landing = Landing.scratch(spark).deliver(files)
+    feeds = [replace(feed, keeps_unknown_columns=True) for feed in FEEDS]
+    for hours, batch_id in enumerate(batch_ids(files, "batch_id")):
+        lake = replace(root, clock=partial(operator.add, first_load, timedelta(hours=hours)))
+        run = Run.start(lake, batch_id)
+        run.stage(bronze.drop_steps(lake, landing, batch_id, feeds))
+        run.stage(silver.steps(run, lake, [batch_id], feeds))
+    origin = (BATCH_ID, "_source_file", LOADED_AT, _unknown_columns_as_text())
+    return stack(
+        table.read().select(F.lit(layer).alias("layer"), *identity(feed), *origin)
+        for feed in feeds
+        for layer, table in (("silver", root.silver(feed)), ("quarantine", root.quarantine(feed)))
+    )
+
+
+def rule_change_backfill(spark: SparkSession, data_dir: str, new_rules: Feed = REVISED_EVENTS) -> DataFrame:
+    """Judge all stored events by changed rules, restate feature adoption, and list the events whose row changed."""
+    data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
+
+    def build(feed: Feed) -> DataFrame:
+        run = Run.start(lake)
+        run.stage(silver.steps(run, data, feeds=[feed], from_scratch=True))
+        run.stage(gold.steps(run, marts=[gold.FEATURE_ADOPTION]))
+        return lake.current(feed).select("event_id", "event_name", "event_ts", *LINEAGE)
+
+    before = materialize(build(EVENTS))
+    changed = compare(before, build(new_rules), EVENTS.key).where(F.col("change") != UNCHANGED)
+    old = ("before._batch_id AS old_batch_id", "before.event_name AS old_event_name")
+    return changed.selectExpr("event_id", "change", *old, "after._batch_id", "after.event_name", "after.event_ts")
+
+
+def user_erasure(spark: SparkSession, data_dir: str, role: str = "deactivated") -> DataFrame:
+    """Build a lake, erase every user who ever had the ``role``, and account for what each table lost."""
+    data, lake, classifier = Dataset(spark, data_dir), Lake.scratch(spark), KeywordClassifier()
+    run = Run.start(lake)
+    run.stage(bronze.import_steps(lake, data) | silver.steps(run, data))
+    run.stage(gold.steps(run) | enrichment.steps(lake, classifier))
+    layers = {"bronze": lake.bronze, "silver": lake.silver, "quarantine": lake.quarantine}
+    personal = [feed for feed in FEEDS if "user_id" in feed.columns]
+    tables = {f"{layer}_{feed.name}": table_of(feed) for layer, table_of in layers.items() for feed in personal}
+    tables[f"silver_{TICKETS.name}_enriched"] = lake.enriched_tickets
+    tables |= {mart.name: mart.table(lake) for mart in gold.MARTS}
+
+    before = count_all(*(table.read() for table in tables.values()))
+    erasure.erase_users(lake, data.raw(USERS).where(trimmed("role") == role), classifier)
+    after = count_all(*(table.read() for table in tables.values()))
+    updated = count_all(*(mart.last_changes(lake).read().where(F.col("change") == UPDATED) for mart in gold.MARTS))
+    restated = {mart.name: count for mart, count in zip(gold.MARTS, updated)}
+    rows = [
+        {"table_name": name, "rows_before": had, "rows_after": has, "restated_rows": restated.get(name)}
+        for name, had, has in zip(tables, before, after)
+    ]
+    return small_frame(spark, rows, "table_name string, rows_before bigint, rows_after bigint, restated_rows bigint")
 
 
 def idempotent_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +179,7 @@ def keyed_upsert(spark: SparkSession, data_dir: str, updates_from: str = "2026-0
     """Store the raw subscriptions of the older drops, merge in the newer ones, and return the stored table."""
     raw = Dataset(spark, data_dir).raw(SUBSCRIPTIONS)
     schema = f"{SUBSCRIPTIONS.raw_schema}, batch_id string, action string"
-    table = Lake.scratch(spark).table("bronze", "latest_subscriptions", schema)
+    table = KeyedTable(spark, Lake.scratch(spark).path("bronze", "latest_plans"), schema, keys=SUBSCRIPTIONS.key)
 
     def latest(rows: DataFrame) -> DataFrame:
         keyed = F.isnotnull("subscription_id")
@@ -119,7 +188,7 @@ def keyed_upsert(spark: SparkSession, data_dir: str, updates_from: str = "2026-0
 
     is_update = F.col(BATCH_ID) >= updates_from
     table.overwrite(latest(raw.where(~is_update)).withColumn("action", F.lit(KEPT)))
-    table.upsert(latest(raw.where(is_update)), SUBSCRIPTIONS.key)
+    table.upsert(latest(raw.where(is_update)))
     return table.read()
 
 
@@ -247,18 +316,29 @@ def classify_with_provider(
     return with_requests(enriched).select("ticket_id", "request", *VERDICT)
 
 
-def language_model_enrichment(spark: SparkSession, data_dir: str, address: str = "") -> DataFrame:
-    """Upsert an external language model's verdict on every ticket into the enriched table.
-
-    With an ``address`` the model is called; without one, its answers are taken from its reply log. The
-    keyword rules stand in where it gave no topic, and ``classifier`` tells who answered.
-    """
+def logged_reply_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrich every ticket from an external classifier's reply log, with the keyword rules where that has no topic."""
     data = Dataset(spark, data_dir)
-    model = classifier_named("external", address) if address else LoggedReplies(data.table("provider_replies"))
-    enriched = _enriched_table(data, WithFallback(model, KeywordClassifier()))
+    enriched = _enriched_table(data, WithFallback(LoggedReplies(data.table("provider_replies")), KeywordClassifier()))
     return enriched.selectExpr("ticket_id", "_classifier AS classifier", *VERDICT)
 
 
+def enrichment_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go from the external classifier back to the keyword rules, rerun enrichment alone, and compare the trends."""
+    data, lake, mart = Dataset(spark, data_dir), Lake.scratch(spark), gold.SUPPORT_TOPIC_TRENDS
+    run = Run.start(lake)
+    run.stage(silver.steps(run, data, feeds=[TICKETS]))
+    for classifier in (LoggedReplies(data.table("provider_replies")), KeywordClassifier()):
+        BatchJob(lake, data, classifier).run_step(enrichment.STEP_NAME)
+
+    def figures(side: str, prefix: str) -> list[Column]:
+        counts = [F.zeroifnull(f"{side}.{n}").alias(prefix + n) for n in ("ticket_count", "negative_ticket_count")]
+        return [*counts, F.col(f"{side}.avg_confidence").alias(f"{prefix}avg_confidence")]
+
+    compared = mart.last_changes(lake).read()
+    return compared.select(*mart.keys, "change", *figures("before", "old_"), *figures("after", ""))
+
+
 def incremental_enrichment(spark: SparkSession, data_dir: str, new_from: str = "2026-03-01") -> DataFrame:
     """Enrich the older drops' tickets, then take in the rest; per ticket, whether it was classified again."""
     lake, raw, classifier = Lake.scratch(spark), Dataset(spark, data_dir).raw(TICKETS), KeywordClassifier()
@@ -275,7 +355,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     run.stage(silver.steps(run, data, feeds=(EVENTS, USERS, SUBSCRIPTIONS, TICKETS)))
     run.stage(
         gold.steps(run, marts=[gold.DAILY_PRODUCT_METRICS])
-        | enrichment.steps(lake, lake.current(TICKETS), KeywordClassifier(), publish_trends=False)
+        | enrichment.steps(lake, KeywordClassifier(), publish_trends=False)
     )
     run.stage({reporting.QUALITY_STEP: partial(reporting.check_lake, run)})
     return run.entries(lake.quality_log).select("check_name", "target_name", "status", "observed_value", "batch_id")
@@ -312,6 +392,11 @@ class _ClassifierOutage:
         raise ConnectionError("The classifier is unavailable.")
 
 
+def _unknown_columns_as_text() -> Column:
+    pairs = F.transform(F.sort_array(F.map_entries(UNKNOWN)), lambda entry: F.concat_ws("=", entry.key, entry.value))
+    return F.array_join(pairs, ";").alias("extra_columns")
+
+
 def _newest_drop(data: Dataset) -> str:
     return data.raw(EVENTS).agg(F.max(BATCH_ID)).first()[0]
 
@@ -327,7 +412,7 @@ def _lake_with_waiting_drops(data: Dataset) -> tuple[Lake, Landing, list[str]]:
 def _silver_table(data: Dataset, feed: Feed) -> DataFrame:
     run = Run.start(Lake.scratch(data.spark))
     run.stage(silver.steps(run, data, feeds=[feed]))
-    return run.lake.current(feed).drop(*POSITION, "_silver_updated_at")
+    return run.lake.current(feed).drop(*POSITION, *silver.STAMPS)
 
 
 def _gold_table(data: Dataset, mart: gold.Mart, facts: DataFrame | None = None) -> DataFrame:
@@ -340,7 +425,7 @@ def _gold_table(data: Dataset, mart: gold.Mart, facts: DataFrame | None = None)
 def _enriched_table(data: Dataset, classifier: Classifier) -> DataFrame:
     lake = Lake.scratch(data.spark)
     tickets = silver.stamped_rows(lake, TICKETS, data.raw(TICKETS))
-    Run.start(lake).stage(enrichment.steps(lake, tickets, classifier, publish_trends=False))
+    Run.start(lake).stage(enrichment.steps(lake, classifier, tickets, publish_trends=False))
     return lake.enriched_tickets.read()
 
 

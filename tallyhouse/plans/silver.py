@@ -1,16 +1,18 @@
 """Silver: the current valid row of each key, typed and masked. Invalid rows go to quarantine."""
 
 from collections.abc import Collection, Iterable
+from datetime import date
 from functools import partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import BATCH_ID, EVENTS, FEEDS, POSITION, Feed
+from tallyhouse.feeds import BATCH_ID, EVENTS, FEEDS, LOADED_AT, POSITION, TICKETS, UNKNOWN, Feed
+from tallyhouse.functions.columns import all_of
 from tallyhouse.operators.cleaning import quarantined_rows, silver_rows
 from tallyhouse.operators.frames import count_all
-from tallyhouse.operators.skew import broadcast_if_small, measured_bytes
+from tallyhouse.operators.skew import broadcast_if_small, is_small, measured_bytes, total_bytes
 from tallyhouse.operators.validation import valid_rows
 from tallyhouse.plans.audit import SKIPPED, Outcome, Run, Step
 from tallyhouse.session import concurrently
@@ -18,6 +20,9 @@ from tallyhouse.sources.dataset import batch_ids
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.table import touched_days
 
+UPSERTED, REBUILT = "Upserted by key", "Built from all drops"
+STAMPS = (LOADED_AT, "_silver_updated_at")
+
 
 class RawFeeds(Protocol):
     """Bronze rows: a lake's own, or exported tables."""
@@ -47,10 +52,10 @@ def steps(
         raw = bronze.raw(feed)
         if lake.silver(feed).exists() and not from_scratch:
             upsert_drops(lake, feed, raw, batch_ids(raw) if drops is None else drops, run.number)
-            message = "Upserted by key"
+            message = UPSERTED
         else:
             rebuild(lake, feed, raw)
-            message = "Built from all drops"
+            message = REBUILT
         read, current, rejected = count_all(raw, lake.current(feed), lake.quarantine(feed).read())
         return Outcome(read, current, message, rejected_count=rejected)
 
@@ -58,7 +63,8 @@ def steps(
 
 
 def stamped_rows(lake: Lake, feed: Feed, raw: DataFrame) -> DataFrame:
-    return silver_rows(raw, feed).withColumn("_silver_updated_at", lake.now())
+    unknown = {name: F.lit(None).cast(kind) for name, kind in feed.provenance.items() if name not in raw.columns}
+    return silver_rows(raw, feed).withColumns(unknown | {"_silver_updated_at": lake.now()})
 
 
 def supersedes() -> Column:
@@ -80,40 +86,53 @@ def rebuild(lake: Lake, feed: Feed, raw: DataFrame) -> None:
 
 def upsert_drops(lake: Lake, feed: Feed, raw: DataFrame, drops: Collection[str], load_no: int) -> None:
     """Upsert some drops of ``raw``, new or delivered again, into tables that hold all the others."""
-    arrived = raw.where(F.col(BATCH_ID).isin(*drops))
-    if arrived.isEmpty():
+    keys, in_drops, stored = list(feed.key), F.col(BATCH_ID).isin(*drops), lake.current(feed)
+    arrived = raw.where(in_drops)
+    at_stake = arrived.selectExpr(*keys, "'new' AS side").union(stored.where(in_drops).selectExpr(*keys, "'old'"))
+    key_bytes = dict(at_stake.groupBy("side").agg(total_bytes(keys)).collect())
+    if "new" not in key_bytes:
         return
+    if is_small(at_stake, sum(key_bytes.values())):
+        stored = stored.join(F.broadcast(at_stake), keys, "left_semi")
 
     def upsert_valid_rows() -> None:
-        changes = _changes_by_drops(lake, feed, raw, drops)
-        if feed == EVENTS:
+        if "old" in key_bytes:
+            changes = _changes_by_redelivery(lake, feed, raw, drops, stored)
+        else:
+            changes = lake.silver(feed).changes(stamped_rows(lake, feed, arrived), supersedes(), rivals=stored)
+        if feed.name == EVENTS.name:
             log_touched_days(lake, feed, changes, load_no)
+        if feed.name == TICKETS.name:
+            lake.touched_keys_log(feed).overwrite(changes)
         lake.silver(feed).apply(changes)
 
     replace_rejects = partial(lake.quarantine(feed).replace_partitions, quarantined_rows(arrived, feed), drops)
     concurrently(lake.spark, [upsert_valid_rows, replace_rejects])
 
 
-def _changes_by_drops(lake: Lake, feed: Feed, raw: DataFrame, drops: Collection[str]) -> DataFrame:
-    """What the drops do to silver.
+def _changes_by_redelivery(
+    lake: Lake, feed: Feed, raw: DataFrame, drops: Collection[str], rivals: DataFrame
+) -> DataFrame:
+    """What drops do to silver that has rows of them already. Rows that come again as they are stay untouched.
 
     A second delivery may lack records of the first. Their keys fall back to their newest row in another
     drop, or go; only then is the rest of bronze read.
     """
     table, keys, in_drops = lake.silver(feed), list(feed.key), F.col(BATCH_ID).isin(*drops)
-    arrived = candidates = raw.where(in_drops)
-    delivered_before = table.read().where(in_drops).select(keys)
-    if not delivered_before.isEmpty():
-        withdrawn = delivered_before.join(valid_rows(arrived, feed).select(keys).distinct(), keys, "left_anti")
-        if size := measured_bytes(withdrawn):
-            fallbacks = raw.where(~in_drops).join(broadcast_if_small(withdrawn, size), keys, "left_semi")
-            candidates = arrived.unionByName(fallbacks)
-    return table.changes(
-        stamped_rows(lake, feed, candidates),
-        supersedes(),
-        retract=F.col(f"old.{BATCH_ID}").isin(*drops),
-        keys_at_stake=arrived.select(keys).union(delivered_before),
-    )
+    candidates = raw.where(in_drops)
+    resent = valid_rows(candidates, feed).select(keys).distinct()
+    withdrawn = table.read().where(in_drops).select(keys).join(resent, keys, "left_anti")
+    if size := measured_bytes(withdrawn):
+        fallbacks = raw.where(~in_drops).join(broadcast_if_small(withdrawn, size), keys, "left_semi")
+        candidates = candidates.unionByName(fallbacks)
+
+    def comparable(side: str, name: str) -> Column:
+        return F.sort_array(F.map_entries(f"{side}.{name}")) if name == UNKNOWN else F.col(f"{side}.{name}")
+
+    compared = (name for name in table.struct.names if name not in (*keys, *STAMPS))
+    identical = all_of(F.equal_null(comparable("new", name), comparable("old", name)) for name in compared)
+    retract = F.col(f"old.{BATCH_ID}").isin(*drops) & ~identical
+    return table.changes(stamped_rows(lake, feed, candidates), supersedes(), retract=retract, rivals=rivals)
 
 
 def log_touched_days(lake: Lake, feed: Feed, changes: DataFrame, load_no: int) -> None:
@@ -121,5 +140,6 @@ def log_touched_days(lake: Lake, feed: Feed, changes: DataFrame, load_no: int) -
     lake.touched_days_log(feed).append(touched_days(changes).withColumn("load_no", F.lit(load_no)))
 
 
-def days_touched_by(lake: Lake, feed: Feed, load_no: int) -> DataFrame:
-    return lake.touched_days_log(feed).read().where(F.col("load_no") == load_no).select("day")
+def days_touched_by(lake: Lake, feed: Feed, load_no: int) -> list[date]:
+    logged = lake.touched_days_log(feed).read().where(F.col("load_no") == load_no)
+    return sorted({entry.day for entry in logged.collect()})

@@ -5,7 +5,8 @@ can't tell a short record from one with empty fields. Feeds need all three, so r
 cut with two regular expressions instead. It is still one pass in the JVM, without a shuffle.
 
 Lines end in LF or CRLF and empty ones are skipped. A quoted field may hold commas, line breaks and
-doubled quotes; a backslash is ordinary. Nothing is trimmed but a byte order mark, and empty fields are null.
+doubled quotes; a backslash is ordinary, and so is a quote that isn't at a field's start or is never closed.
+Nothing is trimmed but a byte order mark, and empty fields are null.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +17,8 @@ from tallyhouse.functions.columns import ColumnOrName, built_once, looked_up
 from tallyhouse.operators.skew import broadcast_if_small
 
 # All quantifiers are possessive, so matching neither backtracks nor recurses on long fields.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf'(?:\A\uFEFF)?+([^"\r\n]*+|{_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)'
+_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
+_RECORD = rf'(?:\A\uFEFF)?+([^"\r\n]*+|{_FIELD}(?:,{_FIELD})*+)\r?(?:\n|\z)'
 
 
 def parse_files(files: DataFrame, feed: Feed) -> DataFrame:

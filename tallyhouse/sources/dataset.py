@@ -5,12 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import BATCH_ID, Feed
+from tallyhouse.feeds import BATCH_ID, FEEDS, LOADED_AT, Feed
 from tallyhouse.operators.cleaning import silver_rows
+from tallyhouse.operators.frames import stack
 from tallyhouse.operators.validation import valid_rows
 from tallyhouse.operators.versions import versions
 from tallyhouse.sources import filesystem
 from tallyhouse.sources.lake import Lake
+from tallyhouse.sources.table import Table
 
 SCHEMAS = {
     "drop_files": "file_id bigint, batch_id string, entity string, file_name string, content string",
@@ -28,7 +30,16 @@ def export_schema(feed: Feed) -> str:
 def with_lineage(exported: DataFrame, feed: Feed) -> DataFrame:
     """Exported rows with the lineage columns that rows read from CSV files have."""
     renamed = exported.withColumnsRenamed({"batch_id": BATCH_ID, "line_no": "_line_no"})
-    return renamed.withColumns({"_file_id": F.expr("0L"), "_source_file": F.lit(f"{feed.name}.parquet")})
+    return renamed.withColumns({"_file_id": F.expr("0L"), "_source_file": F.lit(_export_name(feed))})
+
+
+def _export_name(feed: Feed) -> str:
+    return f"{feed.name}.parquet"
+
+
+def side_table(lake: Lake, name: str) -> Table:
+    """Where a lake keeps one of ``SCHEMAS``."""
+    return lake.table("bronze", f"imported_{name}", SCHEMAS[name])
 
 
 def batch_ids(rows: DataFrame, column: str = BATCH_ID) -> list[str]:
@@ -47,10 +58,17 @@ class Dataset:
     folder: str
 
     def table(self, name: str) -> DataFrame:
-        return self._read(name, SCHEMAS[name])
+        """One of ``SCHEMAS``. A lake has those that were imported, and knows the times of its own loads."""
+        if self.has_table(name) or not self._lake.table_names("bronze"):
+            return self._read(name, SCHEMAS[name])
+        imported = side_table(self._lake, name).read()
+        return stack([imported, self._own_loads()]) if name == "drop_loads" else imported
+
+    def has_table(self, name: str) -> bool:
+        return filesystem.exists(self.spark, self._path(name))
 
     def has(self, feed: Feed) -> bool:
-        return self._lake.has(feed) or filesystem.exists(self.spark, self._path(feed.name))
+        return self._lake.has(feed) or self.has_table(feed.name)
 
     def exported(self, feed: Feed) -> DataFrame:
         return self._read(feed.name, export_schema(feed))
@@ -76,6 +94,10 @@ class Dataset:
     def _lake(self) -> Lake:
         return Lake(self.spark, self.folder)
 
+    def _own_loads(self) -> DataFrame:
+        loaded = (self._lake.raw(feed).where(F.col("_source_file") != _export_name(feed)) for feed in FEEDS)
+        return stack(rows.select(BATCH_ID, LOADED_AT) for rows in loaded).distinct().toDF("batch_id", "loaded_at")
+
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path(name))
 

@@ -14,6 +14,7 @@ from tallyhouse.sources import filesystem
 from tallyhouse.sources.table import DatedTable, Table
 
 LAYERS = ("bronze", "silver", "quarantine", "gold", "ops")
+STREAM_CLAIMS = "checkpoints/claims"
 
 AUDIT_SCHEMA = """
     run_no bigint, attempt int, step_name string, batch_id string, status string,
@@ -27,6 +28,10 @@ SUMMARY_SCHEMA = """
 VERDICT_SCHEMA = "topic string, sentiment string, severity_hint string, confidence double, summary string"
 
 
+class LakeInUse(RuntimeError):
+    """Another job keeps these tables. Nothing has been written."""
+
+
 def utc_now() -> datetime:
     return datetime.now(UTC).replace(microsecond=0)
 
@@ -60,7 +65,7 @@ class Lake:
 
     def quarantine(self, feed: Feed) -> Table:
         """Invalid records with their reasons, one partition per drop."""
-        schema = f"{feed.raw_schema}, _validation_errors string, {LINEAGE_SCHEMA}"
+        schema = f"{feed.raw_schema}, _validation_errors string, {_origin_schema(feed)}"
         return self.table("quarantine", feed.name, schema, BATCH_ID)
 
     def silver(self, feed: Feed) -> DatedTable:
@@ -89,6 +94,25 @@ class Lake:
         """The days whose silver rows each run or micro-batch changed; daily metrics are restated from it."""
         return self.table("ops", f"{feed.name}_touched_days", "load_no bigint, day date")
 
+    def touched_keys_log(self, feed: Feed) -> Table:
+        """The keys whose silver rows the latest merge changed."""
+        schema = ", ".join(f"{name} {feed.field(name).type}" for name in feed.key)
+        return self.table("ops", f"{feed.name}_touched_keys", schema)
+
+    def claim(self, stream: str, *tables: Table) -> None:
+        """Make a streaming job the only writer of its tables. Refuses if the batch job or another stream has them."""
+        folder, names = f"{self.root}/{STREAM_CLAIMS}", [table.path.removeprefix(f"{self.root}/") for table in tables]
+        for name, table in zip(names, tables):
+            owners = [path.rsplit("/", 1)[1] for path in filesystem.matching(self.spark, f"{folder}/{name}/*")]
+            if owners != [stream] and (owners or table.exists() or self.audit_log.exists()):
+                raise LakeInUse(f"{table.path} belongs to {f'the stream {owners[0]}' if owners else 'the batch job'}.")
+        for name in names:
+            filesystem.make_folder(self.spark, f"{folder}/{name}/{stream}")
+
+    def require_no_streams(self) -> None:
+        if filesystem.exists(self.spark, f"{self.root}/{STREAM_CLAIMS}"):
+            raise LakeInUse(f"{self.root} is kept by streaming jobs, so the batch job can't write to it.")
+
     def has(self, feed: Feed) -> bool:
         return self.bronze(feed).exists()
 
@@ -114,4 +138,8 @@ class Lake:
 
 def _silver_schema(feed: Feed) -> str:
     derived = ["feedback_hash string"] if feed.name == TICKETS.name else []
-    return ", ".join([feed.typed_schema, *derived, LINEAGE_SCHEMA, "_silver_updated_at timestamp"])
+    return ", ".join([feed.typed_schema, *derived, _origin_schema(feed), "_silver_updated_at timestamp"])
+
+
+def _origin_schema(feed: Feed) -> str:
+    return ", ".join([*(f"{name} {kind}" for name, kind in feed.provenance.items()), LINEAGE_SCHEMA])

@@ -3,6 +3,8 @@
 A feed is one file, ``<root>/<batch_id>/<feed>.csv``, or any number, ``<root>/<batch_id>/<feed>/*``.
 Files count in the order of their names, unless these start with an arrival number: ``17~part.csv``.
 Unusual characters in names are percent-encoded.
+
+Spark can't choose its files' names, so those that it writes lie in ``<root>/drop=…/feed=…/file=…/`` instead.
 """
 
 import re
@@ -25,11 +27,12 @@ from tallyhouse.sources.csv_records import parse_files, parse_records
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _TASK_BYTES = 128 * 2**20
 _FILE_NAME = r"/(?:(-?\d+)~)?([^/]*)\z"
+_WRITTEN_BY_SPARK = r"\A.*/drop=([^/]+)/feed=([^/]+)/file=([^/]+)/[^/]+\z"
 
 
 @dataclass(frozen=True)
 class Landing:
-    """Files of up to ``whole_file_bytes`` are parsed by one task each; larger ones are split, at a shuffle's cost."""
+    """Files of up to ``whole_file_bytes`` are parsed by one task each; larger ones are split, into the same records."""
 
     spark: SparkSession
     root: str
@@ -41,60 +44,85 @@ class Landing:
         return cls(spark, scratch_folder(spark, "landing"))
 
     def deliver(self, files: DataFrame) -> Self:
-        """Unpack a table of files (``file_id``, ``batch_id``, ``entity``, ``file_name``, ``content``).
+        """Unpack a table of new files (``file_id``, ``batch_id``, ``entity``, ``file_name``, ``content``).
 
         Executors write them. Each appears whole or not at all, and a retried task writes the same again.
         """
-        ship_library(self.spark)
         root = filesystem.qualified(self.spark, self.root)
         if root.startswith("file:"):
+            ship_library(self.spark)
+            filesystem.make_folder(self.spark, root)
             files.foreachPartition(partial(_write_to_mount, Path(root.removeprefix("file:"))))
         else:
             _write_through_spark(root, files)
         return self
 
+    def has(self, feed: Feed, batch_id: str | None = None) -> bool:
+        return bool(filesystem.matching(self.spark, self._pattern(feed, batch_id)))
+
     def read(self, feed: Feed, batch_id: str | None = None) -> DataFrame:
         """A feed's records in one drop, or in all, with their lineage. No file means no rows."""
-        paths = filesystem.matching(self.spark, self._pattern(feed, "*" if batch_id is None else _encoded(batch_id)))
+        paths = filesystem.matching(self.spark, self._pattern(feed, batch_id))
         if not paths:
             return parse_files(small_frame(self.spark, [], f"content string, {LINEAGE_SCHEMA}"), feed)
-        files = self.spark.read.format("binaryFile").load(paths)
+        files = self.spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
         size = sum(filesystem.size(self.spark, path) for path in paths)
+        large = self._large(files) if size > self.whole_file_bytes else None
+        return self._records(self._small(files), large, feed, size // _TASK_BYTES)
+
+    def watch(self, feed: Feed) -> DataFrame:
+        """A stream of arriving files for :meth:`records_of`: each one's ``path``, and its ``content`` if it is small."""
+        files = self._file_stream(feed)
+        return self._small(files).unionByName(self._large(files), allowMissingColumns=True)
+
+    def records_of(self, arrived: DataFrame, feed: Feed) -> DataFrame:
+        """The records in a micro-batch of :meth:`watch`."""
+        return self._records(arrived.where("content IS NOT NULL"), arrived.where("content IS NULL"), feed)
+
+    def read_stream(self, feed: Feed) -> DataFrame:
+        """A stream of records, for feeds of small files: every file is parsed whole."""
+        records = parse_files(_with_lineage(_texts(self._file_stream(feed)), feed), feed)
+        return records.coalesce(self.spark.sparkContext.defaultParallelism)
+
+    def _records(self, small: DataFrame, large: DataFrame | None, feed: Feed, tasks: int = 0) -> DataFrame:
         # Spark would start a task, and so write a file, for every few dozen files however small they are.
-        tasks = max(self.spark.sparkContext.defaultParallelism, size // _TASK_BYTES)
-        is_large = F.col("length") > self.whole_file_bytes
-        records = _records(files.where(~is_large), feed).coalesce(tasks)
-        if size <= self.whole_file_bytes:
-            return records
-        large = [filesystem.literal(row.path) for row in files.where(is_large).select("path").collect()]
-        if not large:
+        tasks = max(self.spark.sparkContext.defaultParallelism, tasks)
+        records = parse_files(_with_lineage(small, feed), feed).coalesce(tasks)
+        paths = [] if large is None else [filesystem.literal(unquote(row.path)) for row in large.collect()]
+        if not paths:
             return records
-        headers, large_records = large_csv.headers_and_records(self.spark, large)
+        headers, large_records = large_csv.headers_and_records(small.sparkSession, paths)
         return records.unionByName(parse_records(_with_lineage(headers, feed), large_records, feed))
 
-    def read_stream(self, feed: Feed) -> DataFrame:
-        """The same records, as their files arrive. Every file is parsed whole."""
-        files = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).load(self._pattern(feed, "*"))
-        return _records(files, feed).coalesce(self.spark.sparkContext.defaultParallelism)
+    def _small(self, files: DataFrame) -> DataFrame:
+        return _texts(files.where(F.col("length") <= self.whole_file_bytes))
+
+    def _large(self, files: DataFrame) -> DataFrame:
+        return _texts(files.where(F.col("length") > self.whole_file_bytes)).select("path")
+
+    def _file_stream(self, feed: Feed) -> DataFrame:
+        reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+        return reader.load(self._pattern(feed), recursiveFileLookup=True)
 
-    def _pattern(self, feed: Feed, drop: str) -> str:
-        return f"{self.root}/{drop}/{{{feed.name},{feed.name}.csv}}"
+    def _pattern(self, feed: Feed, batch_id: str | None = None) -> str:
+        drop, value = ("*", "*") if batch_id is None else (_encoded(batch_id), _partition_value(batch_id))
+        return f"{self.root}/{{{drop}/{feed.name},{drop}/{feed.name}.csv,drop={value}/feed={feed.name}}}"
 
 
-def _records(files: DataFrame, feed: Feed) -> DataFrame:
-    texts = files.selectExpr("_metadata.file_path AS path", "CAST(content AS string) AS content")
-    return parse_files(_with_lineage(texts, feed), feed)
+def _texts(files: DataFrame) -> DataFrame:
+    return files.selectExpr("_metadata.file_path AS path", "CAST(content AS string) AS content")
 
 
 def _with_lineage(rows: DataFrame, feed: Feed) -> DataFrame:
     """Add what a file's ``path``, a URI, tells: its drop, arrival number and name."""
-    path = _decoded(F.col("path"))
-    drop = F.regexp_extract(path, rf"/([^/]+)/{feed.name}(?:\.csv|/[^/]+)\z", 1)
-    return rows.select(
-        "*",
+    stored = _decoded(F.col("path"))
+    as_if_named = _decoded(F.regexp_replace(stored, _WRITTEN_BY_SPARK, "/$1/$2/$3"))
+    drop = F.regexp_extract("_place", rf"/([^/]+)/{feed.name}(?:\.csv|/[^/]+)\z", 1)
+    return rows.withColumn("_place", F.when(stored.rlike(_WRITTEN_BY_SPARK), as_if_named).otherwise(stored)).select(
+        *rows.columns,
         _decoded(drop).alias(BATCH_ID),
-        F.zeroifnull(F.regexp_extract(path, _FILE_NAME, 1).try_cast("bigint")).alias("_file_id"),
-        _decoded(F.regexp_extract(path, _FILE_NAME, 2)).alias("_source_file"),
+        F.zeroifnull(F.regexp_extract("_place", _FILE_NAME, 1).try_cast("bigint")).alias("_file_id"),
+        _decoded(F.regexp_extract("_place", _FILE_NAME, 2)).alias("_source_file"),
     )
 
 
@@ -104,19 +132,22 @@ def _encoded(name: str) -> str:
     return f"%{ord(name[0]):02X}{segment[1:]}" if name.startswith(("_", ".")) else segment
 
 
-def _decoded(segment: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(segment, F.lit("+"), F.lit("%2B"))), segment)
+def _partition_value(name: str) -> str:
+    """A name as :func:`_write_through_spark` encodes it, and as Spark then escapes that."""
+    return quote(quote(name, safe="*").replace("~", "%7E"))
 
 
-def _place(file: Row) -> str:
-    """A file's path under the root. Its content is plain text, so no suffix may make a reader decompress it."""
-    name = re.sub(r"\.(?!csv$)", "%2E", _encoded(file.file_name.rsplit("/", 1)[-1]))
-    return f"{_encoded(file.batch_id)}/{_encoded(file.entity).replace('.', '%2E')}/{file.file_id}~{name}"
+def _decoded(segment: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(segment, F.lit("+"), F.lit("%2B"))), segment)
 
 
 def _write_to_mount(root: Path, files: Iterable[Row]) -> None:
+    """The contents are plain text, so no suffix may make a reader decompress them."""
+    if not root.is_dir():
+        raise OSError(f"{root} is not shared with the executors.")
     for file in files:
-        target = root.joinpath(*_place(file).split("/"))
+        name = re.sub(r"\.(?!csv$)", "%2E", _encoded(file.file_name.rsplit("/", 1)[-1]))
+        target = root / _encoded(file.batch_id) / _encoded(file.entity).replace(".", "%2E") / f"{file.file_id}~{name}"
         target.parent.mkdir(parents=True, exist_ok=True)
         unfinished = target.with_name(f".{uuid.uuid4().hex}")
         unfinished.write_bytes(file.content.encode())
@@ -124,11 +155,11 @@ def _write_to_mount(root: Path, files: Iterable[Row]) -> None:
 
 
 def _write_through_spark(root: str, files: DataFrame) -> None:
-    """For stores that only Spark can reach. It chooses its files' names, so they are renamed afterwards."""
-    spark, staging = files.sparkSession, f"{root}/.{uuid.uuid4().hex}"
-    place = F.udf(_place, useArrow=False)(F.struct("file_id", "batch_id", "entity", "file_name"))
-    files.select(place.alias("place"), "content").write.partitionBy("place").text(staging, lineSep="\r\n")
-    for written in filesystem.matching(spark, f"{staging}/place=*/part-*"):
-        target = f"{root}/{unquote(written.split('/')[-2].removeprefix('place='))}"
-        filesystem.make_folder(spark, target.rsplit("/", 1)[0])
-        filesystem.move(spark, written, target)
+    """For stores that only Spark can reach."""
+
+    def encoded(name: Column | str) -> Column:
+        return F.replace(F.url_encode(name), F.lit("+"), F.lit("%20"))
+
+    name = F.concat_ws("~", "file_id", encoded(F.substring_index("file_name", "/", -1)))
+    placed = files.select(encoded("batch_id"), encoded("entity"), name, "content")
+    placed.toDF("drop", "feed", "file", "text").write.mode("append").partitionBy("drop", "feed", "file").text(root)

@@ -1,83 +1,115 @@
 """Cut CSV files that are too large for one task into records, across the cluster.
 
-A reader that starts in the middle of a file can't tell whether a line break is inside quotes. But it is
-exactly when an odd number of quotes came before it. So each split counts its quotes, and a window over the
-splits tells each one the state it starts in. This needs quotes to come in pairs, as in any well-formed file.
+A reader that starts in the middle of a file can't tell whether it is inside a quoted field. So each line, and from
+these each split, is followed both ways: ``from_outside`` and ``from_inside`` tell whether it then ends inside one. A
+window over the splits picks the way that each really starts in.
+
+The grammar is that of whole files: a quote opens a field only at the field's start, and only if it is closed again.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName, as_column
 from tallyhouse.operators.skew import broadcast_if_small
 from tallyhouse.session import materialize
 
+_OPEN = r'"(?:[^"]++|"")*+'
+_ENDS_INSIDE = rf'\A(?:(?:{_OPEN}"|(?!"))[^,]*+,)*+{_OPEN}\z'
+_COULD_CLOSE = r'\A(?:[^"]++|"")*+"'
+
 
 def headers_and_records(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Per ``path`` its ``_header_record``, and each later ``_record`` with an ascending ``_line_no``.
 
     Only splits in which a record spans several lines are shuffled.
     """
+    line = F.col("value")
+    has_quote = line.contains('"')
     lines = materialize(
-        spark.read.text(list(paths), lineSep="\n").selectExpr(
-            "_metadata.file_path AS path",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS id",
-            "value AS line",
-            """(octet_length(value) - octet_length(replace(value, '"', ''))) % 2 = 1 AS toggles""",
+        spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("id"),
+            line.alias("line"),
+            (has_quote & line.rlike(_ENDS_INSIDE)).alias("from_outside"),
+            (~has_quote | F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE)).alias("from_inside"),
+            (has_quote & line.rlike(_COULD_CLOSE)).alias("could_close"),
         )
     )
     splits = materialize(_describe_splits(lines))
     numbered = lines.join(broadcast_if_small(splits), ["path", "split"]).withColumn("_line_no", F.expr("base + id"))
-    headers, body = numbered.where("_line_no = header_line_no"), numbered.where("_line_no > header_line_no")
-    one_line_each = F.expr("toggled = 0 AND toggled_before % 2 = 0")
-    records = body.where(one_line_each).select("path", "_line_no", "line").union(_rejoined(body.where(~one_line_each)))
+    records = (
+        numbered.where("one_line_each")
+        .select("path", "header_line_no", "_line_no", "line")
+        .union(materialize(_rejoined(numbered.where("NOT one_line_each"))))
+        .withColumn("_record", F.left("line", F.length("line") - F.endswith("line", F.lit("\r")).cast("int")))
+    )
     return (
-        materialize(headers.select("path", _without_return("line").alias("_header_record"))),
-        records.select("path", "_line_no", _without_return("line").alias("_record")).where("_record != ''"),
+        materialize(records.where("_line_no = header_line_no").selectExpr("path", "_record AS _header_record")),
+        records.where("_line_no > header_line_no AND _record != ''").select("path", "_line_no", "_record"),
     )
 
 
 def _describe_splits(lines: DataFrame) -> DataFrame:
-    """Per split: its quotes and those before it, where its header is, and the ``base`` of its line numbers.
+    """Per split: the state it starts in, where its file's header is, and the ``base`` of its line numbers.
 
     A line's number is twice its split's byte offset plus its index in the split, which orders a whole file.
     """
-    so_far = Window.partitionBy("path").orderBy("split")
-    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
-    return (
+
+    def followed(starts_inside: bool) -> Column:
+        def step(state: Column, line: Column) -> Column:
+            inside = F.when(state.inside, line.from_inside).otherwise(line.from_outside)
+            opened = F.when(inside & ~state.inside, line.id).otherwise(state.opened)
+            return F.struct(inside.alias("inside"), opened.alias("opened"))
+
+        start = F.struct(F.lit(starts_inside).alias("inside"), F.lit(None).cast("bigint").alias("opened"))
+        return F.aggregate("turns", start, step)
+
+    turn = F.when(F.col("from_outside") | ~F.col("from_inside"), F.struct("id", "from_outside", "from_inside"))
+    file = Window.partitionBy("path")
+    earlier = file.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (
         lines.groupBy("path", "split")
         .agg(
             F.expr("2 * split - min(id) AS base"),
-            F.expr("count_if(toggles) AS toggled"),
-            F.expr("max(id) FILTER (WHERE toggles) AS last_toggle"),
+            F.sort_array(F.collect_list(turn)).alias("turns"),
+            F.expr("max(id) FILTER (WHERE could_close) AS closing"),
             F.expr(r"min(id) FILTER (WHERE line NOT IN ('', '\r')) AS opening"),
         )
-        .select(
-            "path",
-            "split",
-            "base",
-            "toggled",
-            F.zeroifnull(F.sum("toggled").over(earlier)).alias("toggled_before"),
-            F.max(F.expr("base + last_toggle")).over(earlier).alias("last_toggle_before"),
-            F.min(F.expr("base + opening")).over(so_far).alias("header_line_no"),
-        )
+        .withColumns({"if_outside": followed(False), "if_inside": followed(True)})
+        .withColumns({"from_outside": F.col("if_outside.inside"), "from_inside": F.col("if_inside.inside")})
+    )
+    last_opened = F.expr("base + if(starts_inside, if_inside.opened, if_outside.opened)")
+    return _with_start_states(splits, earlier, F.lit(False)).select(
+        "path",
+        "split",
+        "base",
+        F.col("starts_inside").alias("split_starts_inside"),
+        F.expr("size(turns) = 0 AND NOT starts_inside AS one_line_each"),
+        F.max(last_opened).over(earlier).alias("opened_before"),
+        F.max(F.expr("base + closing")).over(file).alias("last_closing"),
+        F.min(F.expr("base + opening")).over(file).alias("header_line_no"),
     )
 
 
+def _with_start_states(steps: DataFrame, earlier: WindowSpec, first_state: Column) -> DataFrame:
+    """Add ``starts_inside``: the state that the last step with a fixed outcome left, swapped as often as since."""
+    outside, inside = F.col("from_outside"), F.col("from_inside")
+    fixed = F.last(F.when(outside == inside, outside != F.col("swapped")), ignorenulls=True).over(earlier)
+    counted = steps.withColumn("swapped", F.count_if(outside & ~inside).over(earlier) % 2 == 1)
+    return counted.withColumn("starts_inside", F.coalesce(fixed, first_state) != F.col("swapped"))
+
+
 def _rejoined(lines: DataFrame) -> DataFrame:
-    """Append each line that starts inside quotes to the line that opened them."""
+    """Append each line that starts inside a quoted field to the line that its record starts with."""
     earlier = Window.partitionBy("path", "split").orderBy("_line_no").rowsBetween(Window.unboundedPreceding, -1)
-    in_quotes = (F.col("toggled_before") + F.count_if("toggles").over(earlier)) % 2 == 1
-    opened_at = F.coalesce(F.max(F.when(F.col("toggles"), F.col("_line_no"))).over(earlier), "last_toggle_before")
+    continues = F.expr("starts_inside AND _line_no <= last_closing")
+    opened_at = F.coalesce(F.max(F.when(~F.col("starts_inside"), F.col("_line_no"))).over(earlier), "opened_before")
     return (
-        lines.withColumn("start", F.when(in_quotes, opened_at).otherwise(F.col("_line_no")))
-        .groupBy("path", "start")
+        _with_start_states(lines, earlier, F.col("split_starts_inside"))
+        .withColumn("start", F.when(continues, opened_at).otherwise(F.col("_line_no")))
+        .groupBy("path", "header_line_no", "start")
         .agg(F.array_join(F.sort_array(F.collect_list(F.struct("_line_no", "line")))["line"], "\n"))
     )
-
-
-def _without_return(line: ColumnOrName) -> Column:
-    return F.when(F.endswith(line, F.lit("\r")), F.left(line, F.length(line) - 1)).otherwise(as_column(line))

@@ -7,14 +7,15 @@ died in mid-commit has to be rebuilt from the layer below.
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from tallyhouse.functions.columns import ColumnOrName
-from tallyhouse.functions.periods import utc_day
+from tallyhouse.functions.columns import ColumnOrName, all_of, as_column
+from tallyhouse.functions.periods import is_among, period_start, utc_day
 from tallyhouse.operators import merge
 from tallyhouse.operators.frames import observed, stack
 from tallyhouse.operators.skew import broadcast_if_small, is_small, total_bytes
@@ -22,6 +23,7 @@ from tallyhouse.session import materialize, small_frame
 from tallyhouse.sources import filesystem
 
 PERIOD = "_period"
+BUCKET = "_bucket"
 
 
 @dataclass(frozen=True)
@@ -69,13 +71,10 @@ class Table:
             if value not in written():
                 self._empty_partition(value)
 
-    def upsert(self, updates: DataFrame, keys: Sequence[str]) -> None:
-        """Replace matching rows whole and insert the rest, by rewriting the table.
-
-        A table that declares an ``action`` column records there what happened to each row.
-        """
-        merged = merge.upsert(self.read().drop("action"), updates, keys)
-        self.overwrite(materialize(merged) if self.exists() else merged)
+    def write_epoch(self, rows: DataFrame, epoch: int) -> None:
+        """Add a stream's micro-batch, in folders of its own within the partitions, which a repeat of it replaces."""
+        writer = rows.to(self.struct).withColumn("_epoch", F.lit(epoch)).write.partitionBy(self.partition_by, "_epoch")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
     def register(self, name: str) -> None:
         """Enter the table in the catalog as an external one, with the partitions it has now."""
@@ -108,12 +107,45 @@ class Table:
         return writer.partitionBy(self.partition_by) if self.partition_by else writer
 
 
+@dataclass(frozen=True, kw_only=True)
+class KeyedTable(Table):
+    """A table in which no complete key repeats, partitioned into ``buckets`` by a hash of its ``keys``."""
+
+    keys: tuple[str, ...]
+    buckets: int = 16
+    partition_by: str = BUCKET
+
+    def upsert(self, updates: DataFrame) -> None:
+        """Replace matching rows whole and insert the rest, in one write of the buckets that they fall into.
+
+        Updates that repeat a key are refused. A table that declares an ``action`` column records there what its
+        bucket's last upsert did to each row.
+        """
+        complete = all_of(F.isnotnull(key) for key in self.keys)
+        copies = updates.groupBy(*self.keys).agg(F.count_if(complete).alias("copies"))
+        touched = dict(copies.groupBy(self._bucket).max("copies").collect())
+        if any(count > 1 for count in touched.values()):
+            raise ValueError(f"The updates to {self.path} repeat a key.")
+        stored = self._scan().where(F.col(BUCKET).isin(*touched)) if self.exists() else self.empty()
+        self.replace_partitions(merge.upsert(stored.drop("action", BUCKET), updates, self.keys))
+
+    @property
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*(F.col(key).cast(self.struct[key].dataType) for key in self.keys)), self.buckets)
+
+    def _scan(self) -> DataFrame:
+        return self.spark.read.schema(f"{self.schema}, {BUCKET} int").parquet(self.path)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.to(self.struct).withColumn(BUCKET, self._bucket).hint("rebalance", BUCKET).write.partitionBy(BUCKET)
+
+
 @dataclass(frozen=True, kw_only=True)
 class DatedTable(Table):
     """A table with unique ``keys``, partitioned by the ``grain`` of its ``dated_by`` column.
 
     Neither may be null. A merge reads only the keys of the whole table, and rewrites only the periods
-    that gain or lose a row.
+    that lose a row. Each write gathers a period's rows in order, in as few files as their size allows.
     """
 
     keys: tuple[str, ...]
@@ -121,10 +153,13 @@ class DatedTable(Table):
     grain: str = "month"
     partition_by: str = PERIOD
 
-    def read_days(self, days: DataFrame) -> DataFrame:
-        """The rows dated on any ``day`` of ``days``. Other periods' files aren't opened."""
-        periods = [row[0] for row in days.select(self._period("day")).distinct().collect()]
-        return self._read_periods(periods).join(days, self._day(self.dated_by) == F.col("day"), "left_semi")
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        """The rows dated on any of these days. Other periods' files aren't opened."""
+        return self.read_periods(days).where(is_among(self._day(self.dated_by), days))
+
+    def read_periods(self, days: Collection[date]) -> DataFrame:
+        """All rows of the periods that these days fall into."""
+        return self._read_periods({period_start(day, self.grain).isoformat() for day in days})
 
     def changes(
         self,
@@ -134,6 +169,7 @@ class DatedTable(Table):
         retract: Column | None = None,
         keep: Sequence[ColumnOrName] = (),
         keys_at_stake: DataFrame | None = None,
+        rivals: DataFrame | None = None,
     ) -> DataFrame:
         """Work out what merging ``updates`` does, for :meth:`apply` and :func:`touched_days`.
 
@@ -142,9 +178,10 @@ class DatedTable(Table):
         the result, call the two sides ``new`` and ``old``.
 
         ``keys_at_stake`` are cheap rows that include every key that can change. If they are few, they thin
-        out the stored rows where these lie, and the table's keys aren't shuffled.
+        out the stored rows where these lie, and the table's keys aren't shuffled. ``rivals`` are the only stored
+        rows to consider, if not all.
         """
-        rivals = self.read()
+        rivals = self.read() if rivals is None else rivals
         if keys_at_stake is not None and self.exists() and is_small(keys := keys_at_stake.select(*self.keys)):
             rivals = rivals.join(F.broadcast(keys), list(self.keys), "left_semi")
         sent, stored = (F.isnotnull(f"{side}.{self.dated_by}") for side in ("new", "old"))
@@ -165,37 +202,38 @@ class DatedTable(Table):
     def apply(self, changes: DataFrame) -> None:
         """Write changes, which must be stored or checkpointed: they are read several times.
 
-        Mere inserts are appended. If few rows leave, those that stay are rewritten without a shuffle.
+        Emptied periods go first, and those that only gain rows are appended to last. So a merge that is cut off
+        between these writes and repeated finds no key twice.
         """
-        periods = (self._period(day) for day in ("_new_day", "_old_day"))
-        moves = changes.groupBy(*periods).agg(total_bytes(self.keys)).collect()
+        new_period, old_period = (self._period(day) for day in ("_new_day", "_old_day"))
+        moves = changes.groupBy(new_period, old_period).agg(total_bytes(self.keys)).collect()
         gaining = {new for new, _, _ in moves if new}
         losing = {old for _, old, _ in moves if old}
-        arriving = changes.where("_new_day IS NOT NULL").selectExpr(*self.struct.names)
-        if gaining and not losing:
-            self.append(arriving)
-            return
+
+        def arriving(periods: Collection[str]) -> DataFrame:
+            return changes.where(new_period.isin(*periods)).selectExpr(*self.struct.names)
+
         leaving_bytes = sum(size for _, old, size in moves if old)
         leaving = broadcast_if_small(changes.where("_old_day IS NOT NULL").select(*self.keys), leaving_bytes)
 
         def staying(periods: Collection[str]) -> DataFrame:
             return self._read_periods(periods).join(leaving, list(self.keys), "left_anti")
 
-        emptied = losing - gaining
-        if emptied:
+        if emptied := losing - gaining:
             occupied = staying(emptied).select(self._period(self._day(self.dated_by))).distinct()
             emptied -= {row[0] for row in occupied.collect()}
-        # Emptied periods go first: a merge that is cut off and repeated then finds no key twice.
         for period in emptied:
             self._empty_partition(period)
-        if rewritten := (gaining | losing) - emptied:
-            self.replace_partitions(staying(rewritten).unionByName(arriving))
+        if rewritten := losing - emptied:
+            self.replace_partitions(staying(rewritten).unionByName(arriving(rewritten)))
+        if gaining - losing:
+            self.append(arriving(gaining - losing))
 
     def _day(self, column: str) -> Column:
         return F.col(column) if self.struct[self.dated_by].dataType == DateType() else utc_day(column)
 
     def _period(self, day: ColumnOrName) -> Column:
-        return F.trunc(day, self.grain).cast("string")
+        return (as_column(day) if self.grain == "day" else F.trunc(day, self.grain)).cast("string")
 
     def _read_periods(self, periods: Collection[str]) -> DataFrame:
         if not self.exists():
@@ -207,7 +245,7 @@ class DatedTable(Table):
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         dated = rows.to(self.struct).withColumn(PERIOD, self._period(self._day(self.dated_by)))
-        return dated.write.partitionBy(PERIOD)
+        return dated.hint("rebalance", PERIOD).sortWithinPartitions(PERIOD, self.dated_by).write.partitionBy(PERIOD)
 
 
 def touched_days(changes: DataFrame) -> DataFrame:

@@ -5,15 +5,16 @@ jobs keep their state in the silver tables, and use the batch job's merge and re
 micro-batch that was cut off; every write here gives the same result when repeated.
 """
 
-from dataclasses import replace
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.feeds import EVENTS, TICKETS, Feed
+from tallyhouse.feeds import EVENTS, LOADED_AT, TICKETS, Feed
 from tallyhouse.operators.cleaning import quarantined_rows
 from tallyhouse.plans import enrichment, gold, silver
+from tallyhouse.session import concurrently, materialize
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.landing import Landing
 from tallyhouse.sources.table import DatedTable
@@ -31,56 +32,57 @@ DAILY_ACTIVITY = gold.Mart(
 
 
 def bronze_job(landing: Landing, lake: Lake, feed: Feed) -> DataStreamWriter:
-    """Append each arriving CSV file's records to bronze. The file sink's own log makes that exactly once."""
+    """Add each arriving CSV file's records to bronze exactly once. Large files are split as in the batch job."""
     table = lake.bronze(feed)
-    records = landing.read_stream(feed).withColumn("_loaded_at", F.date_trunc("second", F.current_timestamp()))
-    writer = checkpointed(records.to(table.struct), lake, f"bronze_{feed.name}")
-    return writer.format("parquet").partitionBy(table.partition_by).option("path", table.path)
 
+    def take_in(files: DataFrame, epoch: int) -> None:
+        table.write_epoch(landing.records_of(files, feed).withColumn(LOADED_AT, lake.now()), epoch)
 
-def silver_job(raw: DataFrame, lake: Lake, feed: Feed = EVENTS) -> DataStreamWriter:
-    """Keep a feed's silver table and quarantine up to date."""
+    return checkpointed(landing.watch(feed), lake, f"bronze_{feed.name}", table).foreachBatch(take_in)
 
-    def take_in(batch: DataFrame, epoch: int) -> None:
-        _quarantine(lake, feed, batch, epoch)
-        table = lake.silver(feed)
-        table.apply(table.changes(silver.stamped_rows(lake, feed, batch), silver.supersedes(), keys_at_stake=batch))
 
-    return checkpointed(raw, lake, f"silver_{feed.name}").foreachBatch(take_in)
+def silver_job(raw: DataFrame, lake: Lake, feed: Feed = EVENTS, marts: Sequence[gold.Mart] = ()) -> DataStreamWriter:
+    """Keep a feed's silver table and quarantine up to date, and restate each touched day of these daily ``marts``.
 
+    Only the writer of a silver table learns what changed in it, so one job has to keep all of its marts.
+    """
+    table, quarantine = lake.silver(feed), lake.quarantine(feed)
 
-def daily_activity_job(raw_events: DataFrame, lake: Lake) -> DataStreamWriter:
-    """Keep the silver events up to date, and restate the daily activity of each day that they touch."""
+    def merge(batch: DataFrame, epoch: int) -> None:
+        changes = table.changes(silver.stamped_rows(lake, feed, batch), silver.supersedes(), keys_at_stake=batch)
+        _apply_and_restate(lake, feed, table, changes, marts, epoch)
 
     def take_in(batch: DataFrame, epoch: int) -> None:
-        table, events = lake.silver(EVENTS), silver.stamped_rows(lake, EVENTS, batch)
-        changes = table.changes(events, silver.supersedes(), keys_at_stake=batch)
-        _apply_and_restate(lake, EVENTS, table, changes, DAILY_ACTIVITY, epoch)
+        set_aside = partial(quarantine.write_epoch, quarantined_rows(batch, feed), epoch)
+        concurrently(batch.sparkSession, [set_aside, partial(merge, batch, epoch)])
 
-    return checkpointed(raw_events, lake, "daily_activity").foreachBatch(take_in)
+    name = "_".join([f"silver_{feed.name}", *(mart.name for mart in marts)])
+    return checkpointed(raw, lake, name, table, quarantine, *(mart.table(lake) for mart in marts)).foreachBatch(take_in)
 
 
-def topic_trends_job(raw_tickets: DataFrame, lake: Lake, classifier: Classifier) -> DataStreamWriter:
-    """Classify tickets as they arrive, upsert them, and restate the trends of each day that they touch."""
+def daily_activity_job(raw_events: DataFrame, lake: Lake) -> DataStreamWriter:
+    """Keep the silver events up to date, and restate the daily activity of each day that they touch."""
+    return silver_job(raw_events, lake, EVENTS, [DAILY_ACTIVITY])
 
-    def take_in(batch: DataFrame, epoch: int) -> None:
-        tickets = enrichment.classified(lake, silver.stamped_rows(lake, TICKETS, batch), classifier)
-        changes = lake.enriched_tickets.changes(tickets, silver.supersedes(), keys_at_stake=batch)
-        _apply_and_restate(lake, TICKETS, lake.enriched_tickets, changes, gold.SUPPORT_TOPIC_TRENDS, epoch)
 
-    return checkpointed(raw_tickets, lake, "topic_trends").foreachBatch(take_in)
+def topic_trends_job(raw_tickets: DataFrame, lake: Lake, classifier: Classifier) -> DataStreamWriter:
+    """Upsert arriving tickets, classify those that win, and restate the trends of each day that they touch."""
+    table, mart = lake.enriched_tickets, gold.SUPPORT_TOPIC_TRENDS
 
+    def take_in(batch: DataFrame, epoch: int) -> None:
+        winners = table.changes(silver.stamped_rows(lake, TICKETS, batch), silver.supersedes(), keys_at_stake=batch)
+        changes = materialize(enrichment.classified(lake, winners, classifier))
+        _apply_and_restate(lake, TICKETS, table, changes, [mart], epoch)
 
-def _quarantine(lake: Lake, feed: Feed, batch: DataFrame, epoch: int) -> None:
-    """Write the rejects to a partition of their own, which a repeated micro-batch replaces."""
-    table = lake.quarantine(feed)
-    by_epoch = replace(table, schema=f"{table.schema}, _epoch bigint", partition_by="_epoch")
-    by_epoch.replace_partitions(quarantined_rows(batch, feed).withColumn("_epoch", F.lit(epoch)))
+    return checkpointed(raw_tickets, lake, "topic_trends", table, mart.table(lake)).foreachBatch(take_in)
 
 
 def _apply_and_restate(
-    lake: Lake, feed: Feed, facts: DatedTable, changes: DataFrame, mart: gold.Mart, epoch: int
+    lake: Lake, feed: Feed, facts: DatedTable, changes: DataFrame, marts: Sequence[gold.Mart], epoch: int
 ) -> None:
-    silver.log_touched_days(lake, feed, changes, epoch)
+    if marts:
+        silver.log_touched_days(lake, feed, changes, epoch)
     facts.apply(changes)
-    gold.restate(lake, mart, facts, silver.days_touched_by(lake, feed, epoch))
+    for mart in marts:
+        days = silver.days_touched_by(lake, feed, epoch)
+        gold.restate(lake, mart, facts.read_days(days), days)

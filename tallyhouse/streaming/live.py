@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.experiments.conversions import IN_OWN_WORKSPACE
-from tallyhouse.feeds import ASSIGNMENTS, EVENTS
+from tallyhouse.feeds import ASSIGNMENTS, EVENTS, LINEAGE
 from tallyhouse.functions.periods import DAY, shifted, time_slot
 from tallyhouse.operators.validation import valid_rows
 from tallyhouse.operators.versions import first_per_key
@@ -18,28 +18,20 @@ from tallyhouse.streaming.runner import checkpointed
 from tallyhouse.usage.funnels import STAGES
 
 _HOUR = ("window_start", "window_end", "event_name")
+RESEND_WAYS = 64
 
 
 def hourly_counts_job(raw_events: DataFrame, lake: Lake) -> DataStreamWriter:
-    """Log how many new events each micro-batch brings to each hour and feature; :func:`hourly_counts` adds them up.
-
-    An event is new if no other micro-batch has seen it. An aggregate tells that, rather than ``dropDuplicates``,
-    because it combines copies before the shuffle: a flood of resends never meets in one task.
-    """
-    new_events = (
-        valid_rows(raw_events, EVENTS)
-        .select(F.window("event_ts", "1 hour"), "event_name", "event_id", F.current_timestamp().alias("batch_time"))
-        .selectExpr("*", "window.start AS window_start", "window.end AS window_end")
-        .groupBy(*_HOUR, "event_id")
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-    )
+    """Log how many new events each micro-batch brings to each hour and feature; :func:`hourly_counts` adds them up."""
+    hourly = valid_rows(raw_events, EVENTS).withColumn("window", F.window("event_ts", "1 hour"))
+    hourly = hourly.selectExpr("*", "window.start AS window_start", "window.end AS window_end")
+    new_events = _without_resends(hourly, *_HOUR, "event_id")
 
     def emit(batch: DataFrame, epoch: int) -> None:
         counts = batch.groupBy(*_HOUR).agg(F.count("*").alias("new_events"), F.lit(epoch).alias("_epoch"))
         _hourly_log(lake).replace_partitions(counts)
 
-    return checkpointed(new_events, lake, "hourly_feature_counts").outputMode("update").foreachBatch(emit)
+    return checkpointed(new_events, lake, "hourly_feature_counts", _hourly_log(lake)).foreachBatch(emit)
 
 
 def hourly_counts(lake: Lake) -> DataFrame:
@@ -66,7 +58,7 @@ def milestones_job(raw_events: DataFrame, lake: Lake) -> DataStreamWriter:
     def emit(touched: DataFrame, epoch: int) -> None:
         milestones_log(lake).replace_partitions(touched.withColumn("_epoch", F.lit(epoch)))
 
-    return checkpointed(reached, lake, "activation_milestones").outputMode("update").foreachBatch(emit)
+    return checkpointed(reached, lake, "activation_milestones", milestones_log(lake)).outputMode("update").foreachBatch(emit)
 
 
 def milestones(lake: Lake) -> DataFrame:
@@ -81,37 +73,43 @@ def milestones_log(lake: Lake) -> Table:
 
 
 def conversions_table(lake: Lake) -> Table:
-    schema = """experiment_id string, variant string, user_id string, workspace_id string, assigned_at timestamp,
+    schema = """experiment_id string, variant string, user_id string, assigned_at timestamp,
                 event_id string, event_ts timestamp"""
     return lake.table("gold", "experiment_conversions", schema)
 
 
-def conversions_job(raw_assignments: DataFrame, raw_events: DataFrame, lake: Lake, days: int = 7) -> DataStreamWriter:
+def conversions_job(
+    raw_assignments: DataFrame, raw_events: DataFrame, lake: Lake, days: int = 7, ways: int = 8
+) -> DataStreamWriter:
     """Credit each assignment with its user's publishes of the first ``days``, whichever side arrives first.
 
-    Time is cut into slots of that length and the slot is part of the join key. An assignment can only match
-    its own slot and the next, so a busy account's state is spread out and no probe scans all of it. Resends are
-    dropped on both sides first.
+    Time is cut into slots of that length and the slot is part of the join key. An assignment can only match its
+    own slot and the next, so no probe scans all of an account's state. A slot's publishes are split ``ways`` ways
+    by their ids, and assignments are repeated for each. Every match is written once.
     """
     span = days * DAY
     assigned_slot = time_slot("assigned_at", span)
+    assigned = valid_rows(raw_assignments, ASSIGNMENTS)
     assignments = (
-        valid_rows(raw_assignments, ASSIGNMENTS)
-        .select("experiment_id", "variant", *IN_OWN_WORKSPACE, "assigned_at")
-        .dropDuplicates()
+        _without_resends(assigned, "experiment_id", "variant", *IN_OWN_WORKSPACE, "assigned_at")
         .withColumn("slot", F.explode(F.array(assigned_slot, assigned_slot + 1)))
+        .withColumn("way", F.explode(F.sequence(F.lit(0), F.lit(ways - 1))))
     )
-    publishes = (
-        valid_rows(raw_events, EVENTS)
-        .where("event_name = 'publish'")
-        .select(*IN_OWN_WORKSPACE, "event_id", "event_ts")
-        .dropDuplicates()
-        .withColumn("slot", time_slot("event_ts", span))
+    published = valid_rows(raw_events, EVENTS).where("event_name = 'publish'")
+    publishes = _without_resends(published, *IN_OWN_WORKSPACE, "event_id", "event_ts").withColumns(
+        {"slot": time_slot("event_ts", span), "way": F.pmod(F.hash("event_id"), ways)}
     )
     table = conversions_table(lake)
     matches = (
-        assignments.join(publishes, [*IN_OWN_WORKSPACE, "slot"])
+        assignments.join(publishes, [*IN_OWN_WORKSPACE, "slot", "way"])
         .where((F.col("event_ts") >= F.col("assigned_at")) & (F.col("event_ts") < shifted("assigned_at", span)))
         .select(*table.struct.names)
+        .dropDuplicates()
     )
-    return checkpointed(matches, lake, "experiment_conversions").format("parquet").option("path", table.path)
+    return checkpointed(matches, lake, "experiment_conversions", table).format("parquet").option("path", table.path)
+
+
+def _without_resends(rows: DataFrame, *columns: str) -> DataFrame:
+    """Each combination of the columns once. Copies are first thinned out apart, so a flood never meets in one task."""
+    spread = rows.select(*columns, F.pmod(F.hash(*LINEAGE), RESEND_WAYS).alias("_way"))
+    return spread.dropDuplicates().drop("_way").dropDuplicates()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.sources.lake import Lake
+from tallyhouse.sources.table import Table
 
 # Nothing expires from the jobs' state, so it is kept on executors' disks rather than on their heaps.
 STATE_SETTINGS = {
@@ -15,30 +16,42 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# The number of state partitions, which is fixed at a job's first start, and of tasks that list new files.
-ONE_PER_CORE = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+STATE_PARTITIONS = 200
 
 _settings_lock = threading.Lock()
 
 
-def checkpointed(rows: DataFrame, lake: Lake, job: str) -> DataStreamWriter:
-    """A writer that keeps its progress and state in the lake."""
+def checkpointed(rows: DataFrame, lake: Lake, job: str, *tables: Table) -> DataStreamWriter:
+    """A writer that keeps its progress and state in the lake, and has claimed the ``tables`` that it will write."""
+    lake.claim(job, *tables)
     return rows.writeStream.option("checkpointLocation", f"{lake.root}/checkpoints/{job}")
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, every: str | None = None) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, every: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Start a job: to run ``every`` so often ('5 minutes'), or else to take in what has arrived and stop.
 
-    The settings above apply to this job alone, and only where the session has no value of its own.
+    A job's first start fixes its ``state_partitions`` for good. By default there are ``STATE_PARTITIONS``, or one per
+    core in a local session. These defaults apply to this job alone, and only where the session has no value.
     """
-    settings = STATE_SETTINGS | dict.fromkeys(ONE_PER_CORE, spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    usual = cores if spark.sparkContext.master.startswith("local") else STATE_PARTITIONS
+    settings = STATE_SETTINGS | {
+        "spark.sql.shuffle.partitions": usual,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": usual,
+    }
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _settings_lock:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        before = {key: spark.conf.get(key, None) for key in settings}
+        chosen = {key: value for key, value in settings.items() if before[key] is None}
+        chosen |= {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
         try:
-            for key in unset:
-                spark.conf.set(key, settings[key])
+            for key, value in chosen.items():
+                spark.conf.set(key, value)
             return triggered.start()
         finally:
-            for key in unset:
+            for key in chosen:
                 spark.conf.unset(key)
+                if before[key] is not None:
+                    spark.conf.set(key, before[key])

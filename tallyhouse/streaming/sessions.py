@@ -4,12 +4,13 @@ Spark's session windows only emit what a watermark has closed, and here nothing
 stores the sessions and the events' times, and cuts again only the sessions that new events come near.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.feeds import EVENTS
-from tallyhouse.functions.periods import shifted, utc_month
+from tallyhouse.functions.columns import ColumnOrName, any_of
+from tallyhouse.functions.periods import is_among, shifted, utc_month
 from tallyhouse.operators.skew import SALT, salted
 from tallyhouse.operators.validation import valid_rows
 from tallyhouse.session import materialize
@@ -40,12 +41,17 @@ def sessions_job(raw_events: DataFrame, lake: Lake, idle_seconds: int = IDLE_SEC
         # Spans are logged before any session goes, so that a repeat also cuts those that are gone already.
         span_log.append(_spans_to_reopen(arrived, sessions.read(), idle_seconds).withColumn("_epoch", F.lit(epoch)))
         logged = span_log.read().where(F.col("_epoch") == epoch)
-        spans = logged.groupBy("user_id").agg(F.min("since").alias("since"), F.max("until").alias("until"))
+        covered = F.explode(F.sequence(utc_month("since"), utc_month("until"), F.expr("INTERVAL 1 MONTH")))
+        spans = materialize(logged.select("user_id", "since", "until", covered.alias("month")).distinct())
+        months = [row.month for row in spans.select("month").distinct().collect()]
 
-        reopened = sessions.read().join(spans, "user_id").where("session_start BETWEEN since AND until")
-        first_month = logged.agg(utc_month(F.min("since"))).scalar()
-        events, spans = salted(seen.read().where(F.col("month") >= first_month), spans, spread_by="event_ts")
-        affected = events.join(spans, ["user_id", SALT]).where("event_ts BETWEEN since AND until")
+        def within_spans(rows: DataFrame, time: str) -> DataFrame:
+            rows, own_spans = salted(rows, spans, "user_id", spread_by=time)
+            return rows.join(own_spans, ["user_id", "month", SALT]).where(f"{time} BETWEEN since AND until")
+
+        started = sessions.read_periods(months).withColumn("month", utc_month("session_start"))
+        reopened = within_spans(started, "session_start")
+        affected = within_spans(seen.read().where(is_among("month", months)), "event_ts")
         recut = (
             with_sessions(affected.select(*arrived.columns), idle_seconds)
             .groupBy("user_id", "session_start")
@@ -54,20 +60,28 @@ def sessions_job(raw_events: DataFrame, lake: Lake, idle_seconds: int = IDLE_SEC
         sessions.apply(materialize(sessions.swapping(reopened.select(*sessions.keys), recut)))
 
     arrivals = valid_rows(raw_events, EVENTS).select("user_id", "event_ts", "event_id")
-    return checkpointed(arrivals, lake, "user_sessions").foreachBatch(take_in)
+    return checkpointed(arrivals, lake, "user_sessions", sessions, seen).foreachBatch(take_in)
 
 
 def _spans_to_reopen(arrived: DataFrame, sessions: DataFrame, idle_seconds: int) -> DataFrame:
-    """Per user: the time from their first new event to their last, widened to take in each session it nears."""
-    new = arrived.groupBy("user_id").agg(F.min("event_ts").alias("first"), F.max("event_ts").alias("last"))
-    nears = (
-        (F.col("user_id") == F.col("owner"))
-        & (F.col("session_end") >= shifted("first", -idle_seconds))
-        & (F.col("session_start") <= shifted("last", idle_seconds))
-    )
+    """Per user and month: the time from the first new event to the last, widened to take in each session it nears.
+
+    Sessions that are near no month's new events are skipped by their files' statistics.
+    """
+    first, last = F.min("event_ts").alias("first"), F.max("event_ts").alias("last")
+    reaches = arrived.groupBy(utc_month("event_ts")).agg(F.unix_micros(first), F.unix_micros(last)).collect()
+
+    def nears(since: ColumnOrName, until: ColumnOrName) -> Column:
+        ends_after = F.col("session_end") >= shifted(since, -idle_seconds)
+        return ends_after & (F.col("session_start") <= shifted(until, idle_seconds))
+
+    near_any = any_of(nears(*(F.timestamp_micros(F.lit(micros)) for micros in reach)) for _, *reach in reaches)
+    candidates = sessions.where(near_any).withColumnRenamed("user_id", "owner")
     return (
-        new.join(sessions.withColumnRenamed("user_id", "owner"), nears, "left")
-        .groupBy("user_id")
+        arrived.groupBy("user_id", utc_month("event_ts").alias("month"))
+        .agg(first, last)
+        .join(candidates, (F.col("user_id") == F.col("owner")) & nears("first", "last"), "left")
+        .groupBy("user_id", "month")
         .agg(
             F.min(F.least("first", "session_start")).alias("since"),
             F.max(F.greatest("last", "session_end")).alias("until"),

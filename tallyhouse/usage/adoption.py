@@ -52,7 +52,7 @@ def adoption_by_plan(events: DataFrame, plan_periods: DataFrame) -> DataFrame:
     A workspace's periods don't overlap and there is at most one per drop, so the join adds no rows.
     """
     dated = events.select("workspace_id", "user_id", "event_name", utc_day("event_ts").alias("day"))
-    usage, plans = salted(dated, plan_periods, spread_by="day")
+    usage, plans = salted(dated, plan_periods, "workspace_id", spread_by="day")
     on_plan = F.expr(
         f"""usage.workspace_id = plan.workspace_id AND usage.{SALT} = plan.{SALT}
             AND day >= valid_from AND (valid_to IS NULL OR day < valid_to)"""

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import looked_up
 from tallyhouse.functions.numbers import total
-from tallyhouse.functions.periods import HOUR, month_label, seconds_between, time_slot, utc_day, utc_month, utc_week
+from tallyhouse.functions.periods import HOUR, month_label, seconds_between, utc_day, utc_month, utc_week
+from tallyhouse.operators.asof import with_bounded_slots
 from tallyhouse.operators.asof import aggregate_as_of
 from tallyhouse.operators.quantiles import exact_percentiles
 from tallyhouse.session import materialize
@@ -52,9 +53,9 @@ def ordered_funnel(events: DataFrame, stages: Mapping[str, str] = STAGES, slot_s
     staged = events.where(F.col("event_name").isin(names)).select(
         "workspace_id",
         "event_ts",
-        time_slot("event_ts", slot_seconds).alias("slot"),
         F.array_position(F.lit(names), F.col("event_name")).cast("int").alias("stage"),
     )
+    staged = with_bounded_slots(staged, ["workspace_id"], "event_ts", slot_seconds).withColumnRenamed("_slot", "slot")
 
     # An event's reach is the last stage of the longest chain that it starts within its slot.
     from_here_on = Window.partitionBy("workspace_id", "slot").orderBy(F.desc("event_ts"), F.desc("stage"))

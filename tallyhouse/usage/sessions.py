@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import HOUR, MICROS, micros_between, time_slot
+from tallyhouse.operators.asof import with_bounded_slots
 from tallyhouse.session import materialize
 
 IDLE_SECONDS = 1_800
@@ -98,8 +99,9 @@ def _with_previous(events: DataFrame) -> DataFrame:
             }
         )
 
-    slotted = events.select("user_id", "event_ts", "event_id", "event_name", time_slot("event_ts", HOUR).alias("slot"))
-    local = linked(slotted, "user_id", "slot").withColumn("opens_slot", F.isnull("gap"))
+    steps = events.select("user_id", "event_ts", "event_id", "event_name")
+    slotted = with_bounded_slots(steps, ["user_id"], "event_ts", HOUR)
+    local = linked(slotted, "user_id", "_slot").withColumn("opens_slot", F.isnull("gap"))
     inner = local.where("NOT opens_slot AND NOT is_last")
     edges = local.where("opens_slot OR is_last").withColumnsRenamed({"previous_name": "local_name", "gap": "local_gap"})
     stitched = linked(edges, "user_id").withColumns(

@@ -1,7 +1,7 @@
 """The batch job from CSV files to gold, on a story small enough to check by hand. Its people are made up."""
 
 from dataclasses import replace
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -151,7 +151,7 @@ def test_logs_of_the_last_drop(job):
 
 
 def test_the_late_drop_restated_one_day_and_corrected_a_ticket(job):
-    assert tuples(silver.days_touched_by(job.lake, EVENTS, 3)) == [("2026-03-03",)]
+    assert silver.days_touched_by(job.lake, EVENTS, 3) == [date(2026, 3, 3)]
     assert ("case-2", "resolved") in tuples(job.lake.enriched_tickets.read(), "ticket_id", "resolution_status")
 
 
@@ -167,10 +167,11 @@ def test_personal_data_is_in_bronze_files_only(job):
     assert {path.relative_to(root).parts[0] for path in revealing} == {"bronze"}
 
 
-def test_replaying_an_old_drop_changes_no_table(job):
-    before = contents(job.lake)
+def test_replaying_an_old_drop_changes_no_table_and_no_silver_file(job):
+    before, silver_files = contents(job.lake), set(Path(job.lake.root, "silver").rglob("*.parquet"))
     job.run(SEED)
     assert contents(job.lake) == before
+    assert set(Path(job.lake.root, "silver").rglob("*.parquet")) == silver_files
 
 
 def test_a_second_delivery_withdraws_what_it_lacks(spark, lake, tmp_path):

@@ -69,7 +69,7 @@ def test_logged_replies_are_used_and_rules_fill_the_gaps(spark, awkward):
         else (row["ticket_id"], KeywordClassifier().name, by_rules[row["ticket_id"]])
         for row in expected("provider_verdicts", awkward).to_pylist()
     ]
-    enriched = queries.language_model_enrichment(spark, awkward)
+    enriched = queries.logged_reply_enrichment(spark, awkward)
     assert tuples(enriched, "ticket_id", "classifier", "topic") == sorted(wanted)
 
 
@@ -82,7 +82,7 @@ def test_only_new_and_changed_tickets_are_classified_again(lake, tickets):
         ticket("4", "a b", priority="low"),
         ticket("6", "a b"),
     )
-    actions = enrichment.enrich(lake, later, answering("second"))
+    actions = enrichment.enrich(lake, later, answering("second")).select("ticket_id", "action")
     assert tuples(actions) == list(zip("23456", ["reused", "reclassified", "reclassified", "withdrawn", "new"]))
     assert tuples(lake.enriched_tickets.read(), "ticket_id", "topic", "user_comment") == [
         ("1", "first", ""),

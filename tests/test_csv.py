@@ -1,5 +1,6 @@
 """Reading drops, against Python's own CSV reader. The odd files written here are made up for the tests."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -9,7 +10,9 @@ from tallyhouse.plans.queries import ingest_lineage
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.landing import Landing
 from tallyhouse.sources.queries import csv_drop_scan, drop_schema_drift
+from tallyhouse.streaming.layers import bronze_job
 from tallyhouse.streaming.queries import stream_bronze_ingest
+from tallyhouse.streaming.replay import catch_up
 from tests.awkward_data import csv_lines, csv_records, read
 from tests.rows import ticket, tuples, write_drop
 
@@ -135,3 +138,34 @@ def test_files_are_delivered_alike_to_a_store_that_python_cannot_reach(spark, aw
         for root in (str(tmp_path / "mounted"), "viewfs://store/drops/remote")
     )
     assert remote == mounted != []
+    for batch_id in {record._batch_id for record in mounted}:
+        one_drop = Landing(spark, "viewfs://store/drops/remote").read(TICKETS, batch_id)
+        assert one_drop.count() == sum(record._batch_id == batch_id for record in mounted)
+
+
+def test_stray_and_unclosed_quotes_give_the_same_records_whole_and_in_tiny_splits(spark, tmp_path):
+    rng, folder = random.Random(0), tmp_path / "d1" / TICKETS.name
+    folder.mkdir(parents=True)
+    pieces = ['"', '"', '""', ',"', '",', ",", ",", "\n", "\n", "\r\n", "\r", "a", "bc", '5" disk']
+    bodies = ["".join(rng.choices(pieces, k=rng.randint(0, 40))) for _ in range(60)]
+    bodies += ['"a ""b"",\r\nc",T1\r\na\rb,T2\n5" disk,T3\n \nlast,"T4\r"', 'x,T1\n"never closed,T2\ny,T3\n"",T4\r']
+    for number, body in enumerate(bodies):
+        header = rng.choice(["feedback_text,ticket_id,user_comment\n", '\nfeedback_text,"odd\nname",ticket_id\r\n'])
+        (folder / f"{number}~part.csv").write_bytes((header + body).encode())
+
+    def in_order(landing):
+        return landing.read(TICKETS).orderBy(*POSITION).drop("_line_no").collect()
+
+    tiny_splits = spark.newSession()
+    tiny_splits.conf.set("spark.sql.files.maxPartitionBytes", 25)
+    tiny_splits.conf.set("spark.sql.files.maxPartitionNum", 8)
+    assert in_order(Landing(tiny_splits, str(tmp_path), whole_file_bytes=1)) == in_order(Landing(spark, str(tmp_path)))
+
+
+def test_a_stream_splits_large_files_too(spark, lake, tmp_path):
+    write_drop(tmp_path / "a b", "d1", {TICKETS: [ticket("T1", "short")]})
+    write_drop(tmp_path / "a b", "d2", {TICKETS: [ticket(f"T{number}", 'a\n"b"') for number in range(50)]})
+    landing = Landing(spark, str(tmp_path / "a b"), whole_file_bytes=500)
+    catch_up(spark, [bronze_job(landing, lake, TICKETS)])
+    columns = (*TICKETS.columns, "_batch_id", "_source_file")
+    assert tuples(lake.raw(TICKETS), *columns) == tuples(Landing(spark, landing.root).read(TICKETS), *columns)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import frames, merge, skew
-from tallyhouse.operators.asof import aggregate_as_of
+from tallyhouse.operators.asof import aggregate_as_of, with_bounded_slots
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.quantiles import exact_percentiles
 from tests.rows import at, frame, tuples
@@ -36,7 +36,8 @@ def test_compare_takes_null_as_equal_to_null(spark):
 
 @pytest.mark.parametrize("ahead", [False, True])
 @pytest.mark.parametrize("slot_seconds", [1, 7, 1_000])
-def test_as_of_aggregates_do_not_depend_on_the_slots(spark, ahead, slot_seconds):
+def test_as_of_aggregates_do_not_depend_on_the_slots(spark, monkeypatch, ahead, slot_seconds):
+    monkeypatch.setattr(skew, "HOT_ROWS", 10)
     random = Random(3)
     facts = [(random.choice("aab"), random.randrange(40), random.randrange(-9, 10)) for _ in range(80)]
     probes = [(random.choice("abc"), random.randrange(-2, 43)) for _ in range(60)]
@@ -84,7 +85,9 @@ def test_skew_joins_equal_a_plain_join_on_either_side_of_the_size_check(spark, m
     sizes = frame(spark, "key string, size int", ("a", 4), ("b", 2))
     plain = tuples(rows.join(sizes, "key"))
     assert tuples(skew.lookup_join(sizes, "key", "size", hot_rows=3)(rows)) == plain
-    facts, dimension = skew.salted(rows, sizes, spread_by="n")
+    monkeypatch.setattr(skew, "HOT_ROWS", 3)
+    facts, dimension = skew.salted(rows, sizes, "key", spread_by="n")
+    assert tuples(dimension, "key") == list(zip("ab" if broadcast_bytes else "aab"))
     assert tuples(facts.join(dimension, ["key", skew.SALT]).drop(skew.SALT)) == plain
 
 
@@ -99,3 +102,10 @@ def test_an_observation_that_is_never_reported_is_computed(spark, monkeypatch):
     rows, largest = frames.observed(spark.range(5), "max(id)")
     assert largest() == 4
     rows.collect()
+
+
+def test_a_burst_within_one_slot_is_cut_into_small_ones(spark, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_ROWS", 10)
+    rows = frame(spark, "key string, at timestamp", *(("hot", at(n / 7)) for n in range(100)), ("calm", at(1)))
+    slots = with_bounded_slots(rows, ["key"], "at", 3_600).groupBy("key", "_slot").count()
+    assert max(tuples(slots, "count")) <= (11,)

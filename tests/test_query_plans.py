@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
 
 from tallyhouse.__main__ import entry_points
+from tallyhouse.sources.landing import Landing
 from tallyhouse.usage.queries import daily_activity
 
 ANALYTICS = {
@@ -31,3 +33,22 @@ def test_current_rows_are_pruned_and_deduplicated_before_the_shuffle(spark, awkw
     before_shuffle = planned(daily_activity(spark, awkward)).split("Exchange hashpartitioning(event_id")[1]
     assert re.search("WindowGroupLimit .* Partial", before_shuffle)
     assert "project_id" not in before_shuffle
+
+
+@pytest.mark.parametrize("name", ["csv_drop_scan", "ingest_lineage", "keyed_upsert", "quality_report"])
+def test_loading_and_publishing_need_no_python_rows_even_on_a_remote_store(spark, awkward, tmp_path, monkeypatch, name):
+    def recording(writer):
+        def write(self, *arguments, **options):
+            plans.append(planned(self._df))
+            return writer(self, *arguments, **options)
+
+        return write
+
+    plans, store = [], name.replace("_", "-")
+    spark.sparkContext._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{store}.link./all", tmp_path.as_uri())
+    monkeypatch.setattr(Landing, "scratch", lambda session: Landing(session, f"viewfs://{store}/all/landing"))
+    for method in ("parquet", "text"):
+        monkeypatch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
+    entry_points()[name](spark, awkward)
+    assert plans
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", "".join(plans))

@@ -5,12 +5,13 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyhouse.feeds import ASSIGNMENTS, EVENTS
+from tallyhouse.feeds import ASSIGNMENTS, EVENTS, TICKETS
 from tallyhouse.sources.landing import Landing
 from tallyhouse.sources.table import DatedTable, Table
 from tallyhouse.streaming import layers, live, runner, sessions
 from tallyhouse.streaming.replay import catch_up, watch
-from tests.rows import event, exported, tuples, write_drop
+from tallyhouse.support.providers import ProviderClassifier
+from tests.rows import event, exported, ticket, tuples, write_drop
 
 
 class Inbox:
@@ -129,3 +130,23 @@ def test_a_running_job_picks_up_csv_drops(spark, lake, tmp_path):
     finally:
         query.stop()
     assert tuples(layers.DAILY_ACTIVITY.table(lake).read()) == [("2026-03-03", 1, 1, 1)]
+
+
+def test_a_flood_of_resends_and_a_busy_account_give_each_match_once(spark, lake, inbox, tmp_path):
+    assignments = Inbox(spark, tmp_path / "assignments", ASSIGNMENTS)
+    values = [["X", workspace, "U1", "Tour", "control", "2026-03-02T00:00:00Z"] for workspace in ("W1", "W2")]
+    records = [dict(zip(ASSIGNMENTS.columns, row)) for row in values]
+    exported(spark, ASSIGNMENTS, *records).write.parquet(assignments.folder, mode="append")
+    busy = [event(f"E{number}", "2026-03-02T12:00:00Z", "publish") for number in range(100)]
+    job = live.conversions_job(assignments.stream, inbox.stream, lake)
+    inbox.deliver(job, *busy, *busy[:1] * 500, busy[0] | {"workspace_id": "W2"})
+    assert live.conversions_table(lake).read().count() == 100
+
+
+def test_only_tickets_that_win_the_merge_are_classified(spark, lake, tmp_path):
+    inbox = Inbox(spark, tmp_path / "tickets", TICKETS)
+    picky = ProviderClassifier("picky", lambda request: '{"topic": "any"}' if "newer" in request else 1 / 0)
+    job = layers.topic_trends_job(inbox.stream, lake, picky)
+    inbox.deliver(job, ticket("T1", "newer", batch_id="2"))
+    inbox.deliver(job, ticket("T1", "older", batch_id="1"))
+    assert tuples(lake.enriched_tickets.read(), "feedback_text", "topic") == [("newer", "any")]

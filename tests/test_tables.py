@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import skew
 from tallyhouse.session import scratch_folder, shared_folder
-from tallyhouse.sources.table import DatedTable, Table, touched_days
+from tallyhouse.sources.table import DatedTable, KeyedTable, Table, touched_days
 from tests.rows import frame, tuples
 
 
@@ -36,13 +36,29 @@ def test_replacing_partitions_leaves_the_others_untouched(spark, tmp_path):
     assert files(table, "007") == untouched
 
 
-def test_upsert_creates_the_table_and_is_idempotent(spark, tmp_path):
+def test_upsert_creates_the_table_is_idempotent_and_leaves_other_buckets_alone(spark, tmp_path):
     schema = "id int, value string"
-    table = Table(spark, str(tmp_path / "table"), schema)
-    table.upsert(frame(spark, schema, (1, "a"), (2, "b")), ["id"])
+    table = KeyedTable(spark, str(tmp_path / "table"), schema, keys=("id",), buckets=101)
+    table.upsert(frame(spark, schema, (1, "a"), (2, "b")))
+    first_files = files(table, "")
     for _ in range(2):
-        table.upsert(frame(spark, schema, (2, None), (3, "c")), ["id"])
+        table.upsert(frame(spark, schema, (2, None), (3, "c")))
+    with pytest.raises(ValueError, match="repeat a key"):
+        table.upsert(frame(spark, schema, (4, "d"), (4, "e")))
     assert tuples(table.read()) == [(1, "a"), (2, None), (3, "c")]
+    assert len(first_files & files(table, "")) == 1
+
+
+def test_a_period_gets_one_file_however_many_tasks_wrote_and_keeps_it_when_it_only_gains_rows(spark, tmp_path):
+    table = DatedTable(spark, str(tmp_path / "t"), "id bigint, due date", keys=("id",), dated_by="due", grain="day")
+    table.overwrite(spark.range(0, 300, 1, 32).selectExpr("id", "make_date(2026, 3, id % 3 + 1) AS due"))
+    first, second, third = (files(table, f"2026-03-0{day}") for day in "123")
+    assert len(first) == len(second) == len(third) == 1
+    table.apply(table.changes(spark.range(1).selectExpr("id", "DATE '2026-03-02' AS due"), F.lit(True)))
+    assert not first & files(table, "")
+    assert second < files(table, "2026-03-02")
+    assert third == files(table, "2026-03-03")
+    assert tuples(table.read().groupBy("due").count(), "count") == [(99,), (100,), (101,)]
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, skew.BROADCAST_BYTES])
@@ -64,7 +80,7 @@ def test_a_merge_rewrites_only_the_periods_it_touches(spark, tmp_path, monkeypat
     stored = dict(tuples(table.read(), "id", "due"))
     assert stored == {1: "2026-01-05", 2: "2026-04-01", 3: "2026-03-05", 5: "2026-04-02"}
     assert tuples(touched_days(changes)) == [("2026-02-05",), ("2026-03-06",), ("2026-04-01",), ("2026-04-02",)]
-    assert tuples(table.read_days(touched_days(changes)), "id") == [(2,), (5,)]
+    assert tuples(table.read_days([row.day for row in touched_days(changes).collect()]), "id") == [(2,), (5,)]
     assert files(table, "2026-01") == january
 
 
