@@ -18,7 +18,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def graded(labels: DataFrame) -> DataFrame:
     """The two verdicts as one ``grade``: junk, then well-formed but toxic, then clean. Null if they don't tell."""
-    grade = (
-        F.when(F.col("quality") == 0, JUNK).when(F.col("toxic") == 1, TOXIC).when(F.col("quality") == 1, CLEAN)
-    )
+    grade = F.when(F.col("quality") == 0, JUNK).when(F.col("toxic") == 1, TOXIC).when(F.col("quality") == 1, CLEAN)
     return labels.select("doc_id", grade.alias("grade"))

@@ -12,7 +12,7 @@ from tallyhouse.llm.crf import Chain, Crf
 from tallyhouse.llm.html_blocks import Page
 from tallyhouse.llm.html_features import N_STEP_KINDS, chain_of
 from tallyhouse.llm.html_labels import declared_main_text, relaid
-from tallyhouse.llm.tasks import batch_function, equip_workers, parts_for
+from tallyhouse.llm.tasks import batch_function, equip_workers, hash_sample, parts_for
 from tallyhouse.session import scratch_table
 
 LABELLED = "html string, main_text string"
@@ -34,7 +34,7 @@ class Extractor:
         Rows in which either is null are ignored. Without any row, the model keeps nothing.
         """
         equip_workers(labelled.sparkSession)
-        sample = _sample(labelled.select("html", "main_text").dropna(), max_pages)
+        sample = hash_sample(labelled.select("html", "main_text").dropna(), "html", max_pages)
         example = F.arrow_udf(_examples, EXAMPLE)(F.make_valid_utf8("html"), F.make_valid_utf8("main_text"))
         examples = sample.select(example.alias("example")).select("example.*").toArrow().to_pydict()
         chains = list(map(Chain, examples["features"], examples["steps"]))
@@ -64,7 +64,7 @@ def weakly_labelled(pages: DataFrame, max_pages: int = 200, layouts: int = 800)
     They are those whose markup declares an article, and about ``layouts`` rearrangements of them all.
     """
     spark = pages.sparkSession
-    sample = scratch_table(_sample(pages.select(F.make_valid_utf8("html").alias("html")).dropna(), max_pages))
+    sample = hash_sample(pages.select(F.make_valid_utf8("html").alias("html")), "html", max_pages).dropna()
     declared = batch_function(spark, _declared_main_texts, "string")
     copies = sample.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(parts_for(layouts, sample.count() or 1)))))
     rearranged = F.arrow_udf(_relaid_pages, LABELLED)("html", F.xxhash64("html", "copy"))
@@ -72,10 +72,6 @@ def weakly_labelled(pages: DataFrame, max_pages: int = 200, layouts: int = 800)
     return scratch_table(sample.withColumn("main_text", declared("html")).unionByName(rearranged)).dropna()
 
 
-def _sample(pages: DataFrame, count: int) -> DataFrame:
-    return pages.withColumn("rank", F.xxhash64("html")).orderBy("rank").limit(count).drop("rank")
-
-
 def _declared_main_texts(htmls: pa.Array) -> pa.Array:
     return pa.array(map(declared_main_text, htmls.to_pylist()), pa.string())
 

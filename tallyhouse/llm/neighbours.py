@@ -45,8 +45,8 @@ def nearest_neighbours(
     vectors = vectors.withColumn("task", F.expr(f"explode(sequence(part * {blocks}, (part + 1) * {blocks} - 1))"))
     queries = queries.withColumn("task", F.expr(f"explode(sequence(part, {shards * blocks - 1}, {blocks}))"))
     search = partial(_search_shard, k=k, trees=trees, miss_probability=miss_probability, seed=seed)
-    schema = "query_id long, vec_id long, score double"
-    found = per_group_pair(dealt(vectors, "task"), dealt(queries, "task"), search, schema)
+    tasks = (dealt(rows, "task", n_groups=shards * blocks) for rows in (vectors, queries))
+    found = per_group_pair(*tasks, search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 

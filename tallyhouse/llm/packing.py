@@ -48,7 +48,7 @@ def pack(
     shards = parts_for(pieces.agg(F.sum(F.col("n_tokens") + PIECE_WEIGHT)).first()[0], shard_tokens)
     sharded = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "start", "n_tokens"), shards))
     schema = f"{pieces.schema.toNullable().toDDL()}, sequence_id long, capacity long, position long"
-    return per_group(dealt(sharded, "shard"), partial(_pack_shard, costs=dict(costs)), schema)
+    return per_group(dealt(sharded, "shard", n_groups=shards), partial(_pack_shard, costs=dict(costs)), schema)
 
 
 def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int], list[int], list[int]]:

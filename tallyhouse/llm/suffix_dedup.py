@@ -16,6 +16,7 @@ The texts are shuffled once, into groups of bounded size, and that shuffle is re
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -77,15 +78,16 @@ def remove_repeats(
         suffix_buckets=parts_for(size, bucket_suffixes),
         unsalted_fragments=max(2, bucket_suffixes // FRAGMENT_SUFFIXES),
     )
-    texts = texts.withColumn("group", F.pmod(F.xxhash64("doc_id", "text"), parts_for(size, group_bytes)))
+    n_groups, schema = parts_for(size, group_bytes), from_arrow_schema(STRETCHES)
+    by = partial(dealt, n_groups=n_groups)
 
-    groups, schema = dealt(texts, "group"), from_arrow_schema(STRETCHES)
+    groups = by(texts.withColumn("group", F.pmod(F.xxhash64("doc_id", "text"), n_groups)), "group")
     anchors = per_group(groups, steps.count_anchors, ANCHORS)
-    shared = per_group(dealt(anchors, "address"), steps.find_shared_anchors, SHARED_ANCHORS)
-    stretches = per_group_pair(groups, dealt(shared, "address"), steps.send_fragments, schema)
+    shared = per_group(by(anchors, "address"), steps.find_shared_anchors, SHARED_ANCHORS)
+    stretches = per_group_pair(groups, by(shared, "address"), steps.send_fragments, schema)
     for _ in range(2):
-        stretches = per_group(dealt(stretches, "settled", "address"), steps.match_suffixes, schema)
-    return per_group_pair(groups, dealt(stretches, "address"), _cut_out, RESULT)
+        stretches = per_group(by(stretches, "settled", "address"), steps.match_suffixes, schema)
+    return per_group_pair(groups, by(stretches, "address"), _cut_out, RESULT)
 
 
 class _Group:

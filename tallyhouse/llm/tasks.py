@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.arrays import SLICE_BYTES, bounded_slices, list_lengths
-from tallyhouse.session import ship_library
+from tallyhouse.session import scratch_table, ship_library
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 * 2**20
+GROUPS_PER_TASK = 32
 
 
 def equip_workers(spark: SparkSession) -> None:
@@ -43,11 +44,23 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumn(names[0], struct).withColumns({name: F.col(names[0])[name] for name in names})
 
 
-def dealt(rows: DataFrame, *keys: str) -> GroupedData:
-    """Group rows for work that is heavy for their size, so that adaptive execution must not merge their tasks."""
+def dealt(rows: DataFrame, *keys: str, n_groups: int) -> GroupedData:
+    """Group rows for work that is heavy for their size, so that adaptive execution must not merge their tasks.
+
+    There are as many tasks as shuffle partitions, or more if each would get over ``GROUPS_PER_TASK`` groups.
+    """
     spark = rows.sparkSession
     equip_workers(spark)
-    return rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys).groupBy(*keys)
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), parts_for(n_groups, GROUPS_PER_TASK))
+    return rows.repartition(tasks, *keys).groupBy(*keys)
+
+
+def hash_sample(rows: DataFrame, column: str, size: int) -> DataFrame:
+    """A stored sample of up to ``size`` distinct rows, by the column's hash. Few more than these leave their tasks."""
+    rank = F.xxhash64(column) / 2.0**64 + 0.5
+    n_distinct = rows.agg(F.approx_count_distinct(column)).first()[0]
+    likely = rows.where(rank * n_distinct <= 2 * size + 100).distinct()
+    return scratch_table(likely.orderBy(rank).limit(size))
 
 
 def per_group(groups: GroupedData, step: Callable[[pa.Table], pa.Table], schema: StructType | str) -> DataFrame:
