@@ -99,7 +99,7 @@ def _places(page: Page, spine: list[Element]) -> list[tuple[int, frozenset[str]]
 @lru_cache(maxsize=4096)
 def _descend(ancestry: frozenset[str], tag: str, names: str, repeats: bool) -> frozenset[str]:
     own = {f"cue={cue}" for cue in cues(tag, names)}
-    if own - {"cue=content"}:
+    if own - {"cue=content", "cue=header"}:
         own.add("cued")
     if tag in STRUCTURES:
         own.add(f"under={tag}")
@@ -110,8 +110,8 @@ def _descend(ancestry: frozenset[str], tag: str, names: str, repeats: bool) -> f
 
 @lru_cache(maxsize=4096)
 def _outside(ancestry: frozenset[str]) -> tuple[str, ...]:
-    """A cue means the same anywhere, but a list or table beside the core is not like one within it."""
-    return tuple(name if name.startswith("cue") else f"outside {name}" for name in ancestry)
+    """Most cues mean the same anywhere, but a header, list or table beside the core is not like one within it."""
+    return tuple(name if name.startswith("cue") and name != "cue=header" else f"outside {name}" for name in ancestry)
 
 
 def _text_features(block: Block) -> list[str]:

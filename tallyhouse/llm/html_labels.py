@@ -63,9 +63,10 @@ class _Layout:
 
     def article(self) -> str:
         title = self.maybe(lambda: self.main_line(self.random.choice(["h1"] * 5 + ["h2"]), self.phrase(3, 12)), 0.9)
-        if self.style != "plain" and self.random.random() < 0.3:
-            title += self.part("meta", self.text(self.phrase(2, 6)))
-            title = f"<header>{title}</header>" if self.random.random() < 0.5 else title
+        if title and self.style != "plain" and self.random.random() < 0.4:
+            title += self.maybe(lambda: self.main_line("p", self.prose(8, 40)))
+            title += self.maybe(lambda: self.part("meta", self.text(self.phrase(2, 6))))
+            title = self.part("header", title) if self.random.random() < 0.7 else title
         tag = self.random.choice(["p", "p", "p", "p", "div", ""])
         sections = [self.section(tag) for _ in range(self.random.choice([1, 1, 1, 2, 3]))]
         wrapper = self.random.choice(["{}", "{}", '<div class="part">{}</div>', "<section>{}</section>"])
