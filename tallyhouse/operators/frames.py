@@ -1,13 +1,13 @@
 """Stacking frames, and measuring them with few or no extra jobs."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable
 from contextlib import suppress
 from functools import cache, reduce
 from threading import Thread
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 OBSERVATION_WAIT_SECONDS = 60
@@ -18,11 +18,6 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def row_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
-    """One row of ``name`` and ``row_count`` per frame. For Parquet tables this reads no columns."""
-    return stack(rows.agg(F.lit(name).alias("name"), F.expr("count(*) AS row_count")) for name, rows in frames.items())
-
-
 def count_all(*frames: DataFrame) -> list[int]:
     """The row counts of several frames, from a single job."""
     places = stack(rows.selectExpr(f"{place} AS place") for place, rows in enumerate(frames))
@@ -36,13 +31,14 @@ def measure(rows: DataFrame, aggregate: str) -> Any:
     return value()
 
 
-def observed(rows: DataFrame, aggregate: str = "count(*)") -> tuple[DataFrame, Callable[[], Any]]:
+def observed(rows: DataFrame, aggregate: Column | str = "count(*)") -> tuple[DataFrame, Callable[[], Any]]:
     """The same rows, and a function that tells the aggregate once an action has consumed them.
 
     An observation can get lost: adaptive execution drops branches that can't add to the result, and a busy
     application drops events. The aggregate is then computed by a job of its own.
     """
     observation, reported = Observation(), {}
+    aggregate = F.expr(aggregate) if isinstance(aggregate, str) else aggregate
 
     def wait_for_report() -> None:
         with suppress(Py4JJavaError):
@@ -53,6 +49,6 @@ def observed(rows: DataFrame, aggregate: str = "count(*)") -> tuple[DataFrame, C
         waiting = Thread(target=wait_for_report, daemon=True)
         waiting.start()
         waiting.join(OBSERVATION_WAIT_SECONDS)
-        return reported["value"] if reported else rows.selectExpr(aggregate).first()[0]
+        return reported["value"] if reported else rows.select(aggregate).first()[0]
 
-    return rows.observe(observation, F.expr(f"{aggregate} AS value")), value
+    return rows.observe(observation, aggregate.alias("value")), value

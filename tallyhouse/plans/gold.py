@@ -7,7 +7,6 @@ from functools import cache, partial
 from threading import Lock
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.experiments.conversions import readout
 from tallyhouse.feeds import ASSIGNMENTS, EVENTS, SUBSCRIPTIONS, Feed
@@ -117,7 +116,7 @@ def publish(lake: Lake, mart: Mart, rows: DataFrame) -> int:
 
     An existing table is first compared with them by key, and the changes are written down. So it stays
     intact while the rows are computed, and a group that corrections emptied doesn't linger. Of a daily table
-    only the rows that changed are replaced, and the files of other months are left alone.
+    only the months with a change are replaced, and the files of the others are left alone.
     """
     table, log = mart.table(lake), mart.last_changes(lake)
     if not table.exists():
@@ -128,14 +127,19 @@ def publish(lake: Lake, mart: Mart, rows: DataFrame) -> int:
     def new_rows(changes: DataFrame) -> DataFrame:
         return changes.where("after IS NOT NULL").select(*mart.keys, "after.*")
 
-    compared, row_count = observed(compare(table.read(), rows, mart.keys), "count(after)")
-    log.overwrite(compared)
-    if isinstance(table, DatedTable):
-        changed = log.read().where(F.col("change") != UNCHANGED)
-        table.apply(table.swapping(changed.where("before IS NOT NULL").select(*mart.keys), new_rows(changed)))
-    else:
+    compared = compare(table.read(), rows, mart.keys)
+    if not isinstance(table, DatedTable):
+        compared, row_count = observed(compared, "count(after)")
+        log.overwrite(compared)
         table.overwrite(new_rows(log.read()))
-    return row_count()
+        return row_count()
+
+    changed_days = f"collect_set(if(change != '{UNCHANGED}', CAST({mart.day} AS string), NULL))"
+    compared, tally = observed(compared, f"struct(count(after) AS row_count, {changed_days} AS days)")
+    log.overwrite(compared)
+    row_count, days = tally()
+    table.replace_periods(new_rows(log.read()), [date.fromisoformat(day) for day in days])
+    return row_count
 
 
 def restate(lake: Lake, mart: Mart, facts_of_days: DataFrame, days: Collection[date]) -> int:

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import EVENTS, SUBSCRIPTIONS, USERS
-from tallyhouse.operators.frames import observed, row_counts
+from tallyhouse.operators.frames import count_all, observed
 from tallyhouse.plans import gold
 from tallyhouse.plans.audit import Outcome, Run, Step
 from tallyhouse.quality.checks import standing_checks
+from tallyhouse.session import small_frame
 
 QUALITY_STEP = "quality_validation"
 SUMMARY_STEP = "export_summary"
@@ -43,16 +44,13 @@ def log_checks(run: Run, results: DataFrame) -> Outcome:
 def log_summary(run: Run) -> Outcome:
     """Append each gold table's row count to the summary log."""
     lake = run.lake
-    counts = row_counts({mart.name: mart.table(lake).read() for mart in gold.MARTS})
-    entries = counts.withColumnRenamed("name", "asset_name").withColumns(
-        {
-            "run_no": F.lit(run.number),
-            "batch_id": F.lit(run.batch_id),
-            "notes": F.concat(F.lit(f"Stored in {lake.path('gold', '')}"), "asset_name"),
-            "generated_at": lake.now(),
-        }
-    )
-    lake.summary_log.append(entries)
+    counts = count_all(*(mart.table(lake).read() for mart in gold.MARTS))
+    stamps = {"run_no": run.number, "batch_id": run.batch_id, "generated_at": lake.clock()}
+    entries = [
+        stamps | {"asset_name": mart.name, "row_count": count, "notes": f"Stored in {mart.table(lake).path}"}
+        for mart, count in zip(gold.MARTS, counts)
+    ]
+    lake.summary_log.append(small_frame(lake.spark, entries, lake.summary_log.schema).coalesce(1))
     return Outcome(len(gold.MARTS), len(gold.MARTS), "Counted the gold tables")
 
 

@@ -71,7 +71,7 @@ class Landing:
         return self._records(self._small(files), large, feed, size // _TASK_BYTES)
 
     def watch(self, feed: Feed) -> DataFrame:
-        """A stream of arriving files for :meth:`records_of`: each one's ``path``, and its ``content`` if it is small."""
+        """A stream of arriving files for :meth:`records_of`: their ``path``, and the ``content`` of small ones."""
         files = self._file_stream(feed)
         return self._small(files).unionByName(self._large(files), allowMissingColumns=True)
 

@@ -65,7 +65,7 @@ class Table:
         The partitions named in ``including`` are replaced even if no row falls into them.
         """
         if including:
-            rows, written = observed(rows, f"collect_set({self.partition_by})")
+            rows, written = observed(rows, F.collect_set(self._partition))
         self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
         for value in including:
             if value not in written():
@@ -88,6 +88,10 @@ class Table:
             self.spark.sql("MSCK REPAIR TABLE IDENTIFIER(?) SYNC PARTITIONS", [name])
         self.spark.catalog.refreshTable(name)
 
+    @property
+    def _partition(self) -> Column:
+        return F.col(self.partition_by)
+
     def _empty_partition(self, value: str) -> None:
         stored = self._scan()
         if stored.where(F.col(self.partition_by) == value).isEmpty():
@@ -123,21 +127,22 @@ class KeyedTable(Table):
         """
         complete = all_of(F.isnotnull(key) for key in self.keys)
         copies = updates.groupBy(*self.keys).agg(F.count_if(complete).alias("copies"))
-        touched = dict(copies.groupBy(self._bucket).max("copies").collect())
+        touched = dict(copies.groupBy(self._partition).max("copies").collect())
         if any(count > 1 for count in touched.values()):
             raise ValueError(f"The updates to {self.path} repeat a key.")
         stored = self._scan().where(F.col(BUCKET).isin(*touched)) if self.exists() else self.empty()
         self.replace_partitions(merge.upsert(stored.drop("action", BUCKET), updates, self.keys))
 
     @property
-    def _bucket(self) -> Column:
+    def _partition(self) -> Column:
         return F.pmod(F.hash(*(F.col(key).cast(self.struct[key].dataType) for key in self.keys)), self.buckets)
 
     def _scan(self) -> DataFrame:
         return self.spark.read.schema(f"{self.schema}, {BUCKET} int").parquet(self.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.to(self.struct).withColumn(BUCKET, self._bucket).hint("rebalance", BUCKET).write.partitionBy(BUCKET)
+        bucketed = rows.to(self.struct).withColumn(BUCKET, self._partition)
+        return bucketed.hint("rebalance", BUCKET).write.partitionBy(BUCKET)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -159,7 +164,12 @@ class DatedTable(Table):
 
     def read_periods(self, days: Collection[date]) -> DataFrame:
         """All rows of the periods that these days fall into."""
-        return self._read_periods({period_start(day, self.grain).isoformat() for day in days})
+        return self._read_periods(self._periods_of(days))
+
+    def replace_periods(self, rows: DataFrame, days: Collection[date]) -> None:
+        """Make the periods that these days fall into hold exactly their share of the rows."""
+        if periods := self._periods_of(days):
+            self.replace_partitions(rows.where(self._partition.isin(*periods)), periods)
 
     def changes(
         self,
@@ -220,7 +230,7 @@ class DatedTable(Table):
             return self._read_periods(periods).join(leaving, list(self.keys), "left_anti")
 
         if emptied := losing - gaining:
-            occupied = staying(emptied).select(self._period(self._day(self.dated_by))).distinct()
+            occupied = staying(emptied).select(self._partition).distinct()
             emptied -= {row[0] for row in occupied.collect()}
         for period in emptied:
             self._empty_partition(period)
@@ -235,6 +245,13 @@ class DatedTable(Table):
     def _period(self, day: ColumnOrName) -> Column:
         return (as_column(day) if self.grain == "day" else F.trunc(day, self.grain)).cast("string")
 
+    def _periods_of(self, days: Collection[date]) -> set[str]:
+        return {period_start(day, self.grain).isoformat() for day in days}
+
+    @property
+    def _partition(self) -> Column:
+        return self._period(self._day(self.dated_by))
+
     def _read_periods(self, periods: Collection[str]) -> DataFrame:
         if not self.exists():
             return self.empty()
@@ -244,7 +261,7 @@ class DatedTable(Table):
         return self.spark.read.schema(f"{self.schema}, {PERIOD} string").parquet(self.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        dated = rows.to(self.struct).withColumn(PERIOD, self._period(self._day(self.dated_by)))
+        dated = rows.to(self.struct).withColumn(PERIOD, self._partition)
         return dated.hint("rebalance", PERIOD).sortWithinPartitions(PERIOD, self.dated_by).write.partitionBy(PERIOD)
 
 

@@ -58,7 +58,8 @@ def milestones_job(raw_events: DataFrame, lake: Lake) -> DataStreamWriter:
     def emit(touched: DataFrame, epoch: int) -> None:
         milestones_log(lake).replace_partitions(touched.withColumn("_epoch", F.lit(epoch)))
 
-    return checkpointed(reached, lake, "activation_milestones", milestones_log(lake)).outputMode("update").foreachBatch(emit)
+    writer = checkpointed(reached, lake, "activation_milestones", milestones_log(lake))
+    return writer.outputMode("update").foreachBatch(emit)
 
 
 def milestones(lake: Lake) -> DataFrame:

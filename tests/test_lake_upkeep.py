@@ -87,7 +87,8 @@ def test_steps_that_never_began_stay_incremental_when_resumed(lake, landing, mon
         patch.setattr(bronze, "load", None)
         job.run("2")
     logged = messages(job.resume())
-    assert (logged["silver_app_events"], logged["gold_feature_adoption"]) == (silver.UPSERTED, "Restated the touched days")
+    assert logged["silver_app_events"] == silver.UPSERTED
+    assert logged["gold_feature_adoption"] == "Restated the touched days"
     assert tuples(gold.FEATURE_ADOPTION.table(lake).read(), "unique_users") == [(2,)]
 
 
@@ -141,7 +142,8 @@ def test_erasure_ends_like_a_build_from_what_remains(result, folder, tmp_path):
 
     before = awkward_data.read(folder)
     erased = {user(row) for row in before["users_workspaces"] if (row["role"] or "").strip() == "deactivated"} - {""}
-    after, links = dict(before), {"app_events": "event_id", "support_feedback": "ticket_id", "users_workspaces": "email"}
+    after = dict(before)
+    links = {"app_events": "event_id", "support_feedback": "ticket_id", "users_workspaces": "email"}
     for name in (*links, "experiments"):
         gone = {row.get(links.get(name)) for row in before[name] if user(row) in erased}
         gone = {value for value in gone if value and value.strip()}
@@ -164,7 +166,8 @@ def test_every_stored_record_is_traced_to_its_file(result, folder, tmp_path):
     files = sorted(awkward_data.read(folder)["drop_files"], key=lambda file: file["file_id"])
     drops, loaded, origins = sorted({file["batch_id"] for file in files}), {}, Counter()
     for feed in FEEDS:
-        own = [(f, record) for f in files if f["entity"] == feed.name for record in awkward_data.csv_records(f["content"])]
+        of_feed = [file for file in files if file["entity"] == feed.name]
+        own = [(f, record) for f in of_feed for record in awkward_data.csv_records(f["content"])]
         loaded[feed.name] = [record | {"batch_id": f["batch_id"], "line_no": n} for n, (f, record) in enumerate(own)]
         for file, record in own:
             extras = ";".join(f"{name}={record[name]}" for name in sorted(record.keys() - feed.columns) if record[name])

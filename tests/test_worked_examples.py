@@ -172,8 +172,8 @@ def test_a_tickets_day_excludes_its_start_and_includes_its_end(run):
 def test_significance_of_eight_against_two_in_ten(run):
     users = [assigned(str(user), "control" if user < 10 else "variant_a") for user in range(20)]
     events = [event(str(user), "2027-03-01T12:00:00Z", "publish", str(user)) for user in range(8, 18)]
-    ((*_, lift, low, high, z_score, significant),) = run("experiment_significance", experiments=users, app_events=events)
-    assert (lift, low, high, z_score) == approx((0.6, 0.2494, 0.9506, 2.6833), abs=1e-4)
+    ((*_, lift, low, high, z, significant),) = run("experiment_significance", experiments=users, app_events=events)
+    assert (lift, low, high, z) == approx((0.6, 0.2494, 0.9506, 2.6833), abs=1e-4)
     assert significant
 
 
@@ -246,7 +246,7 @@ def test_standard_spellings_recover_some_rejects(run):
 
 
 def test_null_and_empty_keys_are_different_duplicates(run):
-    events = [event(key, "", batch_id=drop) for key, drop in ((None, "a"), (None, "b"), ("", "a"), ("", "a"), (" ", "a"))]
+    events = [event(key, "", batch_id=drop) for key, drop in zip([None, None, "", "", " "], "abaaa")]
     assert [row[1:] for row in run("duplicate_keys", app_events=events)] == [(None, "", 2, 2), ("", "", 2, 1)]
 
 
