@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tallyhouse.llm import arrays, perfect_hash
+from tallyhouse.llm import perfect_hash
 from tallyhouse.llm.perfect_hash import CountTable
 from tallyhouse.llm.tasks import batch_function, equip_workers, parts_for, per_group_pair, with_fields
 from tallyhouse.operators.frames import observed

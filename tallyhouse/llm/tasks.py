@@ -78,11 +78,3 @@ def per_group_pair(
 def parts_for(amount: int | None, per_part: int) -> int:
     """The number of parts that an amount needs; at least one."""
     return max(1, -(-(amount or 0) // per_part))
-
-
-def _zipped_library() -> bytes:
-    package, content = Path(__file__).parents[1], io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    return content.getvalue()

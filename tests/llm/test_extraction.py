@@ -13,8 +13,8 @@ from tallyhouse.llm.html_blocks import Page
 
 TITLE = "Ferry line reopens after winter"
 FIRST = "The ferry to the northern islands sails again from Monday, the harbour office said, after repairs to the pier."
-SECOND = "Tickets cost the same as last year, and bicycles travel free of charge on all but the first crossing of the day."
-REMARK = "I took this ferry every summer as a child, and I am very glad to hear that it will be running again this year."
+SECOND = "Tickets cost the same as last year, and bicycles travel free on all but the first crossing of the day."
+REMARK = "I took this ferry every summer as a child, and I am glad to hear that it will be running again this year."
 LINKS = '<a href="/a">Home</a> | <a href="/b">World</a> | <a href="/c">Sport</a>'
 LAYOUTS = {
     "semantic": f"""<header><p>The Daily Tide</p><nav>{LINKS}</nav></header><main><article><header><h1>{TITLE}</h1>

@@ -24,9 +24,7 @@ def clustered(count):
 def test_each_level_adds_exactly_the_entries_with_that_long_a_prefix():
     forest = Forest(np.arange(200), clustered(200), trees=3, seed=0)
     keys, entries = forest.keys_of(np.ones((1, 32)))[0], forest.keys[1:-1]
-    met = [
-        (entry, depth) for depth, bounds in forest.levels(keys) for start, end in bounds.T for entry in range(start, end)
-    ]
+    met = [(entry, depth) for depth, bounds in forest.levels(keys) for pair in bounds.T for entry in range(*pair)]
     shared = [HASH_BITS - int(key ^ keys[key >> HASH_BITS]).bit_length() for key in entries]
     assert sorted(met) == list(enumerate(shared))
 

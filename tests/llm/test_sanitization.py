@@ -63,7 +63,8 @@ def test_spans_and_masks_equal_brute_force_on_odd_rows(spark):
     result = sanitize(docs, Policy(threshold=2))
     assert "Python" not in result._jdf.queryExecution().executedPlan().toString()
     found = [(row.doc_id, row.text, list(map(tuple, row.spans)), row.row, row.doc) for row in result.collect()]
-    assert in_order(found) == in_order([(doc_id, plain_masking(text), plain_spans(text), 1, 3) for doc_id, text in rows])
+    wanted = [(doc_id, plain_masking(text), plain_spans(text), 1, 3) for doc_id, text in rows]
+    assert in_order(found) == in_order(wanted)
 
 
 def test_long_runs_take_neither_stack_nor_quadratic_time(spark):
