@@ -1,12 +1,11 @@
 """Byte-level BPE: frequent words come from a memory-mapped transducer, and all others are merged exactly."""
 
-import heapq
 import json
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from pathlib import Path, PurePosixPath
 from typing import Self
 
@@ -18,10 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
+from tallyhouse.llm.merges import Merger
 from tallyhouse.llm.pretokens import word_offsets
 from tallyhouse.llm.tasks import batch_function, equip_workers
 from tallyhouse.llm.transducer import Transducer
-from tallyhouse.session import shared_file
+from tallyhouse.session import scratch_table, shared_file
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 LEXICON_WORDS = 2**18
@@ -53,21 +53,12 @@ class Tokenizer:
         spark = docs.sparkSession
         equip_workers(spark)
         definition = Path(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_bytes()
-        special_ids = {token.decode(): number for token, number in Vocabulary(definition).special_ids.items()}
-        vocabulary_file = _distribute(spark, "vocabulary", definition)
-        frequent = (
-            docs.select(F.make_valid_utf8("text").alias("text"))
-            .mapInArrow(partial(_count_words, vocabulary_file=vocabulary_file), "word binary, count long")
-            .groupBy("word")
-            .agg(F.sum("count").alias("count"))
-            .where("count > 1")
-            .orderBy(F.desc("count"), "word")
-            .limit(lexicon_words)
-        )
-        merge = batch_function(spark, partial(_merge_words, vocabulary_file=vocabulary_file), "array<int>")
-        words, ids = frequent.select("word", merge("word")).toArrow().columns
-        lexicon = Transducer.compile(zip(words.to_pylist(), map(tuple, ids.to_pylist())))
-        return cls(spark, special_ids, vocabulary_file, _distribute(spark, "lexicon", lexicon.to_bytes()))
+        vocabulary, vocabulary_file = Vocabulary(definition), _distribute(spark, "vocabulary", definition)
+        texts = docs.select(F.make_valid_utf8("text").alias("text"))
+        counts = texts.mapInArrow(partial(_count_words, vocabulary_file=vocabulary_file), "word binary, count long")
+        lexicon_file = _distribute(spark, "lexicon", vocabulary.lexicon(_commonest(counts, lexicon_words)).to_bytes())
+        special_ids = {token.decode(): number for token, number in vocabulary.special_ids.items()}
+        return cls(spark, special_ids, vocabulary_file, lexicon_file)
 
     def encode(self, text: Column | str) -> Column:
         compute = partial(_encode, vocabulary_file=self.vocabulary_file, lexicon_file=self.lexicon_file)
@@ -87,10 +78,10 @@ class Vocabulary:
         ids = settings["model"]["vocab"]
         hidden = [byte for byte in range(256) if byte not in PRINTABLE_BYTES]
         byte_of = {chr(byte): byte for byte in PRINTABLE_BYTES} | {chr(256 + n): byte for n, byte in enumerate(hidden)}
-        self.byte_ids = {byte: ids[letter] for letter, byte in byte_of.items()}
         self.special_ids = {token["content"].encode(): token["id"] for token in settings["added_tokens"]}
         pairs = (rule.split(" ") if isinstance(rule, str) else rule for rule in settings["model"]["merges"])
-        self.rules = {(ids[left], ids[right]): (rank, ids[left + right]) for rank, (left, right) in enumerate(pairs)}
+        rules = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
+        self.merger = Merger([ids[letter] for letter in sorted(byte_of, key=byte_of.get)], rules)
         spelled = {number: bytes(map(byte_of.get, token)) for token, number in ids.items()}
         spelled |= {number: token for token, number in self.special_ids.items()}
         self.spellings = pa.array([spelled.get(number, b"") for number in range(max(spelled) + 2)])
@@ -101,24 +92,12 @@ class Vocabulary:
         offsets = word_offsets(data, text_offsets, self.special_ids)
         return arrays.binary_array(data, offsets), np.searchsorted(offsets, text_offsets)
 
-    def merge(self, word: bytes) -> list[int]:
-        """Apply the lowest-ranked rule, leftmost first, until none applies. A heap keeps long words affordable."""
-        if word in self.special_ids:
-            return [self.special_ids[word]]
-        rule_for, tokens = self.rules.get, [None, *map(self.byte_ids.get, word), None]
-        before, after = list(range(-1, len(tokens) - 1)), list(range(1, len(tokens) + 1))
-        pending = [(rule, place) for place, rule in enumerate(map(rule_for, pairwise(tokens))) if rule]
-        heapq.heapify(pending)
-        while pending:
-            rule, place = heapq.heappop(pending)
-            absorbed = after[place]
-            if rule is rule_for((tokens[place], tokens[absorbed])):
-                tokens[place], tokens[absorbed] = rule[1], None
-                after[place], before[after[absorbed]] = after[absorbed], place
-                for left in (before[place], place):
-                    if next_rule := rule_for((tokens[left], tokens[after[left]])):
-                        heapq.heappush(pending, (next_rule, left))
-        return [token for token in tokens if token is not None]
+    def lexicon(self, words: pa.ChunkedArray) -> Transducer:
+        """These words and the special tokens, with their ids."""
+        ids, sizes = self.merger.merge(*arrays.byte_view(words))
+        merged = (tuple(ids[start:end].tolist()) for start, end in pairwise(arrays.offsets_of(sizes).tolist()))
+        special = {token: (number,) for token, number in self.special_ids.items()}
+        return Transducer.compile((dict(zip(words.to_pylist(), merged)) | special).items())
 
 
 def _require_plain_byte_level(settings: dict) -> None:
@@ -133,6 +112,16 @@ def _require_plain_byte_level(settings: dict) -> None:
         raise ValueError("Only plain byte-level BPE is supported: no normalizer, prefix space or word markers.")
 
 
+def _commonest(counts: DataFrame, limit: int) -> pa.ChunkedArray:
+    """Up to ``limit`` repeated words. A histogram finds the cut, so that few more than these meet in one task."""
+    band = F.floor(32 * F.log2("count"))
+    repeated = scratch_table(counts.groupBy("word").agg(F.sum("count").alias("count")).where("count > 1"))
+    histogram = sorted(repeated.groupBy(band).count().collect(), reverse=True)
+    reached = accumulate(n_words for _, n_words in histogram)
+    cut = next((least for (least, _), n_words in zip(histogram, reached) if n_words >= limit), 0)
+    return repeated.where(band >= cut).orderBy(F.desc("count"), "word").limit(limit).toArrow()["word"]
+
+
 def _distribute(spark: SparkSession, purpose: str, content: bytes) -> str:
     """Have every executor, later ones too, fetch a file from the shared folder. Returns its name."""
     path = shared_file(spark, purpose, ".bin", content)
@@ -152,19 +141,15 @@ def _count_words(batches: Iterable[pa.RecordBatch], vocabulary_file: str) -> Ite
         yield counted.filter(pc.less_equal(pc.binary_length(words), LEXICON_WORD_BYTES))
 
 
-def _merge_words(words: pa.Array, vocabulary_file: str) -> pa.Array:
-    return pa.array(map(_vocabulary(vocabulary_file).merge, words.to_pylist()), pa.list_(pa.int32()))
-
-
 def _encode(texts: pa.Array, vocabulary_file: str, lexicon_file: str) -> pa.Array:
-    words, first_words = _vocabulary(vocabulary_file).split(texts)
+    vocabulary, lexicon = _vocabulary(vocabulary_file), Transducer.mapped(SparkFiles.get(lexicon_file))
+    words, first_words = vocabulary.split(texts)
     words = words.dictionary_encode()
-    ids, sizes = Transducer.mapped(SparkFiles.get(lexicon_file)).lookup(*arrays.byte_view(words.dictionary))
-    unseen = np.flatnonzero(sizes == 0)
-    merged = _merge_words(words.dictionary.take(unseen), vocabulary_file)
-    starts = arrays.offsets_of(sizes)[:-1]
-    starts[unseen], sizes[unseen] = len(ids) + merged.offsets.to_numpy()[:-1], arrays.list_lengths(merged)
-    ids, used = np.concatenate([ids.astype(np.int32), arrays.flattened(merged)]), words.indices.to_numpy()
+    known_ids, sizes = lexicon.lookup(*arrays.byte_view(words.dictionary))
+    starts, unseen = arrays.offsets_of(sizes)[:-1], np.flatnonzero(sizes == 0)
+    merged_ids, sizes[unseen] = vocabulary.merger.merge(*arrays.byte_view(words.dictionary.take(unseen)))
+    starts[unseen] = len(known_ids) + arrays.offsets_of(sizes[unseen])[:-1]
+    ids, used = np.concatenate([known_ids.astype(np.int32), merged_ids]), words.indices.to_numpy()
     return arrays.list_array(arrays.gather(ids, starts[used], sizes[used]), arrays.offsets_of(sizes[used])[first_words])
 
 
