@@ -2,7 +2,7 @@
 
 import json
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from itertools import accumulate, pairwise
@@ -23,6 +23,8 @@ from tallyhouse.llm.tasks import batch_function, equip_workers
 from tallyhouse.llm.transducer import Transducer
 from tallyhouse.session import scratch_table, shared_file
 
+Words = pa.Array | pa.ChunkedArray
+
 DEFAULT_FILE = "byte_bpe_50k.json"
 LEXICON_WORDS = 2**18
 LEXICON_WORD_BYTES = 40
@@ -45,20 +47,32 @@ class Tokenizer:
     lexicon_file: str
 
     @classmethod
-    def for_corpus(cls, docs: DataFrame, path: str | None = None, lexicon_words: int = LEXICON_WORDS) -> Self:
-        """Count the words of all texts, and compile the commonest. These decide the speed, and never the ids.
+    def load(cls, spark: SparkSession, path: str | None = None) -> Self:
+        """A tokenizer that has seen no corpus. It merges every word, but saves a pass if texts are encoded only once.
 
         ``path`` is a tokenizer's JSON file on this machine; by default, ``DEFAULT_FILE`` in ``$TOKENIZER_DIR``.
         """
-        spark = docs.sparkSession
+        return cls._with_lexicon(spark, path, lambda _: pa.array([], pa.binary()))
+
+    @classmethod
+    def for_corpus(cls, docs: DataFrame, path: str | None = None, lexicon_words: int = LEXICON_WORDS) -> Self:
+        """Count the words of all texts, and compile the commonest. These decide the speed, and never the ids."""
+
+        def commonest(vocabulary_file: str) -> Words:
+            texts = docs.select(F.make_valid_utf8("text").alias("text"))
+            counts = texts.mapInArrow(partial(_count_words, vocabulary_file=vocabulary_file), "word binary, count long")
+            return _commonest(counts, lexicon_words)
+
+        return cls._with_lexicon(docs.sparkSession, path, commonest)
+
+    @classmethod
+    def _with_lexicon(cls, spark: SparkSession, path: str | None, choose_words: Callable[[str], Words]) -> Self:
         equip_workers(spark)
         definition = Path(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_bytes()
         vocabulary, vocabulary_file = Vocabulary(definition), _distribute(spark, "vocabulary", definition)
-        texts = docs.select(F.make_valid_utf8("text").alias("text"))
-        counts = texts.mapInArrow(partial(_count_words, vocabulary_file=vocabulary_file), "word binary, count long")
-        lexicon_file = _distribute(spark, "lexicon", vocabulary.lexicon(_commonest(counts, lexicon_words)).to_bytes())
+        lexicon = vocabulary.lexicon(choose_words(vocabulary_file))
         special_ids = {token.decode(): number for token, number in vocabulary.special_ids.items()}
-        return cls(spark, special_ids, vocabulary_file, lexicon_file)
+        return cls(spark, special_ids, vocabulary_file, _distribute(spark, "lexicon", lexicon.to_bytes()))
 
     def encode(self, text: Column | str) -> Column:
         compute = partial(_encode, vocabulary_file=self.vocabulary_file, lexicon_file=self.lexicon_file)
@@ -92,7 +106,7 @@ class Vocabulary:
         offsets = word_offsets(data, text_offsets, self.special_ids)
         return arrays.binary_array(data, offsets), np.searchsorted(offsets, text_offsets)
 
-    def lexicon(self, words: pa.ChunkedArray) -> Transducer:
+    def lexicon(self, words: Words) -> Transducer:
         """These words and the special tokens, with their ids."""
         ids, sizes = self.merger.merge(*arrays.byte_view(words))
         merged = (tuple(ids[start:end].tolist()) for start, end in pairwise(arrays.offsets_of(sizes).tolist()))
@@ -112,7 +126,7 @@ def _require_plain_byte_level(settings: dict) -> None:
         raise ValueError("Only plain byte-level BPE is supported: no normalizer, prefix space or word markers.")
 
 
-def _commonest(counts: DataFrame, limit: int) -> pa.ChunkedArray:
+def _commonest(counts: DataFrame, limit: int) -> Words:
     """Up to ``limit`` repeated words. A histogram finds the cut, so that few more than these meet in one task."""
     band = F.floor(32 * F.log2("count"))
     repeated = scratch_table(counts.groupBy("word").agg(F.sum("count").alias("count")).where("count > 1"))

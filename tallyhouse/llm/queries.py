@@ -90,5 +90,5 @@ def embedding_neighbours(spark: SparkSession, data_dir: str, query_every: int =
 def sequence_packing_plan(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Where each document's tokens, and one more that ends it, go among training sequences of several lengths."""
     docs = read_table(spark, data_dir, "documents")
-    n_tokens = F.size(Tokenizer.for_corpus(docs, tokenizer_file).encode("text")) + 1
+    n_tokens = F.size(Tokenizer.load(spark, tokenizer_file).encode("text")) + 1
     return pack(docs.select("doc_id", n_tokens.alias("n_tokens")), "n_tokens")
