@@ -43,7 +43,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize each text, null as empty, end it with a separator, and place its tokens in training sequences."""
-    tokenizer = Tokenizer.for_corpus(docs)
+    tokenizer = Tokenizer.load(spark)
     token_ids = F.array_append(tokenizer.encode("text"), tokenizer.special_ids[END_OF_TEXT])
     return pack(docs.select("doc_id", token_ids.alias("token_ids")))
 
