@@ -54,7 +54,7 @@ class Element:
 
 @dataclass(slots=True)
 class Block:
-    """``element`` is the innermost one around all of the text."""
+    """``element`` is the innermost one around all of the text. A separator after a link counts as linked."""
 
     text: str
     element: Element
@@ -62,12 +62,12 @@ class Block:
 
 
 class Page:
-    """A page's ``elements``, parents first and starting with a root, and its ``blocks`` in order."""
+    """A page's ``title``, its ``elements`` with a root and then parents first, and its ``blocks`` in order."""
 
     def __init__(self, html: str):
         root = Element("#root", "", None, 0)
         root.box = root
-        self.elements, self.blocks = [root], []
+        self.title, self.elements, self.blocks = "", [root], []
         self._current, self._open_tags = root, Counter()
         self._pieces, self._around, self._outermost, self._linked = [], None, root, 0
         html, position = html.removeprefix("\N{BYTE ORDER MARK}"), 0
@@ -85,6 +85,8 @@ class Page:
             elif not attributes.endswith("/"):
                 raw_end = _RAW_TEXT_END[tag].search(html, position)
                 position = raw_end.start() if raw_end else len(html)
+                if tag == "title" and not self.title:
+                    self.title = " ".join(_decoded(html[markup.end() : position]).split())
         self._text(html[position:])
         self._end_block()
 
@@ -129,7 +131,8 @@ class Page:
         self._pieces.append(text)
         if visible := len(text.strip()):
             self._around = self._outermost = self._outermost if self._around else self._current
-            self._linked += visible * self._current.linked
+            if self._current.linked or (self._linked and visible == 1 and not text.strip().isalnum()):
+                self._linked += len(text)
 
     def _end_block(self) -> None:
         if self._around:

@@ -26,7 +26,7 @@ STOCK_PHRASES = re.compile(
     r"|advertisement|sponsored|comment|reply|related|kommentar|anzeige|datenschutz|publicité|comentario|publicidad"
 )
 TEXT_BOXES = frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
-STRUCTURES = frozenset("article aside blockquote dl figure footer form header main nav ol table ul".split())
+STRUCTURES = frozenset("article aside blockquote dl figure footer form header main nav ol small table ul".split())
 SECTIONS = ("div", "section")
 NEVER_CORE = ("aside", "footer", "nav")
 N_STEP_KINDS = 6
@@ -49,13 +49,14 @@ def chain_of(page: Page) -> Chain:
     Ancestors count only below the one that a block shares with the core, so that a wrapper around the whole page has
     no say, whatever it is called. A block's *height* is how far above the core that shared ancestor is.
     """
-    spine = [_core(page)]
+    headline = _headline(page)
+    spine = [_core(page, headline)]
     while spine[-1].parent:
         spine.append(spine[-1].parent)
     places = _places(page, spine)
-    titles = (places[block.element.number][0] for block in page.blocks if block.element.box.tag == "h1")
     named = (height for height, element in enumerate(spine) if "content" in cues(element.tag, element.names))
-    title_height, content_height = min(titles, default=None), next(named, None)
+    title_height, content_height = headline and places[headline.element.number][0], next(named, None)
+    with_prose = {block.element.box.parent for block in page.blocks if block.link_share < 0.5}
 
     features, steps, after_title, previous = [], [], False, None
     for block in page.blocks:
@@ -69,14 +70,15 @@ def chain_of(page: Page) -> Chain:
                 f"{side} {min(height, 3)}",
                 f"{side} tag={tag}",
                 f"{side} size={size}",
+                f"among prose={block.element.box.parent in with_prose}",
                 f"{side} links={round(2 * block.link_share)}",
-                f"{side} after title={after_title}",
-                f"with title={None if title_height is None else height <= title_height}",
+                f"{side} after title={'itself' if block is headline else after_title}",
+                f"{side} with title={None if title_height is None else height <= title_height}",
                 f"in content={None if content_height is None else height <= content_height}",
             ]
         )
         steps.append(_tree_distance(previous.element.box, block.element.box) if previous else 0)
-        after_title, previous = after_title or tag == "h1", block
+        after_title, previous = after_title or block is headline, block
     return Chain(features, steps)
 
 
@@ -125,11 +127,30 @@ def _text_features(block: Block) -> list[str]:
     return [name for name, holds in tests.items() if holds]
 
 
-def _core(page: Page) -> Element:
-    """The element with the most unlinked text right below it. Cues and a nearby title weigh that text."""
+def _headline(page: Page) -> Block | None:
+    """The block that makes up most of the page's title, preferably as a heading; or else the longest ``h1``."""
+
+    def merit(block: Block) -> tuple[bool, bool, int]:
+        in_title = 2 * len(block.text) >= len(page.title) and block.text in page.title
+        return in_title, block.element.box.tag == "h1", len(block.text) - (block.link_share > 0)
+
+    best = max(page.blocks, key=merit, default=None)
+    return best if best and any(merit(best)[:2]) else None
+
+
+def _core(page: Page, headline: Block | None) -> Element:
+    """The element with the most unlinked text right below it. Text counts far more just after the headline.
+
+    It counts less under a boilerplate cue, unless that element also holds the headline and isn't a page header.
+    """
+    around_headline, element = set(), headline and headline.element
+    while element:
+        around_headline.add(element)
+        element = element.parent
     inherited = [_NO_CUES]
     for element in page.elements[1:]:
         own, above = cues(element.tag, element.names), inherited[element.parent.number]
+        own &= {"content", "header"} if element in around_headline else own
         inherited.append(above | own if own else above)
     containers = {element.parent.box for element in page.elements[1:] if element.box is element}
     n_blocks, scores, boost = Counter(block.element.box for block in page.blocks), Counter(), 1
@@ -137,7 +158,7 @@ def _core(page: Page) -> Element:
         box, found = block.element.box, inherited[block.element.number]
         weight = (2 if "content" in found else 1) * 0.02 ** len(found - {"content"})
         amount = boost * weight * len(block.text) ** 0.5 * (1.05 - block.link_share)
-        boost = 4 if box.tag == "h1" else 1 + 0.75 * (boost - 1)
+        boost = 10 if block is headline else 1 + 0.75 * (boost - 1)
         if box.parent and n_blocks[box] == 1 and box not in containers and "content" not in cues(box.tag, box.names):
             box = box.parent.box
         while box.tag in TEXT_BOXES:

@@ -24,14 +24,17 @@ NEUTRAL_NAMES = "box col container grid inner item row section text wrap".split(
 
 
 def declared_main_text(html: str) -> str | None:
-    """The text in the page's ``article`` elements, less parts named as boilerplate. None if there is no such text."""
+    """The text of the page's only ``article``, less bare links and parts named as boilerplate; or None."""
     page, states = Page(html), ["outside"]
+    if sum(element.tag == "article" for element in page.elements) != 1:
+        return None
     for element in page.elements[1:]:
         state, named = states[element.parent.number], cues(element.tag, element.names) - {"content"}
         if named - {"header"} and element.tag not in ("html", "body"):
             state = "boilerplate"
         states.append("inside" if state == "outside" and element.tag == "article" else state)
-    return "\n".join(block.text for block in page.blocks if states[block.element.number] == "inside") or None
+    inside = (block for block in page.blocks if states[block.element.number] == "inside")
+    return "\n".join(block.text for block in inside if block.link_share < 1) or None
 
 
 def relaid(html: str, seed: int) -> tuple[str, str]:
@@ -45,11 +48,15 @@ class _Layout:
 
     def __init__(self, words: list[str], seed: int):
         self.words, self.random, self.main_lines = words, random.Random(seed), []
-        self.style = self.random.choice(["tags", "tags", "names", "names", "plain"])
+        self.style = self.random.choice(["tags", "tags", "names", "names", "plain", "plain"])
+        self.title = self.phrase(3, 12)
 
     def page(self) -> str:
         if self.random.random() < 0.06:
             return self.several(lambda: self.main_line(self.random.choice(["p", "div", ""]), self.prose(1, 40)), 1, 2)
+        if self.random.random() < 0.06:
+            article = self.main_line("h1", self.title) + self.section("p", 7)
+            return f"{self.links(3)}{article}<p><small>© {escape(self.phrase(2, 12))}</small></p>"
         column = self.maybe(self.menu, 0.2) + self.article() + self.maybe(self.comments) + self.maybe(self.sidebar, 0.2)
         column = self.random.choice([column, self.box(column), f"<main>{column}</main>"])
         columns = [self.maybe(self.sidebar, 0.3), column, self.maybe(self.sidebar)]
@@ -59,31 +66,32 @@ class _Layout:
         middle = self.random.choice(["".join(columns), "".join(columns), self.box("".join(columns)), as_table])
         body = "".join([*top, middle, *bottom, self.footer(), self.maybe(self.notice, 0.2)])
         body = self.random.choice([body, body, self.box(body), f"<form>{body}</form>"])
-        return f"<html><body>{body}</body></html>"
+        return self.maybe(lambda: f"<title>{escape(self.title)} | {escape(self.phrase(1, 2))}</title>", 0.8) + body
 
     def article(self) -> str:
-        title = self.maybe(lambda: self.main_line(self.random.choice(["h1"] * 5 + ["h2"]), self.phrase(3, 12)), 0.9)
+        title = self.maybe(lambda: self.main_line(self.random.choice(["h1"] * 6 + ["h2", "div"]), self.title), 0.9)
         if title and self.style != "plain" and self.random.random() < 0.4:
             title += self.maybe(lambda: self.main_line("p", self.prose(8, 40)))
             title += self.maybe(lambda: self.part("meta", self.text(self.phrase(2, 6))))
             title = self.part("header", title) if self.random.random() < 0.7 else title
         tag = self.random.choice(["p", "p", "p", "p", "div", ""])
-        sections = [self.section(tag) for _ in range(self.random.choice([1, 1, 1, 2, 3]))]
-        wrapper = self.random.choice(["{}", "{}", '<div class="part">{}</div>', "<section>{}</section>"])
-        body = "".join(map(wrapper.format, sections))
+        n_sections, most_paragraphs = self.random.choice([(1, 7), (1, 7), (2, 7), (3, 5), (6, 1)])
+        wrappers = ['<div class="part">{}</div>', "<section>{}</section>", "<tr><td>{}</td></tr>"]
+        wrap = self.random.choice([str, str, self.box, self.box, *(wrapper.format for wrapper in wrappers)])
+        body = "".join(wrap(self.section(tag, most_paragraphs)) for _ in range(n_sections))
         body = self.part("content", body, named=True) if self.random.random() < 0.3 else body
         if self.style != "plain":
             body += "".join(self.maybe(part, 0.12) for part in (self.sharing, self.footer, self.comments))
         return title + self.part("content", body) if self.random.random() < 0.1 else self.part("content", title + body)
 
-    def section(self, tag: str) -> str:
+    def section(self, tag: str, most_paragraphs: int) -> str:
         pieces = []
-        for _ in range(self.random.randint(1, 7)):
+        for _ in range(self.random.randint(1, most_paragraphs)):
             pieces.append(self.maybe(lambda: self.main_line(self.random.choice(["h2", "h3"]), self.phrase(1, 7)), 0.15))
             pieces.append(self.main_line(tag, self.prose(1, 150)))
-            pieces.append(self.maybe(self.inset, 0.15))
+            pieces.append(self.maybe(self.inset, 0.15) + self.maybe(self.menu, 0.04))
             if self.style != "plain":
-                aside = self.random.choice([self.advert, self.advert, self.sidebar, self.form, self.notice, self.menu])
+                aside = self.random.choice([self.advert, self.advert, self.sidebar, self.form, self.notice])
                 pieces.append(self.maybe(aside, 0.1))
         return "".join(pieces)
 
@@ -107,7 +115,7 @@ class _Layout:
     def main_line(self, tag: str, text: str) -> str:
         self.main_lines.append(text)
         words = escape(text).split()
-        if self.random.random() < 0.25:
+        if self.random.random() < (0.25 if len(words) > 6 else 0.05):
             start = self.random.randrange(len(words))
             words[start : start + 4] = [self.link(" ".join(words[start : start + 4]))]
         return f"<{tag}>{' '.join(words)}</{tag}>" if tag else f"{' '.join(words)}<br>"
@@ -148,8 +156,9 @@ class _Layout:
             return f'<{tag} class="{name}">{self.text(self.phrase(1, 4)) * signed}{self.paragraphs(2, 70)}</{tag}>'
 
         signed = self.random.random() < 0.7
+        thread = self.several(comment, 1, 5) if self.random.random() < 0.8 else self.paragraphs(8, 70)
         heading = self.text(self.random.choice(["Comments", self.phrase(1, 3)]), ["h2", "h3"])
-        return self.part("comments", self.maybe(lambda: heading, 0.7) + self.several(comment, 1, 5))
+        return self.part("comments", self.maybe(lambda: heading, 0.7) + thread)
 
     def footer(self) -> str:
         text = self.text(self.random.choice(["", "© "]) + self.prose(3, 40))

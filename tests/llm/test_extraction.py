@@ -25,6 +25,11 @@ LAYOUTS = {
         <div class="post"><h1>{TITLE}</h1><div class="entry-content"><p>{FIRST}<div class="ad-slot">{REMARK}</div>
         <p>Yes.<p>{SECOND}</div></div><div class="comment-list"><div><b>Sam</b><p>{REMARK * 3}</p></div></div>
         <div class="sidebar"><p>{REMARK}</p></div><div class="site-footer">Printed on the mainland.</div>""",
+    "misleading": f"""<title>{TITLE} - The Daily Tide</title><div><h1>The Daily Tide</h1>{LINKS}</div><div><div>
+        <p>{REMARK}<p>{REMARK * 2}<p>{REMARK}</div><div class="post has-comments"><h2>{TITLE}</h2><p>{FIRST}<p>Yes.
+        <p>{SECOND}</div></div>""",
+    "scattered": f"""<div>{LINKS}</div><div><h1>{TITLE}</h1><div class="a"><p>{FIRST}</div><div><ul><li>{LINKS}</ul>
+        </div><div class="b"><p>Yes.</div><div class="c"><p>{SECOND}</div></div><div><p>{REMARK}</div>""",
     "table": f"""<table><tr><td colspan=2>{LINKS}<tr><td><a href="/x">Archive</a><br><a href="/y">Weather</a><td>
         <h1>{TITLE}</h1>{FIRST}<br><br>Yes.<br><br>{SECOND}<tr><td>© The Daily Tide. All rights reserved.</table>""",
     "unnamed": f"""<div class="x1"><div>{LINKS}</div></div><div class="x2"><div class="x3"><h1>{TITLE}</h1>
