@@ -53,7 +53,8 @@ def enrich(lake: Lake, tickets: DataFrame, classifier: Classifier, changed: Data
     withdrawn = F.isnull("new.created_at")
     action = F.when(withdrawn, WITHDRAWN).when(F.isnull("old.created_at"), NEW).when(outdated, RECLASSIFIED)
     stored_verdict = (*VERDICT, "_classifier", "_enriched_at")
-    keep = [action.otherwise(REUSED).alias("action"), *stored_verdict]
+    keep = [F.when(~withdrawn, F.col(name)).alias(name) for name in stored_verdict]
+    keep.append(action.otherwise(REUSED).alias("action"))
     changes = table.changes(tickets, outdated | edited, retract=withdrawn, keep=keep, rivals=stored)
 
     due = F.col("action").isin(NEW, RECLASSIFIED)

@@ -23,7 +23,8 @@ def erase_users(lake: Lake, users: DataFrame, classifier: Classifier, feeds: Col
     """Take every ``user_id`` of ``users`` out of bronze, and bring all other tables to what the rest of it gives.
 
     Ids compare trimmed and in lower case. A row without a user goes too if it shares its record's id or its email
-    with an erased row. Intermediate files hold only hashes of these. If it is cut off, run it again.
+    with an erased row. Intermediate files hold only hashes and ticket ids. The landing area and imported side
+    tables aren't touched. If it is cut off, run it again.
     """
     erased = broadcast_if_small(scratch_table(users.where(~is_blank("user_id")).select(_user_hash()).distinct()))
     personal = [feed for feed in feeds if "user_id" in feed.columns and lake.has(feed)]
