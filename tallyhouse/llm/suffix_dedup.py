@@ -29,12 +29,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallyhouse.functions.columns import or_empty
 from tallyhouse.llm import arrays
 from tallyhouse.llm.suffix_array import longest_previous_factors
-from tallyhouse.llm.tasks import dealt, parts_for, per_group, per_group_pair
+from tallyhouse.llm.tasks import dealt, parts_for, per_group, per_group_pair, shuffle_partitions
 
 ANCHOR_BYTES = 20
 FRAGMENT_SUFFIXES = 32
 HASHED_AT_ONCE = 2**16
 ROW_BYTES = 16
+SMALLEST_GROUP_BYTES = 2**18
 LAST_ID = np.iinfo(np.int64).max
 
 ANCHORS = "address long, keys array<int>, fragments array<int>, several array<boolean>, group long"
@@ -72,14 +73,15 @@ def remove_repeats(
         raise ValueError("min_length must be at least 2.")
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").cast("binary").alias("text"))
     size = texts.agg(F.sum(F.length("text") + ROW_BYTES)).first()[0]
+    worth_a_task = min(shuffle_partitions(docs.sparkSession), parts_for(size, SMALLEST_GROUP_BYTES))
+    n_groups = max(parts_for(size, group_bytes), worth_a_task)
     steps = _Steps(
         min_length,
-        anchor_buckets=parts_for(size, 2 * group_bytes),
+        anchor_buckets=parts_for(n_groups, 2),
         suffix_buckets=parts_for(size, bucket_suffixes),
         unsalted_fragments=max(2, bucket_suffixes // FRAGMENT_SUFFIXES),
     )
-    n_groups, schema = parts_for(size, group_bytes), from_arrow_schema(STRETCHES)
-    by = partial(dealt, n_groups=n_groups)
+    by, schema = partial(dealt, n_groups=n_groups), from_arrow_schema(STRETCHES)
 
     groups = by(texts.withColumn("group", F.pmod(F.xxhash64("doc_id", "text"), n_groups)), "group")
     anchors = per_group(groups, steps.count_anchors, ANCHORS)

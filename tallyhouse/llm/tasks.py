@@ -51,10 +51,14 @@ def dealt(rows: DataFrame, *keys: str, n_groups: int) -> GroupedData:
     """
     spark = rows.sparkSession
     equip_workers(spark)
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), parts_for(n_groups, GROUPS_PER_TASK))
+    tasks = max(shuffle_partitions(spark), parts_for(n_groups, GROUPS_PER_TASK))
     return rows.repartition(tasks, *keys).groupBy(*keys)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hash_sample(rows: DataFrame, column: str, size: int) -> DataFrame:
     """A stored sample of up to ``size`` distinct rows, by the column's hash. Few more than these leave their tasks."""
     rank = F.xxhash64(column) / 2.0**64 + 0.5
