@@ -23,6 +23,7 @@ from tallyhouse.session import scratch_table
 
 VERDICT = "expected_grade double, tail_probability double, keep boolean"
 CHANCE_DEVIATIONS = 4.5
+VALUES_AT_ONCE = 2**18
 
 
 @dataclass(frozen=True)
@@ -51,13 +52,13 @@ class QualityModel:
         features = batch_function(docs.sparkSession, _feature_lists, "slots array<int>, values array<float>")
         rated = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
         rated = rated.groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
-        sample = with_fields(rated, features("text")).drop("text").toArrow().sort_by("doc_id")
-        rows = np.repeat(np.arange(len(sample)), arrays.list_lengths(sample["slots"]))
-        matrix = Features(rows, arrays.flattened(sample["slots"]), arrays.flattened(sample["values"]))
-        grades, levels = np.unique(sample["grade"].to_numpy(), return_inverse=True)
+        given, slots, matrix = _collected(with_fields(rated, features("text")).drop("text"))
+        grades, levels = np.unique(given, return_inverse=True)
+        weights = np.zeros(SLOTS, np.float32)
         if len(grades) < 2:
-            return cls(grades, np.zeros(0), np.zeros(SLOTS, np.float32))
-        return cls(grades, *_fit(matrix, levels, penalty))
+            return cls(grades, np.zeros(0), weights)
+        thresholds, weights[slots] = _fit(matrix, len(slots), levels, penalty)
+        return cls(grades, thresholds, weights)
 
     def grade(self, docs: DataFrame, min_grade: float, min_probability: float = 0.5) -> DataFrame:
         """Add each text's ``expected_grade``, the ``tail_probability`` of ``min_grade`` or better, and ``keep``.
@@ -95,11 +96,29 @@ def ordinal_loss(scores: np.ndarray, steps: np.ndarray, levels: np.ndarray) -> t
     return loss.sum(), too_high - too_low, by_step
 
 
-def _fit(features: Features, levels: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+def _collected(sample: DataFrame) -> tuple[np.ndarray, np.ndarray, Features]:
+    """The sample's grades, the slots that more than one document has, and its features renumbered to those."""
+    table = sample.toArrow()
+    order = np.argsort(table["doc_id"].to_numpy()).tolist()
+    lists = [tuple(table[name][row].values.to_numpy() for name in ("slots", "values")) for row in order]
+    present = np.zeros(SLOTS, np.int32)
+    for slots, _ in lists:
+        present[slots] += 1
+    repeated = present > 1
+    numbers, done = np.cumsum(repeated, dtype=np.int32) - 1, 0
+    matrix = Features(*(np.empty(present[repeated].sum(), kind) for kind in (np.int32, np.int32, np.float32)))
+    for row, (slots, values) in enumerate(lists):
+        kept = repeated[slots]
+        own = slice(done, done := done + kept.sum())
+        matrix.rows[own], matrix.slots[own], matrix.values[own] = row, numbers[slots[kept]], values[kept]
+    return table["grade"].to_numpy()[order], np.flatnonzero(repeated), matrix
+
+
+def _fit(features: Features, n_slots: int, levels: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
     """Penalised maximum likelihood; returns the thresholds and weights."""
-    scales = _feature_scales(features, levels)
-    used = np.flatnonzero(scales)
-    rows, slots, values = (part[scales[features.slots] > 0] for part in features)
+    scales = _feature_scales(features, n_slots, levels)
+    used, is_used = np.flatnonzero(scales), (scales > 0)[features.slots]
+    rows, slots, values = (part[is_used] for part in features)
     columns, values, n_steps = np.searchsorted(used, slots), values * scales[slots], levels.max()
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
@@ -109,30 +128,28 @@ def _fit(features: Features, levels: np.ndarray, penalty: float) -> tuple[np.nda
         return loss + penalty * (weights @ weights) / 2, np.concatenate([by_step, by_weight])
 
     steps, fitted = np.split(minimize(objective, np.zeros(n_steps + len(used)), steps=150), [n_steps])
-    weights = np.zeros(SLOTS, np.float32)
+    weights = np.zeros(n_slots, np.float32)
     weights[used] = fitted * scales[used]
     return _thresholds(steps), weights
 
 
-def _feature_scales(features: Features, levels: np.ndarray) -> np.ndarray:
+def _feature_scales(features: Features, n_slots: int, levels: np.ndarray) -> np.ndarray:
     """Scale each feature by how well it tells two neighbouring grades apart: its correlation, less what chance gives.
 
     A few telling words then cost the penalty little, while rare words can't be used to learn single documents.
     """
-    explained, own_levels = np.zeros(SLOTS), levels.astype(np.int16)[features.rows]
-
-    def moments(level: int) -> tuple[int, np.ndarray, np.ndarray]:
-        slots, values = features.slots[own_levels == level], features.values[own_levels == level]
-        return (levels == level).sum(), np.bincount(slots, values, SLOTS), np.bincount(slots, values**2, SLOTS)
-
-    for (n_low, low, low_squares), (n_high, high, high_squares) in pairwise(map(moments, range(levels.max() + 1))):
+    present, sums, squares = moments = np.zeros((3, levels.max() + 1, n_slots))
+    for start in range(0, len(features.rows), VALUES_AT_ONCE):
+        rows, slots, values = (part[start : start + VALUES_AT_ONCE] for part in features)
+        for power, moment in enumerate(moments):
+            np.add.at(moment.ravel(), levels[rows] * n_slots + slots, values.astype(np.float64) ** power)
+    explained, per_grade = np.zeros(n_slots), zip(np.bincount(levels), sums, squares)
+    for (n_low, low, low_squares), (n_high, high, high_squares) in pairwise(per_grade):
         common = (low + high) ** 2 / (n_low + n_high)
         between, total = low**2 / n_low + high**2 / n_high - common, low_squares + high_squares - common
         by_chance = min(CHANCE_DEVIATIONS**2 / (n_low + n_high), 0.5)
         explained = np.maximum(explained, between / np.maximum(total, 1e-6) - by_chance)
-    present = np.bincount(features.slots, minlength=SLOTS)
-    squares = np.maximum(np.bincount(features.slots, features.values**2, SLOTS), 1e-9)
-    return np.sqrt(explained * present / squares) * (present > 1)
+    return np.sqrt(explained * present.sum(axis=0) / squares.sum(axis=0))
 
 
 def _thresholds(steps: np.ndarray) -> np.ndarray:
