@@ -122,20 +122,22 @@ def _text_features(block: Block) -> list[str]:
         "bias": True,
         "sentence": text[-1] in ".!?。",
         "separators": " | " in text or " · " in text or " » " in text,
+        "copyright": "©" in text[:20],
         "stock": len(text) < 200 and STOCK_PHRASES.search(text.lower()),
     }
     return [name for name, holds in tests.items() if holds]
 
 
 def _headline(page: Page) -> Block | None:
-    """The block that makes up most of the page's title, preferably as a heading; or else the longest ``h1``."""
+    """The longest block that is an ``h1`` or most of the page's title; a site's name can be either, but is short."""
 
-    def merit(block: Block) -> tuple[bool, bool, int]:
-        in_title = 2 * len(block.text) >= len(page.title) and block.text in page.title
-        return in_title, block.element.box.tag == "h1", len(block.text) - (block.link_share > 0)
+    def merit(block: Block) -> tuple[int, bool, float]:
+        return len(block.text), block.element.box.tag == "h1", -block.link_share
 
-    best = max(page.blocks, key=merit, default=None)
-    return best if best and any(merit(best)[:2]) else None
+    def is_candidate(block: Block) -> bool:
+        return block.element.box.tag == "h1" or (2 * len(block.text) >= len(page.title) and block.text in page.title)
+
+    return max(filter(is_candidate, page.blocks), key=merit, default=None)
 
 
 def _core(page: Page, headline: Block | None) -> Element:

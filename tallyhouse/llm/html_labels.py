@@ -60,11 +60,13 @@ class _Layout:
         column = self.maybe(self.menu, 0.2) + self.article() + self.maybe(self.comments) + self.maybe(self.sidebar, 0.2)
         column = self.random.choice([column, self.box(column), f"<main>{column}</main>"])
         columns = [self.maybe(self.sidebar, 0.3), column, self.maybe(self.sidebar)]
-        as_table = "<table><tr>" + "".join(f"<td>{cell}</td>" for cell in columns) + "</tr></table>"
         top = [self.maybe(self.notice, 0.4), self.maybe(self.header, 0.7), self.menu(), self.maybe(self.advert)]
         bottom = [self.maybe(part, 0.25) for part in (self.advert, self.form, self.notice)]
-        middle = self.random.choice(["".join(columns), "".join(columns), self.box("".join(columns)), as_table])
+        middle = self.random.choice([str, str, self.box])("".join(columns))
         body = "".join([*top, middle, *bottom, self.footer(), self.maybe(self.notice, 0.2)])
+        if self.random.random() < 0.2:
+            rows = [[self.links(3)], columns, [escape(self.small_print())]]
+            body = "<table>" + "".join(f"<tr><td>{'<td>'.join(cells)}</tr>" for cells in rows) + "</table>"
         body = self.random.choice([body, body, self.box(body), f"<form>{body}</form>"])
         return self.maybe(lambda: f"<title>{escape(self.title)} | {escape(self.phrase(1, 2))}</title>", 0.8) + body
 
@@ -76,7 +78,7 @@ class _Layout:
             title = self.part("header", title) if self.random.random() < 0.7 else title
         tag = self.random.choice(["p", "p", "p", "p", "div", ""])
         n_sections, most_paragraphs = self.random.choice([(1, 7), (1, 7), (2, 7), (3, 5), (6, 1)])
-        wrappers = ['<div class="part">{}</div>', "<section>{}</section>", "<tr><td>{}</td></tr>"]
+        wrappers = ['<div class="part">{}</div>', "<section>{}</section>", "<table><tr><td>{}</table>"]
         wrap = self.random.choice([str, str, self.box, self.box, *(wrapper.format for wrapper in wrappers)])
         body = "".join(wrap(self.section(tag, most_paragraphs)) for _ in range(n_sections))
         body = self.part("content", body, named=True) if self.random.random() < 0.3 else body
@@ -161,8 +163,10 @@ class _Layout:
         return self.part("comments", self.maybe(lambda: heading, 0.7) + thread)
 
     def footer(self) -> str:
-        text = self.text(self.random.choice(["", "© "]) + self.prose(3, 40))
-        return self.part("footer", self.maybe(lambda: self.links(3)) + text)
+        return self.part("footer", self.maybe(lambda: self.links(3)) + self.text(self.small_print()))
+
+    def small_print(self) -> str:
+        return self.random.choice(["", "© "]) + self.prose(3, 40)
 
     def part(self, cue: str, content: str, named: bool = False) -> str:
         if self.style == "tags" and cue in PART_TAGS and not named:
