@@ -44,8 +44,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2, tile_size: int = 512) -> DataFrame:
     """One row of each of the :func:`near_duplicate_groups`, with all its columns: one of those with the least id."""
     _, roots = _fingerprints_and_roots(docs, shingle_words, radius, tile_size)
-    winners = scratch_table(roots.groupBy("root").agg(F.min("first").alias("identity")).drop("root"))
-    rows = docs.select(_identity().alias("identity"), F.struct("*").alias("row"))
+    # Identities are joined as text: structs that differ in nullability would cost the rows a second shuffle.
+    winners = scratch_table(roots.groupBy("root").agg(F.min("first").cast("string").alias("identity")).drop("root"))
+    rows = docs.select(_identity().cast("string").alias("identity"), F.struct("*").alias("row"))
     return rows.dropDuplicates(["identity"]).join(winners, "identity").select("row.*")
 
 
