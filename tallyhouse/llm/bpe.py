@@ -76,7 +76,9 @@ class Tokenizer:
 
     def encode(self, text: Column | str) -> Column:
         compute = partial(_encode, vocabulary_file=self.vocabulary_file, lexicon_file=self.lexicon_file)
-        return batch_function(self.spark, compute, "array<int>", slice_size=5 * 2**20)(F.make_valid_utf8(text))
+        encode = batch_function(self.spark, compute, "array<int>", slice_size=5 * 2**20)
+        # Non-deterministic, or the optimizer would encode again for each Python function that takes the ids.
+        return encode.asNondeterministic()(F.make_valid_utf8(text))
 
     def decode(self, ids: Column | str) -> Column:
         """Null and unknown ids are skipped, and bytes that aren't UTF-8 become U+FFFD."""

@@ -63,6 +63,7 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, library, texts, le
     docs = documents(spark, [*enumerate(texts), *ODD_ROWS], word="x", count=1)
     tokenizer = Tokenizer.for_corpus(docs, lexicon_words=lexicon_words)
     encoded = docs.select("text", tokenizer.encode("text").alias("ids")).withColumn("decoded", tokenizer.decode("ids"))
+    assert encoded._jdf.queryExecution().executedPlan().toString().count("in_slices(") == 2
     rows = encoded.toArrow().to_pylist()
     assert len(rows) == len(texts) + len(ODD_ROWS)
     for row in rows:
