@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 JUNK, TOXIC, CLEAN = range(3)
+# How likely a document must be clean to be trained on: keeping a bad one costs as much as losing four clean ones.
+MIN_CLEAN_PROBABILITY = 0.8
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -35,7 +35,7 @@ class QualityModel:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, ratings: DataFrame, max_rated: int = 10_000, penalty: float = 0.02) -> Self:
+    def fit(cls, docs: DataFrame, ratings: DataFrame, max_rated: int = 10_000, penalty: float = 0.005) -> Self:
         """Learn from ``ratings`` (``doc_id``, a numeric ``grade``) of up to ``max_rated`` documents, chosen by hash.
 
         A document with several ratings has the lowest; null ones and those of unknown documents are ignored. Without

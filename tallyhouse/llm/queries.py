@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import line_dedup, simhash, suffix_dedup
 from tallyhouse.llm.bpe import Tokenizer
-from tallyhouse.llm.corpus import CLEAN, graded, read_table
+from tallyhouse.llm.corpus import CLEAN, MIN_CLEAN_PROBABILITY, graded, read_table
 from tallyhouse.llm.extraction import Extractor, weakly_labelled
 from tallyhouse.llm.neighbours import nearest_neighbours
 from tallyhouse.llm.packing import pack
@@ -43,7 +43,7 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's expected grade from junk (0) over toxic (1) to clean (2), and whether it is likely clean."""
     docs = read_table(spark, data_dir, "documents")
     model = QualityModel.fit(docs, graded(read_table(spark, data_dir, "labels")))
-    return model.grade(docs, CLEAN).select("doc_id", "expected_grade", "tail_probability", "keep")
+    return model.grade(docs, CLEAN, MIN_CLEAN_PROBABILITY).select("doc_id", "expected_grade", "tail_probability", "keep")
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:

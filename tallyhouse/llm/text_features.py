@@ -10,6 +10,7 @@ from tallyhouse.llm import arrays
 SLOT_BITS = 20
 SLOTS = 2**SLOT_BITS
 SHAPE_SLOTS = 64
+STEM_BYTES = 5
 SPACE, WORD, SYMBOL = range(3)
 
 _BYTES = [bytes([byte]) for byte in range(256)]
@@ -29,8 +30,9 @@ class Features(NamedTuple):
 def hashed_features(texts: pa.Array) -> Features:
     """The square root of each feature's share of a text's tokens, which are words and runs of symbols.
 
-    Features are the tokens without regard to ASCII case, and shapes that junk has in any language: the lengths of
-    words and of symbol runs, words in capitals, and tokens that echo one of the two before them.
+    Features are the tokens without regard to ASCII case; their stems, through which the rare forms of a word share
+    what is learnt; and shapes that junk has in any language: the lengths of words and of symbol runs, words in
+    capitals, and tokens that echo one of the two before them.
     """
     data, offsets = arrays.byte_view(texts)
     classes = _CLASSES.take(data)
@@ -40,13 +42,16 @@ def hashed_features(texts: pa.Array) -> Features:
     cuts = np.flatnonzero(cuts)
     starts, lengths = cuts[:-1], np.diff(cuts)
     places = np.arange(len(data), dtype=np.uint32).astype(np.uint8) - np.repeat(starts.astype(np.uint8), lengths)
-    hashes = np.add.reduceat(_CODES.take(data) * _PLACE_FACTORS.take(places), starts, dtype=np.uint32)
+    sums = np.zeros(len(data) + 1, np.uint32)
+    np.cumsum(_CODES.take(data) * _PLACE_FACTORS.take(places), dtype=np.uint32, out=sums[1:])
 
     tokens = np.flatnonzero(classes[starts] != SPACE)
-    starts, lengths, hashes = starts[tokens], lengths[tokens], hashes[tokens]
+    starts, lengths = starts[tokens], lengths[tokens]
     n_tokens = np.diff(np.searchsorted(starts, offsets))
     rows = np.repeat(np.arange(len(texts)) << SLOT_BITS, n_tokens)
-    keys = rows | SHAPE_SLOTS + (arrays.mix(hashes.astype(np.uint64)) % (SLOTS - SHAPE_SLOTS)).astype(np.int64)
+    keys = rows | _slots(sums[starts + lengths] - sums[starts])
+    longer = np.flatnonzero(lengths > STEM_BYTES)
+    stems = rows[longer] | _slots(sums[starts[longer] + STEM_BYTES] - sums[starts[longer]], family=STEM_BYTES)
     last_bytes = data[starts + lengths - 1]
     in_capitals = (lengths > 1) & (last_bytes >= ord("A")) & (last_bytes <= ord("Z"))
     shapes = [
@@ -55,7 +60,12 @@ def hashed_features(texts: pa.Array) -> Features:
         rows[1:][keys[1:] == keys[:-1]] | 1,
         rows[2:][keys[2:] == keys[:-2]] | 2,
     ]
-    keys = np.sort(np.concatenate([keys, *shapes]))
+    keys = np.sort(np.concatenate([keys, stems, *shapes]))
     runs = arrays.run_offsets(keys)
     rows, slots = np.divmod(keys[runs[:-1]], SLOTS)
     return Features(rows, slots.astype(np.int32), np.sqrt(np.diff(runs) / n_tokens[rows]).astype(np.float32))
+
+
+def _slots(hashes: np.ndarray, family: int = 0) -> np.ndarray:
+    """The slots of 32-bit hashes. The ``family`` keeps a stem apart from the whole word that is spelt the same."""
+    return SHAPE_SLOTS + (arrays.mix(hashes.astype(np.uint64) | family << 32) % (SLOTS - SHAPE_SLOTS)).astype(np.int64)

@@ -54,6 +54,24 @@ def test_held_out_documents_get_their_grades(model, docs):
     assert all(row.keep == (row.tail_probability >= 0.5) for row in rows)
 
 
+def test_unseen_forms_of_a_word_are_judged_by_their_stem(spark):
+    rng = random.Random(2)
+
+    def text(doc_id):
+        tokens = words(rng, 100).split()
+        if doc_id % 4 == 0:
+            # A made-up insult, with an ending that no other document has.
+            tokens[::25] = [f"grubn{doc_id}"] * len(tokens[::25])
+        else:
+            tokens[::25] = [f"{rng.randrange(10_000, 100_000)}{doc_id}"] * len(tokens[::25])
+        return " ".join(tokens)
+
+    docs = documents(spark, [(doc_id, text(doc_id)) for doc_id in range(100, 400)])
+    ratings = [(doc_id, CLEAN if doc_id % 4 else TOXIC) for doc_id in range(100, 300)]
+    kept = QualityModel.fit(docs, spark.createDataFrame(ratings, RATINGS)).select(docs.where("doc_id >= 300"), CLEAN)
+    assert {row.doc_id for row in kept.collect()} == {doc_id for doc_id in range(300, 400) if doc_id % 4}
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     long_text = words(random.Random(1), 300_000)
     docs = documents(spark, [*ODD_ROWS[:3], (None, long_text), (1, long_text), (1, long_text)], keep="own", doc=1)
