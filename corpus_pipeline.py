@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.bpe import Tokenizer
-from tallyhouse.llm.corpus import CLEAN, graded, read_table
+from tallyhouse.llm.corpus import CLEAN, MIN_CLEAN_PROBABILITY, graded, read_table
 from tallyhouse.llm.line_dedup import drop_common_lines
 from tallyhouse.llm.packing import pack
 from tallyhouse.llm.quality import QualityModel
@@ -22,8 +22,9 @@ END_OF_TEXT = "<|endoftext|>"
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are more likely clean than junk or toxic. Null and blank texts go."""
-    return QualityModel.fit(docs, graded(read_table(spark, sf_dir, "labels"))).select(docs, CLEAN)
+    """Keep the documents that are much more likely clean than junk or toxic. Null and blank texts go."""
+    model = QualityModel.fit(docs, graded(read_table(spark, sf_dir, "labels")))
+    return model.select(docs, CLEAN, MIN_CLEAN_PROBABILITY)
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
