@@ -24,7 +24,7 @@ def count_all(*frames: DataFrame) -> list[int]:
     return measure(places, f"array({', '.join(f'count_if(place = {place})' for place in range(len(frames)))})")
 
 
-def measure(rows: DataFrame, aggregate: str) -> Any:
+def measure(rows: DataFrame, aggregate: Column | str) -> Any:
     """An aggregate over all rows, without the shuffle and second job of ``agg``."""
     watched, value = observed(rows, aggregate)
     watched.write.format("noop").save(mode="append")

@@ -13,10 +13,10 @@ BROADCAST_BYTES = 64 * 2**20
 HOT_ROWS = 50_000
 
 
-def total_bytes(columns: Sequence[str]) -> Column:
-    """An aggregate: roughly the memory that these columns take in a hash table; 0 without rows."""
+def total_bytes(columns: Sequence[str], where: str = "true") -> Column:
+    """An aggregate: roughly the memory that these columns of the matching rows take in a hash table; 0 without any."""
     as_text = F.concat_ws("", *(F.col(name).cast("string") for name in columns))
-    return total(F.octet_length(as_text) + 16 * (len(columns) + 2))
+    return total(F.when(F.expr(where), F.octet_length(as_text) + 16 * (len(columns) + 2)))
 
 
 def measured_bytes(rows: DataFrame) -> int:

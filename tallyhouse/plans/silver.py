@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.feeds import BATCH_ID, EVENTS, FEEDS, LOADED_AT, POSITION, TICKETS, UNKNOWN, Feed
 from tallyhouse.functions.columns import all_of
 from tallyhouse.operators.cleaning import quarantined_rows, silver_rows
-from tallyhouse.operators.frames import count_all
+from tallyhouse.operators.frames import count_all, measure
 from tallyhouse.operators.skew import broadcast_if_small, is_small, measured_bytes, total_bytes
 from tallyhouse.operators.validation import valid_rows
 from tallyhouse.plans.audit import SKIPPED, Outcome, Run, Step
@@ -89,14 +89,14 @@ def upsert_drops(lake: Lake, feed: Feed, raw: DataFrame, drops: Collection[str],
     keys, in_drops, stored = list(feed.key), F.col(BATCH_ID).isin(*drops), lake.current(feed)
     arrived = raw.where(in_drops)
     at_stake = arrived.selectExpr(*keys, "'new' AS side").union(stored.where(in_drops).selectExpr(*keys, "'old'"))
-    key_bytes = dict(at_stake.groupBy("side").agg(total_bytes(keys)).collect())
-    if "new" not in key_bytes:
+    new_bytes, old_bytes = measure(at_stake, F.array(*(total_bytes(keys, f"side = '{s}'") for s in ("new", "old"))))
+    if not new_bytes:
         return
-    if is_small(at_stake, sum(key_bytes.values())):
+    if is_small(at_stake, new_bytes + old_bytes):
         stored = stored.join(F.broadcast(at_stake), keys, "left_semi")
 
     def upsert_valid_rows() -> None:
-        if "old" in key_bytes:
+        if old_bytes:
             changes = _changes_by_redelivery(lake, feed, raw, drops, stored)
         else:
             changes = lake.silver(feed).changes(stamped_rows(lake, feed, arrived), supersedes(), rivals=stored)

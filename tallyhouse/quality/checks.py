@@ -1,4 +1,4 @@
-"""The standing checks. Each is a one-row aggregate of its target; none of them stops a run."""
+"""The standing checks. Each is a tally over its target; none of them stops a run."""
 
 from dataclasses import dataclass
 
@@ -52,31 +52,29 @@ def standing_checks(
     daily_metrics: DataFrame,
     enriched_tickets: DataFrame,
 ) -> DataFrame:
-    """Five rows, one per check, computed side by side in one query."""
-    repeated_users = users.groupBy("user_id").count().where("count > 1")
-
-    publishes = stack(
+    """Five rows, one per check. What each target adds to the tallies is summed in a single aggregate."""
+    verdicts = ("summary", "topic", "sentiment")
+    findings = stack(
         [
+            users.groupBy("user_id").count().where("count > 1").selectExpr("1L AS repeated_users"),
+            subscriptions.where(_has_unknown_tier()).selectExpr("1L AS unknown_tiers"),
+            rejected_events.selectExpr("1L AS rejects"),
             events.where("event_name = 'publish'").selectExpr("1L AS silver"),
             daily_metrics.selectExpr("publish_events AS gold"),
+            enriched_tickets.select(*(is_blank(name).cast("long").alias(name) for name in verdicts)),
         ]
     )
-    silver, gold = total("silver"), total("gold")
-
-    blanks = [F.count_if(is_blank(name)) for name in ("summary", "topic", "sentiment")]
+    silver, gold, blanks = F.col("silver"), F.col("gold"), [F.col(name) for name in verdicts]
     blanks_shown = F.format_string("{'summary': %d, 'topic': %d, 'sentiment': %d}", *blanks)
-
-    return stack(
-        [
-            repeated_users.agg(*UNIQUE_USERS.result(F.count("*"))),
-            subscriptions.agg(*KNOWN_TIERS.result(F.count_if(_has_unknown_tier()))),
-            rejected_events.agg(*NO_REJECTS.result(F.count("*"))),
-            publishes.agg(
-                *PUBLISHES_AGREE.result(F.format_string("silver=%d,gold=%d", silver, gold), agrees(silver, gold))
-            ),
-            enriched_tickets.agg(*VERDICTS_FILLED.result(blanks_shown, sum(blanks) == 0)),
-        ]
+    results = (
+        UNIQUE_USERS.result(F.col("repeated_users")),
+        KNOWN_TIERS.result(F.col("unknown_tiers")),
+        NO_REJECTS.result(F.col("rejects")),
+        PUBLISHES_AGREE.result(F.format_string("silver=%d,gold=%d", silver, gold), agrees(silver, gold)),
+        VERDICTS_FILLED.result(blanks_shown, sum(blanks) == 0),
     )
+    tallies = findings.agg(*(total(name).alias(name) for name in findings.columns))
+    return tallies.select(F.inline(F.array(*(F.struct(*result) for result in results))))
 
 
 def checks_by_drop(raw_users: DataFrame, raw_subscriptions: DataFrame, raw_events: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.types import DateType, StructType
 from tallyhouse.functions.columns import ColumnOrName, all_of, as_column
 from tallyhouse.functions.periods import is_among, period_start, utc_day
 from tallyhouse.operators import merge
-from tallyhouse.operators.frames import observed, stack
+from tallyhouse.operators.frames import measure, observed, stack
 from tallyhouse.operators.skew import broadcast_if_small, is_small, total_bytes
 from tallyhouse.session import materialize, small_frame
 from tallyhouse.sources import filesystem
@@ -216,15 +216,18 @@ class DatedTable(Table):
         between these writes and repeated finds no key twice.
         """
         new_period, old_period = (self._period(day) for day in ("_new_day", "_old_day"))
-        moves = changes.groupBy(new_period, old_period).agg(total_bytes(self.keys)).collect()
-        gaining = {new for new, _, _ in moves if new}
-        losing = {old for _, old, _ in moves if old}
+        moves = F.struct(
+            F.collect_set(new_period).alias("gaining"),
+            F.collect_set(old_period).alias("losing"),
+            total_bytes(self.keys, "_old_day IS NOT NULL").alias("leaving_bytes"),
+        )
+        moved = measure(changes, moves)
+        gaining, losing = set(moved.gaining), set(moved.losing)
 
         def arriving(periods: Collection[str]) -> DataFrame:
             return changes.where(new_period.isin(*periods)).selectExpr(*self.struct.names)
 
-        leaving_bytes = sum(size for _, old, size in moves if old)
-        leaving = broadcast_if_small(changes.where("_old_day IS NOT NULL").select(*self.keys), leaving_bytes)
+        leaving = broadcast_if_small(changes.where("_old_day IS NOT NULL").select(*self.keys), moved.leaving_bytes)
 
         def staying(periods: Collection[str]) -> DataFrame:
             return self._read_periods(periods).join(leaving, list(self.keys), "left_anti")
