@@ -73,7 +73,8 @@ class Table:
 
     def write_epoch(self, rows: DataFrame, epoch: int) -> None:
         """Add a stream's micro-batch, in folders of its own within the partitions, which a repeat of it replaces."""
-        writer = rows.to(self.struct).withColumn("_epoch", F.lit(epoch)).write.partitionBy(self.partition_by, "_epoch")
+        folders = [self.partition_by, "_epoch"] if self.partition_by else ["_epoch"]
+        writer = rows.to(self.struct).withColumn("_epoch", F.lit(epoch)).write.partitionBy(*folders)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
     def register(self, name: str) -> None:

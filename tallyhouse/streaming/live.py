@@ -1,6 +1,6 @@
-"""Live counts and matches on Spark's own state store. Every valid row counts; corrections take nothing back.
+"""Live counts and matches. Every valid row counts; corrections take nothing back.
 
-Aggregates go to logs with one partition per micro-batch, which a repeat of that micro-batch replaces.
+Results go to logs with one partition per micro-batch, which a repeat of that micro-batch replaces.
 """
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.experiments.conversions import IN_OWN_WORKSPACE
 from tallyhouse.feeds import ASSIGNMENTS, EVENTS, LINEAGE
 from tallyhouse.functions.periods import DAY, shifted, time_slot
+from tallyhouse.operators.frames import stack
+from tallyhouse.operators.skew import SALT, salted
 from tallyhouse.operators.validation import valid_rows
 from tallyhouse.operators.versions import first_per_key
 from tallyhouse.sources.lake import Lake
@@ -79,35 +81,53 @@ def conversions_table(lake: Lake) -> Table:
     return lake.table("gold", "experiment_conversions", schema)
 
 
-def conversions_job(
-    raw_assignments: DataFrame, raw_events: DataFrame, lake: Lake, days: int = 7, ways: int = 8
-) -> DataStreamWriter:
+def conversions_job(raw_assignments: DataFrame, raw_events: DataFrame, lake: Lake, days: int = 7) -> DataStreamWriter:
     """Credit each assignment with its user's publishes of the first ``days``, whichever side arrives first.
 
-    Time is cut into slots of that length and the slot is part of the join key. An assignment can only match its
-    own slot and the next, so no probe scans all of an account's state. A slot's publishes are split ``ways`` ways
-    by their ids, and assignments are repeated for each. Every match is written once.
+    Nothing ever expires, so both sides are kept in a table rather than row by row in the state store. Time is cut
+    into slots of ``days``. An assignment can only match its own slot and the next, so a micro-batch joins only the
+    slots that it adds to. Every match is written once, by the first micro-batch that has both of its sides.
     """
-    span = days * DAY
+    span, table = days * DAY, conversions_table(lake)
+    schema = f"{table.schema}, workspace_id string, slot bigint, _epoch bigint"
+    seen = lake.table("silver", "conversion_candidates", schema, partition_by="_epoch")
     assigned_slot = time_slot("assigned_at", span)
-    assigned = valid_rows(raw_assignments, ASSIGNMENTS)
     assignments = (
-        _without_resends(assigned, "experiment_id", "variant", *IN_OWN_WORKSPACE, "assigned_at")
+        valid_rows(raw_assignments, ASSIGNMENTS)
+        .select("experiment_id", "variant", *IN_OWN_WORKSPACE, "assigned_at")
         .withColumn("slot", F.explode(F.array(assigned_slot, assigned_slot + 1)))
-        .withColumn("way", F.explode(F.sequence(F.lit(0), F.lit(ways - 1))))
     )
-    published = valid_rows(raw_events, EVENTS).where("event_name = 'publish'")
-    publishes = _without_resends(published, *IN_OWN_WORKSPACE, "event_id", "event_ts").withColumns(
-        {"slot": time_slot("event_ts", span), "way": F.pmod(F.hash("event_id"), ways)}
-    )
-    table = conversions_table(lake)
-    matches = (
-        assignments.join(publishes, [*IN_OWN_WORKSPACE, "slot", "way"])
-        .where((F.col("event_ts") >= F.col("assigned_at")) & (F.col("event_ts") < shifted("assigned_at", span)))
-        .select(*table.struct.names)
-        .dropDuplicates()
+    publishes = (
+        valid_rows(raw_events, EVENTS)
+        .where("event_name = 'publish'")
+        .select(*IN_OWN_WORKSPACE, "event_id", "event_ts", time_slot("event_ts", span).alias("slot"))
     )
-    return checkpointed(matches, lake, "experiment_conversions", table).format("parquet").option("path", table.path)
+
+    def take_in(arrived: DataFrame, epoch: int) -> None:
+        seen.replace_partitions(arrived.withColumn("_epoch", F.lit(epoch)))
+        stored = seen.read()
+        slots = [row.slot for row in stored.where(F.col("_epoch") == epoch).select("slot").distinct().collect()]
+
+        def first_seen(side: DataFrame, time: str, name: str) -> DataFrame:
+            rows = stored.where(F.col("slot").isin(slots) & F.isnotnull(time))
+            return rows.groupBy(*side.columns).agg(F.min("_epoch").alias(name))
+
+        published, assigned = salted(
+            first_seen(publishes, "event_ts", "published_in"),
+            first_seen(assignments, "assigned_at", "assigned_in"),
+            "user_id",
+            spread_by="event_id",
+        )
+        matches = (
+            published.join(assigned, [*IN_OWN_WORKSPACE, "slot", SALT])
+            .where((F.col("event_ts") >= F.col("assigned_at")) & (F.col("event_ts") < shifted("assigned_at", span)))
+            .groupBy(*table.struct.names)
+            .agg(F.min(F.greatest("published_in", "assigned_in")).alias("matched_in"))
+        )
+        table.write_epoch(matches.where(F.col("matched_in") == epoch), epoch)
+
+    arrivals = stack([assignments, publishes])
+    return checkpointed(arrivals, lake, "experiment_matches", table, seen).foreachBatch(take_in)
 
 
 def _without_resends(rows: DataFrame, *columns: str) -> DataFrame:
