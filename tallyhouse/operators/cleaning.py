@@ -9,7 +9,8 @@ from tallyhouse.feeds import LINEAGE, TICKETS, USERS, Feed
 from tallyhouse.functions.columns import or_empty
 from tallyhouse.functions.privacy import masked_email, pseudonym
 from tallyhouse.functions.text import cleaned, fingerprint, trimmed
-from tallyhouse.operators.validation import ERRORS, invalid_rows, valid_rows
+from tallyhouse.operators.skew import sieve_of_repeats
+from tallyhouse.operators.validation import ERRORS, invalid_rows, typed_keys, valid_rows
 from tallyhouse.operators.versions import last_versions
 
 # Other spellings of plan tiers that billing systems send.
@@ -49,13 +50,17 @@ def sanitized(rows: DataFrame, feed: Feed) -> DataFrame:
     return _TIDY[feed.name](masked) if feed.name in _TIDY else masked
 
 
-def silver_rows(raw: DataFrame, feed: Feed) -> DataFrame:
+def silver_rows(raw: DataFrame, feed: Feed, sift: bool = False) -> DataFrame:
     """Each key's newest valid row, typed and sanitized.
 
-    Validation comes first, so an invalid update leaves the older valid row in place.
+    Validation comes first, so an invalid update leaves the older valid row in place. With ``sift``, a job first
+    finds the keys that repeat, and the rows of most others aren't shuffled.
     """
     valid = valid_rows(raw, feed).selectExpr(*feed.columns, *_origin(raw, feed))
-    return sanitized(last_versions(valid, feed.key), feed)
+    if not sift:
+        return sanitized(last_versions(valid, feed.key), feed)
+    single, contested = sieve_of_repeats(typed_keys(raw, feed))(valid)
+    return sanitized(single.unionByName(last_versions(contested, feed.key)), feed)
 
 
 def quarantined_rows(raw: DataFrame, feed: Feed) -> DataFrame:

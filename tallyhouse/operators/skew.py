@@ -11,6 +11,7 @@ from tallyhouse.session import materialize
 SALT = "_salt"
 BROADCAST_BYTES = 64 * 2**20
 HOT_ROWS = 50_000
+SIEVE_WORDS = 2**20
 
 
 def total_bytes(columns: Sequence[str], where: str = "true") -> Column:
@@ -34,6 +35,41 @@ def broadcast_if_small(rows: DataFrame, size_in_bytes: int | None = None) -> Dat
     return F.broadcast(rows) if is_small(rows, size_in_bytes) else rows
 
 
+def sieve(keys: DataFrame) -> Callable[[DataFrame], tuple[DataFrame, DataFrame]]:
+    """Split any rows, where they lie, into those that surely have none of the ``keys`` and those that may have one.
+
+    The keys become a Bloom filter of at most ``SIEVE_WORDS`` rows, so any number of them can be broadcast. More keys
+    only put more rows into the second part. Key columns must have the same names and types on both sides.
+    """
+    return _sieve_by(F.xxhash64(*keys.columns), keys.select(F.xxhash64(*keys.columns).alias("_hash")))
+
+
+def sieve_of_repeats(keys: DataFrame) -> Callable[[DataFrame], tuple[DataFrame, DataFrame]]:
+    """A :func:`sieve` of the keys that occur more than once. Only their hashes are shuffled to find them."""
+    hashed = F.xxhash64(*keys.columns)
+    return _sieve_by(hashed, keys.groupBy(hashed.alias("_hash")).count().where("count > 1"))
+
+
+def _sieve_by(hashed: Column, members: DataFrame) -> Callable[[DataFrame], tuple[DataFrame, DataFrame]]:
+    def bits(value: Column) -> Column:
+        first, second, third = (F.call_function("shiftleft", F.expr("1L"), _six_bits(value, at)) for at in (40, 46, 52))
+        return first.bitwiseOR(second).bitwiseOR(third)
+
+    words = members.groupBy(F.pmod("_hash", SIEVE_WORDS).alias("_word"))
+    words = F.broadcast(materialize(words.agg(F.bit_or(bits(F.col("_hash"))).alias("_bits"))))
+    may_match = F.coalesce("_bits", F.lit(0)).bitwiseAND(bits(hashed)) == bits(hashed)
+
+    def split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        marked = rows.join(words, F.pmod(hashed, SIEVE_WORDS) == F.col("_word"), "left")
+        return marked.where(~may_match).drop("_word", "_bits"), marked.where(may_match).drop("_word", "_bits")
+
+    return split
+
+
+def _six_bits(value: Column, start: int) -> Column:
+    return F.shiftright(value, start).bitwiseAND(63).cast("int")
+
+
 def salted(facts: DataFrame, dimension: DataFrame, key: str, spread_by: str) -> tuple[DataFrame, DataFrame]:
     """Both sides of a join with an extra key ``_salt``, which keeps one ``key``'s facts from meeting in one task.
 

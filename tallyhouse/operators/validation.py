@@ -71,6 +71,11 @@ def valid_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     return _with_all_columns(raw, feed).where(is_valid(feed)).withColumns(_typed_columns(feed))
 
 
+def typed_keys(raw: DataFrame, feed: Feed) -> DataFrame:
+    """Each row's key as :func:`valid_rows` would give it, without the cost of checking the row."""
+    return _with_all_columns(raw, feed).withColumns(_typed_columns(feed)).select(*feed.key)
+
+
 def invalid_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     """All other rows, as written, with every broken rule in ``_validation_errors``."""
     return _with_all_columns(raw, feed).where(~is_valid(feed)).withColumn(ERRORS, _errors(feed))

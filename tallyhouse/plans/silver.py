@@ -62,9 +62,9 @@ def steps(
     return {f"silver_{feed.name}": partial(conform, feed) for feed in feeds}
 
 
-def stamped_rows(lake: Lake, feed: Feed, raw: DataFrame) -> DataFrame:
+def stamped_rows(lake: Lake, feed: Feed, raw: DataFrame, sift: bool = False) -> DataFrame:
     unknown = {name: F.lit(None).cast(kind) for name, kind in feed.provenance.items() if name not in raw.columns}
-    return silver_rows(raw, feed).withColumns(unknown | {"_silver_updated_at": lake.now()})
+    return silver_rows(raw, feed, sift).withColumns(unknown | {"_silver_updated_at": lake.now()})
 
 
 def supersedes() -> Column:
@@ -78,7 +78,7 @@ def rebuild(lake: Lake, feed: Feed, raw: DataFrame) -> None:
     concurrently(
         lake.spark,
         [
-            partial(lake.silver(feed).overwrite, stamped_rows(lake, feed, raw)),
+            lambda: lake.silver(feed).overwrite(stamped_rows(lake, feed, raw, sift=True)),
             partial(lake.quarantine(feed).overwrite, quarantined_rows(raw, feed)),
         ],
     )
