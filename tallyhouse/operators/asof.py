@@ -9,6 +9,8 @@ from tallyhouse.functions.periods import HOUR, MICROS, time_slot
 from tallyhouse.operators import skew
 from tallyhouse.session import materialize
 
+BURST_COUNTERS = 2**16
+
 
 def aggregate_as_of(
     timeline: DataFrame,
@@ -60,8 +62,14 @@ def with_bounded_slots(rows: DataFrame, keys: Sequence[str], time: str, slot_sec
     """Add a ``_slot`` that ascends with time. A key's burst within one slot is cut into slots of about ``HOT_ROWS``."""
     micros = F.unix_micros(time)
     slotted = rows.withColumn("_slot", time_slot(time, slot_seconds) * (slot_seconds * MICROS))
+    # Slots are nearly as many as rows, so they first share counters. Only a crowded counter can hide a burst.
+    counted = slotted.withColumn("_counter", F.pmod(F.xxhash64(*keys, "_slot"), BURST_COUNTERS))
+    crowded = materialize(counted.groupBy("_counter").count().where(F.col("count") > skew.HOT_ROWS))
+    if crowded.isEmpty():
+        return slotted
+    suspects = counted.join(F.broadcast(crowded), "_counter", "left_semi")
     width = F.floor((F.max(micros) - F.min(micros)) / F.count("*") * skew.HOT_ROWS) + 1
-    bursts = slotted.groupBy(*keys, "_slot").agg(F.when(F.count("*") > skew.HOT_ROWS, width).alias("_width"))
+    bursts = suspects.groupBy(*keys, "_slot").agg(F.when(F.count("*") > skew.HOT_ROWS, width).alias("_width"))
     bursts = materialize(bursts.where("_width IS NOT NULL"))
     if not (size := skew.measured_bytes(bursts)):
         return slotted
