@@ -11,13 +11,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.feeds import EVENTS
 from tallyhouse.functions.columns import ColumnOrName, any_of
 from tallyhouse.functions.periods import is_among, shifted, utc_month
-from tallyhouse.operators.skew import SALT, salted
+from tallyhouse.operators import skew
+from tallyhouse.operators.frames import stack
 from tallyhouse.operators.validation import valid_rows
 from tallyhouse.session import materialize
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.table import DatedTable
 from tallyhouse.streaming.runner import checkpointed
-from tallyhouse.usage.sessions import IDLE_SECONDS, with_sessions
+from tallyhouse.usage.sessions import IDLE_SECONDS, with_sessions, with_sessions_by_user
 
 _SEEN_SCHEMA = "user_id string, event_ts timestamp, event_id string, month date"
 _SPAN_SCHEMA = "user_id string, since timestamp, until timestamp, _epoch bigint"
@@ -35,34 +36,45 @@ def sessions_job(raw_events: DataFrame, lake: Lake, idle_seconds: int = IDLE_SEC
     seen = lake.table("silver", "event_times", _SEEN_SCHEMA, partition_by="month")
     span_log = lake.table("ops", "reopened_spans", _SPAN_SCHEMA, partition_by="_epoch")
 
-    def take_in(arrived: DataFrame, epoch: int) -> None:
+    def take_in(batch: DataFrame, epoch: int) -> None:
+        arrived = materialize(batch)
         # A repeated micro-batch appends its rows twice. That is harmless, like any other resend.
         seen.append(arrived.withColumn("month", utc_month("event_ts")))
         # Spans are logged before any session goes, so that a repeat also cuts those that are gone already.
         span_log.append(_spans_to_reopen(arrived, sessions.read(), idle_seconds).withColumn("_epoch", F.lit(epoch)))
-        logged = span_log.read().where(F.col("_epoch") == epoch)
+        spans = span_log.read().where(F.col("_epoch") == epoch).withColumnRenamed("user_id", "owner")
         covered = F.explode(F.sequence(utc_month("since"), utc_month("until"), F.expr("INTERVAL 1 MONTH")))
-        spans = materialize(logged.select("user_id", "since", "until", covered.alias("month")).distinct())
-        months = [row.month for row in spans.select("month").distinct().collect()]
-
-        def within_spans(rows: DataFrame, time: str) -> DataFrame:
-            rows, own_spans = salted(rows, spans, "user_id", spread_by=time)
-            return rows.join(own_spans, ["user_id", "month", SALT]).where(f"{time} BETWEEN since AND until")
-
-        started = sessions.read_periods(months).withColumn("month", utc_month("session_start"))
-        reopened = within_spans(started, "session_start")
-        affected = within_spans(seen.read().where(is_among("month", months)), "event_ts")
-        recut = (
-            with_sessions(affected.select(*arrived.columns), idle_seconds)
-            .groupBy("user_id", "session_start")
-            .agg(F.max("event_ts").alias("session_end"), F.count_distinct("event_id").alias("event_count"))
-        )
+        months = [row[0] for row in spans.select(covered).distinct().collect()]
+        events = seen.read().where(is_among("month", months)).drop("month")
+        sizes = events.groupBy(F.col("user_id").alias("owner")).count()
+        busy = skew.broadcast_if_small(materialize(sizes.where(F.col("count") > skew.HOT_ROWS).select("owner")))
+        busy_spans = skew.broadcast_if_small(spans.join(busy, "owner", "left_semi"))
+
+        def within_spans(rows: DataFrame, time: str) -> tuple[DataFrame, DataFrame]:
+            """The rows of ordinary users, and those of busy ones, which are never shuffled by user alone."""
+            own = F.col("user_id") == F.col("owner")
+            inside = own & F.col(time).between(F.col("since"), F.col("until"))
+            ordinary = rows.join(busy, own, "left_anti")
+            return ordinary.join(spans, inside, "left_semi"), rows.join(busy_spans, inside, "left_semi")
+
+        reopened = stack(within_spans(sessions.read_periods(months), "session_start"))
+        recut = _cut(*within_spans(events, "event_ts"), idle_seconds)
         sessions.apply(materialize(sessions.swapping(reopened.select(*sessions.keys), recut)))
 
     arrivals = valid_rows(raw_events, EVENTS).select("user_id", "event_ts", "event_id")
     return checkpointed(arrivals, lake, "user_sessions", sessions, seen).foreachBatch(take_in)
 
 
+def _cut(ordinary: DataFrame, busy: DataFrame, idle_seconds: int) -> DataFrame:
+    """The sessions of both kinds of users' events. Only an ordinary user's event ids are few enough for a set."""
+    kinds = (
+        (with_sessions_by_user(ordinary, idle_seconds), F.size(F.collect_set("event_id")).cast("bigint")),
+        (with_sessions(busy, idle_seconds), F.count_distinct("event_id")),
+    )
+    end = F.max("event_ts").alias("session_end")
+    return stack(rows.groupBy("user_id", "session_start").agg(end, count.alias("event_count")) for rows, count in kinds)
+
+
 def _spans_to_reopen(arrived: DataFrame, sessions: DataFrame, idle_seconds: int) -> DataFrame:
     """Per user and month: the time from the first new event to the last, widened to take in each session it nears.
 

@@ -1,6 +1,6 @@
 """Sessions: runs of one user's events without a long pause.
 
-An automation account can hold much of all traffic in one endless session, so no user's events are ever
+An automation account can hold much of all traffic in one endless session, so its events are never
 sorted in one task. Time is cut into slots, and only each slot's edges go into a window over the user.
 """
 
@@ -33,6 +33,14 @@ def with_sessions(events: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFr
     return slotted.join(slots, ["user_id", "_slot"]).drop("_slot")
 
 
+def with_sessions_by_user(events: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
+    """The same in a single shuffle, for users who are known to have few enough events for one task."""
+    so_far = Window.partitionBy("user_id").orderBy("event_ts")
+    pause = micros_between(F.lag("event_ts").over(so_far), "event_ts")
+    marked = events.withColumn("_opens", F.when(pause <= idle_seconds * MICROS, None).otherwise(F.col("event_ts")))
+    return marked.withColumn("session_start", F.max("_opens").over(so_far)).drop("_opens")
+
+
 def user_sessions(events: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
     """One row per session: its span, first and last action, and its events, publishes and projects."""
     mark = F.struct("event_ts", "event_id", "event_name")
