@@ -31,6 +31,7 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+OPEN_FILES = 48
 
 _shared_folder_lock = threading.Lock()
 _shipping_lock = threading.Lock()
@@ -43,6 +44,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def apply_file_defaults(spark: SparkSession) -> None:
+    """Let a task write to ``OPEN_FILES`` partitions before it sorts its rows.
+
+    The session's own values are kept. The defaults stay set, since Spark reads them again while a job runs.
+    """
+    defaults = {
+        "spark.sql.maxConcurrentOutputFileWriters": OPEN_FILES,
+    }
+    for key, value in defaults.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share, from ``spark.checkpoint.dir``.
 

@@ -19,11 +19,20 @@ from tallyhouse.functions.periods import is_among, period_start, utc_day
 from tallyhouse.operators import merge
 from tallyhouse.operators.frames import measure, observed, stack
 from tallyhouse.operators.skew import broadcast_if_small, is_small, total_bytes
-from tallyhouse.session import materialize, small_frame
+from tallyhouse.session import apply_file_defaults, materialize, small_frame
 from tallyhouse.sources import filesystem
 
 PERIOD = "_period"
 BUCKET = "_bucket"
+FILES_PER_PERIOD = 16
+# A task has several files open at once, and each holds its row group and dictionaries in memory.
+WRITE_BUFFERS = {"parquet.block.size": 16 * 2**20, "parquet.dictionary.page.size": 256 * 2**10}
+
+
+def partitioned_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
+    """A Parquet writer that streams rows into their partitions' files, where Spark would first sort a task's input."""
+    apply_file_defaults(rows.sparkSession)
+    return rows.write.options(**WRITE_BUFFERS).partitionBy(*columns)
 
 
 @dataclass(frozen=True)
@@ -74,7 +83,7 @@ class Table:
     def write_epoch(self, rows: DataFrame, epoch: int) -> None:
         """Add a stream's micro-batch, in folders of its own within the partitions, which a repeat of it replaces."""
         folders = [self.partition_by, "_epoch"] if self.partition_by else ["_epoch"]
-        writer = rows.to(self.struct).withColumn("_epoch", F.lit(epoch)).write.partitionBy(*folders)
+        writer = partitioned_writer(rows.to(self.struct).withColumn("_epoch", F.lit(epoch)), *folders)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
     def register(self, name: str) -> None:
@@ -108,8 +117,8 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = rows.to(self.struct).write
-        return writer.partitionBy(self.partition_by) if self.partition_by else writer
+        rows = rows.to(self.struct)
+        return partitioned_writer(rows, self.partition_by) if self.partition_by else rows.write
 
 
 @dataclass(frozen=True, kw_only=True)
