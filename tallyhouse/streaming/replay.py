@@ -10,6 +10,7 @@ from tallyhouse.feeds import Feed
 from tallyhouse.session import scratch_folder
 from tallyhouse.sources import filesystem
 from tallyhouse.sources.dataset import Dataset, export_schema, with_lineage
+from tallyhouse.sources.table import partitioned_writer
 from tallyhouse.streaming.runner import start
 
 DELIVERIES = 3
@@ -47,7 +48,7 @@ class Replay:
     def stream(self, feed: Feed) -> DataFrame:
         """The feed's raw rows as a stream. They arrive during :meth:`run`."""
         dealt = self._data.exported(feed).withColumn("delivery", delivery_of("batch_id", "line_no"))
-        dealt.write.partitionBy("delivery").parquet(f"{self._folder}/{feed.name}/waiting")
+        partitioned_writer(dealt, "delivery").parquet(f"{self._folder}/{feed.name}/waiting")
         inbox = f"{self._folder}/{feed.name}/inbox"
         filesystem.make_folder(self._data.spark, inbox)
         return watch(self._data.spark, inbox, feed)
