@@ -13,3 +13,12 @@ def test_history_is_dealt_out_without_being_held_in_memory(spark, awkward):
     replay = Replay(Dataset(spark.newSession(), awkward))
     cost = cost_of(spark, lambda: replay.stream(EVENTS))
     assert (cost.task_memory, cost.shuffled_rows) == (0, 0)
+
+
+def test_hourly_counts_of_unsorted_deliveries_are_whole(spark, lake, tmp_path):
+    # Made-up events, each sent three times.
+    events = [event(f"E{n % 40}", at(n % 2 * 3_600).isoformat(), batch_id="a", line_no=n) for n in range(120)]
+    replay, streams = Replay(Dataset(spark, awkward_data.write({EVENTS.name: events}, tmp_path))), []
+    assert cost_of(spark, lambda: streams.append(replay.stream(EVENTS))).task_memory == 0
+    replay.run(live.hourly_counts_job(streams[0], lake))
+    assert tuples(live.hourly_counts(lake), "window_start", "event_count") == [(at(0), 20), (at(3_600), 20)]
