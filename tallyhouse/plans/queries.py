@@ -33,7 +33,8 @@ from tallyhouse.functions.text import trimmed
 from tallyhouse.operators.cleaning import quarantined_rows
 from tallyhouse.operators.frames import count_all, stack
 from tallyhouse.operators.merge import INSERTED, KEPT, REMOVED, UNCHANGED, UPDATED, compare
-from tallyhouse.operators.validation import ERRORS
+from tallyhouse.operators.skew import sieve
+from tallyhouse.operators.validation import ERRORS, is_valid
 from tallyhouse.operators.versions import last_versions
 from tallyhouse.plans import bronze, enrichment, erasure, gold, reporting, silver
 from tallyhouse.plans.audit import Run, StepFailed
@@ -116,12 +117,15 @@ def record_provenance(
 def rule_change_backfill(spark: SparkSession, data_dir: str, new_rules: Feed = REVISED_EVENTS) -> DataFrame:
     """Judge all stored events by changed rules, restate feature adoption, and list the events whose row changed."""
     data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
+    # An event's current row can only change if the two sets of rules disagree about one of its rows.
+    split = sieve(data.raw(EVENTS).where(is_valid(EVENTS) != is_valid(new_rules)).select(*EVENTS.key))
 
     def build(feed: Feed) -> DataFrame:
         run = Run.start(lake)
         run.stage(silver.steps(run, data, feeds=[feed], from_scratch=True))
         run.stage(gold.steps(run, marts=[gold.FEATURE_ADOPTION]))
-        return lake.current(feed).select("event_id", "event_name", "event_ts", *LINEAGE)
+        _, disputed = split(lake.current(feed).select("event_id", "event_name", "event_ts", *LINEAGE))
+        return disputed
 
     before = materialize(build(EVENTS))
     changed = compare(before, build(new_rules), EVENTS.key).where(F.col("change") != UNCHANGED)
