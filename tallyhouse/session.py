@@ -45,11 +45,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def apply_file_defaults(spark: SparkSession) -> None:
-    """Let a task write to ``OPEN_FILES`` partitions before it sorts its rows.
+    """List files in one task per core, and let a task write to ``OPEN_FILES`` partitions before it sorts its rows.
 
     The session's own values are kept. The defaults stay set, since Spark reads them again while a job runs.
     """
     defaults = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
         "spark.sql.maxConcurrentOutputFileWriters": OPEN_FILES,
     }
     for key, value in defaults.items():

@@ -5,6 +5,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyhouse.session import apply_file_defaults
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.table import Table
 
@@ -37,10 +38,9 @@ def start(
     """
     cores = spark.sparkContext.defaultParallelism
     usual = cores if spark.sparkContext.master.startswith("local") else STATE_PARTITIONS
-    settings = STATE_SETTINGS | {
-        "spark.sql.shuffle.partitions": usual,
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": usual,
-    }
+    settings = STATE_SETTINGS | {"spark.sql.shuffle.partitions": usual}
+    # A file source lists each micro-batch with this session's settings, not with the job's copy of them.
+    apply_file_defaults(spark)
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _settings_lock:
         before = {key: spark.conf.get(key, None) for key in settings}
