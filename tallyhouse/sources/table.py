@@ -5,7 +5,8 @@ Parquet has no transactions, though: a table takes one writer at a time, and a t
 died in mid-commit has to be rebuilt from the layer below.
 """
 
-from collections.abc import Collection, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -18,7 +19,7 @@ from tallyhouse.functions.columns import ColumnOrName, all_of, as_column
 from tallyhouse.functions.periods import is_among, period_start, utc_day
 from tallyhouse.operators import merge
 from tallyhouse.operators.frames import measure, observed, stack
-from tallyhouse.operators.skew import broadcast_if_small, is_small, total_bytes
+from tallyhouse.operators.skew import is_small, sieve, total_bytes
 from tallyhouse.session import apply_file_defaults, materialize, small_frame
 from tallyhouse.sources import filesystem
 
@@ -28,6 +29,9 @@ FILES_PER_PERIOD = 16
 # A task has several files open at once, and each holds its row group and dictionaries in memory.
 WRITE_BUFFERS = {"parquet.block.size": 16 * 2**20, "parquet.dictionary.page.size": 256 * 2**10}
 
+# Gives the stored rows that stay: first those that it found where they lie, then any that it had to shuffle.
+Staying = Callable[[DataFrame], list[DataFrame]]
+
 
 def partitioned_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
     """A Parquet writer that streams rows into their partitions' files, where Spark would first sort a task's input."""
@@ -160,7 +164,8 @@ class DatedTable(Table):
     """A table with unique ``keys``, partitioned by the ``grain`` of its ``dated_by`` column.
 
     Neither may be null. A merge reads only the keys of the whole table, and rewrites only the periods
-    that lose a row. Each write gathers a period's rows in order, in as few files as their size allows.
+    that lose a row. Each write gathers a period's new rows in order, in as few files as their size allows. Rows that
+    stay are copied without a shuffle, until their period has more than ``FILES_PER_PERIOD`` files.
     """
 
     keys: tuple[str, ...]
@@ -237,20 +242,31 @@ class DatedTable(Table):
         def arriving(periods: Collection[str]) -> DataFrame:
             return changes.where(new_period.isin(*periods)).selectExpr(*self.struct.names)
 
-        leaving = broadcast_if_small(changes.where("_old_day IS NOT NULL").select(*self.keys), moved.leaving_bytes)
-
-        def staying(periods: Collection[str]) -> DataFrame:
-            return self._read_periods(periods).join(leaving, list(self.keys), "left_anti")
+        if losing:
+            staying = _without(changes.where("_old_day IS NOT NULL").select(*self.keys), moved.leaving_bytes)
+            self._rewrite(losing, staying, arriving(losing), gaining)
+        if gaining - losing:
+            self.append(arriving(gaining - losing))
 
-        if emptied := losing - gaining:
-            occupied = staying(emptied).select(self._partition).distinct()
-            emptied -= {row[0] for row in occupied.collect()}
+    def _rewrite(self, periods: set[str], staying: Staying, arriving: DataFrame, gaining: set[str]) -> None:
+        if emptied := periods - gaining:
+            emptied -= self._periods_in(stack(staying(self._read_periods(emptied))))
         for period in emptied:
             self._empty_partition(period)
-        if rewritten := losing - emptied:
-            self.replace_partitions(staying(rewritten).unionByName(arriving(rewritten)))
-        if gaining - losing:
-            self.append(arriving(gaining - losing))
+        if not (rewritten := periods - emptied):
+            return
+        stored = self._scan()
+        files = Counter(path.rsplit("/", 2)[1] for path in stored.inputFiles())
+        scattered = {period for period in rewritten if files[f"{PERIOD}={period}"] > FILES_PER_PERIOD}
+        in_place, *moved = staying(stored.where(F.col(PERIOD).isin(*rewritten - scattered)))
+        if scattered:
+            moved += staying(stored.where(F.col(PERIOD).isin(*scattered)))
+        rows = self._gathered(stack([arriving, *moved])).unionByName(in_place.select(*self.struct.names, PERIOD))
+        writer = partitioned_writer(rows, PERIOD).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite")
+
+    def _periods_in(self, rows: DataFrame) -> set[str]:
+        return {row[0] for row in rows.select(self._partition).distinct().collect()}
 
     def _day(self, column: str) -> Column:
         return F.col(column) if self.struct[self.dated_by].dataType == DateType() else utc_day(column)
@@ -274,8 +290,24 @@ class DatedTable(Table):
         return self.spark.read.schema(f"{self.schema}, {PERIOD} string").parquet(self.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return partitioned_writer(self._gathered(rows), PERIOD)
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
         dated = rows.to(self.struct).withColumn(PERIOD, self._partition)
-        return dated.hint("rebalance", PERIOD).sortWithinPartitions(PERIOD, self.dated_by).write.partitionBy(PERIOD)
+        return dated.hint("rebalance", PERIOD).sortWithinPartitions(self.dated_by)
+
+
+def _without(leaving: DataFrame, size_in_bytes: int) -> Staying:
+    """An anti-join on the columns of ``leaving`` that shuffles no stored row unless it is likely to go."""
+    if is_small(leaving, size_in_bytes):
+        return lambda rows: [rows.join(F.broadcast(leaving), leaving.columns, "left_anti")]
+    split = sieve(leaving)
+
+    def staying(rows: DataFrame) -> list[DataFrame]:
+        safe, doubtful = split(rows)
+        return [safe, doubtful.join(leaving, leaving.columns, "left_anti")]
+
+    return staying
 
 
 def touched_days(changes: DataFrame) -> DataFrame:
