@@ -6,31 +6,34 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import BATCH_ID, FEEDS, TICKETS, Feed
+from tallyhouse.feeds import BATCH_ID, FEEDS, TICKETS, Feed, Field
 from tallyhouse.functions.text import is_blank, trimmed
+from tallyhouse.operators.cleaning import quarantined_rows
 from tallyhouse.operators.frames import count_all
-from tallyhouse.operators.skew import broadcast_if_small
+from tallyhouse.operators.skew import broadcast_if_small, sieve
 from tallyhouse.plans import enrichment, gold, silver
-from tallyhouse.plans.audit import Outcome, Run
-from tallyhouse.session import scratch_table
+from tallyhouse.plans.audit import SUCCESS, Outcome, Run
+from tallyhouse.session import materialize, scratch_table
 from tallyhouse.sources.lake import Lake
 from tallyhouse.support.classifier import Classifier
 
 BATCH = "erasure"
+PURGED = "Erased users' rows"
 
 
 def erase_users(lake: Lake, users: DataFrame, classifier: Classifier, feeds: Collection[Feed] = FEEDS) -> Run:
     """Take every ``user_id`` of ``users`` out of bronze, and bring all other tables to what the rest of it gives.
 
     Ids compare trimmed and in lower case. A row without a user goes too if it shares its record's id or its email
-    with an erased row. Intermediate files hold only hashes and ticket ids. The landing area and imported side
-    tables aren't touched. If it is cut off, run it again.
+    with an erased row. Of erased rows, intermediate files hold only hashes and ticket ids. The landing area and
+    imported side tables aren't touched. If it is cut off, run it again.
     """
     erased = broadcast_if_small(scratch_table(users.where(~is_blank("user_id")).select(_user_hash()).distinct()))
     personal = [feed for feed in feeds if "user_id" in feed.columns and lake.has(feed)]
     run = Run.start(lake, BATCH)
     run.stage({f"erase_{feed.name}": partial(_erase_from_bronze, lake, feed, erased) for feed in personal})
-    run.stage(silver.steps(run, lake, feeds=personal, from_scratch=True))
+    purges = {f"silver_{feed.name}": partial(_purge_silver, lake, feed, erased) for feed in _purgeable(run, personal)}
+    run.stage(silver.steps(run, lake, feeds=personal, from_scratch=True) | purges)
     run.stage(gold.steps(run) | enrichment.steps(lake, classifier))
     touched = lake.touched_keys_log(TICKETS)
     if touched.exists():
@@ -45,14 +48,46 @@ def _erase_from_bronze(lake: Lake, feed: Feed, erased: DataFrame) -> Outcome:
     raw = table.read().select("*", _user_hash(), F.when(~is_blank(link), F.sha2(link, 256)).alias("_link"))
     staying = raw.join(erased, "_user", "left_anti")
     if len(feed.key) == 1:
-        links = scratch_table(raw.join(erased, "_user", "left_semi").select(F.col("_link").alias("_gone")).distinct())
-        shares_link = is_blank("user_id") & (F.col("_link") == F.col("_gone"))
-        staying = staying.join(broadcast_if_small(links), shares_link, "left_anti")
+        ownerless = raw.where(is_blank("user_id"))
+        links = scratch_table(raw.join(erased, "_user", "left_semi").select("_link").distinct())
+        unlinked = ownerless.join(broadcast_if_small(links), "_link", "left_anti").hint("rebalance", BATCH_ID)
+        staying = staying.where(~is_blank("user_id")).unionByName(unlinked)
     before, after = (dict(rows.groupBy(BATCH_ID).count().collect()) for rows in (raw, staying))
     if shrunk := [batch_id for batch_id, count in before.items() if after.get(batch_id) != count]:
         table.replace_partitions(staying.where(F.col(BATCH_ID).isin(shrunk)), including=shrunk)
     (stored,) = count_all(table.read())
-    return Outcome(sum(before.values()), stored, "Erased users' rows", rejected_count=sum(before.values()) - stored)
+    return Outcome(sum(before.values()), stored, PURGED, rejected_count=sum(before.values()) - stored)
+
+
+def _purgeable(run: Run, feeds: Collection[Feed]) -> list[Feed]:
+    """The feeds whose silver needs no rebuild: each row names its user, and the last run conformed all of bronze."""
+    log = run.lake.audit_log.read().where((F.col("run_no") >= run.number - 1) & (F.col("status") == SUCCESS))
+    entries = {(entry.run_no, entry.step_name): entry for entry in sorted(log.collect(), key=lambda row: row.attempt)}
+
+    def in_step(feed: Feed) -> bool:
+        loaded, conformed = (entries.get((run.number - 1, f"{layer}_{feed.name}")) for layer in ("bronze", "silver"))
+        if not conformed or conformed.step_name not in run.previous_steps or conformed.batch_id == BATCH:
+            return False
+        reloaded = loaded is not None and loaded.attempt > conformed.attempt
+        found = [entries[run.number, f"erase_{feed.name}"].input_count, *count_all(run.lake.current(feed))]
+        return not reloaded and found == [conformed.input_count, conformed.output_count]
+
+    return [feed for feed in feeds if feed.field("user_id") == Field("user_id") and in_step(feed)]
+
+
+def _purge_silver(lake: Lake, feed: Feed, erased: DataFrame) -> Outcome:
+    """Take the users' rows out of silver. Their keys fall back to the newest row that bronze has left, or go."""
+    table, quarantine, raw, keys = lake.silver(feed), lake.quarantine(feed), lake.raw(feed), list(feed.key)
+    fallbacks = table.empty()
+    if "user_id" not in keys:
+        lost = table.read().select(*keys, _user_hash()).join(erased, "_user", "left_semi").select(keys)
+        plain_keys = all(feed.field(key) == Field(key) for key in keys)
+        candidates = sieve(lost)(raw)[1] if plain_keys else raw
+        fallbacks = materialize(silver.stamped_rows(lake, feed, candidates).join(lost, keys, "left_semi"))
+    table.purge(_user_hash(), erased, fallbacks)
+    quarantine.overwrite(quarantined_rows(raw, feed))
+    read, current, rejected = count_all(raw, table.read(), quarantine.read())
+    return Outcome(read, current, PURGED, rejected_count=rejected)
 
 
 def _user_hash() -> Column:

@@ -19,7 +19,7 @@ from tallyhouse.functions.columns import ColumnOrName, all_of, as_column
 from tallyhouse.functions.periods import is_among, period_start, utc_day
 from tallyhouse.operators import merge
 from tallyhouse.operators.frames import measure, observed, stack
-from tallyhouse.operators.skew import is_small, sieve, total_bytes
+from tallyhouse.operators.skew import broadcast_if_small, is_small, measured_bytes, sieve, total_bytes
 from tallyhouse.session import apply_file_defaults, materialize, small_frame
 from tallyhouse.sources import filesystem
 
@@ -248,6 +248,18 @@ class DatedTable(Table):
         if gaining - losing:
             self.append(arriving(gaining - losing))
 
+    def purge(self, label: Column, unwanted: DataFrame, replacements: DataFrame) -> None:
+        """Take out the rows whose ``label`` is in the one column of ``unwanted``, and add ``replacements``.
+
+        Both frames must be stored or checkpointed. Nothing of the rows that go is written anywhere.
+        """
+        (name,) = unwanted.columns
+        size, stored = measured_bytes(unwanted), self.read().withColumn(name, label)
+        leaving = stored.join(broadcast_if_small(unwanted, size), name, "left_semi")
+        losing, gaining = self._periods_in(leaving), self._periods_in(replacements)
+        staying = _without(unwanted, size)
+        self._rewrite(losing | gaining, lambda rows: staying(rows.withColumn(name, label)), replacements, gaining)
+
     def _rewrite(self, periods: set[str], staying: Staying, arriving: DataFrame, gaining: set[str]) -> None:
         if emptied := periods - gaining:
             emptied -= self._periods_in(stack(staying(self._read_periods(emptied))))
