@@ -15,3 +15,10 @@ def test_interleaved_drops_are_loaded_without_being_held_in_memory(spark, lake):
     cost = cost_of(spark, lambda: bronze.load(lake, EVENTS, history(spark, 4)))
     assert tuples(lake.raw(EVENTS).groupBy(BATCH_ID).count(), "count") == [(5,)] * 4
     assert cost.task_memory == 0
+
+
+def test_drops_are_replayed_without_a_sort_into_a_history_of_more_drops_than_open_files(spark, lake):
+    bronze.load(lake, EVENTS, history(spark, 60))
+    cost = cost_of(spark, lambda: bronze.load(lake, EVENTS, history(spark, 2)))
+    assert tuples(lake.raw(EVENTS).groupBy(BATCH_ID).count(), "count") == [(5,)] * 60
+    assert cost.task_memory == 0
