@@ -1,17 +1,22 @@
 """Keeping joins even when one key holds much of the data."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import total
+from tallyhouse.operators.frames import count_all
 from tallyhouse.session import materialize
 
 SALT = "_salt"
 BROADCAST_BYTES = 64 * 2**20
 HOT_ROWS = 50_000
 SIEVE_WORDS = 2**20
+HASHES_PER_TASK = 500_000
+# A key of HOT_ROWS rows is in this sample about 100 times.
+HOT_SAMPLE, HOT_IN_SAMPLE = 0.002, 10
 
 
 def total_bytes(columns: Sequence[str], where: str = "true") -> Column:
@@ -45,9 +50,25 @@ def sieve(keys: DataFrame) -> Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
 
 def sieve_of_repeats(keys: DataFrame) -> Callable[[DataFrame], tuple[DataFrame, DataFrame]]:
-    """A :func:`sieve` of the keys that occur more than once. Only their hashes are shuffled to find them."""
+    """A :func:`sieve` of the keys that occur more than once. Only their hashes are shuffled to find them.
+
+    Most keys occur once, so counting ahead of the shuffle would only fill a task's memory. All hashes are dealt into
+    parts of about ``HASHES_PER_TASK`` and counted there. Hot keys would flood their part; a sample already proves
+    that they repeat, so they skip the shuffle.
+    """
     hashed = F.xxhash64(*keys.columns)
-    return _sieve_by(hashed, keys.groupBy(hashed.alias("_hash")).count().where("count > 1"))
+    hashes = keys.select(hashed.alias("_hash"))
+    (size,) = count_all(keys)
+    if size <= HASHES_PER_TASK:
+        return _sieve_by(hashed, _more_often_than(hashes, 1))
+    hot = materialize(_more_often_than(hashes.sample(HOT_SAMPLE, seed=0), HOT_IN_SAMPLE))
+    others = hashes.join(broadcast_if_small(hot), "_hash", "left_anti")
+    dealt = others.repartition(math.ceil(size / HASHES_PER_TASK), "_hash")
+    return _sieve_by(hashed, hot.union(_more_often_than(dealt, 1)))
+
+
+def _more_often_than(hashes: DataFrame, times: int) -> DataFrame:
+    return hashes.groupBy("_hash").count().where(F.col("count") > times).select("_hash")
 
 
 def _sieve_by(hashed: Column, members: DataFrame) -> Callable[[DataFrame], tuple[DataFrame, DataFrame]]:

@@ -12,8 +12,8 @@ from tallyhouse.feeds import BATCH_ID, EVENTS, FEEDS, LOADED_AT, POSITION, TICKE
 from tallyhouse.functions.columns import all_of
 from tallyhouse.operators.cleaning import quarantined_rows, silver_rows
 from tallyhouse.operators.frames import count_all, measure
-from tallyhouse.operators.skew import broadcast_if_small, is_small, measured_bytes, total_bytes
-from tallyhouse.operators.validation import valid_rows
+from tallyhouse.operators.skew import broadcast_if_small, is_small, measured_bytes, sieve, total_bytes
+from tallyhouse.operators.validation import typed_keys, valid_rows
 from tallyhouse.plans.audit import SKIPPED, Outcome, Run, Step
 from tallyhouse.session import concurrently
 from tallyhouse.sources.dataset import batch_ids
@@ -85,15 +85,21 @@ def rebuild(lake: Lake, feed: Feed, raw: DataFrame) -> None:
 
 
 def upsert_drops(lake: Lake, feed: Feed, raw: DataFrame, drops: Collection[str], load_no: int) -> None:
-    """Upsert some drops of ``raw``, new or delivered again, into tables that hold all the others."""
+    """Upsert some drops of ``raw``, new or delivered again, into tables that hold all the others.
+
+    However large the drops are, only stored rows that may share a key with them are shuffled.
+    """
     keys, in_drops, stored = list(feed.key), F.col(BATCH_ID).isin(*drops), lake.current(feed)
     arrived = raw.where(in_drops)
-    at_stake = arrived.selectExpr(*keys, "'new' AS side").union(stored.where(in_drops).selectExpr(*keys, "'old'"))
+    sent = typed_keys(arrived, feed).selectExpr(*keys, "'new' AS side")
+    at_stake = sent.union(stored.where(in_drops).selectExpr(*keys, "'old'"))
     new_bytes, old_bytes = measure(at_stake, F.array(*(total_bytes(keys, f"side = '{s}'") for s in ("new", "old"))))
     if not new_bytes:
         return
     if is_small(at_stake, new_bytes + old_bytes):
         stored = stored.join(F.broadcast(at_stake), keys, "left_semi")
+    else:
+        _, stored = sieve(at_stake.select(keys))(stored)
 
     def upsert_valid_rows() -> None:
         if old_bytes:

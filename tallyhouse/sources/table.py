@@ -164,8 +164,9 @@ class DatedTable(Table):
     """A table with unique ``keys``, partitioned by the ``grain`` of its ``dated_by`` column.
 
     Neither may be null. A merge reads only the keys of the whole table, and rewrites only the periods
-    that lose a row. Each write gathers a period's new rows in order, in as few files as their size allows. Rows that
-    stay are copied without a shuffle, until their period has more than ``FILES_PER_PERIOD`` files.
+    that lose a row. Each write gathers a period's new rows in as few files as their size allows. Periods of several
+    days are put in order, so that a read can skip days; those of one day are streamed to their files unsorted. Rows
+    that stay are copied without a shuffle, until their period has more than ``FILES_PER_PERIOD`` files.
     """
 
     keys: tuple[str, ...]
@@ -305,8 +306,8 @@ class DatedTable(Table):
         return partitioned_writer(self._gathered(rows), PERIOD)
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
-        dated = rows.to(self.struct).withColumn(PERIOD, self._partition)
-        return dated.hint("rebalance", PERIOD).sortWithinPartitions(self.dated_by)
+        gathered = rows.to(self.struct).withColumn(PERIOD, self._partition).hint("rebalance", PERIOD)
+        return gathered if self.grain == "day" else gathered.sortWithinPartitions(self.dated_by)
 
 
 def _without(leaving: DataFrame, size_in_bytes: int) -> Staying:

@@ -36,3 +36,12 @@ def test_a_period_of_too_many_files_is_gathered_again(spark, table, monkeypatch)
     table.apply(table.changes(versioned(spark, 0, 10, 2), F.lit(True)))
     assert len(list(Path(table.path).rglob("*.parquet"))) == 1
     assert tuples(table.read().groupBy("version").count()) == [(1, 5_000), (2, 10)]
+
+
+def test_single_days_are_written_without_being_held_in_memory(spark, tmp_path):
+    schema = "id bigint, due timestamp"
+    daily = tables.DatedTable(spark, str(tmp_path), schema, keys=("id",), dated_by="due", grain="day")
+    rows = spark.range(3_000).selectExpr("id", "timestamp_seconds(id % 3 * 86400 + id) AS due")
+    assert cost_of(spark, lambda: daily.overwrite(rows)).task_memory == 0
+    assert tuples(daily.read()) == tuples(rows)
+    assert len(list(tmp_path.rglob("*.parquet"))) == 3

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.feeds import EVENTS, Feed, Field
 from tallyhouse.operators import skew
 from tallyhouse.plans import silver
+from tallyhouse.sources.table import DatedTable
 from tests.costs import cost_of
 from tests.rows import event, raw, tuples
 
@@ -32,3 +33,51 @@ def test_a_rebuild_knows_a_key_in_all_its_spellings(spark, lake):
     records = [{"number": "07", "due": "2026-01-01"}, {"number": " 7", "due": "2026-02-01", "batch_id": "b"}]
     silver.rebuild(lake, invoices, raw(spark, invoices, *records, {"number": "seven", "due": "2026-03-01"}))
     assert tuples(lake.current(invoices), "number", "due") == [(7, "2026-02-01")]
+
+
+def test_repeats_are_counted_in_more_tasks_as_keys_grow(spark, monkeypatch):
+    monkeypatch.setattr(skew, "HASHES_PER_TASK", 100, raising=False)
+    keys, splits = spark.range(4_000, numPartitions=1).selectExpr("id % 3990 AS id"), []
+    cost = cost_of(spark, lambda: splits.append(skew.sieve_of_repeats(keys)))
+    single, contested = map(tuples, splits[0](keys))
+    assert (single, contested) == (tuples(spark.range(10, 3_990)), sorted(tuples(spark.range(10)) * 2))
+    assert cost.widest_stage >= 40
+
+
+def test_the_copies_of_a_hot_key_are_found_without_being_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(skew, "HASHES_PER_TASK", 20_000, raising=False)
+    keys, splits = spark.range(100_000).selectExpr("least(id, 100) AS id"), []
+    cost = cost_of(spark, lambda: splits.append(skew.sieve_of_repeats(keys)))
+    single, contested = splits[0](keys)
+    assert (tuples(single), contested.count()) == (tuples(spark.range(100)), 99_900)
+    assert cost.shuffled_rows < 200
+
+
+def test_a_drop_too_large_to_broadcast_is_replayed_without_shuffling_the_others(spark, lake, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    noon = "2026-03-02T12:00:00Z"
+    older = [event(f"E{number}", noon, batch_id="a") for number in range(3_000)]
+    newer = [event(f"E{number}", noon, "publish", batch_id="b") for number in range(2_995, 3_005)]
+    silver.rebuild(lake, EVENTS, raw(spark, EVENTS, *older, *newer))
+    resent = raw(spark, EVENTS, *older, *newer[1:-1])
+    rivals, changes = [], DatedTable.changes
+
+    def watched(*arguments, **options):
+        rivals.append(options["rivals"].count())
+        return changes(*arguments, **options)
+
+    monkeypatch.setattr(DatedTable, "changes", watched)
+    silver.upsert_drops(lake, EVENTS, resent, ["b"], 1)
+    assert tuples(lake.current(EVENTS).groupBy("event_name").count()) == [("login", 2_996), ("publish", 8)]
+    assert rivals == [10]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, skew.BROADCAST_BYTES])
+def test_an_upsert_knows_a_key_in_all_its_spellings(spark, lake, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
+    invoices = Feed("invoices", ("number",), (Field("number", "bigint"), Field("due", "date")), dated_by="due")
+    first = {"number": "07", "due": "2026-01-01", "batch_id": "a"}
+    later = [{"number": number, "due": "2026-02-01", "batch_id": "b"} for number in (" 7", "seven")]
+    silver.rebuild(lake, invoices, raw(spark, invoices, first))
+    silver.upsert_drops(lake, invoices, raw(spark, invoices, first, *later), ["b"], 1)
+    assert tuples(lake.current(invoices), "number", "due") == [(7, "2026-02-01")]
